@@ -1,0 +1,125 @@
+"""Graphs given as tables of nodes (``node``) and links (``source``, ``target``). Ids are never null."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from eventweir.plans.lineage import materialize
+
+LINKS_PER_CHUNK = 1_000_000
+ITERATIONS_PER_CHECKPOINT = 5
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each distinct ``node`` with its ``component``, named by its smallest node, and the component's ``size``.
+
+    The graph is contracted until no link is left. In a pass every task joins up the links that it happens to
+    hold, and every node then merges into the lowest-ranked node that any task connected it to. Ranks are drawn
+    anew for each pass, which shrinks any graph, long chains included, by a constant share (Bögeholz et al.,
+    "In-database connected component analysis", 2020). No node's links need to meet in one task.
+    """
+    merges = []
+    links = materialize(_undirected(links))
+    while not links.isEmpty():
+        stars = materialize(_local_stars(links, seed=len(merges)))
+        lowest = F.min(F.struct("rank", "centre"))["centre"]
+        leaders = materialize(stars.groupBy("node").agg(lowest.alias("leader")))
+        merges.append(leaders)
+        relinked = stars.join(leaders.toDF("node", "source"), "node").join(leaders.toDF("centre", "target"), "centre")
+        links = materialize(_undirected(relinked))
+
+    # Later passes are smaller, so they are resolved first.
+    resolved = None
+    for leaders in reversed([nodes.select("node", F.col("node").alias("leader")).distinct(), *merges]):
+        if resolved is not None:
+            followed = leaders.join(resolved.toDF("leader", "final"), "leader", "left")
+            leaders = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        resolved = leaders
+    resolved = materialize(resolved)
+    components = resolved.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return resolved.join(components, "leader").drop("leader")
+
+
+def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Each distinct ``node`` with its ``score`` after a fixed number of iterations over links with a ``weight``.
+
+    Nodes without outgoing links spread their score over all nodes. Their total is tracked as the score of one
+    extra node with a null id, so an iteration is a single join and aggregation and nothing is collected.
+    """
+    links = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    nodes = materialize(nodes.select("node").distinct().join(outgoing, "node", "left"))
+    count, dead_ends = nodes.selectExpr("count(*)", "count_if(outgoing IS NULL)").first()
+    even_share, pool_share = 1 / max(count, 1), dead_ends / max(count, 1)
+
+    shares = links.join(nodes.toDF("source", "outgoing"), "source")
+    shares = shares.selectExpr("source", "target", "weight / outgoing AS share")
+    to_dead_ends = shares.join(nodes.where("outgoing IS NULL").selectExpr("node AS target"), "target", "left_semi")
+    into_pool = to_dead_ends.groupBy("source").agg(F.sum("share").alias("share"))
+    from_pool = nodes.select(F.col("node").alias("target"), F.lit(even_share).alias("share")).unionByName(
+        nodes.sparkSession.range(0, 1, numPartitions=1).select(F.lit(pool_share).alias("share")),
+        allowMissingColumns=True,
+    )
+    moves = shares.unionByName(into_pool, allowMissingColumns=True).unionByName(from_pool, allowMissingColumns=True)
+    moves = materialize(moves.hint("rebalance"))
+
+    restart = F.when(F.isnull("target"), pool_share).otherwise(even_share) * (1 - damping)
+    new_score = (restart + F.expr("sum(share * score)") * damping).alias("score")
+    from_source = F.expr("source <=> node")
+    scores = from_pool.toDF("node", "score")
+    for iteration in range(1, iterations + 1):
+        scores = moves.join(scores, from_source).groupBy("target").agg(new_score).toDF("node", "score")
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return scores.where("node IS NOT NULL")
+
+
+def _undirected(links: DataFrame) -> DataFrame:
+    proper = links.where("source != target")
+    return proper.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+
+
+def _local_stars(links: DataFrame, seed: int) -> DataFrame:
+    """Per chunk of links: each ``node``, the lowest-ranked ``centre`` that the chunk connects it to, and its ``rank``."""
+    node_type = links.schema["source"].dataType
+    ranks = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("source", "target"))
+    schema = StructType().add("node", node_type).add("centre", node_type).add("rank", "long")
+    return links.select("source", "target", *ranks).mapInArrow(_contract_chunks, schema)
+
+
+def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= LINKS_PER_CHUNK:
+            yield _contract(pa.Table.from_batches(chunk))
+            chunk, size = [], 0
+    if size:
+        yield _contract(pa.Table.from_batches(chunk))
+
+
+def _contract(links: pa.Table) -> pa.RecordBatch:
+    ends = pa.concat_arrays([*links["source"].chunks, *links["target"].chunks]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), dtype=np.int64)
+    ranks[codes] = np.concatenate([links["source_rank"].to_numpy(), links["target_rank"].to_numpy()])
+
+    # Number the nodes by rank, then hook roots onto lower roots and flatten the trees until all links agree.
+    by_rank = np.argsort(ranks)
+    left, right = np.split(np.argsort(by_rank)[codes], 2)
+    root = np.arange(len(ranks))
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((above := root[root]) != root).any():
+            root = above
+
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch([nodes, nodes.take(root), pa.array(ranks[by_rank][root])], ["node", "centre", "rank"])
