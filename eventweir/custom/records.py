@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import namedtuple
 from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import closing
+from datetime import timezone
 from itertools import islice
 
 import pyarrow as pa
@@ -53,4 +54,7 @@ def _python_values(column: pa.Array) -> list:
         return [None] * len(column)
     if pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_timestamp(column.type) and column.type.tz:
+        times = column.to_numpy(zero_copy_only=False).tolist()
+        return [time and time.replace(tzinfo=timezone.utc) for time in times]
     return column.to_pylist()

@@ -37,8 +37,3 @@ def parse_int(text: Column) -> Column:
 def parse_digits(text: Column, max_digits: int) -> Column:
     """One to ``max_digits`` ASCII digits as a 64-bit integer; null for anything else."""
     return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast("long"))
-
-
-def string_hash(text: Column | str) -> Column:
-    """The JVM's 32-bit string hash, 0 for null. It agrees with partitioners of JVM producers; ``hash`` doesn't."""
-    return F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), text).cast("int")

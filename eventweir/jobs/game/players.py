@@ -91,8 +91,8 @@ def player_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "searched": events.where(is_type(PLAYER_LOOKING)),
         "played": events.where(is_type(GAME_STARTED)).withColumn("player_id", F.explode("player_ids")),
     }
-    reached = funnel(steps, "player_id", "ts")
-    return reached.groupBy(utc_date("registered").alias("cohort_date")).agg(*(F.count(step).alias(step) for step in steps))
+    cohorts = funnel(steps, "player_id", "ts").groupBy(utc_date("entered").alias("cohort_date"))
+    return cohorts.agg(*(F.count_if(F.col("step") == step).alias(step) for step in steps))
 
 
 def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from eventweir.functions.time import HOUR, MINUTE, micros, micros_between, utc_d
 from eventweir.operators.graph import page_rank
 from eventweir.operators.running import with_previous
 from eventweir.operators.sketches import distinct_sketch
-from eventweir.operators.windows import aggregate_windows
+from eventweir.operators.windows import aggregate_windows, tolerate
 from eventweir.sinks.tables import KeyedTable
 from eventweir.sources.tables import read_table
 from eventweir.streaming.run import Run
@@ -30,9 +30,12 @@ def approx_active_users(
 ) -> DataFrame:
     """Estimate the distinct shoppers of each hour over both feeds. A window's state is one small sketch."""
     run = run or Run.scratch(spark)
-    carts, views = (run.stream(data_dir, feed).select("user_id", "ts") for feed in ("cart_events", "catalog_events"))
+    carts, views = (
+        tolerate(run.stream(data_dir, feed).select("user_id", "ts").dropna(), "ts", run.tolerance(disorder))
+        for feed in ("cart_events", "catalog_events")
+    )
     counts = [F.count("*").alias("events"), F.hll_sketch_estimate(distinct_sketch("user_id")).alias("users")]
-    windows = aggregate_windows(carts.unionByName(views).dropna(), "ts", size, counts, disorder=run.tolerance(disorder))
+    windows = aggregate_windows(carts.unionByName(views), "ts", size, counts)
     return run.keep_current(windows, "windows", ["window_start"]).drop("window_end")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from eventweir.custom.keyed import SplittableLogic, TwoFeedLogic, connect
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
-from eventweir.functions.time import MINUTE, SECOND, micros_between
+from eventweir.functions.time import MINUTE, SECOND, micros_between, shift, window_start
 from eventweir.operators.joins import Interval, as_of_join, interval_join, window_join
 from eventweir.operators.transforms import connect_feeds
 from eventweir.schemas import CART_ADD
 from eventweir.sources.tables import read_table
 from eventweir.streaming.custom import stream_keyed
-from eventweir.streaming.joins import count_followed
+from eventweir.streaming.joins import JoinSide, count_followed, stream_pairs
 from eventweir.streaming.run import Run
 from eventweir.streaming.running import RunningTotals
 from eventweir.streaming.sessions import stream_sessions
@@ -35,14 +36,16 @@ def cart_view_window_join(
     *,
     size: timedelta = 5 * SECOND,
     disorder: timedelta | None = None,
-    salts: int = 1,
 ) -> DataFrame:
     """Pair each user's cart events with their product views that arrived in the same window."""
     run = run or Run.scratch(spark)
     carts = run.stream(data_dir, "cart_events").selectExpr(*_CART_SIDE, "ingest_ts")
     views = run.stream(data_dir, "catalog_events").selectExpr(*_VIEW_SIDE, "ingest_ts")
-    pairs = window_join(carts, views, USER, "ingest_ts", size, disorder=run.tolerance(disorder), salts=salts)
-    return run.to_files(pairs.select("cart_seq", "view_seq", "user_id", "window_start", "cart_ts", "view_ts"), "pairs")
+    window_end = shift(window_start("ingest_ts", size), size)
+    sides = JoinSide(carts, "ingest_ts", window_end), JoinSide(views, "ingest_ts", window_end)
+    join = partial(window_join, keys=USER, time="ingest_ts", size=size)
+    pairs = stream_pairs(*sides, run, join, disorder=run.tolerance(disorder))
+    return pairs.select("cart_seq", "view_seq", "user_id", "window_start", "cart_ts", "view_ts")
 
 
 def cart_view_interval_join(
@@ -52,16 +55,17 @@ def cart_view_interval_join(
     *,
     distance: timedelta = 2 * SECOND,
     disorder: timedelta | None = None,
-    salts: int = 1,
 ) -> DataFrame:
     """Pair each cart event with the same user's product views less than ``distance`` before or after it."""
     run = run or Run.scratch(spark)
     carts = run.stream(data_dir, "cart_events").selectExpr(*_CART_SIDE).dropna()
     views = run.stream(data_dir, "catalog_events").selectExpr(*_VIEW_SIDE).dropna()
     within = Interval(-distance, distance, include_lower=False, include_upper=False)
-    tolerance = run.tolerance(disorder)
-    pairs = interval_join(carts, views, USER, "cart_ts", "view_ts", within, disorder=tolerance, salts=salts)
-    return run.to_files(pairs.select("cart_seq", "view_seq", "user_id", "cart_ts", "view_ts"), "pairs")
+    left = JoinSide(carts, "cart_ts", last_partner=shift("cart_ts", distance))
+    right = JoinSide(views, "view_ts", last_partner=shift("view_ts", distance))
+    join = partial(interval_join, keys=USER, left_time="cart_ts", right_time="view_ts", within=within)
+    pairs = stream_pairs(left, right, run, join, disorder=run.tolerance(disorder))
+    return pairs.select("cart_seq", "view_seq", "user_id", "cart_ts", "view_ts")
 
 
 def cart_view_interval_inclusive(
@@ -148,13 +152,10 @@ def shopper_sessions(
         "cart": run.stream(data_dir, "cart_events").select("user_id", "ts", "event_type"),
         "view": run.stream(data_dir, "catalog_events").select("user_id", "ts"),
     }
-    measures = {
-        "views": M.count(F.expr("side = 'view'")),
-        "cart_rows": M.count(F.expr("side = 'cart'")),
-        "adds": M.count(is_type(CART_ADD)),
-    }
-    events = connect_feeds(feeds).dropna(subset=USER)
-    return stream_sessions(events, run, USER, "ts", gap, measures, disorder=run.tolerance(disorder)).all()
+    is_view = F.expr("side = 'view'")
+    measures = {"views": M.count(is_view), "cart_rows": M.count(~is_view), "adds": M.count(is_type(CART_ADD))}
+    events, tolerance = connect_feeds(feeds).dropna(subset=USER), run.tolerance(disorder)
+    return stream_sessions(events, run, USER, "ts", gap, measures, disorder=tolerance, feeds=[is_view, ~is_view]).all()
 
 
 def add_view_attribution(spark: SparkSession, data_dir: str, *, lookback: timedelta = 30 * MINUTE) -> DataFrame:

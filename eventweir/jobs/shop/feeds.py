@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.events import is_type
-from eventweir.functions.text import string_hash
+from eventweir.functions.hashing import string_hash
 from eventweir.functions.time import DAY, utc_date
 from eventweir.operators.partitioning import funnel_to_last, partition_by_rule, rebalance
 from eventweir.operators.sketches import heavy_hitters
 from eventweir.operators.transforms import first_match, merge_feeds
+from eventweir.plans.lineage import materialize
+from eventweir.plans.salting import Salting
 from eventweir.schemas import CART_ADD, CART_REMOVE
 from eventweir.sinks.archive import DailyArchive
 from eventweir.sinks.fanout import write_routes
@@ -100,18 +102,21 @@ def cart_daily_archive(
 def cart_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each cart event delivered in files against the live feed: found, found with another quantity, or missing.
 
-    The live feed is reduced to its first row per event before each join, so copies never multiply.
+    The live feed is cut down to the events that the files mention and then to its first row of each, so copies
+    never multiply.
     """
     event = ["event_type", "user_id", "sku", "ts"]
-    delivered = read_table(spark, data_dir, "cart_file_events").select("seq", "quantity", *event).distinct()
+    # Wrapped in a struct, a null quantity equals a null quantity.
+    columns = ["seq", *event, F.struct("quantity").alias("amount")]
+    live = read_table(spark, data_dir, "cart_events").select(*columns)
+    delivered = read_table(spark, data_dir, "cart_file_events").select(*columns)
     delivered = delivered.withColumn("sku", F.regexp_replace("sku", rf"\A{FILE_SKU_PREFIX}", ""))
 
-    live = read_table(spark, data_dir, "cart_events").dropna(subset=event)
-    # Wrapped in a struct, a null quantity equals a null quantity.
-    amount = F.struct("quantity").alias("amount")
-    exact = live.groupBy(*event, amount).agg(F.min("seq").alias("exact_seq"))
+    salting = Salting.plan(event, live.union(delivered))
+    candidates = salting.join(live, delivered.select(*event).distinct(), "left_semi")
+    exact = materialize(candidates.groupBy(*event, "amount").agg(F.min("seq").alias("exact_seq")))
     loose = exact.groupBy(*event).agg(F.min("exact_seq").alias("loose_seq"))
-    checked = delivered.select("seq", *event, amount).join(exact, [*event, "amount"], "left").join(loose, event, "left")
+    checked = salting.join(salting.join(delivered.distinct(), exact, "left", also_on=["amount"]), loose, "left")
 
     found = {"matched": F.isnotnull("exact_seq"), "quantity_differs": F.isnotnull("loose_seq")}
     return checked.select(

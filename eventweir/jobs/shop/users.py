@@ -35,9 +35,9 @@ def user_running_type_counts(spark: SparkSession, data_dir: str, run: Run | None
     """Report after every cart event its user's counts per event type so far, as ``TYPE=N, TYPE=N``."""
     run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").select("seq", "user_id", "event_type")
-    tallies = run.append_each(events, "counts", RunningTally(run, USER, ["seq"], "event_type"))
-    entries = "transform(map_entries(tally), entry -> concat(entry.key, '=', entry.value))"
-    return tallies.selectExpr("seq", "user_id", f"array_join({entries}, ', ') AS counts")
+    tallies = RunningTally(run, USER, ["seq"], "event_type")
+    counts = "array_join(transform(tally, entry -> concat(entry.category, '=', entry.occurrences)), ', ') AS counts"
+    return run.append_each(events, "counts", lambda *batch: tallies(*batch).selectExpr("seq", "user_id", counts))
 
 
 def user_event_history(spark: SparkSession, data_dir: str, run: Run | None = None, *, page_size: int = 100) -> DataFrame:

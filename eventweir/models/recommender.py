@@ -10,6 +10,7 @@ from eventweir.operators.keys import top_per_key
 from eventweir.operators.running import running
 from eventweir.operators.transforms import explode_range
 from eventweir.plans.lineage import materialize
+from eventweir.plans.salting import lookup_join
 
 
 def nearest_items(steps: DataFrame, neighbours: int) -> DataFrame:
@@ -30,20 +31,23 @@ def recommend(views: DataFrame, nearest: DataFrame, places: int) -> DataFrame:
     Every view votes for the item's neighbours. Popularity breaks ties and ranks all items without a vote, so a
     list is short only if no unseen item is left.
     """
-    seen = materialize(views.groupBy("viewer", "item").agg(F.count("*").alias("views")))
-    popularity = materialize(_by_popularity(seen))
-
-    # Whole numbers, so that the order of summing cannot change a ranking.
-    votes = seen.join(nearest, "item").selectExpr("viewer", "neighbour AS item", "views * ceil(share * 1e6) AS votes")
-    # However they are ranked, a viewer's own items can push only that many others out of reach.
-    depth = seen.groupBy("viewer").agg((F.count("*") + places).alias("depth"))
-    popular = explode_range(depth, "popularity", F.col("depth")).join(popularity, "popularity")
-    ballots = votes.unionByName(popular.selectExpr("viewer", "item", "0 AS votes"))
-
-    tallied = ballots.unionByName(seen, allowMissingColumns=True).groupBy("viewer", "item")
-    unseen = tallied.agg(F.sum("votes").alias("votes"), F.max("views").alias("views")).where("views IS NULL")
-    ranked = top_per_key(unseen.join(popularity, "item"), ["viewer"], [F.desc("votes"), "popularity"], places)
-    return ranked.select("viewer", "place", "item")
+    viewed = materialize(views.groupBy("viewer", "item").agg(F.count("*").alias("views")))
+    # From here on an item goes by its popularity, which is short and breaks ties as well.
+    popularity = materialize(_by_popularity(viewed))
+    neighbours = nearest.join(popularity.withColumnRenamed("item", "neighbour"), "neighbour").drop("neighbour")
+
+    # A viewed item votes for its neighbours and, in a row without a share, vetoes itself.
+    ballots = lookup_join(viewed, materialize(neighbours.unionByName(popularity, allowMissingColumns=True)), ["item"])
+    # Votes are whole numbers, so that the order of summing cannot change a ranking.
+    ballots = ballots.selectExpr("viewer", "popularity", "views * ceil(share * 1e6) AS votes", "share IS NULL AS veto")
+    # A viewer's own items can push only that many of the most popular ones out of reach.
+    depth = viewed.groupBy("viewer").agg(F.least(F.count("*") + places, F.lit(popularity.count())).alias("depth"))
+    fallback = explode_range(depth, "popularity", F.col("depth")).selectExpr("viewer", "popularity", "0", "false")
+
+    tallied = ballots.union(fallback).groupBy("viewer", "popularity")
+    unseen = tallied.agg(F.sum("votes").alias("votes"), F.bool_or("veto").alias("veto")).where("NOT veto")
+    ranked = materialize(top_per_key(unseen, ["viewer"], [F.desc("votes"), "popularity"], places))
+    return lookup_join(ranked, popularity, ["popularity"]).select("viewer", "place", "item")
 
 
 def _by_popularity(seen: DataFrame) -> DataFrame:

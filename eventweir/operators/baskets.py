@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.plans.lineage import materialize
+from eventweir.plans.salting import Salting
 
 ITEMS_PER_BLOCK = 512
 
@@ -26,7 +27,8 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
     largest = F.max(F.struct("size", "basket"))["basket"]
     items = materialize(sized.groupBy("item").agg(F.count("*").alias("support"), largest.alias("largest")))
 
-    prefix = sized.where("size > 1").join(items, "item").where("basket != largest").select("basket", "size", "item")
+    prefix = Salting.plan(["item"], contents).join(sized.where("size > 1"), items).where("basket != largest")
+    prefix = materialize(prefix.select("basket", "size", "item"))
     pairs = _pairs_within(prefix).groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
     for side in "ab":
         pairs = pairs.join(items.toDF(f"item_{side}", f"support_{side}", f"largest_{side}"), f"item_{side}")

@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import pairwise
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import utc_date
+from eventweir.plans.salting import Salting
 
 
 def funnel(steps: Mapping[str, DataFrame], member: str, time: str) -> DataFrame:
-    """One row per member who took the first step, with a column per step: when they reached it, or null.
+    """One row per member and ``step`` that they ``reached``, with the time at which they ``entered`` the first.
 
     A step is reached at its earliest event that is not before the previous step was reached. Each step joins its
     events to one row per member, so no member's history is ever gathered in one place.
     """
-    events = {name: rows.select(member, F.col(time).alias(name)).dropna() for name, rows in steps.items()}
-    first = next(iter(steps))
-    reached = events[first].groupBy(member).agg(F.min(first).alias(first))
-    for previous, step in pairwise(steps):
-        in_time = F.when(F.col(step) >= F.col(previous), F.col(step))
-        arrivals = events[step].join(reached.select(member, previous), member).groupBy(member)
-        reached = reached.join(arrivals.agg(F.min(in_time).alias(step)), member, "left")
-    return reached
+    (first, entries), *later = ((name, rows.select(member, time).dropna()) for name, rows in steps.items())
+    salting = Salting.plan([member], reduce(DataFrame.union, (events for _, events in later), entries))
+
+    arrivals = entries.groupBy(member).agg(F.min(time).alias("entered"), F.min(time).alias("reached"))
+    result = arrivals.withColumn("step", F.lit(first))
+    for step, events in later:
+        in_turn = salting.join(events, arrivals).where(F.col(time) >= F.col("reached"))
+        arrivals = in_turn.groupBy(member, "entered").agg(F.min(time).alias("reached"))
+        result = result.unionByName(arrivals.withColumn("step", F.lit(step)))
+    return result
 
 
 def retention(joins: DataFrame, visits: DataFrame, member: str, time: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.plans.lineage import materialize
+from eventweir.plans.salting import Salting, lookup_join
 
 LINKS_PER_CHUNK = 1_000_000
 ITERATIONS_PER_CHECKPOINT = 5
+MAX_BROADCAST_SCORES = 1_000_000
+
+_POOL = -1
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -31,53 +35,60 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         lowest = F.min(F.struct("rank", "centre"))["centre"]
         leaders = materialize(stars.groupBy("node").agg(lowest.alias("leader")))
         merges.append(leaders)
-        relinked = stars.join(leaders.toDF("node", "source"), "node").join(leaders.toDF("centre", "target"), "centre")
-        links = materialize(_undirected(relinked))
+        half_moved = stars.join(leaders, "node").selectExpr("leader AS source", "centre").distinct()
+        links = materialize(_undirected(half_moved.join(leaders.toDF("centre", "target"), "centre")))
 
     # Later passes are smaller, so they are resolved first.
     resolved = None
-    for leaders in reversed([nodes.select("node", F.col("node").alias("leader")).distinct(), *merges]):
-        if resolved is not None:
-            followed = leaders.join(resolved.toDF("leader", "final"), "leader", "left")
-            leaders = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-        resolved = leaders
-    resolved = materialize(resolved)
-    components = resolved.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return resolved.join(components, "leader").drop("leader")
+    for leaders in reversed(merges):
+        resolved = leaders if resolved is None else _follow(leaders, resolved, lookup_join)
+    members = nodes.select("node", F.col("node").alias("leader")).distinct()
+    members = materialize(members if resolved is None else _follow(members, resolved, DataFrame.join))
+    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(members, components, ["leader"]).drop("leader")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each distinct ``node`` with its ``score`` after a fixed number of iterations over links with a ``weight``.
 
     Nodes without outgoing links spread their score over all nodes. Their total is tracked as the score of one
-    extra node with a null id, so an iteration is a single join and aggregation and nothing is collected.
+    extra node, the pool, so an iteration is a single join and aggregation and nothing is collected. Up to
+    ``MAX_BROADCAST_SCORES`` scores are sent to the links; more than that are shuffled, with busy nodes salted.
     """
     links = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
     outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes = materialize(nodes.select("node").distinct().join(outgoing, "node", "left"))
+    nodes = nodes.select("node").distinct().join(outgoing, "node", "left")
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     count, dead_ends = nodes.selectExpr("count(*)", "count_if(outgoing IS NULL)").first()
-    even_share, pool_share = 1 / max(count, 1), dead_ends / max(count, 1)
-
-    shares = links.join(nodes.toDF("source", "outgoing"), "source")
-    shares = shares.selectExpr("source", "target", "weight / outgoing AS share")
-    to_dead_ends = shares.join(nodes.where("outgoing IS NULL").selectExpr("node AS target"), "target", "left_semi")
-    into_pool = to_dead_ends.groupBy("source").agg(F.sum("share").alias("share"))
-    from_pool = nodes.select(F.col("node").alias("target"), F.lit(even_share).alias("share")).unionByName(
-        nodes.sparkSession.range(0, 1, numPartitions=1).select(F.lit(pool_share).alias("share")),
-        allowMissingColumns=True,
-    )
-    moves = shares.unionByName(into_pool, allowMissingColumns=True).unionByName(from_pool, allowMissingColumns=True)
-    moves = materialize(moves.hint("rebalance"))
-
-    restart = F.when(F.isnull("target"), pool_share).otherwise(even_share) * (1 - damping)
-    new_score = (restart + F.expr("sum(share * score)") * damping).alias("score")
-    from_source = F.expr("source <=> node")
-    scores = from_pool.toDF("node", "score")
+
+    even_share = F.expr(f"IF(target = {_POOL}, {dead_ends}, 1) / {max(count, 1)}")
+    everyone = nodes.select("id").union(nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)).toDF("target")
+    from_pool = everyone.select(F.lit(_POOL).alias("source"), "target", even_share.alias("share"))
+    moves = materialize(_numbered_moves(nodes, links).unionByName(from_pool).hint("rebalance", "target"))
+    salting = Salting.plan(["source"], moves) if count > MAX_BROADCAST_SCORES else None
+
+    new_score = even_share * (1 - damping) + F.expr("sum(share * score)") * damping
+    scores = from_pool.drop("source").toDF("source", "score")
     for iteration in range(1, iterations + 1):
-        scores = moves.join(scores, from_source).groupBy("target").agg(new_score).toDF("node", "score")
+        sent = salting.join(moves, scores) if salting else moves.join(F.broadcast(scores), "source")
+        scores = sent.groupBy("target").agg(new_score).toDF("source", "score")
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores.where("node IS NOT NULL")
+    return nodes.join(scores.toDF("id", "score"), "id").select("node", "score")
+
+
+def _numbered_moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``share`` of its score that a node passes along each link, by id. What dead ends get, the pool gets too."""
+    sources = nodes.selectExpr("node AS source", "id AS source_id", "outgoing")
+    targets = nodes.selectExpr("node AS target", f"explode(IF(outgoing IS NULL, array(id, {_POOL}), array(id))) AS id")
+    numbered = links.join(sources, "source").join(targets, "target")
+    return numbered.selectExpr("source_id AS source", "id AS target", "weight / outgoing AS share")
+
+
+def _follow(leaders: DataFrame, onward: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    """Replace each node's leader by the one that this leader has in ``onward``, if any."""
+    followed = join(leaders, onward.toDF("leader", "final"), ["leader"], "left")
+    return followed.select("node", F.coalesce("final", "leader").alias("leader"))
 
 
 def _undirected(links: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Both sides share the names of the ``keys``; their other column names must differ. A null key or time matches
 nothing. A slot of time is part of every join key, which spreads a busy key over many tasks and keeps a row
-from being compared with partners that are far away in time.
+from being compared with partners that are far away in time. On tables, a key that floods a single slot is
+salted as well.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
+from eventweir.functions.hashing import row_hash
 from eventweir.functions.time import floor_to, interval, micros, micros_between, shift, window_start
 from eventweir.operators.running import running
 from eventweir.operators.windows import tolerate
+from eventweir.plans.salting import Salting, lookup_join
 
 
 @dataclass(frozen=True)
@@ -48,17 +51,16 @@ def window_join(
     size: timedelta,
     *,
     disorder: timedelta | None = None,
-    salts: int = 1,
 ) -> DataFrame:
     """Pair rows of equal key whose ``time`` is in the same tumbling window; the window's bounds replace ``time``.
 
-    On streams, ``disorder`` lets the rows of finished windows go. See ``interval_join`` for ``salts``.
+    On streams, ``disorder`` lets the rows of finished windows go.
     """
 
     def by_window(rows: DataFrame) -> DataFrame:
         return tolerate(rows, time, disorder).withColumn("_window", F.window(time, interval(size))).drop(time)
 
-    pairs = _salted_join(by_window(left), by_window(right), [*keys, "_window"], salts)
+    pairs = _pairs(by_window(left), by_window(right), [*keys, "_window"])
     bounds = {"window_start": F.col("_window.start"), "window_end": F.col("_window.end")}
     return pairs.withColumns(bounds).drop("_window")
 
@@ -72,19 +74,17 @@ def interval_join(
     within: Interval,
     *,
     disorder: timedelta | None = None,
-    salts: int = 1,
 ) -> DataFrame:
     """Pair rows of equal key for which ``right_time`` minus ``left_time`` lies ``within`` the interval.
 
-    On streams, ``disorder`` lets rows go that can no longer pair. If one key floods a single slot, adaptive
-    execution splits it in a table; a stream needs ``salts``, the number of tasks that share each slot.
+    On streams, ``disorder`` lets rows go that can no longer pair.
     """
     slot_us = max(2 * micros(within.upper - within.lower), 1)
     instant = F.unix_micros(left_time)
     reached = F.array(*(floor_to(instant + micros(bound), slot_us) for bound in (within.lower, within.upper)))
     left = tolerate(left, left_time, disorder).withColumn("_slot", F.explode(F.array_distinct(reached)))
     right = tolerate(right, right_time, disorder).withColumn("_slot", floor_to(F.unix_micros(right_time), slot_us))
-    candidates = _salted_join(left, right, [*keys, "_slot"], salts)
+    candidates = _pairs(left, right, [*keys, "_slot"])
     return candidates.where(within.contains(F.col(left_time), F.col(right_time))).drop("_slot")
 
 
@@ -116,7 +116,7 @@ def as_of_join(
         "*",
         F.coalesce(F.unix_micros(left_time), F.lit(-(2**63))).alias("_at"),
         F.lit(int(not strict)).alias("_turn"),
-        _row_hash(left).alias("_tie"),
+        row_hash(left).alias("_tie"),
     )
     # The hash orders rows of one instant only so that a flood of them can be split as well.
     timeline = requests.unionByName(offers, allowMissingColumns=True)
@@ -153,21 +153,13 @@ def flag_followed(
 
     ``slots`` come from ``follower_slots``. Each row meets at most one of them, however many followers there are.
     """
-    joined = rows.withColumn("slot", window_start(time, span)).join(slots, [*keys, "slot"], "left")
+    joined = lookup_join(rows.withColumn("slot", window_start(time, span)), slots, [*keys, "slot"], "left")
     followed = (F.col("last_inside") >= F.col(time)) | (F.col("first_after") <= shift(time, span))
     return joined.select(*rows.columns, F.coalesce(followed, F.lit(False)).alias(name))
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:
-    """An inner join in which each key's left rows are dealt out to ``salts`` copies of its right rows."""
-    if salts < 1:
-        raise ValueError(f"salts must be positive, got {salts}")
-    if salts == 1:
+def _pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if left.isStreaming or right.isStreaming:
         return left.join(right, list(keys))
-    left = left.withColumn("_salt", F.pmod(_row_hash(left), F.lit(salts)).cast("int"))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return left.join(right, [*keys, "_salt"]).drop("_salt")
-
-
-def _row_hash(rows: DataFrame) -> Column:
-    return F.xxhash64(*(name for name, data_type in rows.dtypes if "map<" not in data_type))
+    left, right = left.dropna(subset=keys), right.dropna(subset=keys)
+    return Salting.plan(keys, left, right).join(left, right)

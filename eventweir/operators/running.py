@@ -53,29 +53,6 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return running(rows, keys, order, {"previous": M.highest(F.struct(*order, *columns))}, exclusive=True)
 
 
-def running_tally(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], category: str, *, carried: DataFrame | None = None
-) -> DataFrame:
-    """After every row, how often each value of the non-null ``category`` has occurred in its key.
-
-    Returns the keys, the order columns and the map ``tally``, sorted by category. ``carried`` holds the keys,
-    the category and ``occurrences`` of earlier rows. The categories need not be known or few: the work is
-    proportional to the size of the result.
-    """
-    pieces = plan_pieces(rows, keys, order)
-    piece = [*keys, PIECE]
-    counted = pieces.assign(rows).select(*piece, *order, category, F.lit(1).alias("occurrences"))
-    if carried is not None:
-        counted = counted.unionByName(carried.withColumn(PIECE, F.lit(0)), allowMissingColumns=True)
-    if pieces.cuts:
-        totals = counted.where(pieces.is_split()).groupBy(*piece, category).agg(F.sum("occurrences").alias("occurrences"))
-        earlier = _tally_entries(totals, keys, [PIECE], category, exclusive=True)
-        counted = counted.unionByName(earlier.distinct(), allowMissingColumns=True)
-    entries = _tally_entries(counted, piece, order, category, exclusive=False).where(F.isnotnull(order[0]))
-    tally = F.map_from_entries(F.sort_array(F.collect_list(F.struct(category, "occurrences"))))
-    return entries.groupBy(*piece, *order).agg(tally.alias("tally")).drop(PIECE)
-
-
 def running_within(
     rows: DataFrame,
     keys: Sequence[str],
@@ -123,18 +100,3 @@ def running_within(
 def _folded(measures: M.Measures, window, exclusive: bool) -> dict[str, Column]:
     frame = window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     return {name: measure.fold(name).over(frame) for name, measure in measures.items()}
-
-
-def _tally_entries(
-    counted: DataFrame, group: Sequence[str], order: Sequence[str], category: str, exclusive: bool
-) -> DataFrame:
-    """One row per input row and category seen up to it, with its occurrences so far. Seeds bring only their own."""
-    seen = F.collect_set(category).over(Window.partitionBy(*group).orderBy(*order))
-    needed = F.when(F.isnull(order[0]), F.array(category)).otherwise(seen)
-    entries = counted.withColumn("_seen", needed).withColumn("_seen", F.explode("_seen"))
-    so_far = Window.partitionBy(*group, "_seen").orderBy(*order)
-    if exclusive:
-        so_far = so_far.rangeBetween(Window.unboundedPreceding, -1)
-    occurrences = F.sum(F.when(F.equal_null(category, "_seen"), F.col("occurrences"))).over(so_far)
-    tallied = entries.select(*group, *order, F.col("_seen").alias(category), occurrences.alias("occurrences"))
-    return tallied.where("occurrences IS NOT NULL")

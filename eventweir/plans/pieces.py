@@ -10,63 +10,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
+from eventweir.plans.sampling import SAMPLES_PER_PIECE, is_among, key_hash, sorted_sample
 from eventweir.plans.search import with_rank
 
 PIECE = "_piece"
 
-MIN_ROWS_SETTING = "spark.eventweir.minPieceRows"
-DEFAULT_MIN_ROWS = 20_000
-PIECES_PER_PARTITION = 4
-MAX_PIECES = 32_768
-SAMPLES_PER_PIECE = 16
-
 
 @dataclass(frozen=True)
 class Pieces:
-    """Where hot keys are cut. A position is the hash of the key followed by the order columns."""
+    """Where hot keys are cut. A cut is the hash of a key followed by values of the order columns."""
 
-    position: Sequence[Column] = ()
-    cuts: Sequence[tuple[int, ...]] = ()
+    keys: Sequence[str]
+    order: Sequence[Column]
+    cuts: Sequence[tuple[int, ...]]
 
     def is_split(self) -> Column:
         """True for the keys that have several pieces. It needs only the key columns."""
-        return self.position[0].isin(sorted({cut[0] for cut in self.cuts}))
+        return is_among(key_hash(self.keys), {cut[0] for cut in self.cuts})
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``PIECE``, which never falls along a key's order and is 0 for every key that is not split."""
-        if not self.cuts:
-            return rows.withColumn(PIECE, F.lit(0))
-        key_hash, *order = self.position
-        return with_rank(rows, PIECE, [F.when(self.is_split(), key_hash), *order], self.cuts)
+        split_key = F.when(self.is_split(), F.expr(key_hash(self.keys)))
+        return with_rank(rows, PIECE, [split_key, *self.order], self.cuts)
 
 
 def plan_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Pieces:
-    """Choose cuts so that no piece is much larger than a quarter of an even shuffle partition.
-
-    The ``order`` columns are non-null integers or timestamps. This reads the key and order columns twice, so
-    materialise ``rows`` first if they are costly. At most ``2 * MAX_PIECES * SAMPLES_PER_PIECE`` tuples of
-    integers are collected, whatever the size of the input.
-    """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    position = [key_hash, *(_as_integer(rows, name) for name in order)]
-
-    settings = rows.sparkSession.conf
-    most_pieces = min(PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_PIECES)
-    row_count = rows.count()
-    piece_rows = max(int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), row_count / most_pieces)
-    if row_count <= piece_rows:
-        return Pieces()
-
-    sampled = rows.select(*position).sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
-    sampled = sampled.toDF(*(f"place_{place}" for place in range(len(position))))
-    sample = sampled.orderBy(*sampled.columns).limit(2 * most_pieces * SAMPLES_PER_PIECE).collect()
-    marks = [tuple(mark) for mark in sample[::SAMPLES_PER_PIECE]]
-    return Pieces(position, [mark for previous, mark in zip(marks, marks[1:]) if previous[0] == mark[0]])
+    """Cut every key that is larger than a piece. The ``order`` columns are non-null integers or timestamps."""
+    integers = [_as_integer(rows, name) for name in order]
+    marks = sorted_sample(rows.select(F.expr(key_hash(keys)), *integers))[::SAMPLES_PER_PIECE]
+    return Pieces(keys, integers, [mark for previous, mark in pairwise(marks) if previous[0] == mark[0]])
 
 
 def _as_integer(rows: DataFrame, name: str) -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir import folders
@@ -24,6 +25,11 @@ COMPACT_EVERY = 16
 _FINISHED_PART = re.compile(r"(?P<path>.*/(?P<kind>full|delta)_(?P<batch>-?\d+)_[0-9a-f]+)/_SUCCESS")
 
 
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the column ``batch_id``, by which a later batch's row can replace an earlier one."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 @dataclass(frozen=True)
 class _Part:
     path: str

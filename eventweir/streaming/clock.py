@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -45,17 +46,26 @@ class Expiry:
 
 
 class Watermark:
-    """The greatest event time of the batches so far, less the tolerated disorder; with ``None`` it never moves."""
+    """The greatest event time of the batches so far, less the tolerated disorder; with ``None`` it never moves.
 
-    def __init__(self, run: Run, time: str, disorder: timedelta | None):
-        self._marks, self._time, self._disorder = run.state("watermark"), time, disorder
+    If a stream mixes ``feeds``, each given by a condition on its rows, the slowest of them sets the pace.
+    """
+
+    def __init__(self, run: Run, time: str, disorder: timedelta | None, feeds: Sequence[Column] = ()):
+        self._marks, self._disorder = run.state("watermark"), disorder
+        self._times = [F.when(feed, F.col(time)) for feed in feeds] or [time]
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[Instant, Instant]:
         """The watermark before the batch, which decides what is late, and after it, which decides what closes."""
         stored = self._marks.read(before=batch_id)
-        before = Instant(None if stored is None else stored.first()[0])
-        if self._disorder is None:
-            return before, before
-        reached = F.max(F.unix_micros(self._time)) - micros(self._disorder)
-        self._marks.replace(batch.select(F.greatest(reached, F.lit(before.micros)).alias("micros")), batch_id)
-        return before, Instant(self._marks.read_batch(batch_id).first()[0])
+        before = after = [None] * len(self._times) if stored is None else stored.first()["marks"]
+        if self._disorder is not None:
+            reached = (F.unix_micros(F.max(time)) - micros(self._disorder) for time in self._times)
+            marks = F.array(*(F.greatest(now, F.lit(earlier)) for now, earlier in zip(reached, before)))
+            self._marks.replace(batch.select(marks.alias("marks")), batch_id)
+            after = self._marks.read_batch(batch_id).first()["marks"]
+        return _slowest(before), _slowest(after)
+
+
+def _slowest(marks: Sequence[int | None]) -> Instant:
+    return Instant(None if None in marks else min(marks))

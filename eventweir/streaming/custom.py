@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from eventweir.custom.aggregates import Aggregate, accumulate
 from eventweir.custom.keyed import KeyedLogic, outputs_of, scan_keyed, states_of
 from eventweir.custom.windows import WindowLogic
+from eventweir.functions.time import shift
 from eventweir.operators.windows import BOUNDS, with_window
 from eventweir.plans.lineage import cached
 from eventweir.plans.pieces import PIECE
-from eventweir.sinks.tables import KeyedTable
+from eventweir.sinks.tables import KeyedTable, with_batch_id
 from eventweir.streaming.clock import Expiry, Watermark
 from eventweir.streaming.run import Run
 
@@ -39,7 +40,7 @@ def stream_keyed(
         with cached(scan_keyed(batch, keys, order, logic, carried=states.read(batch_id, keys_of=batch))) as scanned:
             emitted.append(outputs_of(scanned), batch_id)
             retain = None if expiry is None else expiry.survives(batch)
-            states.merge(_numbered(states_of(scanned), batch_id), batch_id, retain=retain)
+            states.merge(with_batch_id(states_of(scanned), batch_id), batch_id, retain=retain)
 
     run.each_batch(stream, step)
     return emitted.read()
@@ -59,18 +60,22 @@ def stream_aggregate(
 
     Open windows are there with their result so far. Rows of windows that the watermark has closed are dropped.
     """
-    group = [*keys, *BOUNDS]
+    group = [*keys, "start_us"]
     windows = KeyedTable.keeping_latest(run.table("windows"), group, ["batch_id"])
     watermark = Watermark(run, time, disorder)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         before, _ = watermark.advance(batch, batch_id)
         rows = with_window(batch, time, size).where(~before.has_reached("window_end"))
+        # An integer crosses into Python much faster than two timestamps.
+        rows = rows.withColumn("start_us", F.unix_micros("window_start")).drop(*BOUNDS)
         updated = accumulate(rows, group, aggregate, carried=windows.read(batch_id, keys_of=rows))
-        windows.merge(_numbered(updated, batch_id), batch_id, unique=True)
+        windows.merge(with_batch_id(updated, batch_id), batch_id, unique=True)
 
     run.each_batch(stream, step)
-    return windows.read().drop("accumulator", "batch_id")
+    results, start = windows.read().drop("accumulator", "batch_id"), F.timestamp_micros("start_us")
+    bounds = start.alias("window_start"), shift(start, size).alias("window_end")
+    return results.select(*keys, *bounds, *results.drop(*group).columns)
 
 
 def stream_windows(
@@ -106,7 +111,3 @@ def stream_windows(
     run.each_batch(stream, step)
     unfinished, finished = logic(held.read(), group), closed.read()
     return unfinished if finished is None else finished.unionByName(unfinished)
-
-
-def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -1,11 +1,12 @@
-"""Two-feed operators on streams for which Spark has no stream-to-stream join."""
+"""Operators over two streams. Both feed one query, so a micro-batch holds the new rows of both."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
@@ -19,6 +20,53 @@ from eventweir.streaming.clock import Watermark
 from eventweir.streaming.run import Run
 
 
+@dataclass(frozen=True)
+class JoinSide:
+    """A stream to be joined, its ``time`` column, and the latest time that a partner of a row can have."""
+
+    rows: DataFrame
+    time: str
+    last_partner: Column
+
+
+def stream_pairs(
+    left: JoinSide,
+    right: JoinSide,
+    run: Run,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    *,
+    disorder: timedelta | None,
+) -> DataFrame:
+    """Append each pair that the inner ``join`` finds in two streams to the table ``pairs``, once.
+
+    New rows are joined with each other and with the rows held from earlier batches. A row is released, or
+    dropped on arrival, once the watermark has passed its last possible partner.
+
+    The joins of ``operators.joins`` also take streams directly. That has less overhead per batch, but it puts
+    every row through the state store, which is several times slower on a backlog, and cannot split a hot key.
+    """
+    held = run.state("held_rows")
+    is_left = F.expr("side = 'left'")
+    watermark = Watermark(run, "_time", disorder, feeds=[is_left, ~is_left])
+
+    def pairs(lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        return join(lefts.where(is_left).select(*left.rows.columns), rights.where(~is_left).select(*right.rows.columns))
+
+    def transform(batch: DataFrame, batch_id: int) -> DataFrame:
+        before, after = watermark.advance(batch, batch_id)
+        last_partner = F.when(is_left, left.last_partner).otherwise(right.last_partner)
+        new, old = batch.where(~before.has_passed(last_partner)).drop("_time"), held.read(before=batch_id)
+        known = new if old is None else new.unionByName(old)
+        if after.micros is None:
+            held.append(new, batch_id)
+        else:
+            held.replace(known.where(~after.has_passed(last_partner)), batch_id)
+        return pairs(new, new) if old is None else pairs(new, known).unionByName(pairs(old, new))
+
+    feeds = {name: side.rows.withColumn("_time", F.col(side.time)) for name, side in (("left", left), ("right", right))}
+    return run.append_each(connect_feeds(feeds).dropna(subset="_time"), "pairs", transform)
+
+
 def stream_with_rules(
     events: DataFrame,
     changes: DataFrame,
@@ -63,16 +111,17 @@ def count_followed(
     measures = {"leads": M.count(F.col("is_new")), "followed": M.count(F.col("is_followed"))}
     counts = KeyedTable.folding(run.table("counts"), by, measures)
     waiting, known_slots = run.state("waiting"), run.state("follower_slots")
-    watermark = Watermark(run, time, disorder)
+    is_lead = F.expr("side = 'lead'")
+    watermark = Watermark(run, time, disorder, feeds=[is_lead, ~is_lead])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
         batch = batch.where(~before.has_passed(time))
-        slots = follower_slots(batch.where("side = 'follower'"), keys, time, span, carried=known_slots.read(batch_id))
+        slots = follower_slots(batch.where(~is_lead), keys, time, span, carried=known_slots.read(batch_id))
         # A slot serves leads that lie in it, and the last of those waits one more span.
         known_slots.replace(slots.where(~before.has_reached(shift("slot", 2 * span))), batch_id)
 
-        open_leads = batch.where("side = 'lead'").select(*keys, time, F.lit(True).alias("is_new"))
+        open_leads = batch.where(is_lead).select(*keys, time, F.lit(True).alias("is_new"))
         if (earlier := waiting.read(before=batch_id)) is not None:
             open_leads = open_leads.unionByName(earlier.withColumn("is_new", F.lit(False)))
         flagged = flag_followed(open_leads, known_slots.read_batch(batch_id), keys, time, span, "is_followed")

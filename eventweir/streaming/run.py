@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir import folders
 from eventweir.functions.time import MILLISECOND, SECOND, interval
-from eventweir.sinks.tables import BatchTable, KeyedTable
+from eventweir.sinks.tables import BatchTable, KeyedTable, with_batch_id
 from eventweir.sources.tables import read_stream
 
 LIVE_DISORDER = 500 * MILLISECOND
@@ -119,10 +119,14 @@ class Run:
         Windows that are still open are there with their values so far, so none is missing when the input ends.
         ``shortlist`` may pick the updates of a batch that are worth storing.
         """
-        table = KeyedTable.keeping_latest(self.table(name), keys, ["batch_id"])
+        versions = self.table(name)
+        table = KeyedTable.keeping_latest(versions, keys, ["batch_id"])
 
         def upsert(updates: DataFrame, batch_id: int) -> None:
-            table.merge(shortlist(updates).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, unique=True)
+            if versions.last_batch == batch_id:
+                # The updates were stored before a failure, but the state advances only if they are computed again.
+                updates.write.save(format="noop", mode="append")
+            table.merge(with_batch_id(shortlist(updates), batch_id), batch_id, unique=True)
 
         self.each_batch(aggregated, upsert, mode="update")
         return table.read().drop("batch_id")

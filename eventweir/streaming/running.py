@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from eventweir.functions import measures as M
 from eventweir.functions.time import shift
 from eventweir.operators.keys import having_keys
-from eventweir.operators.running import running, running_tally, running_within
+from eventweir.operators.running import running, running_within
+from eventweir.operators.tally import running_tally
 from eventweir.sinks.tables import KeyedTable
 from eventweir.streaming.clock import Expiry
 from eventweir.streaming.run import Run

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from eventweir.functions import measures as M
 from eventweir.functions.time import shift
@@ -37,16 +37,17 @@ def stream_sessions(
     measures: M.Measures,
     *,
     disorder: timedelta | None,
+    feeds: Sequence[Column] = (),
     on_close: Callable[[DataFrame], DataFrame] = lambda closing: closing,
 ) -> StreamedSessions:
     """Keep the sessions of a stream in the output tables ``open`` and ``closed``.
 
     Each batch extends and bridges the open sessions. Once the watermark has passed a session's gap, whether or
     not its key is seen again, ``on_close`` of it is appended to ``closed``. Rows behind the watermark are
-    dropped, since they could belong to a closed session.
+    dropped, since they could belong to a closed session. See ``Watermark`` for ``feeds``.
     """
     closed, still_open = run.table("closed"), run.table("open")
-    watermark = Watermark(run, time, disorder)
+    watermark = Watermark(run, time, disorder, feeds)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
