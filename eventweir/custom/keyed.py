@@ -16,10 +16,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from eventweir.custom.records import Schema, as_struct, map_tuples, record_maker
-from eventweir.plans.pieces import PIECE, plan_pieces
+from eventweir.plans.pieces import PIECE, TASK, Pieces, plan_pieces
 
 Emit = Callable[[tuple], None]
 State = tuple | None
@@ -110,14 +110,14 @@ def scan_keyed(
 ) -> DataFrame:
     """Run ``logic`` from the ``carried`` keys and ``state``; take the result apart with the two functions below."""
     seeds = None if carried is None else carried.select(*keys, F.lit(0).alias(PIECE), "state")
-    pieces = plan_pieces(rows, keys, order) if isinstance(logic, SplittableLogic) else None
-    if pieces is None or not pieces.cuts:
-        return _run_pieces(rows.withColumn(PIECE, F.lit(0)), seeds, keys, order, logic)
-
-    placed, is_split = pieces.assign(rows), pieces.is_split()
-    summaries = _summarize_pieces(placed.where(is_split), keys, order, logic)
-    starts = _starting_states(summaries, None if seeds is None else seeds.where(is_split), keys, logic)
-    return _run_pieces(placed, starts if seeds is None else starts.unionByName(seeds.where(~is_split)), keys, order, logic)
+    pieces = plan_pieces(rows, keys, order) if isinstance(logic, SplittableLogic) else Pieces(keys)
+    placed = pieces.assign(rows)
+    if pieces.cuts:
+        is_split = pieces.is_split()
+        summaries = _summarize_pieces(placed.where(is_split), pieces, order, logic)
+        starts = _starting_states(summaries, None if seeds is None else seeds.where(is_split), keys, logic)
+        seeds = starts if seeds is None else starts.unionByName(seeds.where(~is_split))
+    return _run_pieces(placed, seeds, pieces, order, logic)
 
 
 def outputs_of(scanned: DataFrame) -> DataFrame:
@@ -130,18 +130,18 @@ def states_of(scanned: DataFrame) -> DataFrame:
     return scanned.where("ending IS NOT NULL").select("ending.*")
 
 
-def _summarize_pieces(placed: DataFrame, keys: Sequence[str], order: Sequence[str], logic: SplittableLogic) -> DataFrame:
+def _summarize_pieces(placed: DataFrame, pieces: Pieces, order: Sequence[str], logic: SplittableLogic) -> DataFrame:
     """The keys, ``PIECE`` and pickled ``summary`` of every piece."""
     columns = [name for name in placed.columns if name != PIECE]
-    piece_of = _piece_getter(columns, keys)
+    piece_of = _piece_getter(columns, pieces.keys)
 
     def summarize(tuples):
         record = record_maker(columns)
         for piece, members in groupby(tuples, piece_of):
             yield *piece, pickle.dumps(logic.summarize(piece[:-1], (record(member[:-1]) for member in members)))
 
-    ordered = _in_order(placed.select(*columns, PIECE), [*keys, PIECE], order)
-    return map_tuples(ordered, summarize, _piece_schema(placed, keys).add("summary", "binary"))
+    ordered = _pieces_in_order(placed.select(*columns, PIECE), pieces, order)
+    return map_tuples(ordered, summarize, _piece_schema(placed, pieces.keys).add("summary", "binary"))
 
 
 def _starting_states(
@@ -157,21 +157,22 @@ def _starting_states(
             state = None
             for *_, piece, summary, seed in members:
                 if summary is None:
-                    state = restore(seed.values())
+                    state = restore(seed[0].values())
                 else:
                     yield *key, piece, _snapshot(state)
                     state = logic.advance(key, state, pickle.loads(summary))
 
-    ordered = _in_order(_with_seeds(summaries, seeds, state_schema), keys, [PIECE, F.isnotnull("summary")])
+    by_key = _with_seeds(summaries, seeds, state_schema).repartition(*(keys or [1]))
+    ordered = by_key.sortWithinPartitions(*keys, PIECE, F.isnotnull("summary"))
     return map_tuples(ordered, chain, _piece_schema(summaries, keys).add("state", state_schema))
 
 
 def _run_pieces(
-    placed: DataFrame, seeds: DataFrame | None, keys: Sequence[str], order: Sequence[str], logic: KeyedLogic
+    placed: DataFrame, seeds: DataFrame | None, pieces: Pieces, order: Sequence[str], logic: KeyedLogic
 ) -> DataFrame:
     """One row with the struct ``output`` per emitted row, and one with the struct ``ending`` per piece."""
     columns = [name for name in placed.columns if name != PIECE]
-    piece_of = _piece_getter(columns, keys)
+    piece_of = _piece_getter(columns, pieces.keys)
     state_schema = as_struct(logic.state_schema)
     state_fields = state_schema.names
 
@@ -180,8 +181,8 @@ def _run_pieces(
         for piece, members in groupby(tuples, piece_of):
             key, state = piece[:-1], None
             for member in members:
-                if (seed := member[-1]) is not None:
-                    state = restore(seed.values())
+                if seed := member[-1]:
+                    state = restore(seed[0].values())
                     continue
                 state = logic.step(key, state, record(member[:-2]), emitted.append)
                 for output in emitted:
@@ -190,8 +191,8 @@ def _run_pieces(
             yield None, (*piece, state)
 
     # Seeds have no order values, and nulls sort first.
-    ordered = _in_order(_with_seeds(placed.select(*columns, PIECE), seeds, state_schema), [*keys, PIECE], order)
-    ending = _piece_schema(placed, keys).add("state", state_schema)
+    ordered = _pieces_in_order(_with_seeds(placed.select(*columns, PIECE), seeds, state_schema), pieces, order)
+    ending = _piece_schema(placed, pieces.keys).add("state", state_schema)
     return map_tuples(ordered, run, StructType().add("output", as_struct(logic.output_schema)).add("ending", ending))
 
 
@@ -201,15 +202,20 @@ def _snapshot(state: State) -> State:
 
 
 def _with_seeds(rows: DataFrame, seeds: DataFrame | None, state_schema: StructType) -> DataFrame:
-    """The rows with a last column ``_seed``, which is null except in one added row per known state."""
-    rows = rows.withColumn("_seed", F.lit(None).cast(state_schema))
+    """The rows with a last column ``_seed``, an array that is empty except in one added row per known state.
+
+    A struct that is mostly null would be slow to send to Python if the state holds arrays.
+    """
+    rows = rows.withColumn("_seed", F.array().cast(ArrayType(state_schema)))
     if seeds is None:
         return rows
-    return rows.unionByName(seeds.dropna(subset="state").withColumnRenamed("state", "_seed"), allowMissingColumns=True)
+    known = seeds.dropna(subset="state").withColumn("_seed", F.array("state")).drop("state")
+    return rows.unionByName(known, allowMissingColumns=True)
 
 
-def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
-    return rows.repartition(*(group or [1])).sortWithinPartitions(*group, *order)
+def _pieces_in_order(rows: DataFrame, pieces: Pieces, order: Sequence[str]) -> DataFrame:
+    together = pieces.spread(rows).drop(TASK) if pieces.cuts else rows.repartition(*pieces.keys, PIECE)
+    return together.sortWithinPartitions(*pieces.keys, PIECE, *order)
 
 
 def _piece_getter(columns: Sequence[str], keys: Sequence[str]) -> Callable[[tuple], tuple]:

@@ -6,7 +6,7 @@ from collections import namedtuple
 from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import closing
 from datetime import timezone
-from itertools import islice
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,4 +57,7 @@ def _python_values(column: pa.Array) -> list:
     if pa.types.is_timestamp(column.type) and column.type.tz:
         times = column.to_numpy(zero_copy_only=False).tolist()
         return [time and time.replace(tzinfo=timezone.utc) for time in times]
+    if pa.types.is_list(column.type) and not column.null_count:
+        items = _python_values(column.values)
+        return [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
     return column.to_pylist()

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
 from eventweir.functions.time import micros
-from eventweir.plans.pieces import PIECE, plan_pieces
+from eventweir.plans.pieces import PIECE, TASK, plan_pieces
 
 _OWN = "_own"
+_WHOLE_FEED = "_whole_feed"
 
 
 def running(
@@ -34,18 +35,22 @@ def running(
     measures of whatever came before ``rows``. The rows are shuffled once; each piece of a hot key starts
     from a seed row that sums up the pieces before it.
     """
-    pieces = plan_pieces(rows, keys, order)
+    if not keys:
+        rows, carried = _with_one_key(rows), None if carried is None else _with_one_key(carried)
+        return running(rows, [_WHOLE_FEED], order, measures, carried=carried, exclusive=exclusive).drop(_WHOLE_FEED)
+
+    pieces, piece = plan_pieces(rows, keys, order), [*keys, PIECE]
     values = {name: measure.value for name, measure in measures.items()}
     scanned = pieces.assign(rows).withColumns({_OWN: F.lit(True), **values})
     if carried is not None:
         scanned = scanned.unionByName(carried.select(*keys, F.lit(0).alias(PIECE), *measures), allowMissingColumns=True)
     if pieces.cuts:
-        totals = scanned.where(pieces.is_split()).groupBy(*keys, PIECE).agg(*M.merges(measures))
+        totals = scanned.where(pieces.is_split()).groupBy(*piece).agg(*M.merges(measures))
         seeds = totals.withColumns(_folded(measures, Window.partitionBy(*keys).orderBy(PIECE), exclusive=True))
-        scanned = scanned.unionByName(seeds, allowMissingColumns=True)
+        scanned, piece = pieces.spread(scanned.unionByName(seeds, allowMissingColumns=True)), [*piece, TASK]
     # Seeds have no order values, and nulls sort first.
-    within_piece = Window.partitionBy(*keys, PIECE).orderBy(*order)
-    return scanned.withColumns(_folded(measures, within_piece, exclusive)).where(_OWN).drop(_OWN, PIECE)
+    within_piece = Window.partitionBy(*piece).orderBy(*order)
+    return scanned.withColumns(_folded(measures, within_piece, exclusive)).where(_OWN).drop(_OWN, PIECE, TASK)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
@@ -97,6 +102,15 @@ def running_within(
     )
 
 
+def _with_one_key(rows: DataFrame) -> DataFrame:
+    """Make a whole feed a single key, which is then split like any hot key.
+
+    Only its pieces' totals, one row each, meet in one task. The optimiser would drop a plain constant, and Spark
+    would then warn in every micro-batch that all the data does.
+    """
+    return rows.withColumn(_WHOLE_FEED, F.expr("explode(array(0))"))
+
+
 def _folded(measures: M.Measures, window, exclusive: bool) -> dict[str, Column]:
     frame = window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     return {name: measure.fold(name).over(frame) for name, measure in measures.items()}

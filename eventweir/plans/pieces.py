@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
-from eventweir.plans.sampling import SAMPLES_PER_PIECE, is_among, key_hash, sorted_sample
+from eventweir.plans.sampling import SAMPLES_PER_PIECE, is_among, key_hash, shuffle_partitions, sorted_sample
 from eventweir.plans.search import with_rank
 
 PIECE = "_piece"
+TASK = "_task"
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,9 @@ class Pieces:
     """Where hot keys are cut. A cut is the hash of a key followed by values of the order columns."""
 
     keys: Sequence[str]
-    order: Sequence[Column]
-    cuts: Sequence[tuple[int, ...]]
+    order: Sequence[Column] = ()
+    cuts: Sequence[tuple[int, ...]] = ()
+    tasks: int = 1
 
     def is_split(self) -> Column:
         """True for the keys that have several pieces. It needs only the key columns."""
@@ -39,12 +41,21 @@ class Pieces:
         split_key = F.when(self.is_split(), F.expr(key_hash(self.keys)))
         return with_rank(rows, PIECE, [split_key, *self.order], self.cuts)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that have a ``PIECE`` to the partition in the added column ``TASK``, keeping pieces whole.
+
+        A key's pieces are dealt out in turn. By hash, some tasks would get several times their share of them.
+        """
+        task = F.expr(f"int(pmod(IF({PIECE} > 0, {PIECE}, {key_hash(self.keys)}), {self.tasks}))")
+        return rows.withColumn(TASK, task).repartitionById(self.tasks, TASK)
+
 
 def plan_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Pieces:
     """Cut every key that is larger than a piece. The ``order`` columns are non-null integers or timestamps."""
     integers = [_as_integer(rows, name) for name in order]
     marks = sorted_sample(rows.select(F.expr(key_hash(keys)), *integers))[::SAMPLES_PER_PIECE]
-    return Pieces(keys, integers, [mark for previous, mark in pairwise(marks) if previous[0] == mark[0]])
+    cuts = [mark for previous, mark in pairwise(marks) if previous[0] == mark[0]]
+    return Pieces(keys, integers, cuts, tasks=max(1, min(len(marks), shuffle_partitions(rows))))
 
 
 def _as_integer(rows: DataFrame, name: str) -> Column:

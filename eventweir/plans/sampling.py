@@ -22,10 +22,10 @@ def sorted_sample(integers: DataFrame) -> list[tuple[int, ...]]:
     table is. It is read twice, so materialise it first if it is costly. A sample only ever decides how work is
     spread, never what the result is.
     """
-    settings = integers.sparkSession.conf
-    most_pieces = min(PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    min_rows = int(integers.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    most_pieces = min(PIECES_PER_PARTITION * shuffle_partitions(integers), MAX_PIECES)
     row_count = integers.count()
-    piece_rows = max(int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), row_count / most_pieces)
+    piece_rows = max(min_rows, row_count / most_pieces)
     if row_count <= piece_rows:
         return []
     names = [f"place_{place}" for place in range(len(integers.columns))]
@@ -33,6 +33,11 @@ def sorted_sample(integers: DataFrame) -> list[tuple[int, ...]]:
     return [tuple(row) for row in sample.orderBy(*names).limit(2 * most_pieces * SAMPLES_PER_PIECE).collect()]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_among(value: str, constants: Collection[int]) -> Column:
     """Whether the SQL expression ``value`` is one of some integers. Text is far quicker to build than ``isin``."""
     listed = ", ".join(f"{constant:d}L" for constant in sorted(constants))

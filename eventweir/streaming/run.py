@@ -34,8 +34,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Lets a bounded run drain sources written in Python, too.
-    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
     # Unlike the default encoding, this one has statistics by which readers skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -87,17 +85,16 @@ class Run:
     def execute(self, writer: DataStreamWriter) -> None:
         """Start the query from the checkpoint and wait for it to end."""
         trigger = {"processingTime": interval(self.interval)} if self.live else {"availableNow": True}
-        with _session_defaults(self.spark, self._defaults()):
-            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        if not self.live and self._last_batch_in("offsets") != self._last_batch_in("commits"):
+            # With a source written in Python, a bounded query ends after finishing an interrupted batch.
+            self._start_and_wait(writer)
+        self._start_and_wait(writer)
 
     def each_batch(self, stream: DataFrame, step: BatchStep, mode: str = "append") -> None:
         """Call ``step`` with every micro-batch and its number. After a failure the last call is repeated."""
         self.execute(stream.writeStream.outputMode(mode).foreachBatch(step))
-        if not folders.matching(self.spark, f"{self.checkpoint}/offsets/[0-9]*"):
+        if self._last_batch_in("offsets") is None:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
             step(self.spark.range(0).select(*nulls), BEFORE_INPUT)
 
@@ -140,6 +137,19 @@ class Run:
         self.execute(writer.partitionBy(*partition_by) if partition_by else writer)
         return self.spark.read.load(path, format=format, schema=stream.schema).select(*stream.columns)
 
+    def _start_and_wait(self, writer: DataStreamWriter) -> None:
+        with _session_defaults(self.spark, self._defaults()):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _last_batch_in(self, log: str) -> int | None:
+        """The latest batch that the checkpoint lists as begun (``offsets``) or finished (``commits``)."""
+        entries = folders.matching(self.spark, f"{self.checkpoint}/{log}/[0-9]*")
+        return max((int(name) for entry in entries if (name := entry.rpartition("/")[2]).isdigit()), default=None)
+
     def _defaults(self) -> dict[str, str]:
         defaults, context = dict(_STREAM_DEFAULTS), self.spark.sparkContext
         if folders.is_local(self.spark, self.checkpoint):

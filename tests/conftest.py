@@ -3,26 +3,33 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import hypothesis
 import pytest
 from pyspark import cloudpickle
 
 import tests
 from eventweir.plans.sampling import MIN_ROWS_SETTING
+from eventweir.schemas import SCHEMAS
 from eventweir.session import build_session
 from eventweir.streaming.run import Run
 from tests.feeds import Inbox
+from tests.odd_feeds import odd_feeds, with_unsteady_clock
 
 pytest.register_assert_rewrite("tests.compare")
 
 # Logic that a test defines runs in Python tasks, which cannot import the tests.
 cloudpickle.register_pickle_by_value(tests)
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark():
     # With pieces this small, the few rows of a test are split the way a hot key is in production.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", MIN_ROWS_SETTING: "16"}
-    with build_session("eventweir-tests", "local[*]", settings) as session:
+    # A failed task gets a second attempt, as it would on a cluster.
+    with build_session("eventweir-tests", "local[*, 2]", settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
@@ -37,6 +44,23 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    inbox = Inbox(tmp_path_factory.mktemp("odd"))
+    for feed, rows in with_unsteady_clock(odd_feeds(seed=1)).items():
+        inbox.deliver(feed, rows[::2])
+        inbox.deliver(feed, rows[1::2])
+    return inbox.path
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    inbox = Inbox(tmp_path_factory.mktemp("empty"))
+    for feed in SCHEMAS:
+        inbox.deliver(feed, [])
+    return inbox.path
+
+
 @pytest.fixture
 def run(spark, tmp_path) -> Run:
     return Run(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"))

@@ -6,34 +6,16 @@ import pytest
 
 from eventweir.jobs import equivalent_sql
 from eventweir.jobs.catalog import JOBS, is_resumable
-from eventweir.schemas import SCHEMAS
 from eventweir.streaming.run import Run
 from tests.compare import assert_same_table, run_sql
 from tests.feeds import Inbox, forget_last_commit
-from tests.odd_feeds import in_deliveries, odd_feeds, with_unsteady_clock
+from tests.odd_feeds import in_deliveries, odd_feeds
 
 SQL = {name: sql for name in JOBS if (sql := equivalent_sql(JOBS[name.removesuffix("_resumed")]))}
 # Spark's watermark drops what is late in ``closed_windows``, so it is replayed in order of event time instead.
 BATCH_INDEPENDENT = [name for name in SQL if is_resumable(JOBS[name]) and name != "closed_windows"]
 
 
-@pytest.fixture(scope="module")
-def odd_tables(tmp_path_factory) -> str:
-    inbox = Inbox(tmp_path_factory.mktemp("odd"))
-    for feed, rows in with_unsteady_clock(odd_feeds(seed=1)).items():
-        inbox.deliver(feed, rows[::2])
-        inbox.deliver(feed, rows[1::2])
-    return inbox.path
-
-
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> str:
-    inbox = Inbox(tmp_path_factory.mktemp("empty"))
-    for feed in SCHEMAS:
-        inbox.deliver(feed, [])
-    return inbox.path
-
-
 @pytest.mark.parametrize("job", SQL)
 def test_on_sample_tables(spark, small_tables, ahead, request, job):
     result = ahead(request.node, lambda name: JOBS[name](spark, small_tables).toArrow())
