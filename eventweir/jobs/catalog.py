@@ -10,11 +10,22 @@ from pyspark.sql import DataFrame
 from eventweir.jobs.game import ingest, matches, players, registrations
 from eventweir.jobs.messaging import lines, people, topics
 from eventweir.jobs.numbers import arithmetic
-from eventweir.jobs.shop import alerts, audience, carts, correlation, feeds, lateness, predictions, traffic, users
+from eventweir.jobs.shop import (
+    alerts,
+    audience,
+    carts,
+    correlation,
+    feeds,
+    lateness,
+    predictions,
+    traffic,
+    tuning,
+    users,
+)
 
 _MODULES = (
     *(registrations, ingest, players, matches),
-    *(traffic, lateness, feeds, alerts, users, carts, correlation, audience, predictions),
+    *(traffic, lateness, feeds, alerts, users, carts, correlation, audience, predictions, tuning),
     *(topics, people, lines),
     arithmetic,
 )

@@ -126,10 +126,15 @@ def cart_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cart_partition_by_user(spark: SparkSession, data_dir: str, *, partitions: int = 12) -> DataFrame:
-    """Place each cart event in the partition that the JVM's hash of its user picks, and show where it lies."""
+def cart_partition_by_user(
+    spark: SparkSession, data_dir: str, *, partitions: int = 12, rule: str | None = None
+) -> DataFrame:
+    """Place each cart event in the partition that a rule picks from its user, and show where it lies.
+
+    ``rule`` is an integer SQL expression, taken modulo ``partitions``; by default the JVM's hash of ``user_id``.
+    """
     events = read_table(spark, data_dir, "cart_events").select("seq", "user_id")
-    placed = partition_by_rule(events, partitions, string_hash("user_id"))
+    placed = partition_by_rule(events, partitions, string_hash("user_id") if rule is None else F.expr(rule))
     return placed.withColumn("partition_no", F.spark_partition_id())
 
 

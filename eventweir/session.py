@@ -10,6 +10,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Successive micro-batches generate the same classes, and more of them than the default cache holds.

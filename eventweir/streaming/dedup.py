@@ -19,7 +19,7 @@ class FirstDeliveries:
     ``order`` is kept; without an order, copies must be equal in all columns. The kept rows are also the memory.
 
     ``locator`` is a column of the identity that moves along with the stream, such as a time: of the memory, only
-    the batch's range of it is read. Rows in which it is null are never taken for copies.
+    the batch's range of it is read. Ordered rows in which it is null are never taken for copies.
 
     ``dropDuplicates`` on a stream would keep an arbitrary copy, and shuffle all copies of a row to one task.
     """
@@ -28,11 +28,14 @@ class FirstDeliveries:
         self._kept, self._identity, self._locator, self._order = kept, identity, locator, order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        located = batch.where(F.isnotnull(self._locator))
-        fresh = earliest_per_key(located, self._identity, self._order) if self._order else located.distinct()
+        if self._order:
+            apart = batch.withColumn("_apart", F.when(F.isnull(self._locator), F.concat_ws(" ", *self._order)))
+            fresh = earliest_per_key(apart, [*self._identity, "_apart"], self._order).drop("_apart")
+        else:
+            fresh = batch.distinct()
         if (earlier := self._kept.read(before=batch_id)) is not None:
             fresh = lacking_keys(fresh, earlier.where(_in_range_of(batch, self._locator)), self._identity)
-        self._kept.append(fresh.unionByName(batch.where(F.isnull(self._locator))), batch_id)
+        self._kept.append(fresh, batch_id)
         return self._kept.read_batch(batch_id)
 
 
