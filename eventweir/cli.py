@@ -143,7 +143,7 @@ def _describe(name: str, job: Callable) -> str:
 
 def _parameter_types(job: Callable) -> dict[str, Any]:
     hints, parameters = typing.get_type_hints(job), inspect.signature(job).parameters.values()
-    return {parameter.name: hints[parameter.name] for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+    return {each.name: hints[each.name] for each in parameters if each.kind is each.KEYWORD_ONLY}
 
 
 def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
@@ -151,7 +151,7 @@ def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict[str, Any]
     for assignment in assignments:
         name, equals, text = assignment.partition("=")
         if name not in known or not equals:
-            raise UsageError(f"bad parameter {name}; {job.__name__} takes NAME=VALUE for: {', '.join(known) or 'nothing'}")
+            raise UsageError(f"bad parameter {name}; expected NAME=VALUE with one of the names {list(known)}")
         try:
             parameters[name] = _convert(name, text, known[name])
         except ValueError as error:

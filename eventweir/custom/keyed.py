@@ -66,8 +66,8 @@ class TwoFeedLogic(KeyedLogic):
         return (self.on_second if row.feed_no else self.on_first)(key, state, row, emit)
 
 
-class RollingReduce(SplittableLogic):
-    """Folds a key's rows with an associative ``combine(earlier, later)``, which returns a row of the same shape.
+class RollingReduce(KeyedLogic):
+    """Folds a key's rows with ``combine(earlier, later)``, which returns a row of the same shape.
 
     After every row it emits two structs: the ``row`` and the ``result`` so far.
     """
@@ -83,15 +83,19 @@ class RollingReduce(SplittableLogic):
         emit((row, result))
         return result
 
+    def _fold(self, earlier: State, later: tuple) -> tuple:
+        return later if earlier is None else self._record(self._combine(earlier, later))
+
+
+class AssociativeReduce(RollingReduce, SplittableLogic):
+    """A rolling reduce whose result does not depend on how the rows are bracketed, so hot keys can be split."""
+
     def summarize(self, key, rows):
         return tuple(reduce(self._fold, rows))
 
     def advance(self, key, state, summary):
         return self._fold(state, self._record(summary))
 
-    def _fold(self, earlier: State, later: tuple) -> tuple:
-        return later if earlier is None else self._record(self._combine(earlier, later))
-
 
 def connect(first: DataFrame, second: DataFrame) -> DataFrame:
     """The rows of two feeds of any shape, told apart by ``feed_no``, 0 or 1, which can also order ties."""

@@ -18,7 +18,7 @@ from eventweir.schemas import (
     PLAYER_REGISTERED,
 )
 from eventweir.sinks.fanout import fan_out, part_to
-from eventweir.streaming.dedup import FirstDeliveries
+from eventweir.streaming.dedup import first_deliveries
 from eventweir.streaming.run import Run
 
 
@@ -78,16 +78,13 @@ def server_log_ingest(spark: SparkSession, data_dir: str, run: Run | None = None
     """
     run = run or Run.scratch(spark)
     place = ["file_name", "line_no"]
-    new_lines = FirstDeliveries(run.state("lines"), place, locator="file_name")
+    new_lines = first_deliveries(run.stream(data_dir, "server_log_lines"), [*place, "line_text"])
     events, is_event = run.table("events"), F.col("is_event")
     store = fan_out(
         part_to(events, is_event, [*place, "ts", "event_type", "entity_uuid", "nickname"]),
         part_to(run.table("quarantine"), ~is_event, [*place, "line_text"]),
     )
-    run.each_batch(
-        run.stream(data_dir, "server_log_lines"),
-        lambda batch, batch_id: store(parse_log_lines(new_lines(batch, batch_id)), batch_id),
-    )
+    run.each_update(parse_log_lines(new_lines), store)
     return events.read()
 
 
@@ -110,5 +107,9 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 def _overview(event_type: str, stored: DataFrame) -> DataFrame:
     roster_size = "array_size(player_ids)" if "player_ids" in stored.columns else "CAST(NULL AS int)"
     return stored.selectExpr(
-        "seq", f"'{event_type}' AS event_type", "entity_id", "unix_millis(ts) AS epoch_ms", f"{roster_size} AS roster_size"
+        "seq",
+        f"'{event_type}' AS event_type",
+        "entity_id",
+        "unix_millis(ts) AS epoch_ms",
+        f"{roster_size} AS roster_size",
     )

@@ -40,14 +40,16 @@ def game_durations(spark: SparkSession, data_dir: str, run: Run | None = None) -
     )
     duration = micros_between("started_ts", "finished_ts")
     faults = {"no_start": F.isnull("started_ts"), "no_finish": F.isnull("finished_ts"), "reversed": duration < 0}
-    return paired.withColumns({"status": first_match(faults, "complete"), "duration_us": F.when(duration >= 0, duration)})
+    judged = paired.withColumn("status", first_match(faults, "complete"))
+    return judged.withColumn("duration_us", F.when(duration >= 0, duration))
 
 
 def matchmaking_waits(spark: SparkSession, data_dir: str, *, lookback: timedelta = 10 * MINUTE) -> DataFrame:
     """Measure how long each player of a game waited from their latest search for that type of game to its start."""
     events = read_table(spark, data_dir, "server_events")
     starts = events.where(is_type(GAME_STARTED)).dropna(subset=["game_id", "ts"])
-    games = earliest_per_key(starts.select("game_id", "ts", "seq", "game_type", "player_ids"), ["game_id"], ["ts", "seq"])
+    starts = starts.select("game_id", "ts", "seq", "game_type", "player_ids")
+    games = earliest_per_key(starts, ["game_id"], ["ts", "seq"])
     seats = games.selectExpr(
         "game_id", "explode(array_distinct(array_compact(player_ids))) AS player_id", "game_type", "ts AS started_ts"
     )

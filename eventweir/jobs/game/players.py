@@ -14,7 +14,7 @@ from eventweir.plans.lineage import materialize
 from eventweir.schemas import GAME_STARTED, PLAYER_LOOKING, PLAYER_OFFLINE, PLAYER_ONLINE, PLAYER_REGISTERED
 from eventweir.sinks.tables import KeyedTable
 from eventweir.sources.tables import read_table
-from eventweir.streaming.replay import replay_with_restarts
+from eventweir.streaming.replay import replay
 from eventweir.streaming.run import Run
 
 
@@ -40,7 +40,7 @@ def player_latest_state(spark: SparkSession, data_dir: str, run: Run | None = No
 
 def player_latest_state_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 3) -> DataFrame:
     """Run ``player_latest_state`` over the stored feed in several deliveries, restarting it for each."""
-    return replay_with_restarts(spark, data_dir, "server_events", player_latest_state, by="seq", deliveries=deliveries)
+    return replay(spark, data_dir, "server_events", player_latest_state, by="seq", deliveries=deliveries)
 
 
 def player_online_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +85,13 @@ def concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day of registration how many players go on to log in, look for a game and play, in that order."""
     events = read_table(spark, data_dir, "server_events")
-    steps = {
+    sources = {
         "registered": events.where(is_type(PLAYER_REGISTERED)),
         "came_online": events.where(is_type(PLAYER_ONLINE)),
         "searched": events.where(is_type(PLAYER_LOOKING)),
         "played": events.where(is_type(GAME_STARTED)).withColumn("player_id", F.explode("player_ids")),
     }
+    steps = {step: rows.select("player_id", "ts", "seq") for step, rows in sources.items()}
     cohorts = funnel(steps, "player_id", "ts").groupBy(utc_date("entered").alias("cohort_date"))
     return cohorts.agg(*(F.count_if(F.col("step") == step).alias(step) for step in steps))
 
@@ -98,7 +99,8 @@ def player_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of the players who registered on a day log in on that day and on each later one."""
     events = read_table(spark, data_dir, "server_events")
-    shares = retention(events.where(is_type(PLAYER_REGISTERED)), events.where(is_type(PLAYER_ONLINE)), "player_id", "ts")
+    registered, logged_in = events.where(is_type(PLAYER_REGISTERED)), events.where(is_type(PLAYER_ONLINE))
+    shares = retention(registered, logged_in, "player_id", "ts")
     return shares.withColumnRenamed("active", "active_players")
 
 

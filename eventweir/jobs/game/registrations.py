@@ -107,7 +107,8 @@ def registrations_sessions(
     events = run.stream(data_dir, "server_events").select("ts", "event_type")
     measures = _activity()
     bursts = stream_sessions(events, run, [], "ts", gap, measures, disorder=run.tolerance(disorder)).all()
-    return bursts.select(F.col("first_ts").alias("session_start"), shift("last_ts", gap).alias("session_end"), *measures)
+    bounds = F.col("first_ts").alias("session_start"), shift("last_ts", gap).alias("session_end")
+    return bursts.select(*bounds, *measures)
 
 
 def registrations_every_ten_events(

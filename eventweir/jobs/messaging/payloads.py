@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.events import is_type
-from eventweir.functions.text import decode_fields, encode_fields, parse_digits, parse_int
+from eventweir.functions.text import decode_fields, decode_utf8, encode_fields, parse_digits, parse_int
 from eventweir.operators.transforms import first_match
 from eventweir.schemas import CART_ADD, CART_REMOVE
 
 OK = "ok"
+POSITION = ["partition_id", "log_offset"]
+
+
+def decode_text(messages: DataFrame) -> DataFrame:
+    """Each message's position and its payload as the text ``message``."""
+    return messages.select(*POSITION, decode_utf8(F.col("payload")).alias("message"))
 
 
 def encode_people(people: DataFrame) -> DataFrame:
@@ -28,6 +34,11 @@ def decode_people(messages: DataFrame) -> DataFrame:
     return aged.withColumns({"name": name, "status": status}).drop("_fields")
 
 
+def decode_named_people(messages: DataFrame) -> DataFrame:
+    """Like ``decode_people``, with the status ``no_name`` for a person whose name is empty."""
+    return decode_people(messages).withColumn("status", F.expr("IF(name = '', 'no_name', status)"))
+
+
 def decode_cart_events(messages: DataFrame) -> DataFrame:
     """Add the fields of ``event_type,user_id,sku,quantity,epoch milliseconds``, and a ``status`` naming any fault."""
     split = messages.withColumn("_fields", decode_fields(F.col("payload"), 5))

@@ -6,12 +6,20 @@ message is identified by its partition and offset, and counts once however often
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
-from eventweir.functions.text import decode_utf8
-from eventweir.jobs.messaging.payloads import OK, decode_cart_events, decode_people
+from eventweir.jobs.messaging.payloads import (
+    OK,
+    POSITION,
+    decode_cart_events,
+    decode_named_people,
+    decode_people,
+    decode_text,
+)
 from eventweir.operators.series import audit_sequence
 from eventweir.sinks.fanout import fan_out, part_to
 from eventweir.sinks.tables import KeyedTable
@@ -19,11 +27,11 @@ from eventweir.sources.segment_log import SegmentLog
 from eventweir.sources.sharded_log import read_log
 from eventweir.sources.tables import read_table
 from eventweir.sources.topics import DEFAULT_GROUP, Topic, read_topic
-from eventweir.streaming.dedup import FirstDeliveries
-from eventweir.streaming.replay import replay_with_restarts
+from eventweir.streaming.dedup import first_deliveries
+from eventweir.streaming.replay import replay
 from eventweir.streaming.run import BatchStep, Run
 
-POSITION = ["partition_id", "log_offset"]
+_QUARANTINED = [*POSITION, "payload", "status"]
 
 
 def topic_strings_read(
@@ -37,12 +45,8 @@ def topic_strings_read(
 ) -> DataFrame:
     """Deliver each message of a topic as text, from the earliest offset on. Malformed bytes become U+FFFD."""
     run = run or Run.scratch(spark)
-    texts, message = run.table("messages"), decode_utf8(F.col("payload")).alias("message")
-
-    def deliver(messages: DataFrame, batch_id: int) -> None:
-        texts.append(messages.select(*POSITION, message), batch_id)
-
-    consume(run, Topic(topic, broker, group), data_dir, deliver)
+    texts = run.table("messages")
+    consume(run, Topic(topic, broker, group), data_dir, decode_text, texts.append)
     return texts.read()
 
 
@@ -64,17 +68,11 @@ def topic_people_decode(
     run = run or Run.scratch(spark)
     people, quarantine, is_ok = run.table("people"), run.table("quarantine"), F.col("status") == OK
     store = fan_out(
+        *([_refuse_bad_messages] if strict else []),
         part_to(people, is_ok, [*POSITION, "name", "age", "status"]),
-        part_to(quarantine, ~is_ok, [*POSITION, "payload", "status"]),
+        part_to(quarantine, ~is_ok, _QUARANTINED),
     )
-
-    def deliver(messages: DataFrame, batch_id: int) -> None:
-        decoded = decode_people(messages)
-        if strict and (bad := decoded.where(~is_ok).select(*POSITION, "status").first()):
-            raise ValueError(f"{bad.status} at offset {bad.log_offset} of partition {bad.partition_id}")
-        store(decoded, batch_id)
-
-    consume(run, Topic(topic, broker, group), data_dir, deliver)
+    consume(run, Topic(topic, broker, group), data_dir, decode_people, store)
     return people.read().unionByName(quarantine.read().drop("payload"), allowMissingColumns=True)
 
 
@@ -92,16 +90,15 @@ def topic_cart_ingest(
     events, is_ok = run.table("events"), F.col("status") == OK
     store = fan_out(
         part_to(events, is_ok, [*POSITION, "event_type", "user_id", "sku", "quantity", "ts"]),
-        part_to(run.table("quarantine"), ~is_ok, [*POSITION, "payload", "status"]),
+        part_to(run.table("quarantine"), ~is_ok, _QUARANTINED),
     )
-    consume(run, Topic(topic, broker, group), data_dir, lambda new, batch_id: store(decode_cart_events(new), batch_id))
+    consume(run, Topic(topic, broker, group), data_dir, decode_cart_events, store)
     return events.read()
 
 
 def topic_cart_ingest_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """Run ``topic_cart_ingest`` over the stored messages with a stop and restart midway."""
-    job = topic_cart_ingest
-    return replay_with_restarts(spark, data_dir, "topic_messages", job, by="ingest_ts", deliveries=deliveries)
+    return replay(spark, data_dir, "topic_messages", topic_cart_ingest, by="ingest_ts", deliveries=deliveries)
 
 
 def topic_people_to_store(
@@ -124,18 +121,14 @@ def topic_people_to_store(
     def upsert(decoded: DataFrame, batch_id: int) -> None:
         people.merge(decoded.where(is_ok).select("name", *M.contributions(measures)), batch_id)
 
-    def deliver(messages: DataFrame, batch_id: int) -> None:
-        store(decode_people(messages).withColumn("status", F.expr("IF(name = '', 'no_name', status)")), batch_id)
-
-    store = fan_out(upsert, part_to(run.table("quarantine"), ~is_ok, [*POSITION, "payload", "status"]))
-    consume(run, Topic(topic, broker, group), data_dir, deliver)
+    store = fan_out(upsert, part_to(run.table("quarantine"), ~is_ok, _QUARANTINED))
+    consume(run, Topic(topic, broker, group), data_dir, decode_named_people, store)
     return people.read().selectExpr("name", "latest.age", "latest.ingest_ts AS updated_at", "messages")
 
 
 def topic_people_to_store_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """Run ``topic_people_to_store`` over the stored messages with a stop and restart midway."""
-    job = topic_people_to_store
-    return replay_with_restarts(spark, data_dir, "topic_messages", job, by="ingest_ts", deliveries=deliveries)
+    return replay(spark, data_dir, "topic_messages", topic_people_to_store, by="ingest_ts", deliveries=deliveries)
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +155,16 @@ def segment_log_ingest(
     )
 
 
-def consume(run: Run, topic: Topic, data_dir: str, deliver: BatchStep) -> None:
-    """Call ``deliver`` for each micro-batch with those messages of the topic that no earlier batch held."""
-    new_messages = FirstDeliveries(run.state("messages"), [*POSITION, "ingest_ts"], locator="ingest_ts")
-    stream = read_topic(run.spark, topic, data_dir, run.files_per_batch)
-    run.each_batch(stream, lambda batch, batch_id: deliver(new_messages(batch, batch_id), batch_id))
+def consume(run: Run, topic: Topic, data_dir: str, decode: Callable[[DataFrame], DataFrame], store: BatchStep) -> None:
+    """``decode`` each message of the topic once, and ``store`` the results batch by batch."""
+    messages = read_topic(run.spark, topic, data_dir, run.files_per_batch)
+    if topic.broker:
+        # The checkpoint holds the broker's offsets, so nothing is read twice and no state is needed.
+        run.each_batch(decode(messages), store)
+    else:
+        run.each_update(decode(first_deliveries(messages, messages.columns)), store)
+
+
+def _refuse_bad_messages(decoded: DataFrame, batch_id: int) -> None:
+    if bad := decoded.where(F.col("status") != OK).select(*POSITION, "status").first():
+        raise ValueError(f"{bad.status} at offset {bad.log_offset} of partition {bad.partition_id}")

@@ -34,7 +34,9 @@ def describe_evens(numbers: DataFrame) -> DataFrame:
     )
 
 
-def numbers_expand_to_text(spark: SparkSession, data_dir: str, run: Run | None = None, *, writers: int = 3) -> DataFrame:
+def numbers_expand_to_text(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, writers: int = 3
+) -> DataFrame:
     """Write each number and its successor as lines of text, one file per writer, and count the lines read back."""
     run = run or Run.scratch(spark)
     values = run.stream(data_dir, "number_feed").dropna().selectExpr("explode(array(n, bigint(n) + 1)) AS value")

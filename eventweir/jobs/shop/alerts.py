@@ -18,7 +18,7 @@ from eventweir.sources.tables import read_table
 from eventweir.streaming.clock import Instant
 from eventweir.streaming.joins import stream_with_rules
 from eventweir.streaming.progress import ProgressLog
-from eventweir.streaming.replay import replay_with_restarts
+from eventweir.streaming.replay import replay
 from eventweir.streaming.run import Run
 from eventweir.streaming.running import RunningTotals
 from eventweir.streaming.sessions import stream_sessions
@@ -54,7 +54,8 @@ def threshold_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each version of the threshold when it was in force, and how many additions and users it flagged."""
     changes = read_table(spark, data_dir, "thresholds").dropna(subset="threshold")
     versions = materialize(latest_per_key(changes, ["valid_from"], ["seq"]).drop("seq"))
-    adds = read_table(spark, data_dir, "cart_events").where(is_type(CART_ADD)).select("user_id", "quantity", "ingest_ts")
+    adds = read_table(spark, data_dir, "cart_events").where(is_type(CART_ADD))
+    adds = adds.select("seq", "user_id", "quantity", "ingest_ts")
     impact = (
         with_version_in_force(adds, "ingest_ts", versions)
         .groupBy("valid_from")
@@ -88,7 +89,7 @@ def high_quantity_counts(
 
 def high_quantity_counts_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """Run ``high_quantity_counts`` over the stored feed with a stop and restart midway; the counts carry on."""
-    return replay_with_restarts(spark, data_dir, "cart_events", high_quantity_counts, by="seq", deliveries=deliveries)
+    return replay(spark, data_dir, "cart_events", high_quantity_counts, by="seq", deliveries=deliveries)
 
 
 def checkpoint_progress_log(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -103,7 +104,7 @@ def checkpoint_progress_log(spark: SparkSession, data_dir: str, run: Run | None
 
 def checkpoint_progress_log_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """List the checkpoints that ``high_quantity_counts`` takes over the stored feed, across a restart."""
-    return replay_with_restarts(spark, data_dir, "cart_events", checkpoint_progress_log, by="seq", deliveries=deliveries)
+    return replay(spark, data_dir, "cart_events", checkpoint_progress_log, by="seq", deliveries=deliveries)
 
 
 def abandoned_cart_alerts(
@@ -126,7 +127,8 @@ def abandoned_cart_alerts(
 
     run = run or Run.scratch(spark)
     # Events without a user raise no alert, but they do show that time has passed.
-    events = run.stream(data_dir, "cart_events").select("user_id", "ts", "seq", "sku", is_type(CART_ADD).alias("is_add"))
+    is_add = is_type(CART_ADD).alias("is_add")
+    events = run.stream(data_dir, "cart_events").select("user_id", "ts", "seq", "sku", is_add)
     measures = {"last": M.highest(F.struct("ts", "seq", "is_add", "sku"))}
     tolerance = run.tolerance(disorder)
     visits = stream_sessions(events, run, ["user_id"], "ts", idle, measures, disorder=tolerance, on_close=alerts)

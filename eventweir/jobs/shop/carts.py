@@ -19,7 +19,7 @@ from eventweir.schemas import CART_ADD, CART_REMOVE
 from eventweir.sinks.tables import KeyedTable
 from eventweir.sources.tables import read_table
 from eventweir.streaming.custom import stream_keyed
-from eventweir.streaming.replay import replay_with_restarts
+from eventweir.streaming.replay import replay
 from eventweir.streaming.run import Run
 
 CART_LINE = ["user_id", "sku"]
@@ -81,7 +81,7 @@ def cart_contents_merge(spark: SparkSession, data_dir: str, run: Run | None = No
 
 def cart_contents_merge_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 3) -> DataFrame:
     """Run ``cart_contents_merge`` over the stored feed in several deliveries, restarting it for each."""
-    return replay_with_restarts(spark, data_dir, "cart_events", cart_contents_merge, by="seq", deliveries=deliveries)
+    return replay(spark, data_dir, "cart_events", cart_contents_merge, by="seq", deliveries=deliveries)
 
 
 def trending_products(

@@ -80,7 +80,8 @@ def cart_view_interval_inclusive(
     """Pair cart events with the same user's views whose offset from them lies from ``lower`` to ``upper``."""
     carts = read_table(spark, data_dir, "cart_events").selectExpr(*_CART_SIDE)
     views = read_table(spark, data_dir, "catalog_events").selectExpr(*_VIEW_SIDE)
-    pairs = interval_join(carts, views, USER, "cart_ts", "view_ts", Interval(lower, upper, include_lower, include_upper))
+    within = Interval(lower, upper, include_lower, include_upper)
+    pairs = interval_join(carts, views, USER, "cart_ts", "view_ts", within)
     return pairs.select("cart_seq", "view_seq", "user_id", micros_between("cart_ts", "view_ts").alias("offset_us"))
 
 
@@ -177,8 +178,9 @@ def product_view_conversion(
 ) -> DataFrame:
     """Measure per product how many views lead the viewer to add it to the cart within ``span``."""
     run = run or Run.scratch(spark)
-    views = run.stream(data_dir, "catalog_events")
+    views = run.stream(data_dir, "catalog_events").drop("ingest_ts")
     adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD)).withColumnRenamed("sku", "product_id")
     keys, tolerance = [*USER, "product_id"], run.tolerance(disorder)
     counts = count_followed(views, adds, run, keys, "ts", span, by=["product_id"], disorder=tolerance)
-    return counts.selectExpr("product_id", "leads AS views", "followed AS converted", "followed / leads AS conversion_rate")
+    rate = "followed / leads AS conversion_rate"
+    return counts.selectExpr("product_id", "leads AS views", "followed AS converted", rate)

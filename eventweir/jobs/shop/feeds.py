@@ -12,14 +12,14 @@ from eventweir.functions.hashing import string_hash
 from eventweir.functions.time import DAY, utc_date
 from eventweir.operators.partitioning import funnel_to_last, partition_by_rule, rebalance
 from eventweir.operators.sketches import heavy_hitters
-from eventweir.operators.transforms import first_match, merge_feeds
+from eventweir.operators.transforms import first_match, merge_feeds, require_same_schema
 from eventweir.plans.lineage import materialize
 from eventweir.plans.salting import Salting
 from eventweir.schemas import CART_ADD, CART_REMOVE
 from eventweir.sinks.archive import DailyArchive
 from eventweir.sinks.fanout import write_routes
-from eventweir.sources.tables import read_table
-from eventweir.streaming.dedup import FirstDeliveries
+from eventweir.sources.tables import read_table, stored_types
+from eventweir.streaming.dedup import first_deliveries
 from eventweir.streaming.run import Run
 
 EVENT_COLUMNS = ("seq", "event_type", "user_id", "sku", "quantity", "ts")
@@ -27,9 +27,15 @@ FILE_SKU_PREFIX = "files_"
 
 
 def cart_feed_union(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Merge the live cart feed and the one delivered in files into one stream, keeping every row."""
+    """Merge the live cart feed and the one delivered in files into one stream, keeping every row.
+
+    Feeds whose files differ in their columns or types are refused, though either may lack the arrival time.
+    """
     run = run or Run.scratch(spark)
-    feeds = {"live": run.stream(data_dir, "cart_events"), "files": run.stream(data_dir, "cart_file_events")}
+    names = {"live": "cart_events", "files": "cart_file_events"}
+    stored = {name: stored_types(spark, data_dir, feed) for name, feed in names.items()}
+    require_same_schema({name: types for name, types in stored.items() if types})
+    feeds = {name: run.stream(data_dir, feed) for name, feed in names.items()}
     return run.to_files(merge_feeds(feeds).select("feed", *EVENT_COLUMNS), "events")
 
 
@@ -59,10 +65,10 @@ def cart_validation_routes(spark: SparkSession, data_dir: str, run: Run | None =
 def cart_resend_removal(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep only the first delivery of each cart event. Events without a time are never taken for copies."""
     run = run or Run.scratch(spark)
+    events = run.stream(data_dir, "cart_events").withColumn("untimed_seq", F.expr("IF(ts IS NULL, seq, NULL)"))
+    firsts = first_deliveries(events, ["event_type", "user_id", "sku", "quantity", "ts", "untimed_seq"], arrival="seq")
     kept = run.table("events")
-    content = ["event_type", "user_id", "sku", "quantity", "ts"]
-    first_deliveries = FirstDeliveries(kept, content, locator="ts", order=["seq"])
-    run.each_batch(run.stream(data_dir, "cart_events").select(*EVENT_COLUMNS), first_deliveries)
+    run.each_update(firsts.select(*EVENT_COLUMNS), kept.append)
     return kept.read()
 
 

@@ -91,7 +91,8 @@ def approx_arrival_delay_percentiles(
     feeds = {name: read_table(spark, data_dir, feed).select("ts", "ingest_ts") for name, feed in _FEEDS.items()}
     estimates = F.percentile_approx(micros_between("ts", "ingest_ts"), [pct / 100 for pct in percentiles], 10_000)
     days = merge_feeds(feeds).dropna(subset="ts").groupBy("feed", utc_date("ingest_ts").alias("arrival_date"))
-    summaries = days.agg(F.count("*").alias("events"), estimates.alias("delay_us"), F.lit(list(percentiles)).alias("pct"))
+    summaries = days.agg(F.count("*").alias("events"), estimates.alias("delay_us"))
+    summaries = summaries.withColumn("pct", F.lit(list(percentiles)))
     spread = summaries.select("feed", "arrival_date", "events", F.inline(F.arrays_zip("pct", "delay_us")))
     return spread.select("feed", "arrival_date", "pct", "events", "delay_us")
 

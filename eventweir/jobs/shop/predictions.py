@@ -68,7 +68,8 @@ def cart_traffic_forecast(
 ) -> DataFrame:
     """Forecast the cart events arriving in each hour after the cutoff from the daily rhythm, beside the true count."""
     events = read_table(spark, data_dir, "cart_events")
-    return forecast_counts(events, "ingest_ts", cutoff, HOUR, DAY, horizon).withColumnRenamed("step_start", "hour_start")
+    hours = forecast_counts(events, "ingest_ts", cutoff, step=HOUR, season=DAY, horizon=horizon)
+    return hours.withColumnRenamed("step_start", "hour_start")
 
 
 def _is_before(cutoff: datetime) -> Column:

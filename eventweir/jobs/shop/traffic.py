@@ -19,7 +19,7 @@ from eventweir.schemas import CART_ADD
 from eventweir.sources.tables import read_table
 from eventweir.streaming.clock import Expiry
 from eventweir.streaming.custom import stream_aggregate, stream_windows
-from eventweir.streaming.replay import replay_with_restarts
+from eventweir.streaming.replay import replay
 from eventweir.streaming.run import LIVE_DISORDER, Run
 from eventweir.streaming.triggers import stream_count_trigger, stream_purging_count_trigger
 
@@ -54,7 +54,8 @@ def cart_count_trigger(
     """
     run = run or Run.scratch(spark)
     arrivals, expiry = _arrival_windows(run, data_dir, size, clock_skew)
-    return stream_count_trigger(arrivals, run, BOUNDS, ["seq"], every, {}, expiry=expiry).select(*BOUNDS, "seq", "events")
+    fired = stream_count_trigger(arrivals, run, BOUNDS, ["seq"], every, {}, expiry=expiry)
+    return fired.select(*BOUNDS, "seq", "events")
 
 
 def cart_purging_trigger(
@@ -97,7 +98,7 @@ def closed_windows(
 
 def closed_windows_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """Run ``closed_windows`` over the stored feed in order of event time, with a stop and restart midway."""
-    return replay_with_restarts(spark, data_dir, "cart_events", closed_windows, by="ts", deliveries=deliveries)
+    return replay(spark, data_dir, "cart_events", closed_windows, by="ts", deliveries=deliveries)
 
 
 def cart_traffic_spikes(

@@ -9,7 +9,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.custom.keyed import RollingReduce, SplittableLogic
+from eventweir.custom.keyed import AssociativeReduce, SplittableLogic
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
 from eventweir.functions.time import HOUR, micros
@@ -40,7 +40,9 @@ def user_running_type_counts(spark: SparkSession, data_dir: str, run: Run | None
     return run.append_each(events, "counts", lambda *batch: tallies(*batch).selectExpr("seq", "user_id", counts))
 
 
-def user_event_history(spark: SparkSession, data_dir: str, run: Run | None = None, *, page_size: int = 100) -> DataFrame:
+def user_event_history(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, page_size: int = 100
+) -> DataFrame:
     """Keep every user's whole history of cart events, as their ``seq`` in order of arrival.
 
     Histories are stored in pages, so no row grows without bound and a batch touches only a user's last pages.
@@ -146,7 +148,7 @@ def user_largest_add_so_far(spark: SparkSession, data_dir: str, run: Run | None
     run = run or Run.scratch(spark)
     adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD)).dropna(subset="quantity")
     adds = adds.select("seq", "user_id", "sku", "quantity")
-    folded = stream_keyed(adds, run, USER, ["seq"], RollingReduce(larger_addition, adds.schema))
+    folded = stream_keyed(adds, run, USER, ["seq"], AssociativeReduce(larger_addition, adds.schema))
     return folded.selectExpr(
         "row.seq", "row.user_id", "result.seq AS best_seq", "result.sku AS best_sku", "result.quantity AS best_quantity"
     )

@@ -18,8 +18,8 @@ def funnel(steps: Mapping[str, DataFrame], member: str, time: str) -> DataFrame:
     A step is reached at its earliest event that is not before the previous step was reached. Each step joins its
     events to one row per member, so no member's history is ever gathered in one place.
     """
-    (first, entries), *later = ((name, rows.select(member, time).dropna()) for name, rows in steps.items())
-    salting = Salting.plan([member], reduce(DataFrame.union, (events for _, events in later), entries))
+    (first, entries), *later = ((name, rows.dropna(subset=[member, time])) for name, rows in steps.items())
+    salting = Salting.plan([member], reduce(DataFrame.union, (rows.select(member) for rows in steps.values())))
 
     arrivals = entries.groupBy(member).agg(F.min(time).alias("entered"), F.min(time).alias("reached"))
     result = arrivals.withColumn("step", F.lit(first))

@@ -97,7 +97,7 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _local_stars(links: DataFrame, seed: int) -> DataFrame:
-    """Per chunk of links: each ``node``, the lowest-ranked ``centre`` that the chunk connects it to, and its ``rank``."""
+    """Per chunk of links: each ``node``, the lowest-ranked ``centre`` that it is connected to, and that ``rank``."""
     node_type = links.schema["source"].dataType
     ranks = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("source", "target"))
     schema = StructType().add("node", node_type).add("centre", node_type).add("rank", "long")

@@ -29,17 +29,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return _match_keys(rows, others.select(*keys).distinct(), keys, "left_semi") if keys else rows
-
-
-def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, which should hold each key once."""
-    return _match_keys(rows, others.select(*keys), keys, "left_anti")
-
-
-def _match_keys(rows: DataFrame, other_keys: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = other_keys.toDF(*(f"_other_{key}" for key in keys))
-    return rows.join(renamed, [F.equal_null(key, f"_other_{key}") for key in keys], how)
+    if not keys:
+        return rows
+    wanted = others.select(*keys).distinct().toDF(*(f"_other_{key}" for key in keys))
+    return rows.join(wanted, [F.equal_null(key, f"_other_{key}") for key in keys], "left_semi")
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick_row, pick_value) -> DataFrame:

@@ -32,7 +32,8 @@ def with_trailing_total(series: DataFrame, time: str, value: str, span: timedelt
     slice_us = span_us * _SPANS_PER_SLICE
     instant = F.unix_micros(time)
     home = floor_to(instant, slice_us)
-    lent = series.withColumn("_slice", F.explode(F.array_distinct(F.array(home, floor_to(instant + span_us, slice_us)))))
+    served = F.array_distinct(F.array(home, floor_to(instant + span_us, slice_us)))
+    lent = series.withColumn("_slice", F.explode(served))
     frame = Window.partitionBy("_slice").orderBy(instant).rangeBetween(-span_us, -1)
     summed = lent.withColumn(name, F.coalesce(F.sum(value).over(frame), F.lit(0)))
     return summed.where(F.col("_slice") == home).drop("_slice")

@@ -37,8 +37,12 @@ def running_tally(
     if carried is not None:
         carried = carried.withColumns({name: F.when(match, F.col("occurrences")) for name, match in matches.items()})
     counted = running(rows, keys, order, {name: M.count(match) for name, match in matches.items()}, carried=carried)
-    entries = (F.struct(F.lit(value).alias("category"), F.expr(f"{name} AS occurrences")) for name, value in zip(matches, known))
-    return counted.select(*keys, *order, F.filter(F.array(*entries), lambda entry: entry.occurrences > 0).alias("tally"))
+    entries = [
+        F.struct(F.lit(value).alias("category"), F.col(name).alias("occurrences"))
+        for name, value in zip(matches, known)
+    ]
+    tally = F.filter(F.array(*entries), lambda entry: entry.occurrences > 0)
+    return counted.select(*keys, *order, tally.alias("tally"))
 
 
 def _tally_as_rows(
@@ -51,7 +55,8 @@ def _tally_as_rows(
     if carried is not None:
         counted = counted.unionByName(carried.withColumn(PIECE, F.lit(0)), allowMissingColumns=True)
     if pieces.cuts:
-        totals = counted.where(pieces.is_split()).groupBy(*piece, category).agg(F.sum("occurrences").alias("occurrences"))
+        by_piece = counted.where(pieces.is_split()).groupBy(*piece, category)
+        totals = by_piece.agg(F.sum("occurrences").alias("occurrences"))
         earlier = _tally_entries(totals, keys, [PIECE], category, exclusive=True)
         counted = counted.unionByName(earlier.distinct(), allowMissingColumns=True)
     entries = _tally_entries(counted, piece, order, category, exclusive=False).where(F.isnotnull(order[0]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,16 @@ def explode_range(rows: DataFrame, name: str, last: Column) -> DataFrame:
 
 def merge_feeds(feeds: Mapping[str, DataFrame], tag: str = "feed") -> DataFrame:
     """All rows of feeds with the same columns and types, each with its feed's name in the column ``tag``."""
-    shapes = {name: dict(feed.dtypes) for name, feed in feeds.items()}
-    first, *others = shapes.values()
-    if any(shape != first for shape in others):
-        raise ValueError(f"feeds with different schemas cannot be merged: {shapes}")
+    require_same_schema({name: dict(feed.dtypes) for name, feed in feeds.items()})
     return connect_feeds(feeds, tag)
 
 
+def require_same_schema(feeds: Mapping[str, Mapping[str, str]]) -> None:
+    """Refuse feeds, each given as its types by column name, unless they are all alike."""
+    if any(one != other for one, other in pairwise(feeds.values())):
+        raise ValueError(f"feeds with different schemas cannot be merged: {feeds}")
+
+
 def connect_feeds(feeds: Mapping[str, DataFrame], tag: str = "side") -> DataFrame:
     """All rows of feeds of any shape, tagged like ``merge_feeds``; a column that a feed lacks is null."""
     tagged = (feed.select(F.lit(name).alias(tag), "*") for name, feed in feeds.items())

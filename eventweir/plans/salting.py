@@ -6,6 +6,7 @@ just aggregated by the join key does not, and only by the size of its input rath
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence, Set
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.hashing import row_hash
-from eventweir.plans.sampling import SAMPLES_PER_PIECE, is_among, key_hash, sorted_sample
+from eventweir.plans.sampling import SAMPLES_PER_PIECE, is_among, key_hash, shuffle_partitions, sorted_sample
 
 _HOT_SAMPLES = SAMPLES_PER_PIECE // 2
 
@@ -24,7 +25,7 @@ class Salting:
     """The hashes of the keys that are hot on either side, and the number of tasks that share each of them.
 
     A hot key's rows on its larger side are dealt out by their hash, and its other rows are copied to each task.
-    All other keys are joined as usual.
+    Equal rows have equal hashes, so keep a column that tells them apart. All other keys are joined as usual.
     """
 
     keys: Sequence[str]
@@ -41,14 +42,16 @@ class Salting:
         counts = Counter(sorted_sample(sides))
         hot = {hashed for (hashed, _), count in counts.items() if count > _HOT_SAMPLES}
         hot_left = {hashed for hashed in hot if counts[hashed, 0] >= counts[hashed, 1]}
-        return cls(keys, hot_left, hot - hot_left, -(-max(counts.values(), default=1) // _HOT_SAMPLES))
+        salts = min(math.ceil(max(counts.values(), default=1) / _HOT_SAMPLES), 2 * shuffle_partitions(left))
+        return cls(keys, hot_left, hot - hot_left, salts)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join on the keys and the columns ``also_on``. The plan can serve any inputs with the same hot keys."""
         on = [*self.keys, *also_on]
         if self.salts == 1:
             return left.join(right, on, how)
-        left, right = self._salted(left, self.hot_left, self.hot_right), self._salted(right, self.hot_right, self.hot_left)
+        left = self._salted(left, dealt=self.hot_left, copied=self.hot_right)
+        right = self._salted(right, dealt=self.hot_right, copied=self.hot_left)
         return left.join(right, [*on, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, dealt: Set[int], copied: Set[int]) -> DataFrame:

@@ -22,7 +22,7 @@ from eventweir.operators.keys import having_keys, latest_per_key
 
 COMPACT_EVERY = 16
 
-_FINISHED_PART = re.compile(r"(?P<path>.*/(?P<kind>full|delta)_(?P<batch>-?\d+)_[0-9a-f]+)/_SUCCESS")
+_FINISHED_PART = re.compile(r"(?P<path>.*/batches_(?P<first>-?\d+)_(?P<last>-?\d+)_[0-9a-f]+)/_SUCCESS")
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -32,18 +32,22 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Part:
+    """A subfolder that stands for the batches from ``first`` to ``last``, and was written by the last."""
+
     path: str
-    is_full: bool
+    first: int
+    last: int
     written_here: bool = False
 
 
 class BatchTable:
-    """A table to which each batch either appends its rows or gives entirely new contents."""
+    """A table to which each batch either appends its rows, or writes rows that replace earlier ones."""
 
     def __init__(self, spark: SparkSession, folder: str, format: str = "parquet", schema: StructType | None = None):
         self._spark, self._folder, self._format, self._schema = spark, folder, format, schema
         markers = (_FINISHED_PART.fullmatch(path) for path in folders.matching(spark, f"{folder}/*/_SUCCESS"))
-        self._parts = {int(part["batch"]): _Part(part["path"], part["kind"] == "full") for part in markers if part}
+        parts = (_Part(marker["path"], int(marker["first"]), int(marker["last"])) for marker in markers if marker)
+        self._parts = {part.last: part for part in parts}
 
     @property
     def last_batch(self) -> int | None:
@@ -52,59 +56,60 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless that batch has been written."""
-        self._write(rows, batch_id, is_full=False)
+        self._write(rows, batch_id, batch_id)
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table as of a batch, unless that batch has been written.
+    def replace(self, rows: DataFrame, batch_id: int, *, since: int | None = None) -> None:
+        """Put ``rows`` in place of all earlier ones, or of those ``since`` a batch, unless the batch has been written.
 
-        The contents before this batch stay, since a replay starts from them. Still older subfolders are
-        removed if this very object wrote them.
+        What is replaced stays for now, since a replay starts from it. What was replaced earlier is removed if
+        this very object wrote it.
         """
-        self._write(rows, batch_id, is_full=True)
-        oldest_needed = min(self.batches(before=batch_id), default=batch_id)
-        for number in [number for number, part in self._parts.items() if number < oldest_needed and part.written_here]:
-            folders.remove(self._spark, self._parts.pop(number).path)
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The batches that make up the table, now or just ``before`` a batch, latest first."""
-        numbers = []
-        for number in sorted(self._parts, reverse=True):
-            if before is None or number < before:
-                numbers.append(number)
-                if self._parts[number].is_full:
-                    break
-        return numbers
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The rows, now or just ``before`` a batch; ``None`` if nothing had been written."""
-        return self._load(self.batches(before))
-
-    def read_batch(self, batch_id: int) -> DataFrame | None:
-        """The rows that one batch wrote; ``None`` if it has not been written."""
-        return self._load([batch_id] if batch_id in self._parts else [])
-
-    def _load(self, numbers: Sequence[int]) -> DataFrame | None:
-        if not numbers:
+        replaced = self._current(batch_id, since)
+        self._write(rows, replaced[-1].first if replaced else batch_id, batch_id)
+        needed = {self._parts[batch_id], *self._current(batch_id)}
+        for part in [part for part in self._parts.values() if part.written_here and part not in needed]:
+            folders.remove(self._spark, self._parts.pop(part.last).path)
+
+    def read(self, before: int | None = None, *, since: int | None = None) -> DataFrame | None:
+        """The rows now or just ``before`` a batch, optionally only ``since`` one; ``None`` if there was no write."""
+        paths = [part.path for part in self._current(before, since)]
+        if not paths:
             return None
-        paths = [self._parts[number].path for number in numbers]
         rows = self._spark.read.load(paths, format=self._format, schema=self._schema)
         self._schema = rows.schema
         return rows
 
-    def _write(self, rows: DataFrame, batch_id: int, is_full: bool) -> None:
-        if batch_id in self._parts:
+    def read_batch(self, batch_id: int) -> DataFrame | None:
+        """The rows that one batch wrote; ``None`` if it has not been written."""
+        return self.read(before=batch_id + 1, since=batch_id)
+
+    def part_count(self, before: int | None = None) -> int:
+        """The number of separate writes that make up the table, now or just ``before`` a batch."""
+        return len(self._current(before))
+
+    def _current(self, before: int | None, since: int | None = None) -> list[_Part]:
+        """The parts that nothing had replaced ``before`` a batch, latest first."""
+        parts = []
+        for last in sorted(self._parts, reverse=True):
+            if (before is None or last < before) and (since is None or last >= since):
+                parts.append(self._parts[last])
+                before = parts[-1].first
+        return parts
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        if last in self._parts:
             return
-        path = f"{self._folder}/{'full' if is_full else 'delta'}_{batch_id:010d}_{uuid.uuid4().hex}"
+        path = f"{self._folder}/batches_{first}_{last}_{uuid.uuid4().hex}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, format=self._format)
-        self._parts[batch_id] = _Part(path, is_full, written_here=True)
+        self._parts[last] = _Part(path, first, last, written_here=True)
         self._schema = rows.schema
 
 
 class KeyedTable:
     """A table with one row per key, into which each batch merges its changes.
 
-    A batch writes only the keys that it changes, and readers combine the versions of a key. Once in
-    ``COMPACT_EVERY`` batches the table is written out whole, which keeps reading cheap.
+    A batch writes only the keys that it changes, and readers combine the versions of a key. To keep them
+    few, every 16th batch combines the last 16, every 256th the last 256, and so on.
     """
 
     def __init__(self, versions: BatchTable, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
@@ -126,12 +131,12 @@ class KeyedTable:
         ``unique`` promises one row per key and saves a shuffle. With ``retain``, keys that fail the condition
         after the merge are forgotten.
         """
-        earlier = self._versions.batches(before=batch_id)
-        if earlier and (retain is not None or len(earlier) >= COMPACT_EVERY):
-            merged, write = self._combine(changes.unionByName(self._versions.read(batch_id))), self._versions.replace
-        else:
-            merged, write = changes if unique else self._combine(changes), self._versions.append
-        write(merged if retain is None else merged.where(retain), batch_id)
+        since = None if retain is not None else batch_id + 1 - _compaction_span(batch_id)
+        earlier = self._versions.read(batch_id, since=since)
+        if earlier is not None:
+            changes = changes.unionByName(earlier)
+        merged = changes if unique and earlier is None else self._combine(changes)
+        self._versions.replace(merged if retain is None else merged.where(retain), batch_id, since=since)
 
     def read(self, before: int | None = None, *, keys_of: DataFrame | None = None) -> DataFrame | None:
         """The rows, now or just ``before`` a batch; with ``keys_of``, only for the keys that occur in it."""
@@ -140,4 +145,12 @@ class KeyedTable:
             return None
         if keys_of is not None:
             rows = having_keys(rows, keys_of, self._keys)
-        return self._combine(rows) if len(self._versions.batches(before)) > 1 else rows
+        return self._combine(rows) if self._versions.part_count(before) > 1 else rows
+
+
+def _compaction_span(batch_id: int) -> int:
+    """How many batches, itself included, a batch combines: the greatest power of the base that divides their count."""
+    span = 1
+    while batch_id > 0 and (batch_id + 1) % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return span

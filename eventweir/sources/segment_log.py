@@ -44,8 +44,8 @@ class SegmentLog(ShardedLog):
     def stretches(self) -> list[Stretch]:
         index = pq.read_table(f"{self._folder}/index", filesystem=self._files).to_pylist()
         return [
-            Stretch(json.dumps([entry["topic"], entry["partition_id"]]), entry["first"], entry["last"], entry["segment"])
-            for entry in index
+            Stretch(json.dumps([row["topic"], row["partition_id"]]), row["first"], row["last"], row["segment"])
+            for row in index
         ]
 
     def open(self, stretch: Stretch) -> pq.ParquetFile:

@@ -6,6 +6,7 @@ feed it may also be the path of that feed itself.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,16 @@ def read_stream(spark: SparkSession, data_dir: str, feed: str, files_per_batch:
     return stamp_arrival(rows) if "ingest_ts" in rows.columns else rows
 
 
+def stored_types(spark: SparkSession, data_dir: str, feed: str) -> dict[str, str]:
+    """The types by column that the feed's files really have, apart from ``ingest_ts``; empty while it has no file."""
+    try:
+        return dict(spark.read.parquet(feed_path(data_dir, feed)).drop("ingest_ts").dtypes)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return {}
+        raise
+
+
 def stamp_arrival(rows: DataFrame) -> DataFrame:
     """Fill in ``ingest_ts`` where it is absent with the time of the micro-batch, which a replay reproduces."""
     now = F.current_timestamp()

@@ -4,44 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from eventweir.operators.keys import earliest_per_key, lacking_keys
-from eventweir.sinks.tables import BatchTable
 
+def first_deliveries(stream: DataFrame, identity: Sequence[str], arrival: str | None = None) -> DataFrame:
+    """The first copy of each row, as a stream for ``Run.each_update``.
 
-class FirstDeliveries:
-    """Appends the rows of each micro-batch that are new to ``kept``, and returns them.
+    Rows that agree in ``identity`` are copies, with null equal to null. Only those columns are returned, and the
+    smallest ``arrival`` number if one is named.
 
-    Rows that agree in ``identity`` are copies, with null equal to null. Within a batch the first copy in
-    ``order`` is kept; without an order, copies must be equal in all columns. The kept rows are also the memory.
-
-    ``locator`` is a column of the identity that moves along with the stream, such as a time: of the memory, only
-    the batch's range of it is read. Ordered rows in which it is null are never taken for copies.
-
-    ``dropDuplicates`` on a stream would keep an arbitrary copy, and shuffle all copies of a row to one task.
+    ``dropDuplicates`` would keep an arbitrary copy, and shuffle all copies of a row to one task. An aggregation
+    reduces them in every task first. It reports a row again whenever a copy comes, so the time of each
+    micro-batch is aggregated too: a row is new if all of its copies came in one batch.
     """
-
-    def __init__(self, kept: BatchTable, identity: Sequence[str], locator: str, order: Sequence[str] = ()):
-        self._kept, self._identity, self._locator, self._order = kept, identity, locator, order
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        if self._order:
-            apart = batch.withColumn("_apart", F.when(F.isnull(self._locator), F.concat_ws(" ", *self._order)))
-            fresh = earliest_per_key(apart, [*self._identity, "_apart"], self._order).drop("_apart")
-        else:
-            fresh = batch.distinct()
-        if (earlier := self._kept.read(before=batch_id)) is not None:
-            fresh = lacking_keys(fresh, earlier.where(_in_range_of(batch, self._locator)), self._identity)
-        self._kept.append(fresh, batch_id)
-        return self._kept.read_batch(batch_id)
-
-
-def _in_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter, with constant bounds by which files can be skipped, for the range that ``column`` has in ``rows``."""
-    if isinstance(rows.schema[column].dataType, TimestampType):
-        ends = rows.select(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-        return F.col(column).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
-    return F.col(column).between(*map(F.lit, rows.select(F.min(column), F.max(column)).first()))
+    kept = [] if arrival is None else [F.min(arrival).alias(arrival)]
+    copies = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*identity)
+    seen = copies.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"), *kept)
+    return seen.where("_is_new").drop("_is_new")

@@ -121,15 +121,15 @@ def count_followed(
         # A slot serves leads that lie in it, and the last of those waits one more span.
         known_slots.replace(slots.where(~before.has_reached(shift("slot", 2 * span))), batch_id)
 
-        open_leads = batch.where(is_lead).select(*keys, time, F.lit(True).alias("is_new"))
+        open_leads = batch.where(is_lead).select(*leads.columns, F.lit(True).alias("is_new"))
         if (earlier := waiting.read(before=batch_id)) is not None:
             open_leads = open_leads.unionByName(earlier.withColumn("is_new", F.lit(False)))
         flagged = flag_followed(open_leads, known_slots.read_batch(batch_id), keys, time, span, "is_followed")
         with cached(flagged):
             counts.merge(flagged.select(*by, *M.contributions(measures)), batch_id)
             undecided = flagged.where(~F.col("is_followed") & ~after.has_passed(shift(time, span)))
-            waiting.replace(undecided.select(*keys, time), batch_id)
+            waiting.replace(undecided.select(*leads.columns), batch_id)
 
-    feeds = {"lead": leads.select(*keys, time), "follower": followers.select(*keys, time)}
-    run.each_batch(connect_feeds(feeds).dropna(), step)
+    both = connect_feeds({"lead": leads, "follower": followers.select(*keys, time)})
+    run.each_batch(both.dropna(subset=[*keys, time]), step)
     return counts.read()

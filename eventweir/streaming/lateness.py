@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
-from eventweir.functions.time import shift, window_start
-from eventweir.operators.lateness import missed_window, progress_measure
-from eventweir.operators.running import running
+from eventweir.functions.time import window_start
+from eventweir.operators.lateness import missed_window, progress_measure, with_progress
 from eventweir.plans.lineage import cached
 from eventweir.sinks.tables import KeyedTable
+from eventweir.streaming.clock import Instant
 from eventweir.streaming.run import Run
 from eventweir.streaming.running import RunningTotals
 
@@ -24,10 +24,10 @@ def count_on_time(
     """Keep ``events`` per ``window_start`` in the table ``counts``, without the rows that missed their window."""
     measures = {"events": M.count()}
     counts = KeyedTable.folding(run.table("counts"), ["window_start"], measures)
-    with_progress = RunningTotals(run, [], arrival, progress_measure(time), exclusive=True)
+    progress = RunningTotals(run, [], arrival, progress_measure(time), exclusive=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        kept = with_progress(batch, batch_id).where(~missed_window(time, size, delay))
+        kept = progress(batch, batch_id).where(~missed_window(time, size, delay))
         counts.merge(kept.select(window_start(time, size).alias("window_start"), *M.contributions(measures)), batch_id)
 
     run.each_batch(stream.where(F.isnotnull(time)).select(*arrival, time), step)
@@ -55,10 +55,10 @@ def count_with_corrections(
         "too_late": M.count(is_too_late),
     }
     counts, too_late = KeyedTable.folding(run.table("counts"), ["window_start"], measures), run.table("too_late")
-    with_progress = RunningTotals(run, [], arrival, progress_measure(time), exclusive=True)
+    progress = RunningTotals(run, [], arrival, progress_measure(time), exclusive=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_progress(batch, batch_id)) as judged:
+        with cached(progress(batch, batch_id)) as judged:
             window = window_start(time, size).alias("window_start")
             counts.merge(judged.select(window, *M.contributions(measures)), batch_id)
             too_late.append(judged.where(is_too_late).drop("progress"), batch_id)
@@ -72,36 +72,26 @@ def count_on_time_periodically(
 ) -> DataFrame:
     """Like ``count_on_time``, under a watermark that moves only once per ``period`` of the arrival ``clock``.
 
-    Rows of one period and window share their fate, so they are counted together before they are judged. The
-    state is two times: the progress before the latest period, and the progress within it so far.
+    Rows of one period and window share their fate, so they are counted before they are judged. A period's
+    windows are taken oldest first, in which order none can make another late.
+
+    A period may go on in the next batch, so the state keeps its progress apart from that of all earlier ones.
     """
     counts = KeyedTable.folding(run.table("counts"), ["window_start"], {"events": M.total("events")})
     state = run.state("progress")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        cells = batch.groupBy(
-            window_start(clock, period).alias("tick"), window_start(time, size).alias("window_start")
-        ).agg(F.count("*").alias("events"), F.max(time).alias("reached"))
+        tick, window = window_start(clock, period), window_start(time, size)
+        by_cell = batch.groupBy(tick.alias("tick"), window.alias("window_start"))
+        cells = by_cell.agg(F.count("*").alias("events"), F.max(time).alias("reached"))
+        if (carried := state.read(before=batch_id)) is not None:
+            cells = cells.unionByName(carried, allowMissingColumns=True)
         with cached(cells):
-            # What a period reached takes effect at the next tick, ahead of the cells of that tick.
-            advances = cells.select(shift("tick", period).alias("tick"), "reached")
-            if (carried := state.read(before=batch_id)) is not None:
-                advances = advances.unionByName(carried)
-            timeline = advances.withColumn("turn", F.lit(0)).unionByName(
-                cells.drop("reached").withColumn("turn", F.lit(1)), allowMissingColumns=True
-            )
-            timeline = timeline.withColumn("at", F.coalesce("window_start", "reached"))
-            judged = running(timeline, [], ["tick", "turn", "at"], progress_measure("reached")).where("turn = 1")
-            kept = judged.where(~missed_window("window_start", size, delay))
+            judged = with_progress(cells, ["tick", "reached"], "reached").dropna(subset="events")
+            kept = judged.where(~missed_window("reached", size, delay))
             counts.merge(kept.select("window_start", "events"), batch_id)
-            state.replace(_latest_two_advances(advances), batch_id)
+            epochs = cells.groupBy(Instant.latest(cells, "tick").has_passed("tick").alias("is_over"))
+            state.replace(epochs.agg(F.max("tick").alias("tick"), F.max("reached").alias("reached")), batch_id)
 
     run.each_batch(stream.where(F.isnotnull(time)).select(clock, time), step)
     return counts.read()
-
-
-def _latest_two_advances(advances: DataFrame) -> DataFrame:
-    """The advance that is still to take effect, and all earlier ones as one."""
-    last_tick = advances.select(F.max(F.unix_micros("tick"))).first()[0]
-    merged = advances.groupBy((F.unix_micros("tick") == F.lit(last_tick)).alias("is_pending"))
-    return merged.agg(F.max("tick").alias("tick"), F.max("reached").alias("reached")).drop("is_pending")

@@ -32,9 +32,7 @@ def instalments(rows: DataFrame, by: Column | str, count: int) -> list[DataFrame
     return [rows.where(number == part) for part in range(count)]
 
 
-def replay_with_restarts(
-    spark: SparkSession, data_dir: str, feed: str, job: Job, *, by: str, deliveries: int = 2
-) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, feed: str, job: Job, *, by: str, deliveries: int = 2) -> DataFrame:
     """Deliver ``feed`` in order of ``by`` to an inbox, run ``job`` after each delivery, and return its last result."""
     inbox, run = fresh_folder(spark, "inbox"), Run.scratch(spark)
     for delivery in instalments(read_table(spark, data_dir, feed), by, deliveries):

@@ -39,7 +39,9 @@ _STREAM_DEFAULTS = {
 }
 _MOUNTED_DISK_DEFAULTS = {
     # On a mounted disk the default manager starts several processes for each rename.
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 _settings_lock = threading.Lock()
 
@@ -86,17 +88,32 @@ class Run:
         """Start the query from the checkpoint and wait for it to end."""
         trigger = {"processingTime": interval(self.interval)} if self.live else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        if not self.live and self._last_batch_in("offsets") != self._last_batch_in("commits"):
+        if not self.live and self._interrupted_batch() is not None:
             # With a source written in Python, a bounded query ends after finishing an interrupted batch.
             self._start_and_wait(writer)
         self._start_and_wait(writer)
 
-    def each_batch(self, stream: DataFrame, step: BatchStep, mode: str = "append") -> None:
-        """Call ``step`` with every micro-batch and its number. After a failure the last call is repeated."""
-        self.execute(stream.writeStream.outputMode(mode).foreachBatch(step))
-        if self._last_batch_in("offsets") is None:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
-            step(self.spark.range(0).select(*nulls), BEFORE_INPUT)
+    def each_batch(self, stream: DataFrame, step: BatchStep) -> None:
+        """Call ``step`` with every micro-batch of a stateless stream and its number.
+
+        After a failure the last call is repeated. Each action on the batch reads its input again.
+        """
+        self._for_each(stream, step, "append")
+
+    def each_update(self, aggregated: DataFrame, step: BatchStep) -> None:
+        """Call ``step`` with the rows that every micro-batch changes in a streaming aggregate.
+
+        Computing those rows is what advances the state, so ``step`` should read all of them, once.
+        """
+        interrupted = self._interrupted_batch()
+
+        def advancing(updates: DataFrame, batch_id: int) -> None:
+            if batch_id == interrupted:
+                # The step may find its work done and read nothing.
+                updates.write.save(format="noop", mode="append")
+            step(updates, batch_id)
+
+        self._for_each(aggregated, advancing, "update")
 
     def append_each(self, stream: DataFrame, name: str, transform: BatchTransform) -> DataFrame:
         """Append what ``transform`` makes of every micro-batch to the output table ``name``, and read it back."""
@@ -116,16 +133,12 @@ class Run:
         Windows that are still open are there with their values so far, so none is missing when the input ends.
         ``shortlist`` may pick the updates of a batch that are worth storing.
         """
-        versions = self.table(name)
-        table = KeyedTable.keeping_latest(versions, keys, ["batch_id"])
+        table = KeyedTable.keeping_latest(self.table(name), keys, ["batch_id"])
 
         def upsert(updates: DataFrame, batch_id: int) -> None:
-            if versions.last_batch == batch_id:
-                # The updates were stored before a failure, but the state advances only if they are computed again.
-                updates.write.save(format="noop", mode="append")
             table.merge(with_batch_id(shortlist(updates), batch_id), batch_id, unique=True)
 
-        self.each_batch(aggregated, upsert, mode="update")
+        self.each_update(aggregated, upsert)
         return table.read().drop("batch_id")
 
     def to_files(
@@ -137,6 +150,12 @@ class Run:
         self.execute(writer.partitionBy(*partition_by) if partition_by else writer)
         return self.spark.read.load(path, format=format, schema=stream.schema).select(*stream.columns)
 
+    def _for_each(self, stream: DataFrame, step: BatchStep, mode: str) -> None:
+        self.execute(stream.writeStream.outputMode(mode).foreachBatch(step))
+        if self._last_batch_in("offsets") is None:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
+            step(self.spark.range(0).select(*nulls), BEFORE_INPUT)
+
     def _start_and_wait(self, writer: DataStreamWriter) -> None:
         with _session_defaults(self.spark, self._defaults()):
             query = writer.start()
@@ -145,6 +164,10 @@ class Run:
         finally:
             query.stop()
 
+    def _interrupted_batch(self) -> int | None:
+        begun = self._last_batch_in("offsets")
+        return None if begun is None or begun == self._last_batch_in("commits") else begun
+
     def _last_batch_in(self, log: str) -> int | None:
         """The latest batch that the checkpoint lists as begun (``offsets``) or finished (``commits``)."""
         entries = folders.matching(self.spark, f"{self.checkpoint}/{log}/[0-9]*")

@@ -86,5 +86,4 @@ class RunningWithin:
         stored = self._entries.read(before=batch_id)
         entries = batch if stored is None else batch.unionByName(stored)
         self._entries.replace(entries.where(self._expiry.survives(batch)).hint("rebalance"), batch_id)
-        earlier = None if stored is None else having_keys(stored, batch, self._keys)
-        return running_within(batch, self._keys, self._time, self._seq, self._span, self._sums, earlier=earlier)
+        return running_within(batch, self._keys, self._time, self._seq, self._span, self._sums, earlier=stored)

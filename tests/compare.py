@@ -32,7 +32,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    names = ("timestamp" if pa.types.is_timestamp(data_type) else str(data_type) for data_type in table.schema.types)
+    return list(zip(table.column_names, names))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -19,16 +19,18 @@ RUSHES = (-4, 56, 596, 1796, 3596, 3656, 7196, 86396)
 # Deliveries end in the middle of a second, and so of every window.
 DELIVERY_ENDS = (at(57.3), at(3598.6))
 
-USERS = ["guest_checkout"] * 7 + [None, "", " ", "ann", "Ann", "ann ", "a/b%'\"", "é", "é", "\U0001f600", "bo"]
-PRODUCTS = ["boots"] * 4 + [None, "", "hat", "Hat", "files_hat", "～", "\U0001f460", "sock", "belt"]
+ODD_USERS = [None, "", " ", "ann", "Ann", "ann ", "a/b%'\"", "\u00e9", "e\u0301", "\U0001f600", "bo"]
+USERS = ["guest_checkout"] * 7 + ODD_USERS
+PRODUCTS = ["boots"] * 4 + [None, "", "hat", "Hat", "files_hat", "\uff5e", "\U0001f460", "sock", "belt"]
 QUANTITIES = [*range(10), *range(10), None, -3, 250]
-PLAYERS = ["bot"] * 5 + [None, "", "p1", "P1", "p2", "p3", "p4", "～", "\U0001f600"]
+THRESHOLDS = [None, -1, 0, 2, 5, 100]
+PLAYERS = ["bot"] * 5 + [None, "", "p1", "P1", "p2", "p3", "p4", "\uff5e", "\U0001f600"]
 UUID = "0123abcd-0000-4000-8000-00000000beef"
 
 LOG_LINES = [
     f"2025-03-04T19:46:26.273Z PlayerOnline player|{UUID}|nick name|with bar ",
     f"2025-03-04T19:46:26Z PlayerRegistered player|{UUID}|",
-    f"2025-03-04T19:46:26Z PlayerOffline player|{UUID}|two\nlines ",
+    f"2025-03-04T19:46:26Z PlayerOffline player|{UUID}|two\nlines\u2028",
     f"2024-02-29T23:59:59.999Z GameStarted game|{UUID}",
     f"1969-12-31T23:59:59.001Z GameFinished game|{UUID}",
     f"0001-01-01T00:00:00Z PlayerIsLookingForAGame player|{UUID}",
@@ -42,13 +44,13 @@ LOG_LINES = [
     f"2025-03-04T19:46:26Z GameStarted player|{UUID}",
     f"2025-03-04T19:46:26Z PlayerOnline player|{UUID}",
     f" 2025-03-04T19:46:26Z GameStarted game|{UUID}",
-    f"٢025-03-04T19:46:26Z GameStarted game|{UUID}",
+    f"\u0662025-03-04T19:46:26Z GameStarted game|{UUID}",
     *("", "  ", "a\rb\r\nc", "ends in a return\r", '"quoted", \\ \t', "x" * 70_000),
 ]
 PEOPLE_PAYLOADS = [
     *(b"Bob,11", b"Bob,12,x", b"bob,+7", b"Bob ,-0", b",5", b"Al,-2147483648", b"Al,000000000000000000000042"),
     *(None, b"", b"Bob", b"Bob,", b"Bob,x", b"Bob, 11", b"Bob,11\n", b"Bob,2147483648", b"Bob,1.0", b"Bob,+"),
-    *(b"\xff\xfe,3", b"\xe2\x82,4", b"\xed\xa0\x80,5", b"\xef\xbb\xbfAl,6", b"A\x00l,7", "Al,٣".encode()),
+    *(b"\xff\xfe,3", b"\xe2\x82,4", b"\xed\xa0\x80,5", b"\xef\xbb\xbfAl,6", b"A\x00l,7", "Al,\u0663".encode()),
 ]
 CART_PAYLOADS = [
     None,
@@ -73,7 +75,12 @@ def odd_feeds(seed: int = 0) -> Feeds:
     carts = _events(
         draw,
         600,
-        lambda: {"event_type": pick(cart_types), "user_id": pick(USERS), "sku": pick(PRODUCTS), "quantity": pick(QUANTITIES)},
+        lambda: {
+            "event_type": pick(cart_types),
+            "user_id": pick(USERS),
+            "sku": pick(PRODUCTS),
+            "quantity": pick(QUANTITIES),
+        },
     )
     in_files = [
         {**row, "seq": seq, "sku": row["sku"] and pick(["files_", "files_", ""]) + row["sku"]}
@@ -81,7 +88,7 @@ def odd_feeds(seed: int = 0) -> Feeds:
         for seq, row in enumerate(carts[::6])
     ]
     changes = [
-        {"seq": seq, "valid_from": at(pick(RUSHES[1:]) + draw.randrange(4)), "threshold": pick([None, -1, 0, 2, 5, 100])}
+        {"seq": seq, "valid_from": at(pick(RUSHES[1:]) + draw.randrange(4)), "threshold": pick(THRESHOLDS)}
         for seq in range(40)
     ]
     names = ["Walk-in"] * 5 + [None, "", " ", "al", "Al", "Al ", "a,b", "'\"\\\t\n", "null", "\U0001f600", "n" * 40_000]
@@ -109,7 +116,8 @@ def with_unsteady_clock(feeds: Feeds, seed: int = 0) -> Feeds:
     draw, shuffled = random.Random(seed), {}
     for feed, rows in feeds.items():
         if feed in ("cart_events", "catalog_events", "server_events"):
-            rows = [{**row, "ingest_ts": draw.choice(rows)["ingest_ts"]} if draw.random() < 0.2 else row for row in rows]
+            arrivals = [row["ingest_ts"] for row in rows]
+            rows = [{**row, "ingest_ts": draw.choice(arrivals)} if draw.random() < 0.2 else row for row in rows]
         shuffled[feed] = draw.sample(rows, len(rows))
     return shuffled
 

@@ -15,6 +15,7 @@ from eventweir.jobs.game import ingest
 from eventweir.jobs.messaging import lines, people, topics
 from eventweir.jobs.messaging.payloads import decode_people, encode_people
 from eventweir.jobs.numbers import arithmetic
+from eventweir.jobs.shop.feeds import cart_feed_union
 from eventweir.schemas import GAME_FINISHED
 from eventweir.sinks.custom import through_sink
 from eventweir.sinks.database import CassandraTable, JdbcTable
@@ -25,7 +26,7 @@ from eventweir.sources.sharded_log import LogReader, ShardedLog, Stretch
 from eventweir.sources.tables import read_table
 from eventweir.sources.text import read_lines
 from eventweir.sources.topics import Topic, from_kafka_records
-from tests.feeds import START, at, forget_last_commit, in_order, rows_of
+from tests.feeds import START, at, cart, forget_last_commit, in_order, rows_of
 
 
 @pytest.fixture
@@ -93,7 +94,8 @@ def test_a_log_is_read_between_two_positions():
     assert reader.latestOffset() == {"a": 22, "b": 1}
     tasks = reader.partitions({"a": 7}, {"a": 20, "b": 1})
     assert len(tasks) == 2
-    assert sorted(row for task in tasks for row in reader.read(task)) == [("a", 8), ("a", 9), ("a", 20), ("b", 0), ("b", 1)]
+    records = sorted(row for task in tasks for row in reader.read(task))
+    assert records == [("a", 8), ("a", 9), ("a", 20), ("b", 0), ("b", 1)]
     assert not log.open_readers
 
 
@@ -116,7 +118,8 @@ def test_a_segment_log_is_delivered_once_across_restarts(spark, odd_tables, run,
     unique = rows_of(messages.distinct())
     assert rows_of(spark.read.parquet(f"{run.output}/messages")) == unique
     per_shard = Counter(row[:2] for row in unique)
-    assert rows_of(summary, "topic", "partition_id", "messages") == in_order((*shard, n) for shard, n in per_shard.items())
+    expected = in_order((*shard, count) for shard, count in per_shard.items())
+    assert rows_of(summary, "topic", "partition_id", "messages") == expected
 
 
 def test_text_files_are_read_once_and_split_at_any_line_end(spark, run, tmp_path):
@@ -129,10 +132,10 @@ def test_text_files_are_read_once_and_split_at_any_line_end(spark, run, tmp_path
 
 
 def test_a_retried_task_leaves_no_line_twice(spark, inbox, run, tmp_path):
-    inbox.deliver("server_log_lines", log_lines("﻿first", "second", "third"))
+    inbox.deliver("server_log_lines", log_lines("\ufefffirst", "second", "third"))
     stream, folder = run.stream(inbox.path, "server_log_lines").select("line_text"), tmp_path / "lines"
     run.each_batch(stream, through_sink(FlakySink(str(folder)), run.state("receipts")))
-    assert rows_of(read_lines(spark, str(folder))) == [("second",), ("third",), ("﻿first",)]
+    assert rows_of(read_lines(spark, str(folder))) == [("second",), ("third",), ("\ufefffirst",)]
     assert not list((folder / "_pending").iterdir())
 
 
@@ -146,9 +149,20 @@ def test_commits_are_finished_after_a_crash(spark, inbox, run, tmp_path):
     assert rows_of(read_lines(spark, folder)) == [("only",)]
 
 
+def test_feeds_whose_files_differ_in_schema_are_not_merged(spark, inbox, run):
+    inbox.deliver("cart_events", [cart()])
+    files = Path(inbox.path, "cart_file_events.parquet")
+    files.mkdir()
+    assert cart_feed_union(spark, inbox.path, run).count() == 1
+    read_table(spark, inbox.path, "cart_events").drop("quantity").write.parquet(str(files), mode="append")
+    with pytest.raises(ValueError, match="different schemas"):
+        cart_feed_union(spark, inbox.path, run)
+
+
 def test_each_writer_makes_one_text_file(spark, inbox, run):
     inbox.deliver("number_feed", [{"n": 2**31 - 1}] * 10)
-    assert rows_of(arithmetic.numbers_expand_to_text(spark, inbox.path, run, writers=4)) == [(2**31 - 1, 10), (2**31, 10)]
+    counts = arithmetic.numbers_expand_to_text(spark, inbox.path, run, writers=4)
+    assert rows_of(counts) == [(2**31 - 1, 10), (2**31, 10)]
     assert len(list(Path(run.output).rglob("part-*.txt"))) == 4
 
 
@@ -161,7 +175,8 @@ def test_bad_messages_are_quarantined_with_their_payload(spark, inbox, run):
     inbox.deliver("topic_messages", [message(0, b"Bob,11,x"), message(1, b"\xffBob"), message(2, b"Bob, 11")])
     topics.topic_people_decode(spark, inbox.path, run)
     assert rows_of(run.table("people").read(), "name", "age") == [("Bob", 11)]
-    assert rows_of(run.table("quarantine").read()) == [(0, 1, b"\xffBob", "missing_field"), (0, 2, b"Bob, 11", "bad_age")]
+    quarantined = rows_of(run.table("quarantine").read())
+    assert quarantined == [(0, 1, b"\xffBob", "missing_field"), (0, 2, b"Bob, 11", "bad_age")]
 
 
 def test_strict_decoding_fails_on_a_bad_message(spark, inbox, run):
@@ -184,7 +199,8 @@ def test_strict_decoding_fails_on_a_bad_message(spark, inbox, run):
 def test_stored_and_quarantined_rows_make_up_the_input(spark, odd_tables, run, job, feed, condition, key):
     stored = rows_of(job(spark, odd_tables, run), *key)
     quarantined = rows_of(run.table("quarantine").read(), *key)
-    assert in_order(stored + quarantined) == rows_of(read_table(spark, odd_tables, feed).where(condition).distinct(), *key)
+    received = read_table(spark, odd_tables, feed).where(condition).distinct()
+    assert in_order(stored + quarantined) == rows_of(received, *key)
 
 
 def test_a_variant_table_holds_only_its_own_fields(spark, inbox, run):

@@ -18,7 +18,7 @@ from pyspark.errors import PythonException
 
 from eventweir.custom import aggregates
 from eventweir.custom.aggregates import aggregate_with
-from eventweir.custom.keyed import KeyedLogic, RollingReduce, process_keyed
+from eventweir.custom.keyed import AssociativeReduce, KeyedLogic, RollingReduce, process_keyed
 from eventweir.custom.rows import flat_map_rows, map_rows
 from eventweir.custom.windows import apply_to_windows, per_window
 from eventweir.functions.time import HOUR
@@ -119,7 +119,8 @@ def test_row_logic_runs_on_tables_and_streams(spark, odd_tables, run, transform)
 
 def test_a_python_rule_names_the_output_of_each_row(inbox, run):
     inbox.deliver("cart_events", [cart(user="alice"), cart(user="bob"), cart(user=None)])
-    outputs = write_routes(run.stream(inbox.path, "cart_events"), run, lambda row: "side" if row.user_id == "alice" else "main")
+    events = run.stream(inbox.path, "cart_events")
+    outputs = write_routes(events, run, lambda row: "side" if row.user_id == "alice" else "main")
     assert rows_of(outputs.only("side"), "seq", "user_id", "ts") == [(1, "alice", 0)]
     assert rows_of(outputs.only("main"), "user_id") == [(None,), ("bob",)]
 
@@ -129,7 +130,8 @@ def test_keyed_logic_without_a_summary_runs_on_tables_and_streams(spark, inbox,
         inbox.deliver("cart_events", [cart(user=name) for name in names])
         streamed = stream_keyed(run.stream(inbox.path, "cart_events"), run, ["user_id"], ["seq"], EverySecondRow())
     on_table = process_keyed(read_table(spark, inbox.path, "cart_events"), ["user_id"], ["seq"], EverySecondRow())
-    assert rows_of(streamed) == rows_of(on_table) == [(None, 2), (None, 6), ("ann", 1), ("ann", 3), ("ann", 4), ("ann", 7)]
+    expected = [(None, 2), (None, 6), ("ann", 1), ("ann", 3), ("ann", 4), ("ann", 7)]
+    assert rows_of(streamed) == rows_of(on_table) == expected
 
 
 def test_splittable_logic_runs_on_tables_and_streams(spark, odd_tables):
@@ -141,10 +143,16 @@ def test_splittable_logic_runs_on_tables_and_streams(spark, odd_tables):
 def test_a_combiner_need_not_be_commutative_or_keyed(spark):
     text = "".join(random.Random(0).choices("abcdef", k=200))
     letters = spark.createDataFrame(list(enumerate(text)), "seq int, text string")
-    logic = RollingReduce(lambda earlier, later: (later.seq, earlier.text + later.text), letters.schema)
+    logic = AssociativeReduce(lambda earlier, later: (later.seq, earlier.text + later.text), letters.schema)
     assert rows_of(process_keyed(letters, [], ["seq"], logic), "result.*") == list(enumerate(accumulate(text)))
 
 
+def test_a_combiner_that_is_not_associative_sees_the_rows_one_by_one(spark):
+    logic = RollingReduce(lambda earlier, later: (earlier.id // 2 + later.id,), "id bigint")
+    expected = accumulate(range(200), lambda earlier, later: earlier // 2 + later)
+    assert rows_of(process_keyed(spark.range(200), [], ["id"], logic), "result.id") == [(n,) for n in expected]
+
+
 def test_accumulators_are_exact_however_they_are_flushed_and_merged(spark, monkeypatch):
     monkeypatch.setattr(aggregates, "MAX_OPEN_ACCUMULATORS", 2)
     groups = {None: [2**31 - 1] * 9, "": [1, 2, 4], "wide": [-(2**31), 2**31 - 1, 0, 7]}

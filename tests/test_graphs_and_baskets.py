@@ -52,7 +52,8 @@ def test_recurring_pairs_of_baskets_that_are_cut_into_blocks(spark, monkeypatch)
     shared = Counter(pair for basket in contents for pair in combinations(basket, 2))
     expected = [(a, b, n, n * len(contents) / (support[a] * support[b])) for (a, b), n in shared.items() if n >= 2]
     rows = [(number, item) for number, basket in enumerate(contents) for item in basket]
-    assert rows_of(baskets.recurring_pairs(spark.createDataFrame(rows * 2, "basket int, item int"))) == in_order(expected)
+    pairs = baskets.recurring_pairs(spark.createDataFrame(rows * 2, "basket int, item int"))
+    assert rows_of(pairs) == in_order(expected)
 
 
 def test_one_huge_basket_is_never_expanded_into_pairs(spark):

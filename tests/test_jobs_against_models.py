@@ -23,7 +23,8 @@ from tests.odd_feeds import in_deliveries, odd_feeds
 WITHOUT_SQL = [
     name
     for name in JOBS
-    if not equivalent_sql(JOBS[name.removesuffix("_resumed")]) and name not in ("segment_log_ingest", "text_folder_ingest")
+    if not equivalent_sql(JOBS[name.removesuffix("_resumed")])
+    and name not in ("segment_log_ingest", "text_folder_ingest")
 ]
 COMPLETE_VIEWS = "FROM catalog_events WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND ts IS NOT NULL"
 
@@ -40,7 +41,8 @@ def records(data_dir: str, statement: str) -> list[dict]:
 @pytest.mark.parametrize("job", WITHOUT_SQL)
 def test_on_empty_tables(spark, empty_tables, ahead, request, job):
     rows = ahead(request.node, lambda name: JOBS[name](spark, empty_tables).count())
-    assert rows == {"cart_traffic_forecast": 72, "checkpoint_progress_log": 2, "checkpoint_progress_log_resumed": 4}.get(job, 0)
+    always_there = {"cart_traffic_forecast": 72, "checkpoint_progress_log": 2, "checkpoint_progress_log_resumed": 4}
+    assert rows == always_there.get(job, 0)
 
 
 def test_rows_lie_in_the_partition_of_their_users_hash(spark, tables):
@@ -56,7 +58,8 @@ def test_rows_lie_in_the_partition_of_their_users_hash(spark, tables):
 
 def test_rebalancing_evens_out_a_funnelled_feed(spark, tables):
     rows = rows_of(feeds.cart_rebalance(spark, tables))
-    assert [row[:3] for row in rows] == in_order((row["seq"], row["user_id"], 11) for row in records(tables, "FROM cart_events"))
+    funnelled = in_order((row["seq"], row["user_id"], 11) for row in records(tables, "FROM cart_events"))
+    assert [row[:3] for row in rows] == funnelled
     sizes = Counter(row[3] for row in rows)
     assert sorted(sizes) == list(range(12))
     assert max(sizes.values()) - min(sizes.values()) <= 1
@@ -65,14 +68,16 @@ def test_rebalancing_evens_out_a_funnelled_feed(spark, tables):
 def short_histories(data_dir: str, limit: int, time_to_live: timedelta) -> list[tuple]:
     lists, emitted = defaultdict(list), []
     for row in records(data_dir, "FROM cart_events ORDER BY ingest_ts, seq"):
-        kept = [entry for entry in lists[row["user_id"]] if row["ingest_ts"] - entry["ingest_ts"] < time_to_live] + [row]
+        expired_at = row["ingest_ts"] - time_to_live
+        kept = [entry for entry in lists[row["user_id"]] if entry["ingest_ts"] > expired_at] + [row]
         emitted.append((row["seq"], row["user_id"], len(kept), ",".join(str(entry["seq"]) for entry in kept)))
         lists[row["user_id"]] = [] if len(kept) > limit else kept
     return in_order(emitted)
 
 
 def test_short_history(spark, tables):
-    assert rows_of(users.user_history_clear_and_expire(spark, tables)) == short_histories(tables, 10, timedelta(hours=1))
+    result = users.user_history_clear_and_expire(spark, tables)
+    assert rows_of(result) == short_histories(tables, 10, timedelta(hours=1))
 
 
 def test_short_history_across_batches_and_a_replay(spark, inbox, run):
@@ -156,7 +161,8 @@ def test_delay_percentiles_are_delays_of_about_the_right_rank(spark, tables):
             delay = (row["ingest_ts"] - row["ts"]) // timedelta(microseconds=1)
             bisect.insort(delays[name, row["ingest_ts"].date()], delay)
     rows = rows_of(lateness.approx_arrival_delay_percentiles(spark, tables))
-    assert [row[:4] for row in rows] == in_order((*key, pct, len(delays[key])) for key in delays for pct in (50, 95, 99))
+    groups = in_order((*key, pct, len(delays[key])) for key in delays for pct in (50, 95, 99))
+    assert [row[:4] for row in rows] == groups
     for name, day, pct, count, delay in rows:
         first, last = bisect.bisect_left(delays[name, day], delay) + 1, bisect.bisect_right(delays[name, day], delay)
         slack = 0.001 * count + 1
@@ -180,7 +186,10 @@ def test_hot_keys(spark, tables):
 
 def test_hot_keys_among_more_values_than_a_sketch_tracks(spark, inbox):
     for file in range(3):
-        names = ("just enough" if row % 100 == 0 else "too few" if row % 250 == 1 else f"{file}/{row}" for row in range(20_000))
+        names = (
+            "just enough" if row % 100 == 0 else "too few" if row % 250 == 1 else f"{file}/{row}"
+            for row in range(20_000)
+        )
         inbox.deliver("cart_events", [cart(user=name) for name in names])
     assert_hot_keys_are_found(spark, inbox.path)
 

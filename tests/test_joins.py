@@ -63,7 +63,8 @@ def test_as_of_join_takes_the_latest_match(sides, tolerance, strict):
     for left, right in sorted(MATCHING, key=lambda pair: (pair[1][2], pair[1][0])):
         if strict <= left[2] - right[2] <= (tolerance or 100):
             best[left[0]] = right[0]
-    result = as_of_join(*sides, ["key"], "left_ts", "right_ts", tolerance=tolerance and tolerance * SECOND, strict=strict)
+    options = {"tolerance": tolerance and tolerance * SECOND, "strict": strict}
+    result = as_of_join(*sides, ["key"], "left_ts", "right_ts", **options)
     assert rows_of(result, "left_id", "right_id") == in_order(best.items())
 
 
@@ -109,6 +110,7 @@ def test_interval_join_takes_streams_and_releases_their_rows(spark, inbox, run):
     carts = run.stream(inbox.path, "cart_events").selectExpr("user_id", "ts AS cart_ts")
     views = run.stream(inbox.path, "catalog_events").selectExpr("user_id", "ts AS view_ts")
     within = Interval(-2 * SECOND, 2 * SECOND, include_lower=False, include_upper=False)
-    pairs = run.to_files(interval_join(carts, views, ["user_id"], "cart_ts", "view_ts", within, disorder=SECOND), "pairs")
+    joined = interval_join(carts, views, ["user_id"], "cart_ts", "view_ts", within, disorder=SECOND)
+    pairs = run.to_files(joined, "pairs")
     assert rows_of(pairs, "view_ts") == [(9,), (10,), (11,)]
     assert rows_of(spark.read.load(run.checkpoint, format="statestore", joinSide="right"), "value.view_ts") == [(103,)]

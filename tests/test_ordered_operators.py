@@ -94,7 +94,8 @@ def test_count_triggers_on_a_table(spark):
     numbers, measures = spark.range(1, 101), {"sum": M.total("id")}
     growing = count_trigger(numbers, [], ["id"], 30, measures)
     assert rows_of(growing, "firing", "events", "sum") == [(1, 30, 465), (2, 60, 1830), (3, 90, 4095)]
-    assert rows_of(purging_count_trigger(numbers, [], ["id"], 30, measures)) == [(1, 30, 465), (2, 30, 1365), (3, 30, 2265)]
+    purged = purging_count_trigger(numbers, [], ["id"], 30, measures)
+    assert rows_of(purged) == [(1, 30, 465), (2, 30, 1365), (3, 30, 2265)]
 
 
 @settings(max_examples=6)

@@ -74,8 +74,9 @@ def test_ranks_equal_those_of_a_binary_search(spark):
     values = [-(2**63), -1, 0, 5, 2**63 - 1]
     boundaries = sorted((draw.choice(values), draw.randrange(500)) for _ in range(1000))
     probes = [(draw.choice(values), draw.randrange(-1, 501)) for _ in range(200)]
-    ranked = with_rank(spark.createDataFrame(probes, "a bigint, b bigint"), "rank", [F.col("a"), F.col("b")], boundaries)
-    assert rows_of(ranked.where("rank >= 0")) == sorted((*probe, bisect.bisect_right(boundaries, probe)) for probe in probes)
+    table = spark.createDataFrame(probes, "a bigint, b bigint")
+    ranked = with_rank(table, "rank", [F.col("a"), F.col("b")], boundaries).where("rank >= 0")
+    assert rows_of(ranked) == sorted((*probe, bisect.bisect_right(boundaries, probe)) for probe in probes)
 
 
 @pytest.mark.parametrize("job", TABLE_JOBS)

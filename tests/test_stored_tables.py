@@ -47,7 +47,7 @@ def test_replacing_removes_only_its_own_superseded_versions(spark, tmp_path):
         table.replace(ids(spark, batch_id), batch_id)
     assert rows_of(table.read()) == [(4,)]
     assert rows_of(table.read(before=4)) == [(3,)]
-    assert sorted(int(part.name.split("_")[1]) for part in tmp_path.glob("full_*")) == [0, 3, 4]
+    assert sorted(int(part.name.split("_")[2]) for part in tmp_path.glob("batches_*")) == [0, 3, 4]
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -55,13 +55,16 @@ def test_a_keyed_table_writes_only_changes_until_it_compacts(spark, tmp_path, mo
     monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
     versions = BatchTable(spark, str(tmp_path))
     table = KeyedTable.folding(versions, ["id"], {"n": M.count()})
-    for batch_id in range(8):
+    part_counts = []
+    for batch_id in range(10):
         for _ in range(2):
             table.merge(ids(spark, -1, -1, batch_id).withColumn("n", F.lit(1)), batch_id)
-    assert rows_of(table.read()) == [(-1, 16), *((key, 1) for key in range(8))]
-    assert rows_of(table.read(before=7, keys_of=ids(spark, -1, 7))) == [(-1, 14)]
-    assert versions.batches() == [7, 6]
-    assert rows_of(versions.read_batch(7)) == [(-1, 2), (7, 1)]
+        part_counts.append(versions.part_count())
+    assert part_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(versions.read_batch(9)) == [(-1, 2), (9, 1)]
+    reopened = KeyedTable.folding(BatchTable(spark, str(tmp_path)), ["id"], {"n": M.count()})
+    assert rows_of(reopened.read()) == [(-1, 20), *((key, 1) for key in range(10))]
+    assert rows_of(reopened.read(before=9, keys_of=ids(spark, -1, 9))) == [(-1, 18)]
 
 
 def test_archive_loads_may_overlap_and_bring_late_rows(spark, inbox, run, tmp_path):

@@ -34,7 +34,8 @@ def one_to_hundred(inbox) -> str:
 
 
 def test_tumbling_windows_show_zero_when_only_other_events_fall_in_them(spark, sign_ups):
-    assert rows_of(registrations.registrations_tumbling(spark, sign_ups)) == [(0, 3, 1), (3, 6, 3), (6, 9, 2), (9, 12, 0)]
+    rows = rows_of(registrations.registrations_tumbling(spark, sign_ups))
+    assert rows == [(0, 3, 1), (3, 6, 3), (6, 9, 2), (9, 12, 0)]
 
 
 def test_keyed_windows_have_no_row_for_an_absent_type(spark, sign_ups):
