@@ -9,6 +9,7 @@ from __future__ import annotations
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from copy import deepcopy
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -28,7 +29,7 @@ State = tuple | None
 class KeyedLogic(ABC):
     """Logic with state per key. Keys, rows, states and outputs are tuples; rows have named fields.
 
-    The fields of a state are plain values or arrays of them. A state of ``None`` is not stored.
+    The fields of a state are plain values, or arrays or maps of them. A state of ``None`` is not stored.
     """
 
     state_schema: Schema
@@ -163,7 +164,7 @@ def _starting_states(
                 if summary is None:
                     state = restore(seed[0].values())
                 else:
-                    yield *key, piece, _snapshot(state)
+                    yield *key, piece, None if state is None else deepcopy(tuple(state))
                     state = logic.advance(key, state, pickle.loads(summary))
 
     by_key = _with_seeds(summaries, seeds, state_schema).repartition(*(keys or [1]))
@@ -200,11 +201,6 @@ def _run_pieces(
     return map_tuples(ordered, run, StructType().add("output", as_struct(logic.output_schema)).add("ending", ending))
 
 
-def _snapshot(state: State) -> State:
-    """A copy that later changes to the state's lists leave alone."""
-    return None if state is None else tuple(list(value) if isinstance(value, list) else value for value in state)
-
-
 def _with_seeds(rows: DataFrame, seeds: DataFrame | None, state_schema: StructType) -> DataFrame:
     """The rows with a last column ``_seed``, an array that is empty except in one added row per known state.
 

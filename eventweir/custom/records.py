@@ -60,4 +60,4 @@ def _python_values(column: pa.Array) -> list:
     if pa.types.is_list(column.type) and not column.null_count:
         items = _python_values(column.values)
         return [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
-    return column.to_pylist()
+    return column.to_pylist(maps_as_pydicts="strict")

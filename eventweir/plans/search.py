@@ -23,11 +23,13 @@ def with_rank(rows: DataFrame, name: str, probe: Sequence[Column], boundaries: S
     if not boundaries:
         return rows.withColumn(name, F.lit(0))
     fields = [f"_probe_{place}" for place in range(len(probe))]
-    arrays = [long_array(values) for values in zip(*boundaries)]
     searched = rows.withColumns({"_rank": F.lit(0), **dict(zip(fields, probe))})
     for power in reversed(range(len(boundaries).bit_length())):
         step = 1 << power
-        reached = _at_or_below([f"get({array}, _rank + {step - 1})" for array in arrays], fields)
+        # The rank so far is a multiple of twice the step, so each boundary is needed at just one step.
+        candidates = zip(*boundaries[step - 1 :: 2 * step])
+        candidate = [f"get({long_array(values)}, shiftright(_rank, {power + 1}))" for values in candidates]
+        reached = _at_or_below(candidate, fields)
         searched = searched.withColumn("_rank", F.expr(f"_rank + IF({reached}, {step}, 0)"))
     # A filter on the rank, pushed down through the steps, would double in size at each; it stops at a generator.
     return searched.withColumn(name, F.explode(F.array("_rank"))).drop("_rank", *fields)

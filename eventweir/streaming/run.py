@@ -34,6 +34,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Lets the partitions of a small batch be coalesced even when it is cached.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has statistics by which readers skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -18,7 +18,7 @@ from pyspark.errors import PythonException
 
 from eventweir.custom import aggregates
 from eventweir.custom.aggregates import aggregate_with
-from eventweir.custom.keyed import AssociativeReduce, KeyedLogic, RollingReduce, process_keyed
+from eventweir.custom.keyed import AssociativeReduce, KeyedLogic, RollingReduce, SplittableLogic, process_keyed
 from eventweir.custom.rows import flat_map_rows, map_rows
 from eventweir.custom.windows import apply_to_windows, per_window
 from eventweir.functions.time import HOUR
@@ -47,6 +47,27 @@ class EverySecondRow(KeyedLogic):
         return None
 
 
+class UnitsPerProduct(SplittableLogic):
+    """Keeps a map, which it changes in place, and emits the entry that each row touches."""
+
+    state_schema = "units map<string, bigint>"
+    output_schema = "seq bigint, units bigint"
+
+    def step(self, key, state, row, emit):
+        (units,) = state = self.advance(key, state, {row.sku: row.quantity})
+        emit((row.seq, units[row.sku]))
+        return state
+
+    def summarize(self, key, rows):
+        return reduce(lambda state, row: self.advance(key, state, {row.sku: row.quantity}), rows, None)[0]
+
+    def advance(self, key, state, summary):
+        (units,) = state or ({},)
+        for sku, quantity in summary.items():
+            units[sku] = units.get(sku, 0) + quantity
+        return (units,)
+
+
 @pytest.mark.parametrize(
     "logic",
     [
@@ -134,6 +155,13 @@ def test_keyed_logic_without_a_summary_runs_on_tables_and_streams(spark, inbox,
     assert rows_of(streamed) == rows_of(on_table) == expected
 
 
+def test_a_map_in_the_state_is_carried_across_pieces_and_batches(inbox, run):
+    for _ in range(2):
+        inbox.deliver("cart_events", [cart(sku="boots"), cart(sku="hat")] * 40)
+        result = stream_keyed(run.stream(inbox.path, "cart_events"), run, ["user_id"], ["seq"], UnitsPerProduct())
+    assert rows_of(result) == [(seq, (seq + 1) // 2) for seq in range(1, 161)]
+
+
 def test_splittable_logic_runs_on_tables_and_streams(spark, odd_tables):
     changes = carts.cart_changes(read_table(spark, odd_tables, "cart_events"))
     on_table = process_keyed(changes, carts.CART_LINE, ["seq"], carts.CartBalance())
