@@ -16,24 +16,13 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir import folders
 from eventweir.jobs.catalog import JOBS, is_resumable, summary
 from eventweir.session import build_session
 from eventweir.sinks.tables import BatchTable
-from eventweir.sources.tables import feed_path
 from eventweir.streaming.run import LIVE_INTERVAL, Run
 
 PARALLELISM_SETTING = "spark.sql.shuffle.partitions"
 
-# DuckDB SQL for the result of ``launch_registrations_per_minute``.
-REGISTRATIONS_PER_MINUTE_SQL = """
-SELECT date_trunc('minute', ts) AS window_start, window_start + INTERVAL 1 MINUTE AS window_end,
-       count(*) FILTER (event_type = 'PlayerRegistered') AS registrations
-FROM server_events
-WHERE ts IS NOT NULL
-GROUP BY window_start
-"""
-
 # Numeric parameters must be positive, except for these.
 _MAY_BE_ZERO = {"disorder", "delays", "allowed_lateness", "clock_skew", "lookback", "min_events", "percentiles"}
 _MAY_BE_ANYTHING = {"threshold", "initial_threshold", "lower", "upper", "multiplier"}
@@ -89,18 +78,7 @@ def launch(spark: SparkSession, arguments: Sequence[str]) -> None:
 
 def read_result(spark: SparkSession, output: str) -> DataFrame:
     """The latest result that was published in an output folder."""
-    result = _results(spark, output).read()
-    if result is None:
-        raise FileNotFoundError(f"no result has been published in {output}")
-    return result
-
-
-def launch_registrations_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count registrations per minute by way of the command line, as a scheduler would, and read the output back."""
-    folder = folders.fresh_folder(spark, "launch")
-    arguments = ["registrations_tumbling", "--input", feed_path(data_dir, "server_events"), "--param", "size=60s"]
-    launch(spark, [*arguments, "--output", f"{folder}/output", "--checkpoint", f"{folder}/checkpoint"])
-    return read_result(spark, f"{folder}/output")
+    return _results(spark, output).read()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -70,11 +70,11 @@ def threshold_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_quantity_counts(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, threshold: int = 5
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, threshold: int = 5, log_progress: bool = False
 ) -> DataFrame:
     """Count each user's additions of more than ``threshold`` units, after every such addition.
 
-    The job records its checkpoints in the output folder ``progress``.
+    With ``log_progress``, the job records its checkpoints in the output folder ``progress``.
     """
     run = run or Run.scratch(spark)
     counts, totals = run.table("counts"), RunningTotals(run, ["user_id"], ["seq"], {"high_adds": M.count()})
@@ -83,7 +83,10 @@ def high_quantity_counts(
         counts.append(totals(batch.where("is_high").drop("is_high"), batch_id), batch_id)
 
     events = run.stream(data_dir, "cart_events").select("seq", "user_id", _adds_more_than(threshold).alias("is_high"))
-    run.each_batch(events, ProgressLog(run, position="seq").watch(count))
+    if log_progress:
+        run.each_batch(events, ProgressLog(run, position="seq").watch(count))
+    else:
+        run.each_batch(events.where("is_high"), count)
     return counts.read()
 
 
@@ -98,7 +101,7 @@ def checkpoint_progress_log(spark: SparkSession, data_dir: str, run: Run | None
     Each entry has its time and the range of ``seq`` that the checkpoint covers.
     """
     run = run or Run.scratch(spark)
-    high_quantity_counts(spark, data_dir, run)
+    high_quantity_counts(spark, data_dir, run, log_progress=True)
     return ProgressLog(run, position="seq").read()
 
 

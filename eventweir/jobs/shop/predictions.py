@@ -17,7 +17,7 @@ from eventweir.models.seasonal import forecast_counts
 from eventweir.operators.joins import flag_followed, follower_slots
 from eventweir.schemas import CART_ADD
 from eventweir.sources.tables import read_table
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import BEFORE_INPUT, Run
 
 CUTOFF = datetime(2025, 3, 14, tzinfo=timezone.utc)
 
@@ -45,7 +45,7 @@ def view_add_propensity(
     if saved.last_batch is None:
         past_views = read_table(spark, data_dir, "catalog_events").select(*VIEW).dropna().where(is_past)
         examples = _with_outcome(past_views, adds.where(is_past), span)
-        saved.replace(PropensityModel.fit(examples, _USER_AND_PRODUCT, "converted").effects, batch_id=0)
+        saved.replace(PropensityModel.fit(examples, _USER_AND_PRODUCT, "converted").effects, BEFORE_INPUT)
     model = PropensityModel(saved.read(), _USER_AND_PRODUCT)
 
     new_views = run.stream(data_dir, "catalog_events").select("seq", *VIEW).dropna().where(~is_past)

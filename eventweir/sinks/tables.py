@@ -70,18 +70,18 @@ class BatchTable:
         for part in [part for part in self._parts.values() if part.written_here and part not in needed]:
             folders.remove(self._spark, self._parts.pop(part.last).path)
 
-    def read(self, before: int | None = None, *, since: int | None = None) -> DataFrame | None:
-        """The rows now or just ``before`` a batch, optionally only ``since`` one; ``None`` if there was no write."""
-        paths = [part.path for part in self._current(before, since)]
-        if not paths:
-            return None
-        rows = self._spark.read.load(paths, format=self._format, schema=self._schema)
-        self._schema = rows.schema
-        return rows
+    def read(self) -> DataFrame:
+        """The rows of the table, to which something must have been written."""
+        return self._load(self._current(None))
 
-    def read_batch(self, batch_id: int) -> DataFrame | None:
-        """The rows that one batch wrote; ``None`` if it has not been written."""
-        return self.read(before=batch_id + 1, since=batch_id)
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has written."""
+        return self._load([self._parts[batch_id]])
+
+    def before(self, batch_id: int, *, since: int | None = None) -> DataFrame | None:
+        """The rows just before a batch, or only those written ``since`` another; ``None`` if there was no write."""
+        parts = self._current(batch_id, since)
+        return self._load(parts) if parts else None
 
     def part_count(self, before: int | None = None) -> int:
         """The number of separate writes that make up the table, now or just ``before`` a batch."""
@@ -96,6 +96,13 @@ class BatchTable:
                 before = parts[-1].first
         return parts
 
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to {self._folder}")
+        rows = self._spark.read.load([part.path for part in parts], format=self._format, schema=self._schema)
+        self._schema = rows.schema
+        return rows
+
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         if last in self._parts:
             return
@@ -108,7 +115,7 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, into which each batch merges its changes.
 
-    A batch writes only the keys that it changes, and readers combine the versions of a key. To keep them
+    A batch writes only the keys that it changes, and readers combine the versions of a key. To keep these
     few, every 16th batch combines the last 16, every 256th the last 256, and so on.
     """
 
@@ -132,20 +139,27 @@ class KeyedTable:
         after the merge are forgotten.
         """
         since = None if retain is not None else batch_id + 1 - _compaction_span(batch_id)
-        earlier = self._versions.read(batch_id, since=since)
+        earlier = self._versions.before(batch_id, since=since)
         if earlier is not None:
             changes = changes.unionByName(earlier)
         merged = changes if unique and earlier is None else self._combine(changes)
         self._versions.replace(merged if retain is None else merged.where(retain), batch_id, since=since)
 
-    def read(self, before: int | None = None, *, keys_of: DataFrame | None = None) -> DataFrame | None:
-        """The rows, now or just ``before`` a batch; with ``keys_of``, only for the keys that occur in it."""
-        rows = self._versions.read(before)
+    def read(self) -> DataFrame:
+        """The rows of the table, into which something must have been merged."""
+        rows = self._versions.read()
+        return self._combine(rows) if self._versions.part_count() > 1 else rows
+
+    def before(self, batch_id: int, *, keys_of: DataFrame) -> DataFrame | None:
+        """The rows just before a batch, or ``None`` if there was no merge.
+
+        Only the keys that occur in ``keys_of`` are returned. It may hold just some of the key columns.
+        """
+        rows = self._versions.before(batch_id)
         if rows is None:
             return None
-        if keys_of is not None:
-            rows = having_keys(rows, keys_of, self._keys)
-        return self._combine(rows) if self._versions.part_count(before) > 1 else rows
+        rows = having_keys(rows, keys_of, [key for key in self._keys if key in keys_of.columns])
+        return self._combine(rows) if self._versions.part_count(batch_id) > 1 else rows
 
 
 def _compaction_span(batch_id: int) -> int:

@@ -57,7 +57,7 @@ class Watermark:
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[Instant, Instant]:
         """The watermark before the batch, which decides what is late, and after it, which decides what closes."""
-        stored = self._marks.read(before=batch_id)
+        stored = self._marks.before(batch_id)
         before = after = [None] * len(self._times) if stored is None else stored.first()["marks"]
         if self._disorder is not None:
             reached = (F.unix_micros(F.max(time)) - micros(self._disorder) for time in self._times)

@@ -37,7 +37,7 @@ def stream_keyed(
     states = KeyedTable.keeping_latest(run.state("keyed"), keys, ["batch_id", PIECE])
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with cached(scan_keyed(batch, keys, order, logic, carried=states.read(batch_id, keys_of=batch))) as scanned:
+        with cached(scan_keyed(batch, keys, order, logic, carried=states.before(batch_id, keys_of=batch))) as scanned:
             emitted.append(outputs_of(scanned), batch_id)
             retain = None if expiry is None else expiry.survives(batch)
             states.merge(with_batch_id(states_of(scanned), batch_id), batch_id, retain=retain)
@@ -69,7 +69,7 @@ def stream_aggregate(
         rows = with_window(batch, time, size).where(~before.has_reached("window_end"))
         # An integer crosses into Python much faster than two timestamps.
         rows = rows.withColumn("start_us", F.unix_micros("window_start")).drop(*BOUNDS)
-        updated = accumulate(rows, group, aggregate, carried=windows.read(batch_id, keys_of=rows))
+        updated = accumulate(rows, group, aggregate, carried=windows.before(batch_id, keys_of=rows))
         windows.merge(with_batch_id(updated, batch_id), batch_id, unique=True)
 
     run.each_batch(stream, step)
@@ -99,7 +99,7 @@ def stream_windows(
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
         arrived = with_window(batch, time, size).where(~before.has_reached("window_end"))
-        earlier = held.read(before=batch_id)
+        earlier = held.before(batch_id)
         waiting = arrived if earlier is None else arrived.unionByName(earlier)
         is_due = after.has_reached("window_end")
         if waiting.where(is_due).isEmpty():
@@ -109,5 +109,5 @@ def stream_windows(
             held.replace(waiting.where(~is_due), batch_id)
 
     run.each_batch(stream, step)
-    unfinished, finished = logic(held.read(), group), closed.read()
-    return unfinished if finished is None else finished.unionByName(unfinished)
+    unfinished = logic(held.read(), group)
+    return unfinished if closed.last_batch is None else closed.read().unionByName(unfinished)

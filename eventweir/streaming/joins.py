@@ -55,7 +55,7 @@ def stream_pairs(
     def transform(batch: DataFrame, batch_id: int) -> DataFrame:
         before, after = watermark.advance(batch, batch_id)
         last_partner = F.when(is_left, left.last_partner).otherwise(right.last_partner)
-        new, old = batch.where(~before.has_passed(last_partner)).drop("_time"), held.read(before=batch_id)
+        new, old = batch.where(~before.has_passed(last_partner)).drop("_time"), held.before(batch_id)
         known = new if old is None else new.unionByName(old)
         if after.micros is None:
             held.append(new, batch_id)
@@ -86,7 +86,7 @@ def stream_with_rules(
     def transform(batch: DataFrame, batch_id: int) -> DataFrame:
         versions.merge(batch.where("side = 'change'").select(*changes.columns), batch_id)
         arrived = batch.where("side = 'event'").select(*events.columns)
-        return apply(with_version_in_force(arrived, time, versions.read(before=batch_id + 1)))
+        return apply(with_version_in_force(arrived, time, versions.read()))
 
     return run.append_each(connect_feeds({"event": events, "change": changes}), "applied", transform)
 
@@ -117,12 +117,12 @@ def count_followed(
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
         batch = batch.where(~before.has_passed(time))
-        slots = follower_slots(batch.where(~is_lead), keys, time, span, carried=known_slots.read(batch_id))
+        slots = follower_slots(batch.where(~is_lead), keys, time, span, carried=known_slots.before(batch_id))
         # A slot serves leads that lie in it, and the last of those waits one more span.
         known_slots.replace(slots.where(~before.has_reached(shift("slot", 2 * span))), batch_id)
 
         open_leads = batch.where(is_lead).select(*leads.columns, F.lit(True).alias("is_new"))
-        if (earlier := waiting.read(before=batch_id)) is not None:
+        if (earlier := waiting.before(batch_id)) is not None:
             open_leads = open_leads.unionByName(earlier.withColumn("is_new", F.lit(False)))
         flagged = flag_followed(open_leads, known_slots.read_batch(batch_id), keys, time, span, "is_followed")
         with cached(flagged):

@@ -84,7 +84,7 @@ def count_on_time_periodically(
         tick, window = window_start(clock, period), window_start(time, size)
         by_cell = batch.groupBy(tick.alias("tick"), window.alias("window_start"))
         cells = by_cell.agg(F.count("*").alias("events"), F.max(time).alias("reached"))
-        if (carried := state.read(before=batch_id)) is not None:
+        if (carried := state.before(batch_id)) is not None:
             cells = cells.unionByName(carried, allowMissingColumns=True)
         with cached(cells):
             judged = with_progress(cells, ["tick", "reached"], "reached").dropna(subset="events")

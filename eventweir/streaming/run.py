@@ -20,7 +20,7 @@ from eventweir.sources.tables import read_stream
 LIVE_DISORDER = 500 * MILLISECOND
 LIVE_INTERVAL = 5 * SECOND
 
-# The number under which a job writes its empty tables when it ends before any input has come.
+# The number for what is written ahead of the first batch, such as the empty tables of a job that got no input.
 BEFORE_INPUT = -1
 
 BatchStep = Callable[[DataFrame, int], None]
@@ -80,11 +80,18 @@ class Run:
 
     def table(self, name: str, **options) -> BatchTable:
         """A table of the job's output."""
-        return BatchTable(self.spark, f"{self.output}/{name}", **options)
+        return self.table_at(f"{self.output}/{name}", **options)
 
     def state(self, name: str) -> BatchTable:
         """A table of state that the job carries between batches, kept with its checkpoint."""
-        return BatchTable(self.spark, f"{self.checkpoint}/carried/{name}")
+        return self.table_at(f"{self.checkpoint}/carried/{name}")
+
+    def table_at(self, folder: str, **options) -> BatchTable:
+        """A table that the job writes. One that is ahead of the checkpoint is refused, as it would skip batches."""
+        table = BatchTable(self.spark, folder, **options)
+        if table.last_batch not in (None, BEFORE_INPUT) and table.last_batch > self._last_batch_in("offsets"):
+            raise ValueError(f"{folder} was not written under the checkpoint {self.checkpoint}")
+        return table
 
     def execute(self, writer: DataStreamWriter) -> None:
         """Start the query from the checkpoint and wait for it to end."""
@@ -154,7 +161,7 @@ class Run:
 
     def _for_each(self, stream: DataFrame, step: BatchStep, mode: str) -> None:
         self.execute(stream.writeStream.outputMode(mode).foreachBatch(step))
-        if self._last_batch_in("offsets") is None:
+        if self._last_batch_in("offsets") == BEFORE_INPUT:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
             step(self.spark.range(0).select(*nulls), BEFORE_INPUT)
 
@@ -168,12 +175,12 @@ class Run:
 
     def _interrupted_batch(self) -> int | None:
         begun = self._last_batch_in("offsets")
-        return None if begun is None or begun == self._last_batch_in("commits") else begun
+        return None if begun == BEFORE_INPUT or begun == self._last_batch_in("commits") else begun
 
-    def _last_batch_in(self, log: str) -> int | None:
+    def _last_batch_in(self, log: str) -> int:
         """The latest batch that the checkpoint lists as begun (``offsets``) or finished (``commits``)."""
-        entries = folders.matching(self.spark, f"{self.checkpoint}/{log}/[0-9]*")
-        return max((int(name) for entry in entries if (name := entry.rpartition("/")[2]).isdigit()), default=None)
+        names = (entry.rpartition("/")[2] for entry in folders.matching(self.spark, f"{self.checkpoint}/{log}/[0-9]*"))
+        return max((int(name) for name in names if name.isdigit()), default=BEFORE_INPUT)
 
     def _defaults(self) -> dict[str, str]:
         defaults, context = dict(_STREAM_DEFAULTS), self.spark.sparkContext

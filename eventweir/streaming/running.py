@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
 from eventweir.functions.time import shift
-from eventweir.operators.keys import having_keys
 from eventweir.operators.running import running, running_within
 from eventweir.operators.tally import running_tally
 from eventweir.sinks.tables import KeyedTable
@@ -44,7 +43,7 @@ class RunningTotals:
         self._totals = KeyedTable.folding(run.state(name), keys, measures)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        carried = self._totals.read(batch_id, keys_of=batch)
+        carried = self._totals.before(batch_id, keys_of=batch)
         retain = None if self._expiry is None else self._expiry.survives(batch)
         self._totals.merge(batch.select(*self._keys, *M.contributions(self._measures)), batch_id, retain=retain)
         return running(batch, self._keys, self._order, self._measures, carried=carried, exclusive=self._exclusive)
@@ -58,8 +57,7 @@ class RunningTally:
         self._counts = KeyedTable.folding(run.state(name), [*keys, category], {"occurrences": M.count()})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        stored = self._counts.read(batch_id)
-        carried = None if stored is None else having_keys(stored, batch, self._keys)
+        carried = self._counts.before(batch_id, keys_of=batch.select(*self._keys))
         self._counts.merge(batch.select(*self._keys, self._category, F.lit(1).alias("occurrences")), batch_id)
         return running_tally(batch, self._keys, self._order, self._category, carried=carried)
 
@@ -83,7 +81,7 @@ class RunningWithin:
         self._expiry = Expiry(clock=time, deadline=shift(time, span))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        stored = self._entries.read(before=batch_id)
+        stored = self._entries.before(batch_id)
         entries = batch if stored is None else batch.unionByName(stored)
         self._entries.replace(entries.where(self._expiry.survives(batch)).hint("rebalance"), batch_id)
         return running_within(batch, self._keys, self._time, self._seq, self._span, self._sums, earlier=stored)

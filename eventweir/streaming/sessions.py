@@ -52,7 +52,7 @@ def stream_sessions(
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
         on_time = batch.where(~before.has_passed(time))
-        merged = sessions(on_time, keys, time, gap, measures, carried=still_open.read(before=batch_id))
+        merged = sessions(on_time, keys, time, gap, measures, carried=still_open.before(batch_id))
         if after.micros is None:
             still_open.replace(merged, batch_id)
             return
@@ -62,5 +62,5 @@ def stream_sessions(
             still_open.replace(merged.where(~is_over), batch_id)
 
     run.each_batch(stream, step)
-    remaining, published = still_open.read(), closed.read()
-    return StreamedSessions(on_close(remaining.limit(0)) if published is None else published, remaining)
+    remaining = still_open.read()
+    return StreamedSessions(on_close(remaining.limit(0)) if closed.last_batch is None else closed.read(), remaining)

@@ -48,7 +48,7 @@ def stream_purging_count_trigger(
     fired, last_groups = run.table("firings"), run.state("last_groups")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        carried = last_groups.read(before=batch_id)
+        carried = last_groups.before(batch_id)
         with cached(fill_groups(batch, keys, order, every, measures, carried=carried)) as groups:
             fired.append(groups.where(F.col("events") == every), batch_id)
             known = groups if carried is None else groups.unionByName(carried)

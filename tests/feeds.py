@@ -73,8 +73,10 @@ class Inbox:
         written = next(self._clock)
         file = Path(self.path, f"{feed}.parquet", f"{written}.parquet")
         file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist([{"seq": next(self._seq[feed]), **row} for row in rows], schema), file)
-        os.utime(file, (written, written))
+        hidden = file.with_name(f".{file.name}")
+        pq.write_table(pa.Table.from_pylist([{"seq": next(self._seq[feed]), **row} for row in rows], schema), hidden)
+        os.utime(hidden, (written, written))
+        hidden.rename(file)
 
 
 def forget_last_commit(checkpoint: str) -> None:

@@ -7,7 +7,9 @@ from datetime import date, timedelta
 import pytest
 
 from eventweir import cli
+from eventweir.jobs import equivalent_sql
 from eventweir.jobs.catalog import JOBS
+from eventweir.jobs.game.launch import registrations_per_minute
 from eventweir.schemas import PLAYER_REGISTERED
 from tests.compare import assert_same_table, run_sql
 from tests.feeds import at, rows_of
@@ -19,8 +21,8 @@ def places(inbox, run) -> list[str]:
 
 
 def test_a_launched_job_matches_its_sql(spark, small_tables):
-    result = cli.launch_registrations_per_minute(spark, small_tables)
-    assert_same_table(result.toArrow(), run_sql(small_tables, cli.REGISTRATIONS_PER_MINUTE_SQL))
+    result = registrations_per_minute(spark, small_tables)
+    assert_same_table(result.toArrow(), run_sql(small_tables, equivalent_sql(registrations_per_minute)))
 
 
 def test_launching_again_changes_nothing_until_there_is_new_input(spark, inbox, run, places):

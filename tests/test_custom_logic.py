@@ -28,6 +28,7 @@ from eventweir.jobs.shop.correlation import ViewsSinceCartEvent
 from eventweir.sinks.fanout import write_routes
 from eventweir.sources.tables import read_table
 from eventweir.streaming.custom import stream_keyed, stream_windows
+from eventweir.streaming.state_store import with_keyed_state
 from tests.feeds import at, cart, rows_of
 
 Event = namedtuple("Event", "seq user_id at_us change feed_no product_id")
@@ -155,6 +156,16 @@ def test_keyed_logic_without_a_summary_runs_on_tables_and_streams(spark, inbox,
     assert rows_of(streamed) == rows_of(on_table) == expected
 
 
+@pytest.mark.parametrize("logic", [EverySecondRow(), UnitsPerProduct()], ids=lambda logic: type(logic).__name__)
+def test_keyed_logic_runs_on_the_state_store_across_restarts(spark, inbox, run, logic):
+    for first_seq, names in ((9, ["ann", None, "ann", "ann"]), (19, ["bo", None, "ann"])):
+        inbox.deliver("cart_events", [cart(user=name, seq=first_seq - place) for place, name in enumerate(names)])
+        emitted = with_keyed_state(run.stream(inbox.path, "cart_events"), ["user_id"], ["seq"], logic)
+        streamed = run.to_files(emitted, "emitted")
+    on_table = process_keyed(read_table(spark, inbox.path, "cart_events"), ["user_id"], ["seq"], logic)
+    assert rows_of(streamed) == rows_of(on_table)
+
+
 def test_a_map_in_the_state_is_carried_across_pieces_and_batches(inbox, run):
     for _ in range(2):
         inbox.deliver("cart_events", [cart(sku="boots"), cart(sku="hat")] * 40)

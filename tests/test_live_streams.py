@@ -14,9 +14,10 @@ from pyspark.errors import StreamingQueryException
 from eventweir.functions.time import MILLISECOND, SECOND
 from eventweir.jobs.game import registrations
 from eventweir.jobs.numbers import arithmetic
-from eventweir.jobs.shop import alerts, audience, correlation, lateness, traffic, users
+from eventweir.jobs.shop import alerts, audience, carts, correlation, lateness, traffic, users
 from eventweir.schemas import CART_REMOVE, PLAYER_REGISTERED
 from eventweir.streaming.progress import ProgressLog
+from eventweir.streaming.state_store import with_keyed_state
 from tests.feeds import at, cart, rows_of, view
 
 HALF_SECOND = 500 * MILLISECOND
@@ -107,8 +108,8 @@ def test_joins_wait_for_the_slower_feed_and_then_release_rows(spark, inbox, run,
 
 def test_views_stop_waiting_once_no_addition_can_convert_them(spark, inbox, run):
     batches = (([cart(0, "bo")], [view(0), view(1, "cy")]), ([cart(60)], [view(61)]), ([cart(500, "bo")], [view(500)]))
-    for carts, views in batches:
-        inbox.deliver("cart_events", carts)
+    for adds, views in batches:
+        inbox.deliver("cart_events", adds)
         inbox.deliver("catalog_events", views)
     result = correlation.product_view_conversion(spark, inbox.path, run, disorder=HALF_SECOND)
     assert rows_of(result) == [("boots", 4, 1, 0.25)]
@@ -163,16 +164,12 @@ def test_a_restart_does_not_read_finished_input_again(spark, inbox, run):
 
 
 def test_a_live_job_picks_up_a_new_threshold(spark, inbox, run):
-    def stored() -> list[tuple]:
-        rows = run.table("applied").read()
-        return [] if rows is None else rows_of(rows, "quantity", "threshold")
-
     inbox.deliver("thresholds", [{"valid_from": at(0), "threshold": 5}])
     inbox.deliver("cart_events", [cart(1, quantity=3), cart(1, quantity=6)])
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(alerts.changing_threshold_alerts, spark, inbox.path, replace(run, live=True, interval=SECOND))
         try:
-            wait_until(stored)
+            wait_until(lambda: run.table("applied").last_batch == 0)
             inbox.deliver("thresholds", [{"valid_from": at(2), "threshold": 1}])
             wait_until(lambda: run.table("applied").last_batch == 1)
             inbox.deliver("cart_events", [cart(3, quantity=3)])
@@ -183,6 +180,26 @@ def test_a_live_job_picks_up_a_new_threshold(spark, inbox, run):
         assert rows_of(job.result(), "quantity", "threshold") == [(3, 1), (6, 5)]
 
 
+def test_state_in_the_state_store_expires_by_the_wall_clock(spark, inbox, run):
+    def balances() -> list[tuple]:
+        stored = spark.read.schema("seq bigint, balance bigint").parquet(f"{run.output}/balances")
+        return rows_of(stored)
+
+    inbox.deliver("cart_events", [cart(), cart()])
+    changes = carts.cart_changes(run.stream(inbox.path, "cart_events"))
+    emitted = with_keyed_state(changes, carts.CART_LINE, ["seq"], carts.CartBalance(), time_to_live=MILLISECOND)
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(replace(run, live=True, interval=SECOND).to_files, emitted, "balances")
+        try:
+            wait_until(Path(run.checkpoint, "commits", "0").exists)
+            inbox.deliver("cart_events", [cart()])
+            wait_until(lambda: len(balances()) == 3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert balances() == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_checkpoints_are_logged_with_their_input_position(spark, inbox, run):
     inbox.deliver("cart_events", [cart(quantity=9), cart()])
     inbox.deliver("cart_events", [cart()])

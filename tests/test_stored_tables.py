@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
 from eventweir.jobs.shop.feeds import cart_daily_archive
+from eventweir.jobs.shop.users import user_running_count
 from eventweir.sinks import tables
 from eventweir.sinks.tables import BatchTable, KeyedTable
 from tests.feeds import at, cart, rows_of
@@ -25,8 +27,8 @@ def test_a_replayed_batch_is_not_written_again(spark, tmp_path):
     reopened.append(ids(spark, 1), 0)
     reopened.append(ids(spark, 2), 1)
     assert rows_of(reopened.read()) == [(1,), (2,)]
-    assert rows_of(reopened.read(before=1)) == [(1,)]
-    assert reopened.read(before=0) is None
+    assert rows_of(reopened.before(1)) == [(1,)]
+    assert reopened.before(0) is None
 
 
 def test_a_write_that_fails_shows_nothing(spark, tmp_path):
@@ -34,11 +36,19 @@ def test_a_write_that_fails_shows_nothing(spark, tmp_path):
     with pytest.raises(SparkRuntimeException):
         BatchTable(spark, str(tmp_path)).append(failing, 0)
     reopened = BatchTable(spark, str(tmp_path))
-    assert reopened.read() is None
+    with pytest.raises(FileNotFoundError):
+        reopened.read()
     reopened.append(ids(spark, 7), 0)
     assert rows_of(reopened.read()) == [(7,)]
 
 
+def test_output_from_another_checkpoint_is_refused(spark, inbox, run, tmp_path):
+    inbox.deliver("cart_events", [cart()])
+    user_running_count(spark, inbox.path, run)
+    with pytest.raises(ValueError, match="not written under the checkpoint"):
+        user_running_count(spark, inbox.path, replace(run, checkpoint=str(tmp_path / "other")))
+
+
 def test_replacing_removes_only_its_own_superseded_versions(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's file")
     BatchTable(spark, str(tmp_path)).replace(ids(spark, 0), 0)
@@ -46,7 +56,7 @@ def test_replacing_removes_only_its_own_superseded_versions(spark, tmp_path):
     for batch_id in range(1, 5):
         table.replace(ids(spark, batch_id), batch_id)
     assert rows_of(table.read()) == [(4,)]
-    assert rows_of(table.read(before=4)) == [(3,)]
+    assert rows_of(table.before(4)) == [(3,)]
     assert sorted(int(part.name.split("_")[2]) for part in tmp_path.glob("batches_*")) == [0, 3, 4]
     assert (tmp_path / "notes.txt").exists()
 
@@ -64,7 +74,7 @@ def test_a_keyed_table_writes_only_changes_until_it_compacts(spark, tmp_path, mo
     assert rows_of(versions.read_batch(9)) == [(-1, 2), (9, 1)]
     reopened = KeyedTable.folding(BatchTable(spark, str(tmp_path)), ["id"], {"n": M.count()})
     assert rows_of(reopened.read()) == [(-1, 20), *((key, 1) for key in range(10))]
-    assert rows_of(reopened.read(before=9, keys_of=ids(spark, -1, 9))) == [(-1, 18)]
+    assert rows_of(reopened.before(9, keys_of=ids(spark, -1, 9))) == [(-1, 18)]
 
 
 def test_archive_loads_may_overlap_and_bring_late_rows(spark, inbox, run, tmp_path):
