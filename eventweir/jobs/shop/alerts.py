@@ -19,7 +19,7 @@ from eventweir.streaming.clock import Instant
 from eventweir.streaming.joins import stream_with_rules
 from eventweir.streaming.progress import ProgressLog
 from eventweir.streaming.replay import replay
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, reading_once
 from eventweir.streaming.running import RunningTotals
 from eventweir.streaming.sessions import stream_sessions
 
@@ -79,6 +79,7 @@ def high_quantity_counts(
     run = run or Run.scratch(spark)
     counts, totals = run.table("counts"), RunningTotals(run, ["user_id"], ["seq"], {"high_adds": M.count()})
 
+    @reading_once
     def count(batch: DataFrame, batch_id: int) -> None:
         counts.append(totals(batch.where("is_high").drop("is_high"), batch_id), batch_id)
 

@@ -18,7 +18,7 @@ from eventweir.schemas import CART_ADD
 from eventweir.sinks.tables import KeyedTable
 from eventweir.streaming.clock import Expiry
 from eventweir.streaming.custom import stream_keyed
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, reading_once
 from eventweir.streaming.running import RunningTally, RunningTotals, RunningWithin
 
 USER = ["user_id"]
@@ -52,6 +52,7 @@ def user_event_history(
     entries = {"seqs": M.Measure(F.array("seq"), lambda parts: F.sort_array(F.flatten(F.collect_list(parts))))}
     pages = KeyedTable.folding(run.table("pages"), [*USER, "page"], entries)
 
+    @reading_once
     def extend(batch: DataFrame, batch_id: int) -> None:
         page = batch_number(F.col("ordinal"), page_size).alias("page")
         pages.merge(numbering(batch, batch_id).select(*USER, page, *M.contributions(entries)), batch_id)

@@ -9,18 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.custom.rows import with_route
-from eventweir.plans.lineage import cached
 from eventweir.sinks.tables import BatchTable
-from eventweir.streaming.run import BatchStep, Run
+from eventweir.streaming.run import BatchStep, Run, reading_once
 
 
 def fan_out(*sinks: BatchStep) -> BatchStep:
     """A step that reads each micro-batch once and hands the same rows to every sink."""
 
+    @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for sink in sinks:
-                sink(batch, batch_id)
+        for sink in sinks:
+            sink(batch, batch_id)
 
     return step
 

@@ -17,7 +17,7 @@ from eventweir.plans.lineage import cached
 from eventweir.plans.pieces import PIECE
 from eventweir.sinks.tables import KeyedTable, with_batch_id
 from eventweir.streaming.clock import Expiry, Watermark
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, reading_once
 
 
 def stream_keyed(
@@ -36,6 +36,7 @@ def stream_keyed(
     emitted = run.table("emitted")
     states = KeyedTable.keeping_latest(run.state("keyed"), keys, ["batch_id", PIECE])
 
+    @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
         with cached(scan_keyed(batch, keys, order, logic, carried=states.before(batch_id, keys_of=batch))) as scanned:
             emitted.append(outputs_of(scanned), batch_id)

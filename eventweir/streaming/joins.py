@@ -17,7 +17,7 @@ from eventweir.operators.versions import with_version_in_force
 from eventweir.plans.lineage import cached
 from eventweir.sinks.tables import KeyedTable
 from eventweir.streaming.clock import Watermark
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, reading_once
 
 
 @dataclass(frozen=True)
@@ -114,6 +114,7 @@ def count_followed(
     is_lead = F.expr("side = 'lead'")
     watermark = Watermark(run, time, disorder, feeds=[is_lead, ~is_lead])
 
+    @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
         batch = batch.where(~before.has_passed(time))

@@ -14,7 +14,7 @@ from eventweir.operators.lateness import missed_window, progress_measure, with_p
 from eventweir.plans.lineage import cached
 from eventweir.sinks.tables import KeyedTable
 from eventweir.streaming.clock import Instant
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, reading_once
 from eventweir.streaming.running import RunningTotals
 
 
@@ -26,6 +26,7 @@ def count_on_time(
     counts = KeyedTable.folding(run.table("counts"), ["window_start"], measures)
     progress = RunningTotals(run, [], arrival, progress_measure(time), exclusive=True)
 
+    @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
         kept = progress(batch, batch_id).where(~missed_window(time, size, delay))
         counts.merge(kept.select(window_start(time, size).alias("window_start"), *M.contributions(measures)), batch_id)
@@ -57,6 +58,7 @@ def count_with_corrections(
     counts, too_late = KeyedTable.folding(run.table("counts"), ["window_start"], measures), run.table("too_late")
     progress = RunningTotals(run, [], arrival, progress_measure(time), exclusive=True)
 
+    @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
         with cached(progress(batch, batch_id)) as judged:
             window = window_start(time, size).alias("window_start")

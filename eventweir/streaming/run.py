@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir import folders
 from eventweir.functions.time import MILLISECOND, SECOND, interval
+from eventweir.plans.lineage import cached
 from eventweir.sinks.tables import BatchTable, KeyedTable, with_batch_id
 from eventweir.sources.tables import read_stream
 
@@ -36,6 +37,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
     # Lets the partitions of a small batch be coalesced even when it is cached.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A cached batch lives for seconds, and encoding it would cost more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Unlike the default encoding, this one has statistics by which readers skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -48,6 +51,16 @@ _MOUNTED_DISK_DEFAULTS = {
 _settings_lock = threading.Lock()
 
 
+def reading_once(step: BatchStep) -> BatchStep:
+    """Cache the micro-batch for a step that goes over it several times; otherwise each pass reads the source."""
+
+    def cached_step(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            step(batch, batch_id)
+
+    return cached_step
+
+
 @dataclass(frozen=True)
 class Run:
     """The folders and pace of one streaming job. Running a job again with an equal ``Run`` resumes it.
@@ -105,7 +118,7 @@ class Run:
     def each_batch(self, stream: DataFrame, step: BatchStep) -> None:
         """Call ``step`` with every micro-batch of a stateless stream and its number.
 
-        After a failure the last call is repeated. Each action on the batch reads its input again.
+        After a failure the last call is repeated.
         """
         self._for_each(stream, step, "append")
 
@@ -127,7 +140,12 @@ class Run:
     def append_each(self, stream: DataFrame, name: str, transform: BatchTransform) -> DataFrame:
         """Append what ``transform`` makes of every micro-batch to the output table ``name``, and read it back."""
         table = self.table(name)
-        self.each_batch(stream, lambda batch, batch_id: table.append(transform(batch, batch_id), batch_id))
+
+        @reading_once
+        def append(batch: DataFrame, batch_id: int) -> None:
+            table.append(transform(batch, batch_id), batch_id)
+
+        self.each_batch(stream, append)
         return table.read()
 
     def keep_current(

@@ -12,7 +12,7 @@ from eventweir.operators.keys import latest_per_key
 from eventweir.operators.triggers import fill_groups, firings
 from eventweir.plans.lineage import cached
 from eventweir.streaming.clock import Expiry
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, reading_once
 from eventweir.streaming.running import RunningTotals
 
 
@@ -47,6 +47,7 @@ def stream_purging_count_trigger(
     """
     fired, last_groups = run.table("firings"), run.state("last_groups")
 
+    @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
         carried = last_groups.before(batch_id)
         with cached(fill_groups(batch, keys, order, every, measures, carried=carried)) as groups:
