@@ -30,6 +30,7 @@ class KeyedLogic(ABC):
     """Logic with state per key. Keys, rows, states and outputs are tuples; rows have named fields.
 
     The fields of a state are plain values, or arrays or maps of them. A state of ``None`` is not stored.
+    Outputs are converted in batches, so emit a copy of anything that is later changed in place.
     """
 
     state_schema: Schema

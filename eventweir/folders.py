@@ -13,6 +13,10 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Write options under which each task publishes its own files. By default, an append also publishes whatever the
+# tasks of an earlier append that crashed have left in the folder.
+SAFE_APPEND = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.

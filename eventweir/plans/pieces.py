@@ -28,17 +28,18 @@ class Pieces:
     """Where hot keys are cut. A cut is the hash of a key followed by values of the order columns."""
 
     keys: Sequence[str]
+    key_hash: str = "0L"
     order: Sequence[Column] = ()
     cuts: Sequence[tuple[int, ...]] = ()
     tasks: int = 1
 
     def is_split(self) -> Column:
         """True for the keys that have several pieces. It needs only the key columns."""
-        return is_among(key_hash(self.keys), {cut[0] for cut in self.cuts})
+        return is_among(self.key_hash, {cut[0] for cut in self.cuts})
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``PIECE``, which never falls along a key's order and is 0 for every key that is not split."""
-        split_key = F.when(self.is_split(), F.expr(key_hash(self.keys)))
+        split_key = F.when(self.is_split(), F.expr(self.key_hash))
         return with_rank(rows, PIECE, [split_key, *self.order], self.cuts)
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -46,16 +47,16 @@ class Pieces:
 
         A key's pieces are dealt out in turn. By hash, some tasks would get several times their share of them.
         """
-        task = F.expr(f"int(pmod(IF({PIECE} > 0, {PIECE}, {key_hash(self.keys)}), {self.tasks}))")
+        task = F.expr(f"int(pmod(IF({PIECE} > 0, {PIECE}, {self.key_hash}), {self.tasks}))")
         return rows.withColumn(TASK, task).repartitionById(self.tasks, TASK)
 
 
 def plan_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Pieces:
     """Cut every key that is larger than a piece. The ``order`` columns are non-null integers or timestamps."""
-    integers = [_as_integer(rows, name) for name in order]
-    marks = sorted_sample(rows.select(F.expr(key_hash(keys)), *integers))[::SAMPLES_PER_PIECE]
+    hashed, integers = key_hash(rows, keys), [_as_integer(rows, name) for name in order]
+    marks = sorted_sample(rows.select(F.expr(hashed), *integers))[::SAMPLES_PER_PIECE]
     cuts = [mark for previous, mark in pairwise(marks) if previous[0] == mark[0]]
-    return Pieces(keys, integers, cuts, tasks=max(1, min(len(marks), shuffle_partitions(rows))))
+    return Pieces(keys, hashed, integers, cuts, tasks=max(1, min(len(marks), shuffle_partitions(rows))))
 
 
 def _as_integer(rows: DataFrame, name: str) -> Column:

@@ -29,6 +29,7 @@ class Salting:
     """
 
     keys: Sequence[str]
+    key_hash: str
     hot_left: Set[int]
     hot_right: Set[int]
     salts: int
@@ -36,14 +37,15 @@ class Salting:
     @classmethod
     def plan(cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> Salting:
         """Sample ``left`` for hot keys, and ``right`` too if given, which suits inner joins only."""
-        sides = left.selectExpr(key_hash(keys), "0")
+        hash_sql = key_hash(left, keys)
+        sides = left.selectExpr(hash_sql, "0")
         if right is not None:
-            sides = sides.union(right.selectExpr(key_hash(keys), "1"))
+            sides = sides.union(right.selectExpr(hash_sql, "1"))
         counts = Counter(sorted_sample(sides))
         hot = {hashed for (hashed, _), count in counts.items() if count > _HOT_SAMPLES}
         hot_left = {hashed for hashed in hot if counts[hashed, 0] >= counts[hashed, 1]}
         salts = min(math.ceil(max(counts.values(), default=1) / _HOT_SAMPLES), 2 * shuffle_partitions(left))
-        return cls(keys, hot_left, hot - hot_left, salts)
+        return cls(keys, hash_sql, hot_left, hot - hot_left, salts)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join on the keys and the columns ``also_on``. The plan can serve any inputs with the same hot keys."""
@@ -55,7 +57,7 @@ class Salting:
         return left.join(right, [*on, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, dealt: Set[int], copied: Set[int]) -> DataFrame:
-        hashed = key_hash(self.keys)
+        hashed = self.key_hash
         one = F.when(is_among(hashed, dealt), F.pmod(row_hash(rows), F.lit(self.salts)).cast("int")).otherwise(0)
         salts = F.when(is_among(hashed, copied), F.expr(f"sequence(0, {self.salts - 1})")).otherwise(F.array(one))
         return rows.withColumn("_salt", F.explode(salts))

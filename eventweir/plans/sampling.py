@@ -44,7 +44,11 @@ def is_among(value: str, constants: Collection[int]) -> Column:
     return F.expr(f"{value} IN ({listed})" if constants else "false")
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    """SQL for a 64-bit hash of the key columns, which stands for a key in a sample."""
-    quoted = ", ".join("`{}`".format(key.replace("`", "``")) for key in keys)
-    return f"xxhash64({quoted})" if keys else "0L"
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for the 64-bit hash that stands for a key in a sample.
+
+    Hashes depend on types, so the columns are cast to the types in ``rows`` whichever table the SQL is used on.
+    """
+    fields = (rows.schema[key] for key in keys)
+    typed = (f"try_cast(`{field.name.replace('`', '``')}` AS {field.dataType.simpleString()})" for field in fields)
+    return f"xxhash64({', '.join(typed)})" if keys else "0L"

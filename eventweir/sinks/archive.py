@@ -40,7 +40,8 @@ class DailyArchive:
             stored = self.read(rows.sparkSession).where(F.col("arrival_date").between(utc_date(start), utc_date(end)))
             arrived = arrived.join(stored, self.key, "left_anti")
         # Rebalancing gives few files per date, yet splits a date that is too large for one task.
-        arrived.hint("rebalance", "event_date").write.parquet(self.folder, mode="append", partitionBy="event_date")
+        writer = arrived.hint("rebalance", "event_date").write.options(**folders.SAFE_APPEND)
+        writer.parquet(self.folder, mode="append", partitionBy="event_date")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows with their ``arrival_date`` and ``event_date``."""

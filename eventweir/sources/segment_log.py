@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.folders import open_in_python
+from eventweir.folders import SAFE_APPEND, open_in_python
 from eventweir.sources.sharded_log import ShardedLog, Stretch
 
 _POSITION = ["topic", "partition_id", "log_offset"]
@@ -30,7 +30,7 @@ def append_segments(messages: DataFrame, folder: str) -> None:
         F.min("log_offset").alias("first"), F.max("log_offset").alias("last")
     )
     # A single index file appears at once, so a reader cannot move past a segment that is not listed yet.
-    index.repartition(1).write.parquet(f"{folder}/index", mode="append")
+    index.repartition(1).write.options(**SAFE_APPEND).parquet(f"{folder}/index", mode="append")
 
 
 class SegmentLog(ShardedLog):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir import folders
-from eventweir.functions.time import MILLISECOND, SECOND, interval
+from eventweir.functions.time import MILLISECOND, SECOND, interval, micros
 from eventweir.plans.lineage import cached
 from eventweir.sinks.tables import BatchTable, KeyedTable, with_batch_id
 from eventweir.sources.tables import read_stream
@@ -84,8 +84,18 @@ class Run:
         return cls(spark, f"{folder}/output", f"{folder}/checkpoint")
 
     def tolerance(self, disorder: timedelta | None) -> timedelta | None:
-        """The disorder to tolerate: as asked, else 500 ms on a live feed and any amount in a backlog."""
-        return LIVE_DISORDER if disorder is None and self.live else disorder
+        """The disorder to tolerate: as asked, else as last time, else 500 ms when live and any amount in a backlog.
+
+        The choice is noted in the checkpoint. A job that has let windows go cannot do without its watermark, or
+        a late row would start its window afresh.
+        """
+        notes = folders.matching(self.spark, f"{self.checkpoint}/disorder/*")
+        previous = timedelta(microseconds=int(notes[-1].rpartition("_")[2])) if notes else None
+        if disorder is None:
+            disorder = LIVE_DISORDER if previous is None and self.live else previous
+        if disorder != previous:
+            folders.write_text(self.spark, f"{self.checkpoint}/disorder/{len(notes):06d}_{micros(disorder)}", "")
+        return disorder
 
     def stream(self, data_dir: str, feed: str) -> DataFrame:
         """A stored feed as a stream with its declared schema."""

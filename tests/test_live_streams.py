@@ -54,6 +54,14 @@ def test_a_row_is_late_only_once_its_window_has_closed(spark, inbox, run, disord
     assert rows_of(result) == [(0, 3, first_window), (3, 6, 3), (99, 102, 1)]
 
 
+def test_a_job_that_has_had_a_watermark_keeps_it(spark, inbox, run):
+    register(inbox, [1, 1], [10], [11])
+    registrations.registrations_tumbling(spark, inbox.path, run, disorder=2 * SECOND)
+    register(inbox, [2])
+    assert rows_of(registrations.registrations_tumbling(spark, inbox.path, run)) == [(0, 3, 2), (9, 12, 2)]
+    assert replace(run, live=True).tolerance(None) == 2 * SECOND
+
+
 def test_sessions_are_bridged_while_open_and_final_once_closed(spark, inbox, run):
     register(inbox, [0, 2], [1], [10], [2.5, 7])
     result = registrations.registrations_sessions(spark, inbox.path, run, disorder=3 * SECOND)

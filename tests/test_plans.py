@@ -69,6 +69,13 @@ def test_salting_changes_no_result(spark, how):
     assert rows_of(salting.join(rows, lookup, how)) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_hot_keys_are_recognised_in_a_wider_type(spark):
+    rows, wider = spark.range(500).selectExpr("7 AS key", "id"), spark.range(7, 8).selectExpr("id AS key", "1000 AS n")
+    assert Salting.plan(["key"], rows).join(rows, wider).count() == 500
+    counted = running(rows, ["key"], ["id"], {"n": M.count()}, carried=wider)
+    assert rows_of(counted, "n") == [(n,) for n in range(1001, 1501)]
+
+
 def test_ranks_equal_those_of_a_binary_search(spark):
     draw = random.Random(0)
     values = [-(2**63), -1, 0, 5, 2**63 - 1]

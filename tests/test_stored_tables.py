@@ -14,6 +14,7 @@ from eventweir.jobs.shop.feeds import cart_daily_archive
 from eventweir.jobs.shop.users import user_running_count
 from eventweir.sinks import tables
 from eventweir.sinks.tables import BatchTable, KeyedTable
+from eventweir.sources.tables import read_table
 from tests.feeds import at, cart, rows_of
 
 
@@ -85,3 +86,10 @@ def test_archive_loads_may_overlap_and_bring_late_rows(spark, inbox, run, tmp_pa
         summary = cart_daily_archive(spark, inbox.path, run, first=first, last=second, loads=1)
         assert rows_of(summary) == [(None, 1, 0, 4, 4), (first, 2, 1, 1, 2), (second, 1, 0, 3, 3)]
     assert (tmp_path / "output" / "archive" / "event_date=2022-02-02").is_dir()
+
+
+def test_files_of_a_crashed_archive_load_are_not_published_later(spark, inbox, run):
+    inbox.deliver("cart_events", [cart()])
+    finished_task = f"{run.output}/archive/_temporary/0/task_202202020000_0001_m_000000/event_date=2022-02-02"
+    read_table(spark, inbox.path, "cart_events").write.parquet(finished_task)
+    assert rows_of(cart_daily_archive(spark, inbox.path, run), "events") == [(1,)]
