@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
 from eventweir.functions.time import MINUTE, micros_between
-from eventweir.operators.graph import connected_components
+from eventweir.operators.components import connected_components
 from eventweir.operators.joins import as_of_join
 from eventweir.operators.keys import earliest_per_key
 from eventweir.operators.transforms import first_match

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import HOUR, MINUTE, micros, micros_between, utc_date
-from eventweir.operators.graph import page_rank
+from eventweir.operators.page_rank import page_rank
 from eventweir.operators.running import with_previous
 from eventweir.operators.sketches import distinct_sketch
 from eventweir.operators.windows import aggregate_windows, tolerate

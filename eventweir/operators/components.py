@@ -1,4 +1,4 @@
-"""Graphs given as tables of nodes (``node``) and links (``source``, ``target``). Ids are never null."""
+"""The connected components of a graph given as tables of non-null ``node`` and of ``source`` and ``target``."""
 
 from __future__ import annotations
 
@@ -11,13 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.plans.lineage import materialize
-from eventweir.plans.salting import Salting, lookup_join
+from eventweir.plans.salting import lookup_join
 
 LINKS_PER_CHUNK = 1_000_000
-ITERATIONS_PER_CHECKPOINT = 5
-MAX_BROADCAST_SCORES = 1_000_000
-
-_POOL = -1
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -48,43 +44,6 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup_join(members, components, ["leader"]).drop("leader")
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """Each distinct ``node`` with its ``score`` after a fixed number of iterations over links with a ``weight``.
-
-    Nodes without outgoing links spread their score over all nodes. Their total is tracked as the score of one
-    extra node, the pool, so an iteration is a single join and aggregation and nothing is collected. Up to
-    ``MAX_BROADCAST_SCORES`` scores are sent to the links; more than that are shuffled, with busy nodes salted.
-    """
-    links = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes = nodes.select("node").distinct().join(outgoing, "node", "left")
-    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    count, dead_ends = nodes.selectExpr("count(*)", "count_if(outgoing IS NULL)").first()
-
-    even_share = F.expr(f"IF(target = {_POOL}, {dead_ends}, 1) / {max(count, 1)}")
-    everyone = nodes.select("id").union(nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)).toDF("target")
-    from_pool = everyone.select(F.lit(_POOL).alias("source"), "target", even_share.alias("share"))
-    moves = materialize(_numbered_moves(nodes, links).unionByName(from_pool).hint("rebalance", "target"))
-    salting = Salting.plan(["source"], moves) if count > MAX_BROADCAST_SCORES else None
-
-    new_score = even_share * (1 - damping) + F.expr("sum(share * score)") * damping
-    scores = from_pool.drop("source").toDF("source", "score")
-    for iteration in range(1, iterations + 1):
-        sent = salting.join(moves, scores) if salting else moves.join(F.broadcast(scores), "source")
-        scores = sent.groupBy("target").agg(new_score).toDF("source", "score")
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return nodes.join(scores.toDF("id", "score"), "id").select("node", "score")
-
-
-def _numbered_moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``share`` of its score that a node passes along each link, by id. What dead ends get, the pool gets too."""
-    sources = nodes.selectExpr("node AS source", "id AS source_id", "outgoing")
-    targets = nodes.selectExpr("node AS target", f"explode(IF(outgoing IS NULL, array(id, {_POOL}), array(id))) AS id")
-    numbered = links.join(sources, "source").join(targets, "target")
-    return numbered.selectExpr("source_id AS source", "id AS target", "weight / outgoing AS share")
-
-
 def _follow(leaders: DataFrame, onward: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Replace each node's leader by the one that this leader has in ``onward``, if any."""
     followed = join(leaders, onward.toDF("leader", "final"), ["leader"], "left")

@@ -33,8 +33,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store per partition of a join instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Lets the partitions of a small batch be coalesced even when it is cached.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A cached batch lives for seconds, and encoding it would cost more than it saves.

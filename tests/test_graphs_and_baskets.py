@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from eventweir.operators import baskets, graph
+from eventweir.operators import baskets, components, page_rank
 from tests.feeds import in_order, rows_of
 
 
@@ -17,10 +17,10 @@ def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(spark, monkeypa
     hub = [(700, node) for node in range(400, 701)]
     links = spark.createDataFrame(chain + hub + hub, "source int, target int")
     nodes = spark.createDataFrame([(node,) for node in (*range(300), *range(400, 701), 999, 999)], "node int")
-    monkeypatch.setattr(graph, "LINKS_PER_CHUNK", 50)
+    monkeypatch.setattr(components, "LINKS_PER_CHUNK", 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
     try:
-        rows = rows_of(graph.connected_components(nodes, links))
+        rows = rows_of(components.connected_components(nodes, links))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert rows == [*((n, 0, 300) for n in range(300)), *((n, 400, 301) for n in range(400, 701)), (999, 999, 1)]
@@ -28,7 +28,7 @@ def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(spark, monkeypa
 
 @pytest.mark.parametrize("max_broadcast", [0, 1000])
 def test_page_rank_spreads_the_scores_of_dead_ends(spark, monkeypatch, max_broadcast):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_SCORES", max_broadcast)
+    monkeypatch.setattr(page_rank, "MAX_BROADCAST_SCORES", max_broadcast)
     weights = {0: {target: target for target in range(1, 30)}, 1: {0: 1, 2: 3}, 2: {2: 1}}
     scores = [1 / 40] * 40
     for _ in range(6):
@@ -40,7 +40,7 @@ def test_page_rank_spreads_the_scores_of_dead_ends(spark, monkeypatch, max_broad
         scores = [0.3 / 40 + 0.7 * amount for amount in received]
     listed = [(source, target, weight) for source in weights for target, weight in weights[source].items()]
     links = spark.createDataFrame(listed, "source bigint, target bigint, weight int")
-    result = graph.page_rank(spark.range(40).toDF("node"), links, iterations=6, damping=0.7)
+    result = page_rank.page_rank(spark.range(40).toDF("node"), links, iterations=6, damping=0.7)
     assert [score for _, score in rows_of(result)] == pytest.approx(scores, rel=1e-12)
 
 
