@@ -16,6 +16,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.functions.time import in_utc
 from eventweir.jobs.catalog import JOBS, is_resumable, summary
 from eventweir.session import build_session
 from eventweir.sinks.tables import BatchTable
@@ -142,8 +143,8 @@ def _convert(name: str, text: str, wanted: Any) -> Any:
     if typing.get_origin(wanted) is types.UnionType:
         return _convert(name, text, typing.get_args(wanted)[0])
     if typing.get_origin(wanted) is Sequence:
-        return [_convert(name, item, typing.get_args(wanted)[0]) for item in text.split(",")]
-    readers = {timedelta: _duration, bool: _boolean, date: date.fromisoformat, datetime: datetime.fromisoformat}
+        return tuple(_convert(name, item, typing.get_args(wanted)[0]) for item in text.split(","))
+    readers = {timedelta: _duration, bool: _boolean, date: date.fromisoformat, datetime: _moment}
     value = readers.get(wanted, wanted)(text)
     if wanted in (int, float, timedelta) and name not in _MAY_BE_ANYTHING:
         if not (value > wanted() or (value == wanted() and name in _MAY_BE_ZERO)):
@@ -158,6 +159,10 @@ def _duration(text: str) -> timedelta:
     return value.to_pytimedelta()
 
 
+def _moment(text: str) -> datetime:
+    return in_utc(datetime.fromisoformat(text))
+
+
 def _boolean(text: str) -> bool:
     if text not in ("true", "false"):
         raise ValueError(f"expected true or false, got {text}")

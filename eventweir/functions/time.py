@@ -21,9 +21,14 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """``moment`` with a time zone, which is UTC unless it has one."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def epoch_micros(moment: datetime) -> int:
-    """Microseconds from the Unix epoch to ``moment``, which is UTC unless it says otherwise."""
-    return micros((moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)) - EPOCH)
+    """Microseconds from the Unix epoch to ``moment``."""
+    return micros(in_utc(moment) - EPOCH)
 
 
 def interval(duration: timedelta) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -47,7 +49,7 @@ def test_a_table_job_needs_no_checkpoint(spark, inbox, run):
 @pytest.mark.parametrize(
     ("job", "assignment", "value"),
     [
-        ("watermark_delay_tradeoff", "delays=0s,250ms", [timedelta(0), timedelta(milliseconds=250)]),
+        ("watermark_delay_tradeoff", "delays=0s,250ms", (timedelta(0), timedelta(milliseconds=250))),
         ("cart_view_interval_inclusive", "lower=-5s", timedelta(seconds=-5)),
         ("cart_view_interval_inclusive", "include_upper=false", False),
         ("cart_daily_archive", "first=2025-03-03", date(2025, 3, 3)),
@@ -85,3 +87,13 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_the_documented_parameters_are_the_real_defaults(places):
+    entries = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text().split("\n- **`")[1:]
+    documented = {entry.partition("`")[0]: entry.partition("\n\n")[0].partition("Parameters:")[2] for entry in entries}
+    assert list(documented) == [name for name in JOBS if not name.endswith("_resumed")]
+    for name, listing in documented.items():
+        assignments = [f"--param={assignment}" for assignment in re.findall(r"`(\w+=[^`]+)`", listing)]
+        defaults = {key: value for key, value in (JOBS[name].__kwdefaults__ or {}).items() if value is not None}
+        assert cli.Launch.from_arguments([name, *places, *assignments]).parameters == defaults
