@@ -45,8 +45,9 @@ def changing_threshold_alerts(
         return exceeding.select("seq", "user_id", "sku", "quantity", "threshold")
 
     run = run or Run.scratch(spark)
-    adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD)).drop("event_type", "ts")
-    changes = run.stream(data_dir, "thresholds").dropna(subset="threshold").withColumnRenamed("seq", "change_seq")
+    events, thresholds = run.streams_in_step(data_dir, "cart_events", "thresholds")
+    adds = events.where(is_type(CART_ADD)).drop("event_type", "ts")
+    changes = thresholds.dropna(subset="threshold").withColumnRenamed("seq", "change_seq")
     return stream_with_rules(adds, changes, run, "ingest_ts", ["change_seq"], warnings)
 
 

@@ -24,6 +24,8 @@ from eventweir.streaming.sessions import stream_sessions
 
 USER = ["user_id"]
 CONVERSION_SPAN = MINUTE
+# Of rows that arrived at the same time, cart events come before views.
+ARRIVAL_ORDER = ["ingest_ts", "feed_no", "seq"]
 
 _CART_SIDE = ("seq AS cart_seq", "user_id", "ts AS cart_ts")
 _VIEW_SIDE = ("seq AS view_seq", "user_id", "ts AS view_ts")
@@ -91,15 +93,15 @@ def cart_view_running_ratio(spark: SparkSession, data_dir: str, run: Run | None
     Events count in order of arrival; of those that arrived together, cart events come first.
     """
     run = run or Run.scratch(spark)
-    carts, views = (run.stream(data_dir, feed).select("seq", "ingest_ts") for feed in ("cart_events", "catalog_events"))
+    events = connect(*run.streams_in_step(data_dir, "cart_events", "catalog_events")).select(*ARRIVAL_ORDER)
     counters = {"carts": M.count(F.expr("feed_no = 0")), "views": M.count(F.expr("feed_no = 1"))}
-    totals = RunningTotals(run, [], ["ingest_ts", "feed_no", "seq"], counters)
+    totals = RunningTotals(run, [], ARRIVAL_ORDER, counters)
 
     def ratios(batch: DataFrame, batch_id: int) -> DataFrame:
         percent = "double(carts) * 100 / (carts + views) AS cart_percent"
         return totals(batch, batch_id).selectExpr("IF(feed_no = 0, 'cart', 'view') AS side", "seq", *counters, percent)
 
-    return run.append_each(connect(carts, views), "ratios", ratios)
+    return run.append_each(events, "ratios", ratios)
 
 
 class ViewsSinceCartEvent(TwoFeedLogic, SplittableLogic):
@@ -133,10 +135,9 @@ class ViewsSinceCartEvent(TwoFeedLogic, SplittableLogic):
 def views_between_cart_events(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Report for each cart event the user's views since their previous one, through a handler for each feed."""
     run = run or Run.scratch(spark)
-    carts = run.stream(data_dir, "cart_events").select("seq", "user_id", "ingest_ts")
-    views = run.stream(data_dir, "catalog_events").select("seq", "user_id", "ingest_ts", "product_id")
-    events = connect(carts, views).dropna(subset=USER).withColumn("ingest_ts", F.unix_micros("ingest_ts"))
-    return stream_keyed(events, run, USER, ["ingest_ts", "feed_no", "seq"], ViewsSinceCartEvent())
+    both = connect(*run.streams_in_step(data_dir, "cart_events", "catalog_events")).dropna(subset=USER)
+    events = both.selectExpr("feed_no", "seq", "user_id", "product_id", "unix_micros(ingest_ts) AS ingest_ts")
+    return stream_keyed(events, run, USER, ARRIVAL_ORDER, ViewsSinceCartEvent())
 
 
 def shopper_sessions(

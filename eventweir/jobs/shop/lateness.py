@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.time import MILLISECOND, MINUTE, SECOND, micros_between, shift, utc_date
 from eventweir.operators.lateness import audit_lateness, compare_delays
+from eventweir.operators.sketches import integer_quantiles
 from eventweir.operators.transforms import merge_feeds
 from eventweir.sources.tables import read_table
 from eventweir.streaming.lateness import count_on_time, count_on_time_periodically, count_with_corrections
@@ -89,7 +90,7 @@ def approx_arrival_delay_percentiles(
 ) -> DataFrame:
     """Estimate percentiles of the time from an event to its arrival, per feed and day of arrival."""
     feeds = {name: read_table(spark, data_dir, feed).select("ts", "ingest_ts") for name, feed in _FEEDS.items()}
-    estimates = F.percentile_approx(micros_between("ts", "ingest_ts"), [pct / 100 for pct in percentiles], 10_000)
+    estimates = integer_quantiles(micros_between("ts", "ingest_ts"), [pct / 100 for pct in percentiles])
     days = merge_feeds(feeds).dropna(subset="ts").groupBy("feed", utc_date("ingest_ts").alias("arrival_date"))
     summaries = days.agg(F.count("*").alias("events"), estimates.alias("delay_us"))
     summaries = summaries.withColumn("pct", F.lit(list(percentiles)))

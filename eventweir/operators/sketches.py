@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2**14 registers: about 0.8% standard error in at most 16 KiB. Small sets are kept almost exactly, in less.
 DISTINCT_PRECISION = 14
+# A KLL sketch of this size misses a rank by about 0.04%, and is exact up to this many values.
+QUANTILE_PRECISION = 8192
 
 _MERGE_GROUPS = 256
 _MAX_TRACKED = 1_000_000
@@ -20,6 +23,15 @@ def distinct_sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), DISTINCT_PRECISION)
 
 
+def integer_quantiles(value: Column, ranks: Sequence[float]) -> Column:
+    """Aggregate 64-bit integers into an array with one of them at about each rank, from 0 to 1.
+
+    ``percentile_approx`` goes through doubles, and so may return a large number that never occurred.
+    """
+    sketch = F.kll_sketch_agg_bigint(value, QUANTILE_PRECISION)
+    return F.kll_sketch_get_quantile_bigint(sketch, F.lit([float(rank) for rank in ranks]))
+
+
 def heavy_hitters(rows: DataFrame, group: str, value: str, share: float) -> DataFrame:
     """Per ``group``, the non-null values that hold at least ``share`` of its rows, with estimated ``events``.
 

@@ -99,6 +99,13 @@ class Run:
         """A stored feed as a stream with its declared schema."""
         return read_stream(self.spark, data_dir, feed, self.files_per_batch)
 
+    def streams_in_step(self, data_dir: str, *feeds: str) -> list[DataFrame]:
+        """Streams of feeds whose rows are to be interleaved in order of arrival.
+
+        Every batch takes all that is waiting in each of them; ``files_per_batch`` would let one run ahead.
+        """
+        return [read_stream(self.spark, data_dir, feed) for feed in feeds]
+
     def table(self, name: str, **options) -> BatchTable:
         """A table of the job's output."""
         return self.table_at(f"{self.output}/{name}", **options)

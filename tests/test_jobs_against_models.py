@@ -15,6 +15,7 @@ from eventweir.jobs import equivalent_sql
 from eventweir.jobs.catalog import JOBS
 from eventweir.jobs.game import matches
 from eventweir.jobs.shop import audience, feeds, lateness, predictions, users
+from eventweir.operators.sketches import integer_quantiles
 from eventweir.schemas import CART_ADD, GAME_STARTED
 from tests.compare import run_sql
 from tests.feeds import Inbox, at, cart, forget_last_commit, in_order, rows_of, view
@@ -169,6 +170,14 @@ def test_delay_percentiles_are_delays_of_about_the_right_rank(spark, tables):
         assert first <= last and first - slack <= count * pct / 100 <= last + slack
 
 
+def test_quantiles_of_many_huge_numbers_are_among_them(spark):
+    count, ranks = 2_000_000, [0.5, 0.95, 0.99]
+    odd_numbers = spark.range(2**60 + 1, 2**60 + 2 * count, 2, numPartitions=32)
+    quantiles = odd_numbers.select(integer_quantiles(odd_numbers.id, ranks)).first()[0]
+    assert all(quantile % 2 for quantile in quantiles)
+    assert [(quantile - 2**60) / (2 * count) for quantile in quantiles] == pytest.approx(ranks, abs=0.001)
+
+
 def assert_hot_keys_are_found(spark, data_dir: str) -> None:
     events, rows = records(data_dir, "FROM cart_events"), rows_of(feeds.approx_hot_keys(spark, data_dir))
     for column in ("user_id", "sku"):

@@ -114,6 +114,13 @@ def test_joins_wait_for_the_slower_feed_and_then_release_rows(spark, inbox, run,
     assert rows_of(run.state("held_rows").read(), "cart_ts", "view_ts") == [(None, 101), (100, None), (100.5, None)]
 
 
+def test_interleaved_feeds_stay_in_step_whatever_their_files_hold(spark, inbox, run):
+    inbox.deliver("cart_events", [cart(0), cart(10)])
+    for second in (1, 2, 11):
+        inbox.deliver("catalog_events", [view(second)])
+    assert rows_of(correlation.views_between_cart_events(spark, inbox.path, run), "seq", "views") == [(1, 0), (2, 2)]
+
+
 def test_views_stop_waiting_once_no_addition_can_convert_them(spark, inbox, run):
     batches = (([cart(0, "bo")], [view(0), view(1, "cy")]), ([cart(60)], [view(61)]), ([cart(500, "bo")], [view(500)]))
     for adds, views in batches:
