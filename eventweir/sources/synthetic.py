@@ -1,6 +1,7 @@
 """Made-up shop feeds for load tests, derived from a table or stream of whole numbers named ``seq``.
 
 Every value is a seeded hash of ``seq``, so the rows do not depend on partitioning, batching or retries.
+Events arrive at the moment they happen.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.time import SECOND, floor_to, micros
+from eventweir.functions.time import SECOND, epoch_micros, floor_to, micros
 from eventweir.schemas import CART_ADD, CART_REMOVE
 
 # The shoppers of the sample feeds.
@@ -46,14 +47,14 @@ def cart_events(
 ) -> DataFrame:
     """One cart event ``seq`` seconds after ``start``. With ``removals`` half are such; ``source`` prefixes the SKUs."""
     kinds = (CART_ADD, CART_REMOVE) if removals else (CART_ADD,)
-    return ids.select(
+    events = ids.select(
         "seq",
         _choice(kinds, "event_type", seed),
         _choice(shoppers, "user_id", seed),
         F.concat_ws("_", F.lit(source), _uuid("sku", seed)).alias("sku"),
         F.pmod(_draw("quantity", seed), F.lit(MAX_QUANTITY + 1)).cast("int").alias("quantity"),
-        _seconds_after(start, F.col("seq")),
     )
+    return _timed(events, start, F.col("seq"))
 
 
 def cart_bursts(
@@ -61,13 +62,13 @@ def cart_bursts(
 ) -> DataFrame:
     """Additions in groups of ``burst`` that share one time, the first at ``start`` and ``burst`` seconds apart."""
     events = cart_events(ids, start, shoppers=shoppers, seed=seed)
-    return events.withColumn("ts", _seconds_after(start, floor_to(F.col("seq") - 1, burst)))
+    return _timed(events, start, floor_to(F.col("seq") - 1, burst))
 
 
 def catalog_events(ids: DataFrame, start: datetime, *, shoppers: Sequence[str] = SHOPPERS, seed: int = 0) -> DataFrame:
     """One product view ``seq`` seconds after ``start``."""
     viewer = _choice(shoppers, "viewer", seed).alias("user_id")
-    return ids.select("seq", viewer, _seconds_after(start, F.col("seq")), _uuid("product", seed).alias("product_id"))
+    return _timed(ids.select("seq", viewer, _uuid("product", seed).alias("product_id")), start, F.col("seq"))
 
 
 def _draw(purpose: str, seed: int) -> Column:
@@ -84,5 +85,6 @@ def _uuid(purpose: str, seed: int) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
 
 
-def _seconds_after(start: datetime, seconds: Column) -> Column:
-    return F.timestamp_micros(F.unix_micros(F.lit(start)) + seconds * micros(SECOND)).alias("ts")
+def _timed(events: DataFrame, start: datetime, seconds: Column) -> DataFrame:
+    time = F.timestamp_micros(seconds * micros(SECOND) + epoch_micros(start))
+    return events.withColumns({"ts": time, "ingest_ts": time})

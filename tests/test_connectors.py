@@ -16,6 +16,7 @@ from eventweir.jobs.messaging import lines, people, topics
 from eventweir.jobs.messaging.payloads import decode_people, encode_people
 from eventweir.jobs.numbers import arithmetic
 from eventweir.jobs.shop.feeds import cart_feed_union
+from eventweir.jobs.shop.traffic import cart_count_trigger
 from eventweir.schemas import GAME_FINISHED
 from eventweir.sinks.custom import through_sink
 from eventweir.sinks.database import CassandraTable, JdbcTable
@@ -267,8 +268,8 @@ def test_synthetic_events_do_not_depend_on_partitioning(spark):
     ids = synthetic.numbers(spark, 1, 1000)
     rows = rows_of(synthetic.cart_events(ids, START, removals=True, source="files"))
     assert rows == rows_of(synthetic.cart_events(ids.repartition(3), START, removals=True, source="files"))
-    seqs, kinds, shoppers, skus, quantities, seconds = zip(*rows)
-    assert seqs == seconds == tuple(range(1, 1001))
+    seqs, kinds, shoppers, skus, quantities, seconds, arrivals = zip(*rows)
+    assert seqs == seconds == arrivals == tuple(range(1, 1001))
     assert all(400 < count < 600 for count in Counter(kinds).values())
     assert set(shoppers) == set(synthetic.SHOPPERS) and set(quantities) == set(range(10))
     assert len(set(skus)) == 1000 and all(sku.startswith("files_") and len(sku) == 42 for sku in skus)
@@ -281,6 +282,12 @@ def test_synthetic_bursts_views_and_numbers(spark):
     assert rows_of(synthetic.random_numbers(ids, seed=1)) != rows_of(synthetic.random_numbers(ids, seed=2))
 
 
+def test_jobs_run_on_a_synthetic_feed(spark, tmp_path):
+    bursts = synthetic.cart_bursts(synthetic.numbers(spark, 1, 20), START, 10)
+    bursts.write.parquet(str(tmp_path / "cart_events.parquet"))
+    assert rows_of(cart_count_trigger(spark, str(tmp_path)), "seq", "events") == [(5, 5), (10, 10), (15, 5), (20, 10)]
+
+
 def test_a_synthetic_stream_starts_like_the_table(spark, run):
     streamed = rows_of(run.to_files(synthetic.cart_events(synthetic.ticks(spark, 5), START), "events"))
     assert streamed == rows_of(synthetic.cart_events(synthetic.numbers(spark, 1, 5), START))
