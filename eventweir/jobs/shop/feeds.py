@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.events import is_type
 from eventweir.functions.hashing import string_hash
-from eventweir.functions.time import DAY, utc_date
+from eventweir.functions.time import DAY, EPOCH, utc_date
 from eventweir.operators.partitioning import funnel_to_last, partition_by_rule, rebalance
 from eventweir.operators.sketches import heavy_hitters
 from eventweir.operators.transforms import first_match, merge_feeds, require_same_schema
@@ -46,12 +48,11 @@ def watched_user_side_output(
     run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").select(*EVENT_COLUMNS)
     outputs = write_routes(events, run, first_match({"side": F.col("user_id") == user}))
-    return outputs.rows.select("route", *EVENT_COLUMNS)
+    return outputs.select("route", *EVENT_COLUMNS)
 
 
-def cart_validation_routes(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Send valid cart events to the output ``main``, and each faulty one, whole, to the output for its first fault."""
-    run = run or Run.scratch(spark)
+def first_fault() -> Column:
+    """The name of the first thing that is wrong with a cart event, or ``main`` if nothing is."""
     faults = {
         "unknown_type": ~is_type(CART_ADD, CART_REMOVE),
         "no_user": F.expr("user_id IS NULL OR user_id = ''"),
@@ -59,7 +60,19 @@ def cart_validation_routes(spark: SparkSession, data_dir: str, run: Run | None =
         "no_time": F.expr("ts IS NULL"),
         "bad_quantity": F.expr("quantity IS NULL OR quantity < 0"),
     }
-    return write_routes(run.stream(data_dir, "cart_events"), run, first_match(faults)).rows.select("seq", "route")
+    return first_match(faults)
+
+
+def cart_validation_routes(
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, rule: str | Callable[[tuple], str] | None = None
+) -> DataFrame:
+    """Send valid cart events to the output ``main``, and each faulty one, whole, to the output for its first fault.
+
+    A ``rule`` of your own, as an SQL expression or a function of the row, can name the outputs instead.
+    """
+    run = run or Run.scratch(spark)
+    route = F.expr(rule) if isinstance(rule, str) else rule or first_fault()
+    return write_routes(run.stream(data_dir, "cart_events"), run, route).select("seq", "route")
 
 
 def cart_resend_removal(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -89,12 +102,9 @@ def cart_daily_archive(
     run = run or Run.scratch(spark)
     events = read_table(spark, data_dir, "cart_events")
     archive = DailyArchive(f"{run.output}/archive", events.schema)
-    if first is None or last is None:
-        earliest, latest = events.select(utc_date(F.min("ingest_ts")), utc_date(F.max("ingest_ts"))).first()
-        first = first or earliest or last or date.today()
-        last = last or max(latest or first, first)
-    for start, end in _date_ranges(first, last, loads):
-        archive.load(events, start, end)
+    if not run.read_only:
+        for start, end in _date_ranges(*_arrival_dates(events, first, last), loads):
+            archive.load(events, start, end)
 
     dates = archive.read(spark).groupBy("event_date")
     return dates.agg(
@@ -157,10 +167,19 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, *, share: float = 0.01)
     return heavy_hitters(keys, "key_name", "key_value", share)
 
 
+def _arrival_dates(events: DataFrame, first: date | None, last: date | None) -> tuple[date, date]:
+    """The given range of dates, with an open end set to that of the feed. For an empty feed any date will do."""
+    if first is None or last is None:
+        earliest, latest = events.select(utc_date(F.min("ingest_ts")), utc_date(F.max("ingest_ts"))).first()
+        known = [day for day in (earliest, latest, first, last) if day] or [EPOCH.date()]
+        first, last = first or min(known), last or max(known)
+    return first, last
+
+
 def _date_ranges(first: date, last: date, count: int) -> list[tuple[date, date]]:
     """At most ``count`` consecutive ranges of about equal length that cover ``first`` to ``last``."""
     if last < first:
         raise ValueError(f"the last date, {last}, is before the first, {first}")
     days = (last - first).days + 1
     offsets = sorted({days * part // count for part in range(count + 1)})
-    return [(first + start * DAY, first + (end - 1) * DAY) for start, end in zip(offsets, offsets[1:])]
+    return [(first + start * DAY, first + (end - 1) * DAY) for start, end in pairwise(offsets)]

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir import folders
-from eventweir.functions.time import DAY, micros, utc_date
-
-_EPOCH = date(1970, 1, 1)
+from eventweir.functions.time import DAY, EPOCH, micros, utc_date
 
 
 @dataclass(frozen=True)
@@ -31,7 +29,8 @@ class DailyArchive:
         Files are only ever added, so late rows join an old date without touching it. Loads may overlap or be
         repeated, one at a time; repeating a load that failed completes it.
         """
-        start, end = (F.timestamp_micros(F.lit(micros(edge))) for edge in (first - _EPOCH, last - _EPOCH + DAY))
+        start = F.timestamp_micros(F.lit(micros(first - EPOCH.date())))
+        end = F.timestamp_micros(F.lit(micros(last - EPOCH.date() + DAY)))
         in_range = (F.col(self.arrival_time) >= start) & (F.col(self.arrival_time) < end)
         arrived = rows.where(in_range).withColumns(
             {"event_date": utc_date(self.event_time), "arrival_date": utc_date(self.arrival_time)}

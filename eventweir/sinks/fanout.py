@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,17 +38,14 @@ def console(rows_shown: int = 20) -> BatchStep:
     return step
 
 
-@dataclass(frozen=True)
-class RoutedOutputs:
-    """The stored rows of all routes, with the column ``route``."""
+def write_routes(stream: DataFrame, run: Run, rule: Column | Callable[[tuple], str]) -> DataFrame:
+    """Write each row, whole and exactly once, to the folder ``routes/route=<name>`` that ``rule`` names.
 
-    rows: DataFrame
+    Returns all outputs as read back, with the column ``route``.
+    """
+    return run.to_files(with_route(stream, rule), "routes", partition_by=["route"])
 
-    def only(self, route: str) -> DataFrame:
-        """One output alone. Only its own files are read."""
-        return self.rows.where(F.col("route") == route).drop("route")
 
-
-def write_routes(stream: DataFrame, run: Run, rule: Column | Callable[[tuple], str]) -> RoutedOutputs:
-    """Write each row, whole and exactly once, to the folder ``routes/route=<name>`` that ``rule`` names."""
-    return RoutedOutputs(run.to_files(with_route(stream, rule), "routes", partition_by=["route"]))
+def read_route(run: Run, route: str) -> DataFrame:
+    """One output of ``write_routes`` alone. Only its own, finished files are read."""
+    return run.spark.read.parquet(f"{run.output}/routes").where(F.col("route") == route).drop("route")

@@ -41,10 +41,21 @@ class _Part:
 
 
 class BatchTable:
-    """A table to which each batch either appends its rows, or writes rows that replace earlier ones."""
+    """A table to which each batch either appends its rows, or writes rows that replace earlier ones.
 
-    def __init__(self, spark: SparkSession, folder: str, format: str = "parquet", schema: StructType | None = None):
+    Replaced files stay for ``grace_batches`` more batches, so that a reader in another process can finish.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        format: str = "parquet",
+        schema: StructType | None = None,
+        grace_batches: int = 0,
+    ):
         self._spark, self._folder, self._format, self._schema = spark, folder, format, schema
+        self._grace_batches = grace_batches
         markers = (_FINISHED_PART.fullmatch(path) for path in folders.matching(spark, f"{folder}/*/_SUCCESS"))
         parts = (_Part(marker["path"], int(marker["first"]), int(marker["last"])) for marker in markers if marker)
         self._parts = {part.last: part for part in parts}
@@ -66,9 +77,11 @@ class BatchTable:
         """
         replaced = self._current(batch_id, since)
         self._write(rows, replaced[-1].first if replaced else batch_id, batch_id)
-        needed = {self._parts[batch_id], *self._current(batch_id)}
-        for part in [part for part in self._parts.values() if part.written_here and part not in needed]:
-            folders.remove(self._spark, self._parts.pop(part.last).path)
+        horizon = batch_id - self._grace_batches
+        needed = self._current(horizon)
+        for part in list(self._parts.values()):
+            if part.written_here and part.last < horizon and part not in needed:
+                folders.remove(self._spark, self._parts.pop(part.last).path)
 
     def read(self) -> DataFrame:
         """The rows of the table, to which something must have been written."""

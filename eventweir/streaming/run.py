@@ -20,6 +20,7 @@ from eventweir.sources.tables import read_stream
 
 LIVE_DISORDER = 500 * MILLISECOND
 LIVE_INTERVAL = 5 * SECOND
+READERS_GRACE_BATCHES = 60
 
 # The number for what is written ahead of the first batch, such as the empty tables of a job that got no input.
 BEFORE_INPUT = -1
@@ -66,6 +67,8 @@ class Run:
     By default the job takes the input that is waiting and returns. A ``live`` job checkpoints every ``interval``
     until its query is stopped. ``files_per_batch`` bounds a micro-batch; jobs that depend on arrival order then
     need the files to have been written in that order.
+
+    With ``read_only`` the job takes no input and returns its result so far, also while another process runs it live.
     """
 
     spark: SparkSession
@@ -74,6 +77,7 @@ class Run:
     live: bool = False
     interval: timedelta = LIVE_INTERVAL
     files_per_batch: int | None = None
+    read_only: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Run:
@@ -91,7 +95,7 @@ class Run:
         previous = timedelta(microseconds=int(notes[-1].rpartition("_")[2])) if notes else None
         if disorder is None:
             disorder = LIVE_DISORDER if previous is None and self.live else previous
-        if disorder != previous:
+        if disorder != previous and not self.read_only:
             folders.write_text(self.spark, f"{self.checkpoint}/disorder/{len(notes):06d}_{micros(disorder)}", "")
         return disorder
 
@@ -108,7 +112,7 @@ class Run:
 
     def table(self, name: str, **options) -> BatchTable:
         """A table of the job's output."""
-        return self.table_at(f"{self.output}/{name}", **options)
+        return self.table_at(f"{self.output}/{name}", grace_batches=READERS_GRACE_BATCHES, **options)
 
     def state(self, name: str) -> BatchTable:
         """A table of state that the job carries between batches, kept with its checkpoint."""
@@ -123,6 +127,8 @@ class Run:
 
     def execute(self, writer: DataStreamWriter) -> None:
         """Start the query from the checkpoint and wait for it to end."""
+        if self.read_only:
+            return
         trigger = {"processingTime": interval(self.interval)} if self.live else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         if not self.live and self._interrupted_batch() is not None:
@@ -194,7 +200,7 @@ class Run:
 
     def _for_each(self, stream: DataFrame, step: BatchStep, mode: str) -> None:
         self.execute(stream.writeStream.outputMode(mode).foreachBatch(step))
-        if self._last_batch_in("offsets") == BEFORE_INPUT:
+        if not self.read_only and self._last_batch_in("offsets") == BEFORE_INPUT:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
             step(self.spark.range(0).select(*nulls), BEFORE_INPUT)
 

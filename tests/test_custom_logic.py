@@ -25,7 +25,8 @@ from eventweir.functions.time import HOUR
 from eventweir.jobs.numbers import arithmetic
 from eventweir.jobs.shop import carts, traffic, users
 from eventweir.jobs.shop.correlation import ViewsSinceCartEvent
-from eventweir.sinks.fanout import write_routes
+from eventweir.jobs.shop.feeds import cart_validation_routes
+from eventweir.sinks.fanout import read_route
 from eventweir.sources.tables import read_table
 from eventweir.streaming.custom import stream_keyed, stream_windows
 from eventweir.streaming.state_store import with_keyed_state
@@ -139,12 +140,16 @@ def test_row_logic_runs_on_tables_and_streams(spark, odd_tables, run, transform)
     assert rows_of(streamed) == rows_of(transform(read_table(spark, odd_tables, "number_feed")))
 
 
-def test_a_python_rule_names_the_output_of_each_row(inbox, run):
+@pytest.mark.parametrize(
+    "rule",
+    [lambda row: "side" if row.user_id == "alice" else "main", "IF(user_id = 'alice', 'side', 'main')"],
+    ids=["function", "expression"],
+)
+def test_a_callers_rule_names_the_output_of_each_row(spark, inbox, run, rule):
     inbox.deliver("cart_events", [cart(user="alice"), cart(user="bob"), cart(user=None)])
-    events = run.stream(inbox.path, "cart_events")
-    outputs = write_routes(events, run, lambda row: "side" if row.user_id == "alice" else "main")
-    assert rows_of(outputs.only("side"), "seq", "user_id", "ts") == [(1, "alice", 0)]
-    assert rows_of(outputs.only("main"), "user_id") == [(None,), ("bob",)]
+    cart_validation_routes(spark, inbox.path, run, rule=rule)
+    assert rows_of(read_route(run, "side"), "seq", "user_id", "ts") == [(1, "alice", 0)]
+    assert rows_of(read_route(run, "main"), "user_id") == [(None,), ("bob",)]
 
 
 def test_keyed_logic_without_a_summary_runs_on_tables_and_streams(spark, inbox, run):

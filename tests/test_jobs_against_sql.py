@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from eventweir.jobs import equivalent_sql
@@ -46,7 +48,8 @@ def test_across_batches_restarts_and_a_replayed_batch(spark, tmp_path, ahead, re
             if number == 2:
                 forget_last_commit(run.checkpoint)
             result = JOBS[name](spark, inbox.path, run)
-        return inbox, result.toArrow()
+        return inbox, result.toArrow(), JOBS[name](spark, inbox.path, replace(run, read_only=True)).toArrow()
 
-    inbox, result = ahead(request.node, deliver_and_run)
+    inbox, result, read_again = ahead(request.node, deliver_and_run)
     assert_same_table(result, run_sql(inbox.path, SQL[job]))
+    assert_same_table(read_again, result)

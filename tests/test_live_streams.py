@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from eventweir.functions.time import MILLISECOND, SECOND
 from eventweir.jobs.game import registrations
 from eventweir.jobs.numbers import arithmetic
-from eventweir.jobs.shop import alerts, audience, carts, correlation, lateness, traffic, users
+from eventweir.jobs.shop import alerts, audience, carts, correlation, feeds, lateness, traffic, users
 from eventweir.schemas import CART_REMOVE, PLAYER_REGISTERED
 from eventweir.streaming.progress import ProgressLog
 from eventweir.streaming.state_store import with_keyed_state
@@ -178,6 +178,16 @@ def test_a_restart_does_not_read_finished_input_again(spark, inbox, run):
     assert rows_of(arithmetic.parity_running_sum(spark, inbox.path, run), "running_sum") == [(2,), (6,), (12,)]
 
 
+@pytest.mark.parametrize("job", [traffic.cart_arrival_time_counts, feeds.cart_daily_archive])
+def test_a_read_only_run_takes_no_input_and_writes_nothing(spark, inbox, run, tmp_path, job):
+    inbox.deliver("cart_events", [cart()])
+    job(spark, inbox.path, run)
+    inbox.deliver("cart_events", [cart()])
+    files = set(tmp_path.glob("output/**/*"))
+    assert rows_of(job(spark, inbox.path, replace(run, live=True, read_only=True)), "events") == [(1,)]
+    assert set(tmp_path.glob("output/**/*")) == files and run.tolerance(None) is None
+
+
 def test_a_live_job_picks_up_a_new_threshold(spark, inbox, run):
     inbox.deliver("thresholds", [{"valid_from": at(0), "threshold": 5}])
     inbox.deliver("cart_events", [cart(1, quantity=3), cart(1, quantity=6)])

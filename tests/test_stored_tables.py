@@ -62,6 +62,17 @@ def test_replacing_removes_only_its_own_superseded_versions(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_replaced_rows_stay_readable_for_a_while(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), grace_batches=2)
+    table.replace(ids(spark, 0), 0)
+    slow_reader = BatchTable(spark, str(tmp_path)).read()
+    for batch_id in range(1, 4):
+        table.replace(ids(spark, batch_id), batch_id)
+    assert rows_of(slow_reader) == [(0,)]
+    table.replace(ids(spark, 4), 4)
+    assert not list(tmp_path.glob("batches_0_0_*"))
+
+
 def test_a_keyed_table_writes_only_changes_until_it_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
     versions = BatchTable(spark, str(tmp_path))
