@@ -47,7 +47,7 @@ class Pieces:
 
         A key's pieces are dealt out in turn. By hash, some tasks would get several times their share of them.
         """
-        task = F.expr(f"int(pmod(IF({PIECE} > 0, {PIECE}, {self.key_hash}), {self.tasks}))")
+        task = F.expr(f"int((pmod({self.key_hash}, {self.tasks}) + {PIECE}) % {self.tasks})")
         return rows.withColumn(TASK, task).repartitionById(self.tasks, TASK)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence, Set
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from eventweir.functions.hashing import row_hash
 from eventweir.plans.sampling import SAMPLES_PER_PIECE, is_among, key_hash, shuffle_partitions, sorted_sample
 
-_HOT_SAMPLES = SAMPLES_PER_PIECE // 2
+_SAMPLES_PER_SALT = SAMPLES_PER_PIECE // 2
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hashes of the keys that are hot on either side, and the number of tasks that share each of them.
+    """For the hash of each key that is hot on the left or on the right, the number of tasks that share it.
 
     A hot key's rows on its larger side are dealt out by their hash, and its other rows are copied to each task.
     Equal rows have equal hashes, so keep a column that tells them apart. All other keys are joined as usual.
@@ -30,9 +30,9 @@ class Salting:
 
     keys: Sequence[str]
     key_hash: str
-    hot_left: Set[int]
-    hot_right: Set[int]
-    salts: int
+    hot_left: Mapping[int, int]
+    hot_right: Mapping[int, int]
+    multiplies: bool
 
     @classmethod
     def plan(cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> Salting:
@@ -42,25 +42,38 @@ class Salting:
         if right is not None:
             sides = sides.union(right.selectExpr(hash_sql, "1"))
         counts = Counter(sorted_sample(sides))
-        hot = {hashed for (hashed, _), count in counts.items() if count > _HOT_SAMPLES}
-        hot_left = {hashed for hashed in hot if counts[hashed, 0] >= counts[hashed, 1]}
-        salts = min(math.ceil(max(counts.values(), default=1) / _HOT_SAMPLES), 2 * shuffle_partitions(left))
-        return cls(keys, hash_sql, hot_left, hot - hot_left, salts)
+        pairs = {hashed: counts[hashed, 0] * counts[hashed, 1] for hashed, _ in counts}
+        all_pairs, most_salts = sum(pairs.values()), 2 * shuffle_partitions(left)
+
+        hot_left, hot_right = {}, {}
+        for hashed, own_pairs in pairs.items():
+            for_input = max(counts[hashed, 0], counts[hashed, 1]) / _SAMPLES_PER_SALT
+            for_output = most_salts * own_pairs / all_pairs if own_pairs > 1 else 0
+            if (needed := max(for_input, for_output)) > 1:
+                hot = hot_left if counts[hashed, 0] >= counts[hashed, 1] else hot_right
+                hot[hashed] = min(2 ** math.ceil(math.log2(needed)), most_salts)
+        return cls(keys, hash_sql, hot_left, hot_right, multiplies=max(pairs.values(), default=0) > 1)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join on the keys and the columns ``also_on``. The plan can serve any inputs with the same hot keys."""
         on = [*self.keys, *also_on]
-        if self.salts == 1:
+        if not self.hot_left and not self.hot_right:
             return left.join(right, on, how)
         left = self._salted(left, dealt=self.hot_left, copied=self.hot_right)
         right = self._salted(right, dealt=self.hot_right, copied=self.hot_left)
+        if self.multiplies:
+            # Some key has many rows on both sides. Judging by the input alone, Spark would use too few tasks.
+            left, right = (side.repartition(shuffle_partitions(side), *on, "_salt") for side in (left, right))
         return left.join(right, [*on, "_salt"], how).drop("_salt")
 
-    def _salted(self, rows: DataFrame, dealt: Set[int], copied: Set[int]) -> DataFrame:
-        hashed = self.key_hash
-        one = F.when(is_among(hashed, dealt), F.pmod(row_hash(rows), F.lit(self.salts)).cast("int")).otherwise(0)
-        salts = F.when(is_among(hashed, copied), F.expr(f"sequence(0, {self.salts - 1})")).otherwise(F.array(one))
-        return rows.withColumn("_salt", F.explode(salts))
+    def _salted(self, rows: DataFrame, dealt: Mapping[int, int], copied: Mapping[int, int]) -> DataFrame:
+        first = F.pmod(row_hash(rows), self._salts(dealt)).cast("int") if dealt else F.lit(0)
+        return rows.withColumn("_salt", F.explode(F.sequence(first, first + self._salts(copied) - 1)))
+
+    def _salts(self, hot: Mapping[int, int]) -> Column:
+        """The number of salts of a row's key. They are powers of two, so a few set lookups find it."""
+        tiers = {salts: [hashed for hashed in hot if hot[hashed] == salts] for salts in set(hot.values())}
+        return F.coalesce(*(F.when(is_among(self.key_hash, tier), salts) for salts, tier in tiers.items()), F.lit(1))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -29,7 +29,7 @@ def sorted_sample(integers: DataFrame) -> list[tuple[int, ...]]:
     if row_count <= piece_rows:
         return []
     names = [f"place_{place}" for place in range(len(integers.columns))]
-    sample = integers.toDF(*names).sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
+    sample = integers.toDF(*names).sample(fraction=min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
     return [tuple(row) for row in sample.orderBy(*names).limit(2 * most_pieces * SAMPLES_PER_PIECE).collect()]
 
 

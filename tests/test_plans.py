@@ -65,10 +65,29 @@ def test_salting_changes_no_result(spark, how):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 2, nullif(id % 100, 50), id % 3) AS key", "id")
     lookup = spark.range(2, 120).selectExpr("id DIV 2 AS key", "id AS value")
     salting = Salting.plan(["key"], rows)
-    assert len(salting.hot_left) >= 2 and salting.salts > 8
+    assert len(salting.hot_left) >= 2 and max(salting.hot_left.values()) > 8
     assert rows_of(salting.join(rows, lookup, how)) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_each_hot_key_is_shared_out_by_its_size_and_on_its_larger_side(spark):
+    left = spark.range(ROWS).selectExpr("IF(id % 2 = 0, -1, IF(id % 10 = 1, -2, id)) AS key", "id")
+    right = spark.range(-2, ROWS).selectExpr("IF(id % 2 = 0 AND id >= 0, 3, id) AS key", "id AS other")
+    salting = Salting.plan(["key"], left, right)
+    fewer, more = sorted(salting.hot_left.values())
+    assert 1 < fewer < more and len(salting.hot_right) == 1
+    joined = salting.join(left, right)
+    assert joined.select(F.count("*"), F.sum("id"), F.sum("other")).first() == (
+        left.join(right, "key").select(F.count("*"), F.sum("id"), F.sum("other")).first()
+    )
+
+
+def test_the_pairs_of_a_key_with_few_rows_but_most_of_the_output_are_spread(spark):
+    left, right = (spark.range(ROWS).selectExpr("IF(id < 1500, 0, id) AS key", f"id AS {name}") for name in "ab")
+    per_task = Salting.plan(["key"], left, right).join(left, right).groupBy(F.spark_partition_id()).count()
+    largest, total = per_task.select(F.max("count"), F.sum("count")).first()
+    assert total == 1500**2 + ROWS - 1500 and largest < total / 2
+
+
 def test_hot_keys_are_recognised_in_a_wider_type(spark):
     rows, wider = spark.range(500).selectExpr("7 AS key", "id"), spark.range(7, 8).selectExpr("id AS key", "1000 AS n")
     assert Salting.plan(["key"], rows).join(rows, wider).count() == 500
