@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.plans.lineage import materialize
 from eventweir.plans.salting import Salting
+from eventweir.plans.sampling import shuffle_partitions
 
 ITEMS_PER_BLOCK = 512
 
@@ -48,4 +49,7 @@ def _pairs_within(members: DataFrame) -> DataFrame:
     own, every = f"pmod(xxhash64(item), {blocks})", f"explode(sequence(0, {blocks} - 1))"
     first = members.selectExpr("basket", "item AS item_a", f"{own} AS block_a", f"{every} AS block_b")
     second = members.selectExpr("basket", "item AS item_b", f"{every} AS block_a", f"{own} AS block_b")
-    return first.join(second.hint("merge"), ["basket", "block_a", "block_b"]).where("item_a < item_b")
+    # The output is far larger than the input, so the number of tasks must not be judged by the input.
+    meeting = ["basket", "block_a", "block_b"]
+    first, second = (side.repartition(shuffle_partitions(members), *meeting) for side in (first, second))
+    return first.join(second.hint("merge"), meeting).where("item_a < item_b")
