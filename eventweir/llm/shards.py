@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventweir.llm.arrays import find, pack, run_bounds, scaled, unpack
 from eventweir.llm.tables import numbered, store
@@ -98,6 +100,7 @@ class Sharded:
 
     def _routed(self, rows: DataFrame, ask: Ask, schema: str) -> DataFrame:
         count, wrap = self.count, partial(_wrap_chunks, content=rows.columns[-1])
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
         chunks = store(numbered(rows.mapInArrow(wrap, "rows binary"), "chunk"))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +117,7 @@ class Sharded:
             for kind, keys in enumerate(questions):
                 own, _ = unpack(answers["data"].filter(pc.equal(answers["kind"], kind)), np.float64)
                 values.append(own[np.unique(keys, return_inverse=True)[1]])
-            return pa.Table.from_batches([finish(*values)])
+            return pa.Table.from_batches([finish(*values)]).cast(arrow_schema)
 
         answers = self._answers(chunks.mapInArrow(send, f"{SHARD_SCHEMA}, chunk long"))
         return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(receive, schema)
