@@ -148,7 +148,7 @@ class _Formatter(SplittableLogic):
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """One row per segment: ``conv_id``, ``turn_no`` and ``part`` from 0, ``text``, ``loss`` and the machine's ``state``.
+    """Per segment: ``conv_id``, ``turn_no`` and ``part`` from 0, ``text``, ``loss`` and the machine's ``state``.
 
     A conversation's text is its segments in that order. A very long conversation is split across tasks.
     """

@@ -36,7 +36,7 @@ _MIN_WEIGHT = 256
 
 
 def neighbourhoods(sets: DataFrame, ranks: Sharded, threshold: Fraction, max_broadcast_bytes: int) -> DataFrame:
-    """``node``, ``copies`` and ``shingles`` of each set, with its ``size``, its rising ``anchors`` and its ``rooms``."""
+    """``node``, ``copies`` and ``shingles`` of each set, with its ``size``, rising ``anchors`` and ``rooms``."""
 
     def ask(chunk: pa.RecordBatch):
         shingles, bounds = unpack(chunk["shingles"], np.uint64)

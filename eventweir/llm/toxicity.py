@@ -79,7 +79,7 @@ def fit_toxicity(
     telling_terms: int = 2048,
     common_terms: int = 1024,
     rank: int = 8,
-    steps: int = 1000,
+    steps: int = 500,
 ) -> ToxicityModel:
     """Learn the column ``label`` of ``labels`` from the texts of at most ``max_examples`` labelled documents.
 
