@@ -5,49 +5,47 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions import measures as M
 from eventweir.llm.bins import best_fit_decreasing, improve
 from eventweir.llm.tables import numbered, spare_names, store
+from eventweir.operators.running import running
 from eventweir.plans.sampling import shuffle_partitions
 
 PIECES_PER_GROUP = 16_384
 
+_LEFT_OVER_SEQUENCES = 16
+
 
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and the ``offset`` in that sequence, which is filled from 0 without gaps.
 
     Every row is a piece of its own, with a ``length`` from 1 to ``capacity``; any other length is refused. A full
-    piece is a sequence. The others are dealt evenly into groups of about ``pieces_per_group``, so that each has the
-    corpus's mix of lengths, and only their lengths go to the task that packs a group. Packing the groups apart
-    costs about one sequence per group.
+    piece is a sequence. The others are dealt out in order of length to groups of at most ``pieces_per_group``, so
+    that each has the corpus's mix of lengths, and only their lengths go to the task that packs a group. What the
+    groups leave over, their emptiest sequences, is then packed once more together.
     """
     number, sequence, offset = spare_names(pieces, 3)
     pieces, length = store(numbered(pieces, number)), F.col("length")
     misfit = length.isNull() | ~length.between(1, capacity)
-    short, misfits = pieces.agg(F.count_if(length < capacity), F.count_if(misfit)).first()
+    count, misfits = pieces.agg(F.count_if(length < capacity), F.count_if(misfit)).first()
     if misfits:
         raise ValueError(f"{misfits} pieces do not have a length from 1 to {capacity}")
 
-    def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by(number)
-        numbers, lengths = group[number].to_pylist(), group["length"].to_pylist()
-        places = [
-            (numbers[item], numbers[items[0]], start)
-            for items in improve(best_fit_decreasing(lengths, capacity), lengths, capacity)
-            for item, start in zip(items, accumulate((lengths[item] for item in items), initial=0))
-        ]
-        return pa.table(list(np.array(places).T), [number, sequence, offset])
+    short = pieces.where(length < capacity).select(F.col(number).alias("number"), length)
+    placed = _place(short, math.ceil(count / pieces_per_group), capacity)
+    if count > pieces_per_group:
+        placed = store(placed)
+        left_over = placed.where("left_over")
+        again = _place(left_over, math.ceil(left_over.count() / pieces_per_group), capacity)
+        placed = placed.where("NOT left_over").union(again)
 
-    group = F.pmod(F.xxhash64(number), F.lit(math.ceil(short / pieces_per_group) or 1)).alias("group")
-    dealt = pieces.where(length < capacity).select(group, number, length)
-    groups = dealt.repartition(shuffle_partitions(pieces), "group").groupBy("group")
-    placed = groups.applyInArrow(place, f"{number} long, {sequence} long, {offset} long")
+    places = placed.select("number", "sequence", "offset").toDF(number, sequence, offset)
     columns = {"sequence_id": F.coalesce(sequence, number), "offset": F.coalesce(offset, F.lit(0))}
-    return pieces.join(placed, number, "left").withColumns(columns).drop(number, sequence, offset)
+    return pieces.join(places, number, "left").withColumns(columns).drop(number, sequence, offset)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -56,3 +54,26 @@ def sequences(packed: DataFrame) -> DataFrame:
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     columns = {"ids": ids, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")}
     return packed.groupBy("sequence_id").agg(pieces).withColumns(columns).drop("pieces")
+
+
+def _place(pieces: DataFrame, groups: int, capacity: int) -> DataFrame:
+    """Pack rows of ``number`` and ``length`` in groups. A ``sequence`` is named by the number of its first piece."""
+
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by("number")
+        numbers, lengths = group["number"].to_pylist(), group["length"].to_pylist()
+        bins = improve(best_fit_decreasing(lengths, capacity), lengths, capacity)
+        bins.sort(key=lambda items: sum(lengths[item] for item in items))
+        places = [
+            (numbers[item], lengths[item], numbers[items[0]], offset, rank < _LEFT_OVER_SEQUENCES)
+            for rank, items in enumerate(bins)
+            for item, offset in zip(items, accumulate((lengths[item] for item in items), initial=0))
+        ]
+        return pa.table(list(map(list, zip(*places))), ["number", "length", "sequence", "offset", "left_over"])
+
+    dealt = pieces.select("number", "length", F.lit(0).alias("group"))
+    if groups > 1:
+        ranked = running(dealt, [], ["length", "number"], {"rank": M.count()})
+        dealt = ranked.select("number", "length", (F.col("rank") % groups).alias("group"))
+    schema = "number long, length long, sequence long, offset long, left_over boolean"
+    return dealt.repartition(shuffle_partitions(pieces), "group").groupBy("group").applyInArrow(place, schema)
