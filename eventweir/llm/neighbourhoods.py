@@ -114,16 +114,19 @@ class Search:
 
         shapes = members.groupBy("anchor", "part").agg(blocks("indexed"), blocks("asks"), F.count("*"))
         shapes = shapes.toDF("anchor", "part", "high", "wide", "members").dropna().where("members > 1")
-        high, wide, hashed = F.col("high"), F.col("wide"), F.xxhash64("node", "anchor")
-        in_row = tiles("indexed", F.pmod(hashed, high) * wide, F.lit(1).cast("long"), wide)
-        in_column = tiles("asks", F.pmod(hashed, wide), wide, high)
+        # The tiles form a grid. An indexed member goes to one whole row of it, and a query to one whole column.
+        high, wide, tile = F.col("high"), F.col("wide"), F.col("tile")
+        row, column = (F.pmod(F.xxhash64("node", "anchor"), count) for count in (high, wide))
+        in_row, in_column = tiles("indexed", row * wide, F.lit(1), wide), tiles("asks", column, wide, high)
         shaped = lookup_join(members, shapes, ["anchor", "part"])
         dealt = shaped.withColumn("tile", F.explode(F.array_union(in_row, in_column)))
-        loaded = dealt.select(*_TILE, "node", "indexed", "asks").join(self.sets, "node")
+        roles = {"indexed": tile - tile % wide == row * wide, "asks": tile % wide == column}
+        dealt = dealt.select(*_TILE, "node", *((F.col(role) & here).alias(role) for role, here in roles.items()))
+        loaded = dealt.join(self.sets, "node")
         threshold = self.threshold
 
-        def search(tile: pa.Table) -> pa.Table:
-            return _search_tile(tile, threshold, owned_only)
+        def search(rows: pa.Table) -> pa.Table:
+            return _search_tile(rows, threshold, owned_only)
 
         # A tile is much work for its bytes, so Spark must not merge the partitions by their size.
         by_tile = loaded.repartition(shuffle_partitions(loaded), *_TILE).groupBy(_TILE)
