@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
-from urllib.parse import urlparse
+from contextlib import closing
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -56,21 +55,38 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(resolved) or ())
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    file_system, resolved = _resolve(spark, folder)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, which must not exist yet."""
+    """Write a small UTF-8 file."""
     file_system, resolved = _resolve(spark, path)
-    stream = file_system.create(resolved, False)
-    try:
+    with closing(file_system.create(resolved, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file; empty if there is no such file."""
+    file_system, resolved = _resolve(spark, path)
+    if not file_system.exists(resolved):
+        return ""
+    with closing(file_system.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def open_in_python(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path for code that runs in a Python task, where Spark's own are out of reach."""
-    if not urlparse(path).scheme:
-        return pyarrow.fs.LocalFileSystem(), os.path.abspath(path)
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a://", "s3://", path))
+    """The file system and path for code that runs in a Python task, where Spark's own are out of reach.
+
+    Call this before the task starts: a path without a scheme is resolved as the active session would.
+    """
+    file_system, resolved = _resolve(SparkSession.active(), path)
+    address = file_system.makeQualified(resolved).toUri()
+    if address.getScheme() == "file":
+        return pyarrow.fs.LocalFileSystem(), address.getPath()
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a://", "s3://", address.toASCIIString()))
 
 
 def remove(spark: SparkSession, folder: str) -> None:

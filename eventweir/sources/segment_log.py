@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,16 +49,16 @@ class SegmentLog(ShardedLog):
             for row in index
         ]
 
-    def open(self, stretch: Stretch) -> pq.ParquetFile:
-        return pq.ParquetFile(f"{self._folder}/{stretch.location}", filesystem=self._files)
+    def open(self, stretch: Stretch) -> pa.NativeFile:
+        return self._files.open_input_file(f"{self._folder}/{stretch.location}")
 
-    def read(self, handle: pq.ParquetFile, stretch: Stretch) -> Iterator[pa.RecordBatch]:
+    def read(self, handle: pa.NativeFile, stretch: Stretch) -> Iterator[pa.RecordBatch]:
         topic, partition_id = json.loads(stretch.shard)
         offset = pc.field("log_offset")
         in_shard = (pc.field("topic") == topic) & (pc.field("partition_id") == partition_id)
         wanted = in_shard & (offset >= stretch.first) & (offset <= stretch.last)
-        for batch in handle.iter_batches():
-            yield from pa.table(batch).filter(wanted).to_batches()
+        # The filter is checked against the statistics first, so row groups outside the stretch are not read.
+        return ds.ParquetFileFormat().make_fragment(handle).to_batches(filter=wanted, use_threads=False)
 
-    def close(self, handle: pq.ParquetFile) -> None:
-        handle.close(force=True)
+    def close(self, handle: pa.NativeFile) -> None:
+        handle.close()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.time import SECOND, epoch_micros, floor_to, micros
 from eventweir.schemas import CART_ADD, CART_REMOVE
 
-# The shoppers of the sample feeds.
+# The names of the made-up shoppers.
 SHOPPERS = ("Bob", "Alice", "Sam", "Tom", "Diana")
 MAX_QUANTITY = 9
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eventweir import folders
 from eventweir.schemas import SCHEMAS
@@ -25,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[feed]).parquet(feed_path(data_dir, feed))
 
 
+def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes files of any age. By default Spark skips those a week older than the newest it has seen."""
+    reader = spark.readStream.option("maxFileAge", "1000000d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def read_stream(spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream that takes each file once, oldest first, and stamps rows that lack an arrival time.
 
@@ -34,10 +41,7 @@ def read_stream(spark: SparkSession, data_dir: str, feed: str, files_per_batch:
     if folders.is_file(spark, path):
         # The file source watches folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[feed])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(path)
+    rows = file_reader(spark, files_per_batch).schema(SCHEMAS[feed]).parquet(path)
     return stamp_arrival(rows) if "ingest_ts" in rows.columns else rows
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.sources.tables import file_reader
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files that the folder holds now."""
@@ -12,7 +14,4 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the folder's files as they arrive. A file must appear whole, for instance by being moved in."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).toDF("line_text")
+    return file_reader(spark, files_per_batch).text(folder).toDF("line_text")
