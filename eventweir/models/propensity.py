@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.plans.lineage import materialize
+from eventweir.plans.salting import Salting
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,6 @@ class PropensityModel:
         log_odds, scored = F.lit(self.effects.where("factor IS NULL").first()["effect"]), rows
         for factor in self.factors:
             known = self.effects.where(F.col("factor") == factor).select("value", "effect")
-            scored = scored.join(known.toDF(factor, f"_effect_{factor}"), factor, "left")
+            scored = Salting.plan([factor], rows).join(scored, known.toDF(factor, f"_effect_{factor}"), "left")
             log_odds += F.coalesce(f"_effect_{factor}", F.lit(0.0))
         return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.plans.lineage import materialize
-from eventweir.plans.salting import Salting
+from eventweir.plans.salting import Salting, lookup_join
 from eventweir.plans.sampling import shuffle_partitions
 
 ITEMS_PER_BLOCK = 512
@@ -24,15 +24,16 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
     """
     contents = materialize(contents.select("basket", "item").distinct())
     sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    sized = contents.join(sizes, "basket")
+    sized = lookup_join(contents, sizes, ["basket"])
     largest = F.max(F.struct("size", "basket"))["basket"]
     items = materialize(sized.groupBy("item").agg(F.count("*").alias("support"), largest.alias("largest")))
 
     prefix = Salting.plan(["item"], contents).join(sized.where("size > 1"), items).where("basket != largest")
     prefix = materialize(prefix.select("basket", "size", "item"))
-    pairs = _pairs_within(prefix).groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
+    pairs = met = materialize(_pairs_within(prefix).groupBy("item_a", "item_b").agg(F.count("*").alias("met")))
     for side in "ab":
-        pairs = pairs.join(items.toDF(f"item_{side}", f"support_{side}", f"largest_{side}"), f"item_{side}")
+        described = items.toDF(f"item_{side}", f"support_{side}", f"largest_{side}")
+        pairs = Salting.plan([f"item_{side}"], met).join(pairs, described)
     for side, other in ("ab", "ba"):
         members = contents.selectExpr(f"basket AS largest_{side}", f"item AS item_{other}", f"1 AS in_largest_{side}")
         pairs = pairs.join(members, [f"largest_{side}", f"item_{other}"], "left")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.plans.lineage import cached, materialize
-from eventweir.plans.salting import Salting
+from eventweir.plans.salting import Salting, lookup_join
 
 ITERATIONS_PER_CHECKPOINT = 5
 MAX_BROADCAST_SCORES = 1_000_000
@@ -53,7 +53,8 @@ def _numbered_moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``share`` of its score that a node passes to each other, by id. What dead ends get, the pool gets too."""
     sources = nodes.selectExpr("node AS source", "id AS source_id", "outgoing")
     targets = nodes.selectExpr("node AS target", f"explode(IF(outgoing IS NULL, array(id, {_POOL}), array(id))) AS id")
-    numbered = links.join(targets, "target").join(sources, "source").groupBy("source_id", "id")
+    arriving = lookup_join(links, targets, ["target"])
+    numbered = Salting.plan(["source"], links).join(arriving, sources).groupBy("source_id", "id")
     return numbered.agg(F.expr("sum(weight / outgoing)")).toDF("source", "target", "share")
 
 

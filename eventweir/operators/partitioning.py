@@ -11,6 +11,14 @@ def partition_by_rule(rows: DataFrame, partitions: int, rule: Column) -> DataFra
     return rows.repartitionById(partitions, F.pmod(rule, F.lit(partitions)).cast("int"))
 
 
+def partition_or_spread(rows: DataFrame, partitions: int, rule: Column, unique: str) -> DataFrame:
+    """Like ``partition_by_rule``, but rows for which ``rule`` is null are spread evenly.
+
+    They go by a hash of the column ``unique``, so a row's place depends neither on its batch nor on a retry.
+    """
+    return partition_by_rule(rows, partitions, F.coalesce(rule, F.xxhash64(unique)))
+
+
 def funnel_to_last(rows: DataFrame, partitions: int) -> DataFrame:
     """Move every row to the last partition: the worst skew there is, for trying out remedies."""
     return partition_by_rule(rows, partitions, F.lit(partitions - 1))

@@ -9,6 +9,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.plans.sampling import shuffle_partitions
+
 MAIN_ROUTE = "main"
 
 _RANGE_BLOCK = 65_536
@@ -20,17 +22,23 @@ def first_match(rules: Mapping[str, Column], otherwise: Column | str = MAIN_ROUT
     return F.coalesce(*(F.when(condition, label) for label, condition in rules.items()), fallback)
 
 
-def explode_range(rows: DataFrame, name: str, last: Column) -> DataFrame:
-    """Repeat each row for ``name`` from 1 to ``last``; not at all if ``last`` is null or below 1.
+def range_blocks(rows: DataFrame, last: Column) -> DataFrame:
+    """Repeat each row for blocks, ``block_first`` to ``block_last``, that cover 1 to ``last``, if that is 1 or more.
 
-    The numbers are produced in blocks, so even the largest ``last`` needs little memory.
+    A row with a single block stays where it is. The blocks of any other are spread over all tasks.
     """
-    last = last.cast("long")
-    block_start = F.col("_block")
-    blocks = F.sequence(F.lit(1).cast("long"), last, F.lit(_RANGE_BLOCK).cast("long"))
-    numbers = F.sequence(block_start, F.least(block_start + (_RANGE_BLOCK - 1), last))
-    in_blocks = rows.withColumn("_block", F.explode(F.when(last >= 1, blocks)))
-    return in_blocks.withColumn(name, F.explode(numbers)).drop("_block")
+    last, first = last.cast("long"), F.col("block_first")
+    starts = F.sequence(F.lit(1).cast("long"), last, F.lit(_RANGE_BLOCK).cast("long"))
+    single = rows.where(last.between(1, _RANGE_BLOCK)).withColumn("block_first", F.lit(1).cast("long"))
+    several = rows.where(last > _RANGE_BLOCK).withColumn("block_first", F.explode(starts))
+    blocks = single.unionByName(several.repartition(shuffle_partitions(rows)))
+    return blocks.withColumn("block_last", F.least(first + (_RANGE_BLOCK - 1), last))
+
+
+def explode_range(rows: DataFrame, name: str, last: Column) -> DataFrame:
+    """Repeat each row for ``name`` from 1 to ``last``; not at all if ``last`` is null or below 1."""
+    numbers = F.explode(F.sequence("block_first", "block_last"))
+    return range_blocks(rows, last).withColumn(name, numbers).drop("block_first", "block_last")
 
 
 def merge_feeds(feeds: Mapping[str, DataFrame], tag: str = "feed") -> DataFrame:
