@@ -18,15 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.functions.time import in_utc
 from eventweir.jobs.catalog import JOBS, is_resumable, summary
+from eventweir.jobs.messaging.landing import fed_from_topics
+from eventweir.schemas import SCHEMAS
 from eventweir.session import build_session
 from eventweir.sinks.tables import BatchTable
+from eventweir.sources.topics import Topic
 from eventweir.streaming.run import LIVE_INTERVAL, Run
 
 PARALLELISM_SETTING = "spark.sql.shuffle.partitions"
 
 # Numeric parameters must be positive, except for these.
-_MAY_BE_ZERO = {"disorder", "delays", "allowed_lateness", "clock_skew", "lookback", "min_events", "percentiles"}
+_MAY_BE_ZERO = {"disorder", "delays", "allowed_lateness", "lookback", "min_events", "percentiles"}
 _MAY_BE_ANYTHING = {"threshold", "initial_threshold", "lower", "upper", "multiplier"}
+_RUN_OPTIONS = "output checkpoint live interval files_per_batch messages_per_batch any_order max_wait".split()
 
 
 class UsageError(ValueError):
@@ -55,21 +59,19 @@ class Launch:
         job = JOBS[options.job]
         if is_resumable(job) and options.checkpoint is None:
             raise UsageError(f"{options.job} needs --checkpoint")
-        if options.live and not is_resumable(job):
-            raise UsageError(f"{options.job} works on stored tables and cannot run --live")
+        if (options.live or options.topic) and not is_resumable(job):
+            raise UsageError(f"{options.job} works on stored tables, and can neither run --live nor read a --topic")
         return cls(job, _job_parameters(job, options.param), options)
 
     def execute(self, spark: SparkSession) -> None:
         """Run the job, and publish its result as a new version of the table ``result`` in the output folder."""
-        options, arguments = self.options, dict(self.parameters)
-        if is_resumable(self.job):
-            pace = options.live, options.interval, options.files_per_batch
-            arguments["run"] = Run(spark, options.output, options.checkpoint, *pace)
-        with _parallelism(spark, options.parallelism):
-            result = self.job(spark, options.input, **arguments)
+        options = self.options
+        run = Run(spark, **{name: getattr(options, name) for name in _RUN_OPTIONS})
+        topics = {feed: Topic(name, options.broker, options.group) for feed, name in options.topic}
+        with _parallelism(spark, options.parallelism), fed_from_topics(run, options.input, topics) as run:
+            result = self.job(spark, options.input, *[run] * is_resumable(self.job), **self.parameters)
             if not options.skip_result:
-                results = _results(spark, options.output)
-                results.replace(result, 0 if results.last_batch is None else results.last_batch + 1)
+                _results(spark, options.output).publish(result)
 
 
 def launch(spark: SparkSession, arguments: Sequence[str]) -> None:
@@ -86,11 +88,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
     try:
         request = Launch.from_arguments(sys.argv[1:] if arguments is None else arguments)
-    except UsageError as error:
+        with build_session(request.options.job) as spark:
+            request.execute(spark)
+    except ValueError as error:
         print(f"eventweir: {error}", file=sys.stderr)
         return 2
-    with build_session(request.options.job) as spark:
-        request.execute(spark)
     return 0
 
 
@@ -111,6 +113,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--live", action="store_true", help="keep running and wait for more input")
     parser.add_argument("--interval", type=duration, default=LIVE_INTERVAL, help="the time between live checkpoints")
     parser.add_argument("--files-per-batch", type=count, help="the most input files to take in one micro-batch")
+    parser.add_argument("--any-order", action="store_true", help="accept batches that fall behind earlier ones")
+    parser.add_argument("--max-wait", type=duration, help="how far a feed may lag before the other goes on without it")
+    parser.add_argument(
+        "--topic", type=_feed_and_topic, action="append", default=[], metavar="FEED=TOPIC", help="a topic as a feed"
+    )
+    parser.add_argument("--broker", help="the Kafka broker of the topics; by default topic_messages stands in")
+    parser.add_argument("--group", help="the consumer group for the topics")
+    parser.add_argument("--messages-per-batch", type=count, help="the most messages to take in one micro-batch")
     parser.add_argument("--skip-result", action="store_true", help="only update the job's own tables")
     return parser
 
@@ -152,6 +162,13 @@ def _convert(name: str, text: str, wanted: Any) -> Any:
     return value
 
 
+def _feed_and_topic(text: str) -> tuple[str, str]:
+    feed, _, topic = text.partition("=")
+    if feed not in SCHEMAS or not topic:
+        raise ValueError(text)
+    return feed, topic
+
+
 def _duration(text: str) -> timedelta:
     value = pd.Timedelta(text) if text[-1:].isalpha() else pd.NaT
     if value is pd.NaT:

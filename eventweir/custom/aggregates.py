@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.custom.records import Schema, as_struct, map_tuples, record_maker
+from eventweir.functions import measures as M
 
 MAX_OPEN_ACCUMULATORS = 100_000
 
@@ -39,15 +42,30 @@ class Aggregate(ABC):
         """The values to report."""
 
 
-def aggregate_with(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
+@dataclass(frozen=True)
+class ColumnAggregate:
+    """An aggregate that stays in the JVM: the ``measures`` are its accumulator, and ``result`` is made from them."""
+
+    measures: M.Measures
+    result: Sequence[Column]
+
+
+def aggregate_with(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate | ColumnAggregate) -> DataFrame:
     """The keys and the result of ``aggregate`` for every group of a table. There must be at least one key."""
     return accumulate(rows, keys, aggregate).drop("accumulator")
 
 
 def accumulate(
-    rows: DataFrame, keys: Sequence[str], aggregate: Aggregate, *, carried: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], aggregate: Aggregate | ColumnAggregate, *, carried: DataFrame | None = None
 ) -> DataFrame:
     """Like ``aggregate_with``, but also returns each ``accumulator`` and merges in ``carried`` ones."""
+    if isinstance(aggregate, ColumnAggregate):
+        parts = rows.select(*keys, *M.contributions(aggregate.measures))
+        if carried is not None:
+            parts = parts.unionByName(carried.select(*keys, "accumulator.*"))
+        merged = parts.groupBy(*keys).agg(*M.merges(aggregate.measures))
+        return merged.select(*keys, F.struct(*aggregate.measures).alias("accumulator"), *aggregate.result)
+
     values, width = [name for name in rows.columns if name not in keys], len(keys)
     partial_schema = StructType([rows.schema[key] for key in keys])
     partial_schema.add("accumulator", as_struct(aggregate.accumulator_schema))

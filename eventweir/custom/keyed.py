@@ -1,7 +1,8 @@
 """A caller's stateful logic, run over each key's rows in order.
 
 Spark sorts the rows, spilling if it must, and the logic sees them one at a time, so no key has to fit in
-memory. Logic that can summarise a stretch of rows also has its hot keys split across tasks.
+memory. Logic that can summarise a stretch of rows also has its hot keys split across tasks. Logic that can be
+written as ``ColumnLogic`` is split too, and never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from copy import deepcopy
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -20,12 +22,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from eventweir.custom.records import Schema, as_struct, map_tuples, record_maker
+from eventweir.functions import measures as M
+from eventweir.operators.running import running
 from eventweir.plans.pieces import PIECE, TASK, Pieces, plan_pieces
 
 Emit = Callable[[tuple], None]
 State = tuple | None
 
 
+@dataclass(frozen=True)
+class ColumnLogic:
+    """Logic as column expressions, whose state is measures over the key's earlier rows.
+
+    Each of the ``stages`` gives a row one column per measure: its value before that row, null for a key's first.
+    Later stages may use the columns of earlier ones. ``output`` makes the results from the rows with all of them.
+    """
+
+    stages: Sequence[M.Measures]
+    output: Callable[[DataFrame], DataFrame]
+
+    @property
+    def measures(self) -> M.Measures:
+        return {name: measure for stage in self.stages for name, measure in stage.items()}
+
+    def with_state(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows with the columns of all stages, starting from the ``carried`` keys and measures."""
+        pieces = plan_pieces(rows, keys, order) if keys else None
+        for stage in self.stages:
+            rows = running(rows, keys, order, stage, carried=carried, exclusive=True, pieces=pieces)
+        return rows
+
+
 class KeyedLogic(ABC):
     """Logic with state per key. Keys, rows, states and outputs are tuples; rows have named fields.
 
@@ -40,6 +69,12 @@ class KeyedLogic(ABC):
     def step(self, key: tuple, state: State, row: tuple, emit: Emit) -> State:
         """Take in one row, ``emit`` any number of outputs and return the new state, which starts as ``None``."""
 
+    def setup(self) -> None:
+        """Open what the logic needs. Each task has its own copy of the logic, and calls this once, first."""
+
+    def teardown(self) -> None:
+        """Release what ``setup`` opened. A task calls this last, also if it fails."""
+
 
 class SplittableLogic(KeyedLogic):
     """Logic whose effect on the state can be worked out for a stretch of rows before the state is known."""
@@ -99,6 +134,14 @@ class AssociativeReduce(RollingReduce, SplittableLogic):
         return self._fold(state, self._record(summary))
 
 
+def best_so_far(merit: Sequence[Column], columns: Sequence[str]) -> ColumnLogic:
+    """A rolling reduce in the JVM that keeps the row of the greatest ``merit``. It emits as ``RollingReduce``."""
+    row = F.struct(*columns).alias("row")
+    entry = F.struct(*(value.alias(f"merit_{place}") for place, value in enumerate(merit)), row)
+    result = F.greatest("_best", entry)["row"].alias("result")
+    return ColumnLogic([{"_best": M.highest(entry)}], lambda rows: rows.select(row, result))
+
+
 def connect(first: DataFrame, second: DataFrame) -> DataFrame:
     """The rows of two feeds of any shape, told apart by ``feed_no``, 0 or 1, which can also order ties."""
     return first.withColumn("feed_no", F.lit(0)).unionByName(
@@ -106,8 +149,12 @@ def connect(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
-def process_keyed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], logic: KeyedLogic) -> DataFrame:
+def process_keyed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], logic: KeyedLogic | ColumnLogic
+) -> DataFrame:
     """Everything that ``logic`` emits over a table. ``order`` names non-null integer or timestamp columns."""
+    if isinstance(logic, ColumnLogic):
+        return logic.output(logic.with_state(rows, keys, order))
     return outputs_of(scan_keyed(rows, keys, order, logic))
 
 
@@ -147,7 +194,7 @@ def _summarize_pieces(placed: DataFrame, pieces: Pieces, order: Sequence[str], l
             yield *piece, pickle.dumps(logic.summarize(piece[:-1], (record(member[:-1]) for member in members)))
 
     ordered = _pieces_in_order(placed.select(*columns, PIECE), pieces, order)
-    return map_tuples(ordered, summarize, _piece_schema(placed, pieces.keys).add("summary", "binary"))
+    return _map_opened(logic, ordered, summarize, _piece_schema(placed, pieces.keys).add("summary", "binary"))
 
 
 def _starting_states(
@@ -170,7 +217,7 @@ def _starting_states(
 
     by_key = _with_seeds(summaries, seeds, state_schema).repartition(*(keys or [1]))
     ordered = by_key.sortWithinPartitions(*keys, PIECE, F.isnotnull("summary"))
-    return map_tuples(ordered, chain, _piece_schema(summaries, keys).add("state", state_schema))
+    return _map_opened(logic, ordered, chain, _piece_schema(summaries, keys).add("state", state_schema))
 
 
 def _run_pieces(
@@ -199,7 +246,19 @@ def _run_pieces(
     # Seeds have no order values, and nulls sort first.
     ordered = _pieces_in_order(_with_seeds(placed.select(*columns, PIECE), seeds, state_schema), pieces, order)
     ending = _piece_schema(placed, pieces.keys).add("state", state_schema)
-    return map_tuples(ordered, run, StructType().add("output", as_struct(logic.output_schema)).add("ending", ending))
+    schema = StructType().add("output", as_struct(logic.output_schema)).add("ending", ending)
+    return _map_opened(logic, ordered, run, schema)
+
+
+def _map_opened(logic: KeyedLogic, rows: DataFrame, transform: Callable, schema: StructType) -> DataFrame:
+    def run_task(tuples):
+        logic.setup()
+        try:
+            yield from transform(tuples)
+        finally:
+            logic.teardown()
+
+    return map_tuples(rows, run_task, schema)
 
 
 def _with_seeds(rows: DataFrame, seeds: DataFrame | None, state_schema: StructType) -> DataFrame:

@@ -18,6 +18,7 @@ from eventweir.jobs.shop import (
     feeds,
     lateness,
     predictions,
+    reports,
     traffic,
     tuning,
     users,
@@ -25,7 +26,7 @@ from eventweir.jobs.shop import (
 
 _MODULES = (
     *(registrations, ingest, players, matches),
-    *(traffic, lateness, feeds, alerts, users, carts, correlation, audience, predictions, tuning),
+    *(traffic, lateness, feeds, alerts, users, carts, correlation, audience, predictions, reports, tuning),
     *(topics, people, lines),
     arithmetic,
 )

@@ -18,8 +18,8 @@ from eventweir.schemas import (
     PLAYER_REGISTERED,
 )
 from eventweir.sinks.fanout import fan_out, part_to
-from eventweir.streaming.dedup import first_deliveries
-from eventweir.streaming.run import Run
+from eventweir.streaming.dedup import once_per_position
+from eventweir.streaming.run import Run, resumable
 
 
 @dataclass(frozen=True)
@@ -51,13 +51,13 @@ _LOG_LINE = (
 )
 
 
+@resumable
 def server_variant_tables(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Split the server's feed into one table per event type, holding only that type's fields and the entity id.
 
     Events of an unknown type, without a time or with an incomplete id go whole to the table ``quarantine``.
     The result is an overview of the stored events.
     """
-    run = run or Run.scratch(spark)
     entity_id = F.coalesce(*(F.when(is_type(name), variant.entity_id()) for name, variant in VARIANTS.items()))
     events = run.stream(data_dir, "server_events").withColumn("entity_id", entity_id)
     is_complete = F.expr("entity_id IS NOT NULL AND ts IS NOT NULL")
@@ -71,20 +71,20 @@ def server_variant_tables(spark: SparkSession, data_dir: str, run: Run | None =
     return reduce(DataFrame.unionByName, (_overview(name, table.read()) for name, table in tables.items()))
 
 
+@resumable
 def server_log_ingest(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Parse the server's log lines into the table ``events``; all other lines go to ``quarantine``.
 
     A line that is delivered again, even much later, counts once.
     """
-    run = run or Run.scratch(spark)
     place = ["file_name", "line_no"]
-    new_lines = first_deliveries(run.stream(data_dir, "server_log_lines"), [*place, "line_text"])
     events, is_event = run.table("events"), F.col("is_event")
     store = fan_out(
         part_to(events, is_event, [*place, "ts", "event_type", "entity_uuid", "nickname"]),
         part_to(run.table("quarantine"), ~is_event, [*place, "line_text"]),
     )
-    run.each_update(parse_log_lines(new_lines), store)
+    step = once_per_position(run, *place, lambda lines, batch_id: store(parse_log_lines(lines), batch_id))
+    run.each_batch(run.stream(data_dir, "server_log_lines"), step)
     return events.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
-from eventweir.functions.time import MINUTE, micros_between
+from eventweir.functions.time import MINUTE, micros_between, utc_date
 from eventweir.operators.components import connected_components
 from eventweir.operators.joins import as_of_join
 from eventweir.operators.keys import earliest_per_key
@@ -18,15 +18,17 @@ from eventweir.plans.lineage import materialize
 from eventweir.schemas import GAME_FINISHED, GAME_STARTED, PLAYER_LOOKING
 from eventweir.sinks.tables import KeyedTable
 from eventweir.sources.tables import read_table
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, resumable
 
+DIMENSIONS = ("region_id", "map_id", "game_type")
 
+
+@resumable
 def game_durations(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Pair each game's earliest start with its earliest finish, and report its length or what is wrong.
 
     Both halves are merged into the table ``games`` as they come, in either order, so unpaired games show too.
     """
-    run = run or Run.scratch(spark)
     measures = {
         "start": M.lowest(F.when(is_type(GAME_STARTED), F.struct("ts", "seq", "game_type", "region_id"))),
         "finished_ts": M.lowest(F.when(is_type(GAME_FINISHED), F.col("ts"))),
@@ -44,6 +46,33 @@ def game_durations(spark: SparkSession, data_dir: str, run: Run | None = None) -
     return judged.withColumn("duration_us", F.when(duration >= 0, duration))
 
 
+@resumable
+def game_daily_report(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Store each date's games, players and mean game length, overall and by region, map and type, in ``report``.
+
+    A game counts on the date of its earliest start, and is complete if its earliest finish is not before that. Each
+    run replaces the table, which has a folder per date.
+    """
+    events = read_table(spark, data_dir, "server_events").where(is_type(GAME_STARTED, GAME_FINISHED))
+    start = F.min(F.when(is_type(GAME_STARTED), F.struct("ts", "seq", "player_ids", *DIMENSIONS))).alias("start")
+    finish = F.min(F.when(is_type(GAME_FINISHED), F.col("ts"))).alias("finished_ts")
+    games = events.dropna(subset=["game_id", "ts"]).groupBy("game_id").agg(start, finish).dropna(subset="start")
+
+    # A game has a row per player, or one without any, and only the first of them counts for the game itself.
+    seats = games.select("start.*", "finished_ts", F.posexplode_outer("start.player_ids").alias("seat", "player_id"))
+    is_first, length = F.expr("coalesce(seat, 0) = 0"), micros_between("ts", "finished_ts")
+    seconds = F.when(is_first & (length >= 0), length / 1e6)
+    values = ", ".join(["'all', NULL", *(f"'{name}', {name}" for name in DIMENSIONS)])
+    cells = seats.selectExpr("*", f"stack({len(DIMENSIONS) + 1}, {values}) AS (dimension, dimension_value)")
+    report = cells.groupBy(utc_date("ts").alias("game_date"), "dimension", "dimension_value").agg(
+        F.count_if(is_first).alias("games"),
+        F.count(seconds).alias("complete_games"),
+        F.count_distinct("player_id").alias("players"),
+        F.avg(seconds).alias("mean_seconds"),
+    )
+    return run.publish(report, "report", partition_by=["game_date"])
+
+
 def matchmaking_waits(spark: SparkSession, data_dir: str, *, lookback: timedelta = 10 * MINUTE) -> DataFrame:
     """Measure how long each player of a game waited from their latest search for that type of game to its start."""
     events = read_table(spark, data_dir, "server_events")

@@ -5,33 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.custom.keyed import KeyedLogic, SplittableLogic
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
 from eventweir.functions.time import MINUTE, micros_between, utc_date, window_start
 from eventweir.operators.funnels import funnel, retention
 from eventweir.operators.running import running, with_previous
-from eventweir.plans.lineage import materialize
+from eventweir.operators.versions import with_valid_to
+from eventweir.plans.lineage import cached, materialize
 from eventweir.schemas import GAME_STARTED, PLAYER_LOOKING, PLAYER_OFFLINE, PLAYER_ONLINE, PLAYER_REGISTERED
-from eventweir.sinks.tables import KeyedTable
+from eventweir.sinks.tables import KeyedTable, with_batch_id
 from eventweir.sources.tables import read_table
+from eventweir.streaming.custom import stream_keyed
 from eventweir.streaming.replay import replay
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, reading_once, resumable
 
+PLAYER = ["player_id"]
+PLAYER_EVENTS = (PLAYER_REGISTERED, PLAYER_ONLINE, PLAYER_LOOKING, PLAYER_OFFLINE)
 
+
+@resumable
 def player_latest_state(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep each player's latest status and nickname, and their first registration, in the table ``players``.
 
     Each value is stored with the time of its event, so an old event that arrives late never replaces a newer one.
     """
-    run = run or Run.scratch(spark)
     measures = {
         "latest": M.highest(F.struct("ts", "seq", "event_type")),
         "named": M.highest(F.when(F.isnotnull("nickname"), F.struct("ts", "seq", "nickname"))),
         "registered_ts": M.lowest(F.when(is_type(PLAYER_REGISTERED), F.col("ts"))),
     }
     events = run.stream(data_dir, "server_events").dropna(subset=["player_id", "ts"])
-    events = events.where(is_type(PLAYER_REGISTERED, PLAYER_ONLINE, PLAYER_LOOKING, PLAYER_OFFLINE))
-    players = KeyedTable.folding(run.table("players"), ["player_id"], measures)
+    events = events.where(is_type(*PLAYER_EVENTS))
+    players = KeyedTable.folding(run.table("players"), PLAYER, measures)
     run.each_batch(events.select("player_id", *M.contributions(measures)), players.merge)
     return players.read().selectExpr(
         "player_id", "latest.event_type AS last_event_type", "latest.ts AS last_ts", "named.nickname", "registered_ts"
@@ -43,6 +49,84 @@ def player_latest_state_resumed(spark: SparkSession, data_dir: str, *, deliverie
     return replay(spark, data_dir, "server_events", player_latest_state, by="seq", deliveries=deliveries)
 
 
+@resumable
+def player_nickname_history(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Keep each player's nicknames with their periods of validity in the table ``history``.
+
+    An event of any age can split, move or remove a version, so every sighting of a nickname is kept as state. A
+    batch rebuilds the versions of the players that it mentions, and of no others.
+    """
+    version = [*PLAYER, "valid_from"]
+    sightings = KeyedTable.keeping_latest(run.state("sightings", lookup_keys=PLAYER), version, ["seq"])
+    history = KeyedTable.keeping_latest(run.table("history", lookup_keys=PLAYER), version, ["batch_id", "holds"])
+
+    @reading_once
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        sightings.merge(batch, batch_id)
+        players = batch.select(*PLAYER)
+        chained = with_previous(sightings.before(batch_id + 1, keys_of=players), PLAYER, ["valid_from"], ["nickname"])
+        with cached(chained.where("NOT nickname <=> previous.nickname").select(*version, "nickname")) as openings:
+            changes = with_valid_to(openings, PLAYER).withColumn("holds", F.lit(True))
+            if (stored := history.before(batch_id, keys_of=players)) is not None:
+                changes = changes.unionByName(stored.where("holds").withColumn("holds", F.lit(False)).drop("batch_id"))
+            history.merge(with_batch_id(changes, batch_id), batch_id)
+
+    events = run.stream(data_dir, "server_events").where(is_type(PLAYER_REGISTERED, PLAYER_ONLINE, PLAYER_OFFLINE))
+    run.each_batch(events.selectExpr("player_id", "ts AS valid_from", "seq", "nickname").dropna(), revise)
+    return history.read().where("holds").select("player_id", "nickname", "valid_from", "valid_to")
+
+
+def player_nickname_history_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 3) -> DataFrame:
+    """Run ``player_nickname_history`` over the stored feed in several deliveries, restarting it for each."""
+    return replay(spark, data_dir, "server_events", player_nickname_history, by="seq", deliveries=deliveries)
+
+
+class LifecycleCheck(SplittableLogic):
+    """Emits each event that may not follow its player's previous one. Each task loads the allowed steps once."""
+
+    state_schema = "previous_type string, violations bigint"
+    output_schema = "seq bigint, player_id string, event_type string, previous_type string, violations bigint"
+
+    def setup(self):
+        self._may_follow = {
+            PLAYER_REGISTERED: {None},
+            PLAYER_ONLINE: {PLAYER_REGISTERED, PLAYER_OFFLINE},
+            PLAYER_LOOKING: {PLAYER_ONLINE, PLAYER_LOOKING},
+            PLAYER_OFFLINE: {PLAYER_ONLINE, PLAYER_LOOKING},
+        }
+
+    def teardown(self):
+        del self._may_follow
+
+    def step(self, key, state, row, emit):
+        previous, violations = state or (None, 0)
+        if previous not in self._may_follow[row.event_type]:
+            violations += 1
+            emit((row.seq, row.player_id, row.event_type, previous, violations))
+        return row.event_type, violations
+
+    def summarize(self, key, rows):
+        """Only the first event of a stretch depends on the past."""
+        first = next(rows).event_type
+        state = first, 0
+        for row in rows:
+            state = self.step(key, state, row, lambda output: None)
+        return first, *state
+
+    def advance(self, key, state, summary):
+        (previous, violations), (first, last, within) = state or (None, 0), summary
+        return last, violations + (previous not in self._may_follow[first]) + within
+
+
+@resumable
+def player_lifecycle_violations(
+    spark: SparkSession, data_dir: str, run: Run | None = None, logic: KeyedLogic | None = None
+) -> DataFrame:
+    """Flag player events that arrive out of their allowed sequence, through keyed logic with setup and teardown."""
+    events = run.stream(data_dir, "server_events").where(is_type(*PLAYER_EVENTS)).dropna(subset=PLAYER)
+    return stream_keyed(events.select("seq", *PLAYER, "event_type"), run, PLAYER, ["seq"], logic or LifecycleCheck())
+
+
 def player_online_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each player's periods online from log-ins and log-outs that may be repeated or missing.
 
@@ -50,7 +134,7 @@ def player_online_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     and the stretch's log-out, if any, closes it.
     """
     log_outs_before = {"stretch": M.count(~F.col("is_online"))}
-    numbered = running(_presence(spark, data_dir), ["player_id"], ["ts", "seq"], log_outs_before, exclusive=True)
+    numbered = running(_presence(spark, data_dir), PLAYER, ["ts", "seq"], log_outs_before, exclusive=True)
     stretches = numbered.fillna({"stretch": 0}).groupBy("player_id", "stretch")
     spells = stretches.agg(
         F.expr("min(struct(ts, seq)) FILTER (WHERE is_online) AS opening"),
@@ -67,7 +151,7 @@ def player_online_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many players are online at once: the peak and the closing number of each minute with activity."""
-    changes = with_previous(_presence(spark, data_dir), ["player_id"], ["ts", "seq"], ["is_online"])
+    changes = with_previous(_presence(spark, data_dir), PLAYER, ["ts", "seq"], ["is_online"])
     net_change = F.expr("sum(int(is_online) - int(coalesce(previous.is_online, false))) AS change")
     instants = materialize(changes.groupBy("ts").agg(net_change))
     levels = running(instants, [], ["ts"], {"online": M.total("change")})

@@ -16,7 +16,7 @@ from eventweir.operators.windows import aggregate_windows
 from eventweir.plans.lineage import materialize
 from eventweir.schemas import PLAYER_REGISTERED
 from eventweir.sources.tables import read_table
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, resumable
 from eventweir.streaming.sessions import stream_sessions
 from eventweir.streaming.triggers import stream_count_trigger
 
@@ -36,6 +36,7 @@ def registrations_tumbling(
     return registrations_sliding(spark, data_dir, run, size=size, slide=size, disorder=disorder)
 
 
+@resumable
 def registrations_sliding(
     spark: SparkSession,
     data_dir: str,
@@ -46,13 +47,13 @@ def registrations_sliding(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Count player registrations in overlapping windows of event time, one starting every ``slide``."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "server_events")
     registrations = F.count_if(is_type(PLAYER_REGISTERED)).alias("registrations")
     counts = aggregate_windows(events, "ts", size, [registrations], slide=slide, disorder=run.tolerance(disorder))
     return run.keep_current(counts, "windows", ["window_start"])
 
 
+@resumable
 def event_type_tumbling_counts(
     spark: SparkSession,
     data_dir: str,
@@ -62,12 +63,12 @@ def event_type_tumbling_counts(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Count the server's events per type, known or not, in back-to-back windows of event time."""
-    run = run or Run.scratch(spark)
     events, count = run.stream(data_dir, "server_events"), F.count("*").alias("events")
     counts = aggregate_windows(events, "ts", size, [count], keys=["event_type"], disorder=run.tolerance(disorder))
     return run.keep_current(counts, "windows", ["event_type", "window_start"])
 
 
+@resumable
 def busiest_registration_window(
     spark: SparkSession,
     data_dir: str,
@@ -87,13 +88,13 @@ def busiest_registration_window(
     def leaders(windows: DataFrame) -> DataFrame:
         return windows.orderBy(F.desc("registrations"), "window_start").limit(places)
 
-    run = run or Run.scratch(spark)
     registered = run.stream(data_dir, "server_events").where(is_type(PLAYER_REGISTERED))
     count = F.count("*").alias("registrations")
     counts = aggregate_windows(registered, "ts", size, [count], slide=slide, disorder=run.tolerance(disorder))
     return leaders(run.keep_current(counts, "leaders", ["window_start"], shortlist=leaders))
 
 
+@resumable
 def registrations_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -103,7 +104,6 @@ def registrations_sessions(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Find server-wide bursts of events at most ``gap`` apart, and count the events and registrations of each."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "server_events").select("ts", "event_type")
     measures = _activity()
     bursts = stream_sessions(events, run, [], "ts", gap, measures, disorder=run.tolerance(disorder)).all()
@@ -111,11 +111,11 @@ def registrations_sessions(
     return bursts.select(*bounds, *measures)
 
 
+@resumable
 def registrations_every_ten_events(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, every: int = 10
 ) -> DataFrame:
     """Report the total number of registrations so far at every tenth event to arrive."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "server_events").select("seq", "event_type")
     measures = {"registrations": M.count(is_type(PLAYER_REGISTERED))}
     return stream_count_trigger(events, run, [], ["seq"], every, measures).select("firing", "seq", "registrations")

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from eventweir.sinks.custom import through_sink
 from eventweir.sinks.text import LineFileSink
 from eventweir.sources.text import read_lines, stream_lines
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, resumable
 
 
+@resumable
 def text_folder_ingest(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Store each line of the text files that arrive in ``data_dir``, and count how often each line came.
 
     Every file is read once, also across restarts.
     """
-    run = run or Run.scratch(spark)
     return _count_lines(run.to_files(stream_lines(spark, data_dir, run.files_per_batch), "lines"))
 
 
+@resumable
 def line_writer_sink(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Write the server's log lines to text files through a user-written sink, and count the lines read back."""
-    run = run or Run.scratch(spark)
     folder = f"{run.output}/lines"
     lines = run.stream(data_dir, "server_log_lines").select("line_text")
     run.each_batch(lines, through_sink(LineFileSink(folder), run.state("receipts")))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventweir.functions.events import is_type
 from eventweir.functions.text import decode_fields, decode_utf8, encode_fields, parse_digits, parse_int
 from eventweir.operators.transforms import first_match
-from eventweir.schemas import CART_ADD, CART_REMOVE
+from eventweir.schemas import CART_ADD, CART_REMOVE, SCHEMAS
 
 OK = "ok"
 POSITION = ["partition_id", "log_offset"]
@@ -61,3 +62,24 @@ def decode_cart_events(messages: DataFrame) -> DataFrame:
         "bad_time": F.isnull("ts"),
     }
     return decoded.withColumn("status", first_match(faults, OK)).drop("_fields")
+
+
+def decode_feed(messages: DataFrame, feed: str) -> DataFrame:
+    """Add the columns of ``feed`` and a ``status``. The broker's time and position give ``ingest_ts`` and ``seq``.
+
+    ``seq`` rises within a partition, and is unique in a topic of up to 65,536 of them.
+    """
+    numbered = messages.withColumn("seq", F.expr("shiftleft(log_offset, 16) ^ partition_id"))
+    if feed in ("cart_events", "cart_file_events"):
+        return decode_cart_events(numbered)
+    if feed == "people":
+        return decode_people(numbered)
+
+    fields = StructType([field for field in StructType.fromDDL(SCHEMAS[feed]) if field.name not in numbered.columns])
+    record = F.from_json(decode_utf8(F.col("payload")), StructType(list(fields)).add("_corrupt_record", "string"))
+    faults = {"bad_json": F.expr("_record IS NULL OR _record._corrupt_record IS NOT NULL")}
+    if "event_type" in fields.names:
+        faults["no_type"] = F.isnull("_record.event_type")
+    values = [F.col("_record")[name].alias(name) for name in fields.names]
+    status = first_match(faults, OK).alias("status")
+    return numbered.withColumn("_record", record).select(*numbered.columns, *values, status)

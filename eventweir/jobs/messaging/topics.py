@@ -7,11 +7,14 @@ message is identified by its partition and offset, and counts once however often
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
+from eventweir.functions.time import HOUR
+from eventweir.jobs.messaging.landing import fed_from_topics
 from eventweir.jobs.messaging.payloads import (
     OK,
     POSITION,
@@ -20,20 +23,24 @@ from eventweir.jobs.messaging.payloads import (
     decode_people,
     decode_text,
 )
+from eventweir.operators.keys import latest_per_key
 from eventweir.operators.series import audit_sequence
+from eventweir.operators.windows import aggregate_windows
 from eventweir.sinks.fanout import fan_out, part_to
-from eventweir.sinks.tables import KeyedTable
+from eventweir.sinks.tables import KeyedTable, with_batch_id
+from eventweir.sinks.topics import recorded_publisher
 from eventweir.sources.segment_log import SegmentLog
 from eventweir.sources.sharded_log import read_log
 from eventweir.sources.tables import read_table
-from eventweir.sources.topics import DEFAULT_GROUP, Topic, read_topic
-from eventweir.streaming.dedup import first_deliveries
+from eventweir.sources.topics import Topic, read_topic
+from eventweir.streaming.dedup import once_per_position
 from eventweir.streaming.replay import replay
-from eventweir.streaming.run import BatchStep, Run
+from eventweir.streaming.run import BatchStep, Run, resumable
 
 _QUARANTINED = [*POSITION, "payload", "status"]
 
 
+@resumable
 def topic_strings_read(
     spark: SparkSession,
     data_dir: str,
@@ -41,15 +48,15 @@ def topic_strings_read(
     *,
     topic: str = "events",
     broker: str | None = None,
-    group: str = DEFAULT_GROUP,
+    group: str | None = None,
 ) -> DataFrame:
     """Deliver each message of a topic as text, from the earliest offset on. Malformed bytes become U+FFFD."""
-    run = run or Run.scratch(spark)
     texts = run.table("messages")
     consume(run, Topic(topic, broker, group), data_dir, decode_text, texts.append)
     return texts.read()
 
 
+@resumable
 def topic_people_decode(
     spark: SparkSession,
     data_dir: str,
@@ -57,7 +64,7 @@ def topic_people_decode(
     *,
     topic: str = "people",
     broker: str | None = None,
-    group: str = DEFAULT_GROUP,
+    group: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Decode ``name,age`` messages into the table ``people``, and show the status of every message.
@@ -65,7 +72,6 @@ def topic_people_decode(
     Bad messages go to ``quarantine`` with their raw payload. If ``strict``, the first batch that holds one fails
     the job before anything of it is stored.
     """
-    run = run or Run.scratch(spark)
     people, quarantine, is_ok = run.table("people"), run.table("quarantine"), F.col("status") == OK
     store = fan_out(
         *([_refuse_bad_messages] if strict else []),
@@ -76,6 +82,7 @@ def topic_people_decode(
     return people.read().unionByName(quarantine.read().drop("payload"), allowMissingColumns=True)
 
 
+@resumable
 def topic_cart_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -83,10 +90,9 @@ def topic_cart_ingest(
     *,
     topic: str = "events",
     broker: str | None = None,
-    group: str = DEFAULT_GROUP,
+    group: str | None = None,
 ) -> DataFrame:
     """Land valid cart messages as typed rows in the table ``events``, and all others, raw, in ``quarantine``."""
-    run = run or Run.scratch(spark)
     events, is_ok = run.table("events"), F.col("status") == OK
     store = fan_out(
         part_to(events, is_ok, [*POSITION, "event_type", "user_id", "sku", "quantity", "ts"]),
@@ -101,6 +107,7 @@ def topic_cart_ingest_resumed(spark: SparkSession, data_dir: str, *, deliveries:
     return replay(spark, data_dir, "topic_messages", topic_cart_ingest, by="ingest_ts", deliveries=deliveries)
 
 
+@resumable
 def topic_people_to_store(
     spark: SparkSession,
     data_dir: str,
@@ -108,13 +115,12 @@ def topic_people_to_store(
     *,
     topic: str = "people",
     broker: str | None = None,
-    group: str = DEFAULT_GROUP,
+    group: str | None = None,
 ) -> DataFrame:
     """Keep the latest age and the number of messages per name in the table ``people``.
 
     Messages that do not decode or have an empty name go, raw, to ``quarantine``.
     """
-    run = run or Run.scratch(spark)
     measures = {"latest": M.highest(F.struct("ingest_ts", *POSITION, "age")), "messages": M.count()}
     people, is_ok = KeyedTable.folding(run.table("people"), ["name"], measures), F.col("status") == OK
 
@@ -131,6 +137,46 @@ def topic_people_to_store_resumed(spark: SparkSession, data_dir: str, *, deliver
     return replay(spark, data_dir, "topic_messages", topic_people_to_store, by="ingest_ts", deliveries=deliveries)
 
 
+@resumable
+def topic_cart_totals_relay(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    topic: str = "events",
+    totals_topic: str = "cart-totals",
+    broker: str | None = None,
+    group: str | None = None,
+    size: timedelta = HOUR,
+    disorder: timedelta | None = None,
+) -> DataFrame:
+    """Total the cart events of one topic per hour and type, and publish every new total to another topic.
+
+    A message is keyed by its window and type, so the latest one counts; those of open windows are published too. The
+    table ``published`` records the messages, and the result is read back from it.
+    """
+    published = run.table("published")
+    publish = recorded_publisher(Topic(totals_topic, broker), published)
+    with fed_from_topics(run, data_dir, {"cart_events": Topic(topic, broker, group)}) as run:
+        events = run.stream(data_dir, "cart_events")
+        sums = F.count("*").alias("events"), F.sum("quantity").alias("units")
+        totals = aggregate_windows(events, "ts", size, sums, keys=["event_type"], disorder=run.tolerance(disorder))
+        key = "unix_millis(window_start) AS start_ms, event_type"
+        messages = totals.selectExpr(
+            f"binary(to_json(struct({key}))) AS key", f"binary(to_json(struct({key}, events, units))) AS payload"
+        )
+        run.each_update(messages, lambda updates, batch_id: publish(with_batch_id(updates, batch_id), batch_id))
+
+    total = F.from_json(F.expr("string(payload)"), "start_ms bigint, event_type string, events bigint, units bigint")
+    current = latest_per_key(published.read(), ["key"], ["batch_id"]).select(total.alias("total")).select("total.*")
+    return current.select(F.timestamp_millis("start_ms").alias("window_start"), "event_type", "events", "units")
+
+
+def topic_cart_totals_relay_resumed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+    """Run ``topic_cart_totals_relay`` over the stored messages with a stop and restart midway."""
+    return replay(spark, data_dir, "topic_messages", topic_cart_totals_relay, by="ingest_ts", deliveries=deliveries)
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each partition of the consumed topics for offsets that are missing or were read more than once."""
     audit = audit_sequence(read_table(spark, data_dir, "topic_messages"), ["topic", "partition_id"], "log_offset")
@@ -138,6 +184,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.withColumnsRenamed(names)
 
 
+@resumable
 def segment_log_ingest(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, readers: int | None = None
 ) -> DataFrame:
@@ -145,7 +192,6 @@ def segment_log_ingest(
 
     Each run takes up every shard where the last one stopped. The result sums up what each shard has delivered.
     """
-    run = run or Run.scratch(spark)
     delivered = run.to_files(read_log(spark, SegmentLog(data_dir), readers), "messages")
     return delivered.groupBy("topic", "partition_id").agg(
         F.count("*").alias("messages"),
@@ -157,12 +203,12 @@ def segment_log_ingest(
 
 def consume(run: Run, topic: Topic, data_dir: str, decode: Callable[[DataFrame], DataFrame], store: BatchStep) -> None:
     """``decode`` each message of the topic once, and ``store`` the results batch by batch."""
-    messages = read_topic(run.spark, topic, data_dir, run.files_per_batch)
+    messages = read_topic(run.spark, topic, data_dir, run.files_per_batch, run.messages_per_batch)
     if topic.broker:
         # The checkpoint holds the broker's offsets, so nothing is read twice and no state is needed.
         run.each_batch(decode(messages), store)
     else:
-        run.each_update(decode(first_deliveries(messages, messages.columns)), store)
+        run.each_batch(messages, once_per_position(run, *POSITION, lambda new, batch_id: store(decode(new), batch_id)))
 
 
 def _refuse_bad_messages(decoded: DataFrame, batch_id: int) -> None:

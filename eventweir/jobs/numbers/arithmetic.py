@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.custom.rows import flat_map_rows, map_rows
 from eventweir.functions import measures as M
-from eventweir.operators.transforms import first_match
+from eventweir.operators.transforms import first_match, range_blocks
 from eventweir.sinks.text import lines_per_writer
 from eventweir.sources.tables import read_table
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, resumable
 from eventweir.streaming.running import RunningTotals
 
 
@@ -34,11 +35,11 @@ def describe_evens(numbers: DataFrame) -> DataFrame:
     )
 
 
+@resumable
 def numbers_expand_to_text(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, writers: int = 3
 ) -> DataFrame:
     """Write each number and its successor as lines of text, one file per writer, and count the lines read back."""
-    run = run or Run.scratch(spark)
     values = run.stream(data_dir, "number_feed").dropna().selectExpr("explode(array(n, bigint(n) + 1)) AS value")
     files = run.table("lines", format="text")
     run.each_batch(values, lambda batch, batch_id: files.append(lines_per_writer(batch, "value", writers), batch_id))
@@ -50,18 +51,18 @@ def fizzbuzz_label(n: Column) -> Column:
     return first_match({"fizzbuzz": n % 15 == 0, "fizz": n % 3 == 0, "buzz": n % 5 == 0}, otherwise=n.cast("string"))
 
 
+@resumable
 def fizzbuzz_file_sink(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, label: str = "fizzbuzz"
 ) -> DataFrame:
     """Stream the numbers with one label to text files, exactly once, and count the lines read back."""
-    run = run or Run.scratch(spark)
     chosen = run.stream(data_dir, "number_feed").where(fizzbuzz_label(F.col("n")) == label)
     return _count_numbers(run.to_files(chosen.selectExpr("string(n) AS value"), "lines", format="text"), "n")
 
 
+@resumable
 def parity_running_sum(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep one running sum for even numbers and one for odd numbers, and report it after every number."""
-    run = run or Run.scratch(spark)
     numbers = run.stream(data_dir, "number_feed").dropna().selectExpr("seq", "n", "n % 2 = 0 AS is_even")
     return run.append_each(numbers, "sums", RunningTotals(run, ["is_even"], ["seq"], {"running_sum": M.total("n")}))
 
@@ -83,13 +84,20 @@ def scale_numbers(numbers: DataFrame, multiplier: int) -> DataFrame:
 
 def numbers_range_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each number into all positive numbers below it, through a caller-supplied rule."""
-    return flat_map_rows(read_table(spark, data_dir, "number_feed").dropna(), numbers_below, "seq bigint, value int")
+    return numbers_below(read_table(spark, data_dir, "number_feed"))
 
 
-def numbers_below(row: tuple) -> Iterator[tuple[int, int]]:
-    """The row's ``seq`` with each number from 1 up to its ``n``, excluded."""
-    seq = row.seq
-    return ((seq, value) for value in range(1, row.n))
+def numbers_below(numbers: DataFrame) -> DataFrame:
+    """For a table or stream, each ``seq`` with every ``value`` from 1 up to its ``n``, excluded.
+
+    The rule gets a huge number in blocks, so that many tasks share it.
+    """
+
+    def count_through(row: tuple) -> Iterator[tuple[int, int]]:
+        return zip(repeat(row.seq), range(row.block_first, row.block_last + 1))
+
+    blocks = range_blocks(numbers, F.col("n").cast("long") - 1).drop("n")
+    return flat_map_rows(blocks, count_through, "seq bigint, value int")
 
 
 def _count_numbers(lines: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,42 +14,74 @@ from eventweir.functions.time import HOUR, shift
 from eventweir.operators.keys import latest_per_key
 from eventweir.operators.versions import with_valid_to, with_version_in_force
 from eventweir.plans.lineage import materialize
-from eventweir.schemas import CART_ADD
+from eventweir.schemas import CART_ADD, CART_REMOVE
 from eventweir.sources.tables import read_table
 from eventweir.streaming.clock import Instant
-from eventweir.streaming.joins import stream_with_rules
 from eventweir.streaming.progress import ProgressLog
 from eventweir.streaming.replay import replay
-from eventweir.streaming.run import Run, reading_once
+from eventweir.streaming.rules import Handler, stream_with_named_rules, stream_with_rules
+from eventweir.streaming.run import Run, reading_once, resumable
 from eventweir.streaming.running import RunningTotals
 from eventweir.streaming.sessions import stream_sessions
 
 # The text of a warning: user, quantity, product and threshold.
 WARNING = "User %s attempting to purchase %s items of %s when threshold is %s"
+ADD_LIMIT, REMOVE_LIMIT = "add-limit", "remove-limit"
 
 
+@resumable
 def quantity_alerts(spark: SparkSession, data_dir: str, run: Run | None = None, *, threshold: int = 2) -> DataFrame:
     """Warn whenever a user adds more than ``threshold`` units of a product to the cart."""
-    run = run or Run.scratch(spark)
     large = run.stream(data_dir, "cart_events").where(_adds_more_than(threshold))
     message = F.format_string(WARNING, "user_id", "quantity", "sku", F.lit(threshold)).alias("message")
     return run.to_files(large.select("seq", "user_id", "sku", "quantity", message), "alerts")
 
 
+@resumable
 def changing_threshold_alerts(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, initial_threshold: int = 0
 ) -> DataFrame:
-    """Warn about additions above the threshold that a control stream had set when they arrived."""
+    """Warn about additions above the threshold that a control stream had set when they arrived.
+
+    Warnings after the latest change are provisional. A change without a threshold alters nothing, but settles them.
+    """
 
     def warnings(adds: DataFrame) -> DataFrame:
         exceeding = adds.fillna({"threshold": initial_threshold}).where("quantity > threshold")
         return exceeding.select("seq", "user_id", "sku", "quantity", "threshold")
 
-    run = run or Run.scratch(spark)
-    events, thresholds = run.streams_in_step(data_dir, "cart_events", "thresholds")
-    adds = events.where(is_type(CART_ADD)).drop("event_type", "ts")
-    changes = thresholds.dropna(subset="threshold").withColumnRenamed("seq", "change_seq")
-    return stream_with_rules(adds, changes, run, "ingest_ts", ["change_seq"], warnings)
+    adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD)).drop("event_type", "ts")
+    return stream_with_rules(adds, run.stream(data_dir, "thresholds"), run, "ingest_ts", warnings)
+
+
+def set_or_delete_limit(rules: dict[str, int], change: tuple) -> None:
+    """A change with an even ``seq`` is for additions and any other for removals. Without a threshold it deletes."""
+    name = REMOVE_LIMIT if change.seq % 2 else ADD_LIMIT
+    if change.threshold is None:
+        rules.pop(name, None)
+    else:
+        rules[name] = change.threshold
+
+
+def over_limit(events: DataFrame) -> DataFrame:
+    """The additions and removals of more units than their rule allows. Without a rule, none are allowed."""
+    name = F.when(is_type(CART_ADD), ADD_LIMIT).when(is_type(CART_REMOVE), REMOVE_LIMIT)
+    limit = F.coalesce(F.try_element_at("rules", name), F.lit(0)).alias("threshold")
+    checked = events.select("seq", "user_id", "sku", "quantity", name.alias("rule_name"), limit)
+    return checked.where("rule_name IS NOT NULL AND quantity > threshold")
+
+
+@resumable
+def named_rule_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    on_change: Callable[[dict[str, int], tuple], None] = set_or_delete_limit,
+    on_events: Handler = over_limit,
+) -> DataFrame:
+    """Check cart events against named limits that a caller's control handler sets and deletes one by one."""
+    events, changes = run.stream(data_dir, "cart_events"), run.stream(data_dir, "thresholds")
+    return stream_with_named_rules(events, changes, run, "ingest_ts", "int", on_change, on_events)
 
 
 def threshold_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +103,7 @@ def threshold_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.join(impact, "valid_from", "left").fillna(0)
 
 
+@resumable
 def high_quantity_counts(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, threshold: int = 5, log_progress: bool = False
 ) -> DataFrame:
@@ -77,7 +111,6 @@ def high_quantity_counts(
 
     With ``log_progress``, the job records its checkpoints in the output folder ``progress``.
     """
-    run = run or Run.scratch(spark)
     counts, totals = run.table("counts"), RunningTotals(run, ["user_id"], ["seq"], {"high_adds": M.count()})
 
     @reading_once
@@ -97,12 +130,12 @@ def high_quantity_counts_resumed(spark: SparkSession, data_dir: str, *, deliveri
     return replay(spark, data_dir, "cart_events", high_quantity_counts, by="seq", deliveries=deliveries)
 
 
+@resumable
 def checkpoint_progress_log(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Bring ``high_quantity_counts`` up to date, and list its started, completed and aborted checkpoints.
 
     Each entry has its time and the range of ``seq`` that the checkpoint covers.
     """
-    run = run or Run.scratch(spark)
     high_quantity_counts(spark, data_dir, run, log_progress=True)
     return ProgressLog(run, position="seq").read()
 
@@ -112,6 +145,7 @@ def checkpoint_progress_log_resumed(spark: SparkSession, data_dir: str, *, deliv
     return replay(spark, data_dir, "cart_events", checkpoint_progress_log, by="seq", deliveries=deliveries)
 
 
+@resumable
 def abandoned_cart_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -130,7 +164,6 @@ def abandoned_cart_alerts(
         abandoned = ended.where("user_id IS NOT NULL AND last.is_add")
         return abandoned.select("last.seq", "user_id", "last.sku", shift("last_ts", idle).alias("alert_ts"))
 
-    run = run or Run.scratch(spark)
     # Events without a user raise no alert, but they do show that time has passed.
     is_add = is_type(CART_ADD).alias("is_add")
     events = run.stream(data_dir, "cart_events").select("user_id", "ts", "seq", "sku", is_add)

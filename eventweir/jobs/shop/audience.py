@@ -14,12 +14,13 @@ from eventweir.operators.sketches import distinct_sketch
 from eventweir.operators.windows import aggregate_windows, tolerate
 from eventweir.sinks.tables import KeyedTable
 from eventweir.sources.tables import read_table
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, resumable
 
 VIEW = ["user_id", "product_id", "ts"]
 VISIT_GAP = 30 * MINUTE
 
 
+@resumable
 def approx_active_users(
     spark: SparkSession,
     data_dir: str,
@@ -29,7 +30,6 @@ def approx_active_users(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Estimate the distinct shoppers of each hour over both feeds. A window's state is one small sketch."""
-    run = run or Run.scratch(spark)
     carts, views = (
         tolerate(run.stream(data_dir, feed).select("user_id", "ts").dropna(), "ts", run.tolerance(disorder))
         for feed in ("cart_events", "catalog_events")
@@ -39,6 +39,7 @@ def approx_active_users(
     return run.keep_current(windows, "windows", ["window_start"]).drop("window_end")
 
 
+@resumable
 def approx_weekly_reach(spark: SparkSession, data_dir: str, run: Run | None = None, *, days: int = 7) -> DataFrame:
     """Estimate each product's distinct viewers over the week up to each date on which it was viewed.
 
@@ -54,7 +55,6 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str, run: Run | None = No
         viewers = distinct_sketch("user_id").alias("viewers")
         daily.merge(batch.groupBy(*product_day).agg(F.count("*").alias("views"), viewers), batch_id, unique=True)
 
-    run = run or Run.scratch(spark)
     daily = KeyedTable(run.table("daily_viewers"), product_day, merge_summaries)
     views = run.stream(data_dir, "catalog_events").dropna(subset=VIEW)
     run.each_batch(views.select("product_id", utc_date("ts").alias("view_date"), "user_id"), summarize)

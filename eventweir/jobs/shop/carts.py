@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.custom.keyed import SplittableLogic
+from eventweir.custom.keyed import ColumnLogic, KeyedLogic, SplittableLogic
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
 from eventweir.functions.time import HOUR, MINUTE, SECOND, window_start
@@ -20,14 +20,14 @@ from eventweir.sinks.tables import KeyedTable
 from eventweir.sources.tables import read_table
 from eventweir.streaming.custom import stream_keyed
 from eventweir.streaming.replay import replay
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import Run, resumable
 
 CART_LINE = ["user_id", "sku"]
 
 
+@resumable
 def purchased_units(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Turn each addition to a cart into one record per unit."""
-    run = run or Run.scratch(spark)
     adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD))
     units = explode_range(adds, "unit_no", F.col("quantity"))
     return run.to_files(units.selectExpr("seq", "int(unit_no) AS unit_no", "sku"), "units")
@@ -57,21 +57,33 @@ class CartBalance(SplittableLogic):
         return (max((state[0] if state else 0) + net, floor),)
 
 
-def cart_running_balance(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+def cart_balance() -> ColumnLogic:
+    """``CartBalance`` as column expressions: the net change so far, less the lowest that it has been below zero."""
+    net = "(coalesce(net, 0) + change)"
+    floor = f"least(0, lowest, {net})"
+    results = f"{net} - {floor} AS balance", f"least(0, lowest) - {floor} AS excess"
+    stages = {"net": M.total("change")}, {"lowest": M.lowest(F.expr(net))}
+    return ColumnLogic(stages, lambda rows: rows.selectExpr("seq", *CART_LINE, *results))
+
+
+@resumable
+def cart_running_balance(
+    spark: SparkSession, data_dir: str, run: Run | None = None, logic: KeyedLogic | ColumnLogic | None = None
+) -> DataFrame:
     """Report after every change the units of the product in the user's cart, through caller-supplied keyed logic.
 
     The part of a removal that the cart does not hold is reported as ``excess`` and then forgotten.
     """
-    run = run or Run.scratch(spark)
-    return stream_keyed(cart_changes(run.stream(data_dir, "cart_events")), run, CART_LINE, ["seq"], CartBalance())
+    changes = cart_changes(run.stream(data_dir, "cart_events"))
+    return stream_keyed(changes, run, CART_LINE, ["seq"], logic or cart_balance())
 
 
+@resumable
 def cart_contents_merge(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep the net units per user and product in the table ``contents``, and list those above zero.
 
     Negative totals stay in the table, since a removal may arrive before its addition.
     """
-    run = run or Run.scratch(spark)
     measures = {"units": M.total("change"), "last_seq": M.highest("seq")}
     contents = KeyedTable.folding(run.table("contents"), CART_LINE, measures)
     changes = cart_changes(run.stream(data_dir, "cart_events"))
@@ -84,6 +96,7 @@ def cart_contents_merge_resumed(spark: SparkSession, data_dir: str, *, deliverie
     return replay(spark, data_dir, "cart_events", cart_contents_merge, by="seq", deliveries=deliveries)
 
 
+@resumable
 def trending_products(
     spark: SparkSession,
     data_dir: str,
@@ -103,7 +116,6 @@ def trending_products(
     def leaders(totals: DataFrame) -> DataFrame:
         return top_per_key(totals, ["window_start"], [F.desc("units"), "sku"], places)
 
-    run = run or Run.scratch(spark)
     adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD)).where("sku IS NOT NULL AND quantity > 0")
     units = F.sum("quantity").alias("units")
     totals = aggregate_windows(adds, "ts", size, [units], slide=slide, keys=["sku"], disorder=run.tolerance(disorder))

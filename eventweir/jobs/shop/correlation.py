@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.custom.keyed import SplittableLogic, TwoFeedLogic, connect
+from eventweir.custom.keyed import ColumnLogic, KeyedLogic, SplittableLogic, TwoFeedLogic, connect
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
 from eventweir.functions.time import MINUTE, SECOND, micros_between, shift, window_start
@@ -18,8 +18,7 @@ from eventweir.schemas import CART_ADD
 from eventweir.sources.tables import read_table
 from eventweir.streaming.custom import stream_keyed
 from eventweir.streaming.joins import JoinSide, count_followed, stream_pairs
-from eventweir.streaming.run import Run
-from eventweir.streaming.running import RunningTotals
+from eventweir.streaming.run import Run, resumable
 from eventweir.streaming.sessions import stream_sessions
 
 USER = ["user_id"]
@@ -31,6 +30,7 @@ _CART_SIDE = ("seq AS cart_seq", "user_id", "ts AS cart_ts")
 _VIEW_SIDE = ("seq AS view_seq", "user_id", "ts AS view_ts")
 
 
+@resumable
 def cart_view_window_join(
     spark: SparkSession,
     data_dir: str,
@@ -40,16 +40,16 @@ def cart_view_window_join(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Pair each user's cart events with their product views that arrived in the same window."""
-    run = run or Run.scratch(spark)
     carts = run.stream(data_dir, "cart_events").selectExpr(*_CART_SIDE, "ingest_ts")
     views = run.stream(data_dir, "catalog_events").selectExpr(*_VIEW_SIDE, "ingest_ts")
     window_end = shift(window_start("ingest_ts", size), size)
     sides = JoinSide(carts, "ingest_ts", window_end), JoinSide(views, "ingest_ts", window_end)
     join = partial(window_join, keys=USER, time="ingest_ts", size=size)
-    pairs = stream_pairs(*sides, run, join, disorder=run.tolerance(disorder))
+    pairs = stream_pairs(*sides, run, join, reach=size, disorder=run.tolerance(disorder))
     return pairs.select("cart_seq", "view_seq", "user_id", "window_start", "cart_ts", "view_ts")
 
 
+@resumable
 def cart_view_interval_join(
     spark: SparkSession,
     data_dir: str,
@@ -59,14 +59,13 @@ def cart_view_interval_join(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Pair each cart event with the same user's product views less than ``distance`` before or after it."""
-    run = run or Run.scratch(spark)
     carts = run.stream(data_dir, "cart_events").selectExpr(*_CART_SIDE).dropna()
     views = run.stream(data_dir, "catalog_events").selectExpr(*_VIEW_SIDE).dropna()
     within = Interval(-distance, distance, include_lower=False, include_upper=False)
     left = JoinSide(carts, "cart_ts", last_partner=shift("cart_ts", distance))
     right = JoinSide(views, "view_ts", last_partner=shift("view_ts", distance))
     join = partial(interval_join, keys=USER, left_time="cart_ts", right_time="view_ts", within=within)
-    pairs = stream_pairs(left, right, run, join, disorder=run.tolerance(disorder))
+    pairs = stream_pairs(left, right, run, join, reach=distance, disorder=run.tolerance(disorder))
     return pairs.select("cart_seq", "view_seq", "user_id", "cart_ts", "view_ts")
 
 
@@ -87,21 +86,20 @@ def cart_view_interval_inclusive(
     return pairs.select("cart_seq", "view_seq", "user_id", micros_between("cart_ts", "view_ts").alias("offset_us"))
 
 
+@resumable
 def cart_view_running_ratio(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Report after every event of either feed what percentage of all events so far were cart events.
 
-    Events count in order of arrival; of those that arrived together, cart events come first.
+    Events count in order of arrival; of those that arrived together, cart events come first. The results of events
+    that the other feed has not caught up with yet are provisional.
     """
-    run = run or Run.scratch(spark)
-    events = connect(*run.streams_in_step(data_dir, "cart_events", "catalog_events")).select(*ARRIVAL_ORDER)
+    carts, views = "(coalesce(carts, 0) + 1 - feed_no)", "(coalesce(views, 0) + feed_no)"
+    counts = f"{carts} AS carts", f"{views} AS views", f"double({carts}) * 100 / ({carts} + {views}) AS cart_percent"
     counters = {"carts": M.count(F.expr("feed_no = 0")), "views": M.count(F.expr("feed_no = 1"))}
-    totals = RunningTotals(run, [], ARRIVAL_ORDER, counters)
-
-    def ratios(batch: DataFrame, batch_id: int) -> DataFrame:
-        percent = "double(carts) * 100 / (carts + views) AS cart_percent"
-        return totals(batch, batch_id).selectExpr("IF(feed_no = 0, 'cart', 'view') AS side", "seq", *counters, percent)
-
-    return run.append_each(events, "ratios", ratios)
+    side = "IF(feed_no = 0, 'cart', 'view') AS side"
+    logic = ColumnLogic([counters], lambda rows: rows.selectExpr(side, "seq", *counts))
+    events = _both_feeds(run, data_dir).select(*ARRIVAL_ORDER)
+    return stream_keyed(events, run, [], ARRIVAL_ORDER, logic, in_step=True, name="ratios")
 
 
 class ViewsSinceCartEvent(TwoFeedLogic, SplittableLogic):
@@ -132,14 +130,29 @@ class ViewsSinceCartEvent(TwoFeedLogic, SplittableLogic):
         return state if reached is None else (state[0] + reached[0], reached[1])
 
 
-def views_between_cart_events(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Report for each cart event the user's views since their previous one, through a handler for each feed."""
-    run = run or Run.scratch(spark)
-    both = connect(*run.streams_in_step(data_dir, "cart_events", "catalog_events")).dropna(subset=USER)
-    events = both.selectExpr("feed_no", "seq", "user_id", "product_id", "unix_micros(ingest_ts) AS ingest_ts")
-    return stream_keyed(events, run, USER, ARRIVAL_ORDER, ViewsSinceCartEvent())
+def views_since_cart_event() -> ColumnLogic:
+    """``ViewsSinceCartEvent`` as column expressions: views are counted on, and a cart event notes the count."""
+    is_view = F.expr("feed_no = 1")
+    on_view = {"viewed": M.count(is_view), "last": M.highest(F.when(is_view, F.struct(*ARRIVAL_ORDER, "product_id")))}
+    on_cart_event = {"reported": M.highest(F.when(~is_view, F.col("viewed")))}
+    views = "coalesce(viewed, 0) - coalesce(reported, 0)"
+    results = "seq", "user_id", f"{views} AS views", f"IF({views} > 0, last.product_id, NULL) AS last_product_id"
+    return ColumnLogic([on_view, on_cart_event], lambda rows: rows.where(~is_view).selectExpr(*results))
 
 
+@resumable
+def views_between_cart_events(
+    spark: SparkSession, data_dir: str, run: Run | None = None, logic: KeyedLogic | ColumnLogic | None = None
+) -> DataFrame:
+    """Report for each cart event the user's views since their previous one, through a handler for each feed.
+
+    The results of cart events that the feed of views has not caught up with yet are provisional.
+    """
+    events = _both_feeds(run, data_dir).dropna(subset=USER).select(*ARRIVAL_ORDER, "user_id", "product_id")
+    return stream_keyed(events, run, USER, ARRIVAL_ORDER, logic or views_since_cart_event(), in_step=True)
+
+
+@resumable
 def shopper_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -149,7 +162,6 @@ def shopper_sessions(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Cut each user's views and cart events into visits that are separated by more than ``gap`` of idleness."""
-    run = run or Run.scratch(spark)
     feeds = {
         "cart": run.stream(data_dir, "cart_events").select("user_id", "ts", "event_type"),
         "view": run.stream(data_dir, "catalog_events").select("user_id", "ts"),
@@ -169,6 +181,7 @@ def add_view_attribution(spark: SparkSession, data_dir: str, *, lookback: timede
     return credited.select("cart_seq", "user_id", "sku", "view_seq", delay)
 
 
+@resumable
 def product_view_conversion(
     spark: SparkSession,
     data_dir: str,
@@ -178,10 +191,13 @@ def product_view_conversion(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Measure per product how many views lead the viewer to add it to the cart within ``span``."""
-    run = run or Run.scratch(spark)
     views = run.stream(data_dir, "catalog_events").drop("ingest_ts")
     adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD)).withColumnRenamed("sku", "product_id")
     keys, tolerance = [*USER, "product_id"], run.tolerance(disorder)
     counts = count_followed(views, adds, run, keys, "ts", span, by=["product_id"], disorder=tolerance)
     rate = "followed / leads AS conversion_rate"
     return counts.selectExpr("product_id", "leads AS views", "followed AS converted", rate)
+
+
+def _both_feeds(run: Run, data_dir: str) -> DataFrame:
+    return connect(run.stream(data_dir, "cart_events"), run.stream(data_dir, "catalog_events"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -11,29 +11,30 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.events import is_type
 from eventweir.functions.hashing import string_hash
-from eventweir.functions.time import DAY, EPOCH, utc_date
-from eventweir.operators.partitioning import funnel_to_last, partition_by_rule, rebalance
+from eventweir.functions.time import DAY, EPOCH, micros, micros_between, utc_date
+from eventweir.operators.partitioning import funnel_to_last, partition_by_rule, partition_or_spread, rebalance
 from eventweir.operators.sketches import heavy_hitters
-from eventweir.operators.transforms import first_match, merge_feeds, require_same_schema
+from eventweir.operators.transforms import connect_feeds, first_match, merge_feeds, require_same_schema
 from eventweir.plans.lineage import materialize
 from eventweir.plans.salting import Salting
 from eventweir.schemas import CART_ADD, CART_REMOVE
 from eventweir.sinks.archive import DailyArchive
-from eventweir.sinks.fanout import write_routes
+from eventweir.sinks.fanout import write_outputs, write_routes
 from eventweir.sources.tables import read_table, stored_types
 from eventweir.streaming.dedup import first_deliveries
-from eventweir.streaming.run import Run
+from eventweir.streaming.run import LIVE_DISORDER, Run, resumable
 
 EVENT_COLUMNS = ("seq", "event_type", "user_id", "sku", "quantity", "ts")
 FILE_SKU_PREFIX = "files_"
+SHARED_ACCOUNT = "guest_checkout"
 
 
+@resumable
 def cart_feed_union(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Merge the live cart feed and the one delivered in files into one stream, keeping every row.
 
     Feeds whose files differ in their columns or types are refused, though either may lack the arrival time.
     """
-    run = run or Run.scratch(spark)
     names = {"live": "cart_events", "files": "cart_file_events"}
     stored = {name: stored_types(spark, data_dir, feed) for name, feed in names.items()}
     require_same_schema({name: types for name, types in stored.items() if types})
@@ -41,16 +42,39 @@ def cart_feed_union(spark: SparkSession, data_dir: str, run: Run | None = None)
     return run.to_files(merge_feeds(feeds).select("feed", *EVENT_COLUMNS), "events")
 
 
+@resumable
 def watched_user_side_output(
-    spark: SparkSession, data_dir: str, run: Run | None = None, *, user: str = "guest_checkout"
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, user: str = SHARED_ACCOUNT
 ) -> DataFrame:
     """Send one watched user's cart events to the output ``side`` and everyone else's to ``main``."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").select(*EVENT_COLUMNS)
     outputs = write_routes(events, run, first_match({"side": F.col("user_id") == user}))
     return outputs.select("route", *EVENT_COLUMNS)
 
 
+def cart_outputs(events: DataFrame) -> dict[str, DataFrame]:
+    """Known event types and the shared account's events, whole; large additions and delayed events, in brief."""
+    delays = events.select("seq", "user_id", micros_between("ts", "ingest_ts").alias("delay_us"))
+    return {
+        "main": events.where(is_type(CART_ADD, CART_REMOVE)),
+        "watched": events.where(F.col("user_id") == SHARED_ACCOUNT),
+        "large": events.where(is_type(CART_ADD)).where("quantity > 2").select("seq", "user_id", "quantity"),
+        "delayed": delays.where(F.col("delay_us") > micros(LIVE_DISORDER)),
+    }
+
+
+@resumable
+def cart_multi_outputs(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    split: Callable[[DataFrame], Mapping[str, DataFrame]] = cart_outputs,
+) -> DataFrame:
+    """Send each cart event to none, one or several tables, as the caller-supplied function ``split`` decides."""
+    outputs = write_outputs(run.stream(data_dir, "cart_events"), run, split)
+    return connect_feeds(outputs, tag="output_name").drop("event_type", "sku", "ts", "ingest_ts")
+
+
 def first_fault() -> Column:
     """The name of the first thing that is wrong with a cart event, or ``main`` if nothing is."""
     faults = {
@@ -63,6 +87,7 @@ def first_fault() -> Column:
     return first_match(faults)
 
 
+@resumable
 def cart_validation_routes(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, rule: str | Callable[[tuple], str] | None = None
 ) -> DataFrame:
@@ -70,14 +95,13 @@ def cart_validation_routes(
 
     A ``rule`` of your own, as an SQL expression or a function of the row, can name the outputs instead.
     """
-    run = run or Run.scratch(spark)
     route = F.expr(rule) if isinstance(rule, str) else rule or first_fault()
     return write_routes(run.stream(data_dir, "cart_events"), run, route).select("seq", "route")
 
 
+@resumable
 def cart_resend_removal(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Keep only the first delivery of each cart event. Events without a time are never taken for copies."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").withColumn("untimed_seq", F.expr("IF(ts IS NULL, seq, NULL)"))
     firsts = first_deliveries(events, ["event_type", "user_id", "sku", "quantity", "ts", "untimed_seq"], arrival="seq")
     kept = run.table("events")
@@ -85,6 +109,7 @@ def cart_resend_removal(spark: SparkSession, data_dir: str, run: Run | None = No
     return kept.read()
 
 
+@resumable
 def cart_daily_archive(
     spark: SparkSession,
     data_dir: str,
@@ -99,7 +124,6 @@ def cart_daily_archive(
     The events that arrived from ``first`` to ``last``, by default all, are taken in ``loads`` consecutive ranges
     of dates. Late events join the date on which they happened, and loading a range again adds nothing.
     """
-    run = run or Run.scratch(spark)
     events = read_table(spark, data_dir, "cart_events")
     archive = DailyArchive(f"{run.output}/archive", events.schema)
     if not run.read_only:
@@ -115,6 +139,11 @@ def cart_daily_archive(
     )
 
 
+def without_file_prefix(sku: str) -> Column:
+    """The product of an event in the files, as the live feed names it."""
+    return F.regexp_replace(sku, rf"\A{FILE_SKU_PREFIX}", "")
+
+
 def cart_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each cart event delivered in files against the live feed: found, found with another quantity, or missing.
 
@@ -126,7 +155,7 @@ def cart_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["seq", *event, F.struct("quantity").alias("amount")]
     live = read_table(spark, data_dir, "cart_events").select(*columns)
     delivered = read_table(spark, data_dir, "cart_file_events").select(*columns)
-    delivered = delivered.withColumn("sku", F.regexp_replace("sku", rf"\A{FILE_SKU_PREFIX}", ""))
+    delivered = delivered.withColumn("sku", without_file_prefix("sku"))
 
     salting = Salting.plan(event, live.union(delivered))
     candidates = salting.join(live, delivered.select(*event).distinct(), "left_semi")
@@ -154,6 +183,29 @@ def cart_partition_by_user(
     return placed.withColumn("partition_no", F.spark_partition_id())
 
 
+@resumable
+def cart_stream_skew_spread(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    *,
+    partitions: int = 12,
+    rule: str | None = None,
+    hot_users: Sequence[str] = (SHARED_ACCOUNT,),
+) -> DataFrame:
+    """Partition the cart stream by a rule, but spread the events of hot users and of no user over all partitions.
+
+    ``rule`` is as in ``cart_partition_by_user``. ``home_no`` is null for a spread event, and ``partition_no`` is
+    where an event lay when it was written.
+    """
+    hashed = string_hash("user_id") if rule is None else F.expr(rule)
+    has_home = F.isnotnull("user_id") & ~F.col("user_id").isin(list(hot_users))
+    home = F.when(has_home, F.pmod(hashed, F.lit(partitions))).cast("int").alias("home_no")
+    events = run.stream(data_dir, "cart_events").select("seq", "user_id", home)
+    placed = partition_or_spread(events, partitions, F.col("home_no"), unique="seq")
+    return run.to_files(placed.withColumn("partition_no", F.spark_partition_id()), "events")
+
+
 def cart_rebalance(spark: SparkSession, data_dir: str, *, partitions: int = 12) -> DataFrame:
     """Funnel all cart events into the last partition, spread them evenly again, and show where each lay."""
     events = read_table(spark, data_dir, "cart_events").select("seq", "user_id")

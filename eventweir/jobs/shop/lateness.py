@@ -14,7 +14,7 @@ from eventweir.operators.sketches import integer_quantiles
 from eventweir.operators.transforms import merge_feeds
 from eventweir.sources.tables import read_table
 from eventweir.streaming.lateness import count_on_time, count_on_time_periodically, count_with_corrections
-from eventweir.streaming.run import LIVE_DISORDER, Run
+from eventweir.streaming.run import LIVE_DISORDER, Run, resumable
 
 WINDOW = 3 * SECOND
 CANDIDATE_DELAYS = (0 * SECOND, 500 * MILLISECOND, 2 * SECOND, 10 * SECOND, MINUTE)
@@ -22,6 +22,7 @@ CANDIDATE_DELAYS = (0 * SECOND, 500 * MILLISECOND, 2 * SECOND, 10 * SECOND, MINU
 _FEEDS = {"cart": "cart_events", "catalog": "catalog_events", "server": "server_events"}
 
 
+@resumable
 def cart_event_time_counts(
     spark: SparkSession,
     data_dir: str,
@@ -34,11 +35,11 @@ def cart_event_time_counts(
 
     A window closes when an event arrives that is ``disorder`` or more past its end.
     """
-    run = run or Run.scratch(spark)
     counts = count_on_time(run.stream(data_dir, "cart_events"), run, ["seq"], "ts", size, disorder)
     return _with_end(counts, size)
 
 
+@resumable
 def cart_periodic_watermark_counts(
     spark: SparkSession,
     data_dir: str,
@@ -49,11 +50,11 @@ def cart_periodic_watermark_counts(
     period: timedelta = SECOND,
 ) -> DataFrame:
     """Count cart events per window of event time under a watermark that moves once per ``period`` of arrival time."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events")
     return _with_end(count_on_time_periodically(events, run, "ingest_ts", "ts", size, disorder, period), size)
 
 
+@resumable
 def late_window_corrections(
     spark: SparkSession,
     data_dir: str,
@@ -64,7 +65,6 @@ def late_window_corrections(
     allowed_lateness: timedelta = MINUTE,
 ) -> DataFrame:
     """Let late cart events correct their window's count for a while, and set still later ones aside."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events")
     counts = count_with_corrections(events, run, ["seq"], "ts", size, disorder, allowed_lateness)
     return counts.withColumn("events", F.expr("on_time + corrections"))

@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.events import is_type
 from eventweir.functions.time import DAY, HOUR, epoch_micros
-from eventweir.jobs.shop.audience import VIEW, browsing_steps
+from eventweir.jobs.shop.audience import VIEW
 from eventweir.jobs.shop.correlation import CONVERSION_SPAN
 from eventweir.models.propensity import PropensityModel
-from eventweir.models.recommender import nearest_items, recommend
+from eventweir.models.recommender import recommend
 from eventweir.models.seasonal import forecast_counts
 from eventweir.operators.joins import flag_followed, follower_slots
 from eventweir.schemas import CART_ADD
 from eventweir.sources.tables import read_table
-from eventweir.streaming.run import BEFORE_INPUT, Run
+from eventweir.streaming.run import BEFORE_INPUT, Run, resumable
 
 CUTOFF = datetime(2025, 3, 14, tzinfo=timezone.utc)
 
 _USER_AND_PRODUCT = ["user_id", "product_id"]
 
 
+@resumable
 def view_add_propensity(
     spark: SparkSession,
     data_dir: str,
@@ -37,7 +38,6 @@ def view_add_propensity(
     The first run saves the model in the table ``model``, and every run scores with the saved one. The result
     shows the true outcome beside each score.
     """
-    run = run or Run.scratch(spark)
     is_past = _is_before(cutoff)
     adds = read_table(spark, data_dir, "cart_events").where(is_type(CART_ADD)).withColumnRenamed("sku", "product_id")
 
@@ -54,12 +54,17 @@ def view_add_propensity(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF, places: int = 10, neighbours: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = CUTOFF,
+    places: int = 10,
+    tastes: int = 64,
+    passes: int = 4,
 ) -> DataFrame:
-    """Recommend to each shopper the products, not yet viewed, that others view next to the ones they did view."""
+    """Recommend to each shopper the products, not yet viewed, that shoppers of the same taste view most."""
     views = read_table(spark, data_dir, "catalog_events").dropna(subset=VIEW).where(_is_before(cutoff))
-    model = nearest_items(browsing_steps(views), neighbours)
-    ranked = recommend(views.selectExpr("user_id AS viewer", "product_id AS item"), model, places)
+    ranked = recommend(views.selectExpr("user_id AS viewer", "product_id AS item"), places, tastes, passes)
     return ranked.withColumnsRenamed({"viewer": "user_id", "item": "product_id"})
 
 

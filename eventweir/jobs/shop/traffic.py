@@ -8,22 +8,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.custom.aggregates import Aggregate
+from eventweir.custom.aggregates import Aggregate, ColumnAggregate
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
-from eventweir.functions.time import HOUR, MINUTE, SECOND, micros_between, shift, window_start
+from eventweir.functions.time import HOUR, MINUTE, SECOND, micros_between, window_start
 from eventweir.operators.running import running
 from eventweir.operators.series import with_trailing_total
 from eventweir.operators.windows import BOUNDS, aggregate_closing_windows, aggregate_windows, with_window
 from eventweir.schemas import CART_ADD
 from eventweir.sources.tables import read_table
-from eventweir.streaming.clock import Expiry
 from eventweir.streaming.custom import stream_aggregate, stream_windows
 from eventweir.streaming.replay import replay
-from eventweir.streaming.run import LIVE_DISORDER, Run
+from eventweir.streaming.run import LIVE_DISORDER, Run, resumable
+from eventweir.streaming.state import Expiry
 from eventweir.streaming.triggers import stream_count_trigger, stream_purging_count_trigger
 
 
+@resumable
 def cart_arrival_time_counts(
     spark: SparkSession,
     data_dir: str,
@@ -33,12 +34,12 @@ def cart_arrival_time_counts(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Count cart events in back-to-back windows of the time at which they arrived."""
-    run = run or Run.scratch(spark)
     events, count = run.stream(data_dir, "cart_events"), F.count("*").alias("events")
     counts = aggregate_windows(events, "ingest_ts", size, [count], disorder=run.tolerance(disorder))
     return run.keep_current(counts, "windows", ["window_start"])
 
 
+@resumable
 def cart_count_trigger(
     spark: SparkSession,
     data_dir: str,
@@ -46,18 +47,17 @@ def cart_count_trigger(
     *,
     size: timedelta = 5 * SECOND,
     every: int = 5,
-    clock_skew: timedelta = MINUTE,
 ) -> DataFrame:
     """Give early, growing counts for each window of arrival time, one at every fifth cart event.
 
-    A window's state is released once arrivals are ``clock_skew`` past its end.
+    A window leaves the working state within a minute of its end, yet an event that still comes for it counts on.
     """
-    run = run or Run.scratch(spark)
-    arrivals, expiry = _arrival_windows(run, data_dir, size, clock_skew)
+    arrivals, expiry = _arrival_windows(run, data_dir, size)
     fired = stream_count_trigger(arrivals, run, BOUNDS, ["seq"], every, {}, expiry=expiry)
     return fired.select(*BOUNDS, "seq", "events")
 
 
+@resumable
 def cart_purging_trigger(
     spark: SparkSession,
     data_dir: str,
@@ -65,19 +65,18 @@ def cart_purging_trigger(
     *,
     size: timedelta = 5 * SECOND,
     every: int = 5,
-    clock_skew: timedelta = MINUTE,
 ) -> DataFrame:
     """Cut each window of arrival time into groups of five cart events, emptying the window at each firing.
 
-    A window's state is released once arrivals are ``clock_skew`` past its end.
+    A window leaves the working state within a minute of its end, yet an event that still comes for it counts on.
     """
-    run = run or Run.scratch(spark)
-    arrivals, expiry = _arrival_windows(run, data_dir, size, clock_skew)
+    arrivals, expiry = _arrival_windows(run, data_dir, size)
     measures = {"first_seq": M.lowest("seq"), "last_seq": M.highest("seq")}
     fired = stream_purging_count_trigger(arrivals, run, BOUNDS, ["seq"], every, measures, expiry=expiry)
     return fired.select(*BOUNDS, "firing", *measures, "events")
 
 
+@resumable
 def closed_windows(
     spark: SparkSession,
     data_dir: str,
@@ -90,7 +89,6 @@ def closed_windows(
 
     Windows that are still open wait in the checkpoint for the next run.
     """
-    run = run or Run.scratch(spark)
     events, count = run.stream(data_dir, "cart_events").dropna(subset="ts"), F.count("*").alias("events")
     counts = aggregate_closing_windows(events, "ts", size, [count], keys=["event_type"], disorder=disorder)
     return run.to_files(counts.select("window_start", "event_type", "events"), "windows")
@@ -133,18 +131,28 @@ class QuantityStats(Aggregate):
         return adds, units, units / adds, (adds * squares - units**2) / adds**2
 
 
+def quantity_stats() -> ColumnAggregate:
+    """``QuantityStats`` as column expressions."""
+    squares = M.total(F.expr("CAST(bigint(quantity) * quantity AS decimal(38, 0))"))
+    spread = "double(adds * squares - CAST(units AS decimal(19, 0)) * units)"
+    result = "adds", "units", "units / adds AS mean_quantity", f"{spread} / adds / adds AS variance_quantity"
+    measures = {"adds": M.count(), "units": M.total("quantity"), "squares": squares}
+    return ColumnAggregate(measures, [F.expr(column) for column in result])
+
+
+@resumable
 def window_quantity_stats(
     spark: SparkSession,
     data_dir: str,
     run: Run | None = None,
+    aggregate: Aggregate | ColumnAggregate | None = None,
     *,
     size: timedelta = MINUTE,
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Give statistics of the added quantities per minute of event time, through a caller-supplied aggregate."""
-    run = run or Run.scratch(spark)
     adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD)).select("ts", "quantity").dropna()
-    stats = stream_aggregate(adds, run, [], "ts", size, QuantityStats(), disorder=run.tolerance(disorder))
+    stats = stream_aggregate(adds, run, [], "ts", size, aggregate or quantity_stats(), disorder=run.tolerance(disorder))
     return stats.drop("window_end")
 
 
@@ -158,6 +166,7 @@ def median_and_longest_pause(rows: DataFrame, group: Sequence[str]) -> DataFrame
     )
 
 
+@resumable
 def window_median_and_pause(
     spark: SparkSession,
     data_dir: str,
@@ -167,13 +176,12 @@ def window_median_and_pause(
     disorder: timedelta | None = None,
 ) -> DataFrame:
     """Give each user's median quantity and longest pause per hour, through caller-supplied window logic."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").select("user_id", "ts", "seq", "quantity")
     tolerance = run.tolerance(disorder)
     results = stream_windows(events, run, ["user_id"], "ts", size, median_and_longest_pause, disorder=tolerance)
     return results.drop("window_end")
 
 
-def _arrival_windows(run: Run, data_dir: str, size: timedelta, clock_skew: timedelta) -> tuple[DataFrame, Expiry]:
+def _arrival_windows(run: Run, data_dir: str, size: timedelta) -> tuple[DataFrame, Expiry]:
     arrivals = with_window(run.stream(data_dir, "cart_events").select("seq", "ingest_ts"), "ingest_ts", size)
-    return arrivals, Expiry(clock="ingest_ts", deadline=shift("window_end", clock_skew))
+    return arrivals, Expiry(clock="ingest_ts", deadline="window_end", period=MINUTE, archived=True)

@@ -3,43 +3,45 @@
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Callable
 from datetime import timedelta
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.custom.keyed import AssociativeReduce, SplittableLogic
+from eventweir.custom.keyed import AssociativeReduce, SplittableLogic, best_so_far
 from eventweir.functions import measures as M
 from eventweir.functions.events import is_type
 from eventweir.functions.time import HOUR, micros
 from eventweir.operators.triggers import batch_number
 from eventweir.schemas import CART_ADD
 from eventweir.sinks.tables import KeyedTable
-from eventweir.streaming.clock import Expiry
 from eventweir.streaming.custom import stream_keyed
-from eventweir.streaming.run import Run, reading_once
+from eventweir.streaming.run import Run, reading_once, resumable
 from eventweir.streaming.running import RunningTally, RunningTotals, RunningWithin
+from eventweir.streaming.state import Expiry
 
 USER = ["user_id"]
 
 
+@resumable
 def user_running_count(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Report after every cart event how many events its user has produced so far."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").select("seq", "user_id")
     return run.append_each(events, "counts", RunningTotals(run, USER, ["seq"], {"events": M.count()}))
 
 
+@resumable
 def user_running_type_counts(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Report after every cart event its user's counts per event type so far, as ``TYPE=N, TYPE=N``."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").select("seq", "user_id", "event_type")
     tallies = RunningTally(run, USER, ["seq"], "event_type")
     counts = "array_join(transform(tally, entry -> concat(entry.category, '=', entry.occurrences)), ', ') AS counts"
     return run.append_each(events, "counts", lambda *batch: tallies(*batch).selectExpr("seq", "user_id", counts))
 
 
+@resumable
 def user_event_history(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, page_size: int = 100
 ) -> DataFrame:
@@ -47,7 +49,6 @@ def user_event_history(
 
     Histories are stored in pages, so no row grows without bound and a batch touches only a user's last pages.
     """
-    run = run or Run.scratch(spark)
     numbering = RunningTotals(run, USER, ["seq"], {"ordinal": M.count()})
     entries = {"seqs": M.Measure(F.array("seq"), lambda parts: F.sort_array(F.flatten(F.collect_list(parts))))}
     pages = KeyedTable.folding(run.table("pages"), [*USER, "page"], entries)
@@ -114,6 +115,7 @@ class ShortHistory(SplittableLogic):
         return None if len(entries[0]) > self._limit else entries
 
 
+@resumable
 def user_history_clear_and_expire(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, limit: int = 10, time_to_live: timedelta = HOUR
 ) -> DataFrame:
@@ -121,18 +123,17 @@ def user_history_clear_and_expire(
 
     Entries expire ``time_to_live`` after their arrival, and the state of a user idle for that long is released.
     """
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").selectExpr("seq", "user_id", "unix_micros(ingest_ts) AS at_us")
     last_expiry = F.timestamp_micros(F.array_max("state.times") + micros(time_to_live))
-    expiry = Expiry(clock=F.timestamp_micros("at_us"), deadline=last_expiry)
+    expiry = Expiry(clock=F.timestamp_micros("at_us"), deadline=last_expiry, period=time_to_live)
     return stream_keyed(events, run, USER, ["at_us", "seq"], ShortHistory(limit, time_to_live), expiry=expiry)
 
 
+@resumable
 def user_last_hour_activity(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, time_to_live: timedelta = HOUR
 ) -> DataFrame:
     """Sum up after every cart event those events of its user that arrived less than ``time_to_live`` before it."""
-    run = run or Run.scratch(spark)
     events = run.stream(data_dir, "cart_events").select("seq", "user_id", "quantity", "ingest_ts")
     sums = {"entries": F.lit(1), "units": F.coalesce("quantity", F.lit(0))}
     activity = run.append_each(events, "activity", RunningWithin(run, USER, "ingest_ts", "seq", time_to_live, sums))
@@ -144,12 +145,19 @@ def larger_addition(earlier: tuple, later: tuple) -> tuple:
     return later if later.quantity > earlier.quantity else earlier
 
 
-def user_largest_add_so_far(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Report after every addition its user's largest addition so far, through a caller-supplied combiner."""
-    run = run or Run.scratch(spark)
+@resumable
+def user_largest_add_so_far(
+    spark: SparkSession, data_dir: str, run: Run | None = None, combiner: Callable[[tuple, tuple], tuple] | None = None
+) -> DataFrame:
+    """Report after every addition its user's largest addition so far, or the one that a caller's combiner picks.
+
+    A ``combiner`` of two records, such as ``larger_addition``, must be associative. Without one, the rows stay in
+    the JVM.
+    """
     adds = run.stream(data_dir, "cart_events").where(is_type(CART_ADD)).dropna(subset="quantity")
     adds = adds.select("seq", "user_id", "sku", "quantity")
-    folded = stream_keyed(adds, run, USER, ["seq"], AssociativeReduce(larger_addition, adds.schema))
-    return folded.selectExpr(
+    largest = best_so_far([F.col("quantity"), F.bitwise_not("seq")], adds.columns)
+    logic = AssociativeReduce(combiner, adds.schema) if combiner else largest
+    return stream_keyed(adds, run, USER, ["seq"], logic).selectExpr(
         "row.seq", "row.user_id", "result.seq AS best_seq", "result.sku AS best_sku", "result.quantity AS best_quantity"
     )

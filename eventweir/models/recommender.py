@@ -1,4 +1,9 @@
-"""Item-to-item recommendations: people like what is usually viewed right before or after what they viewed."""
+"""Recommendations from tastes: groups of viewers who view the same items.
+
+The model is a mixture of multinomials, fitted by hard expectation maximisation. It takes in every viewer and item,
+and has at most one count per item and taste. Each taste ranks all items, so a viewer's best unseen ones are among
+the first few of their taste, and viewers never have to be scored against the whole catalog.
+"""
 
 from __future__ import annotations
 
@@ -10,47 +15,62 @@ from eventweir.operators.keys import top_per_key
 from eventweir.operators.running import running
 from eventweir.operators.transforms import explode_range
 from eventweir.plans.lineage import materialize
-from eventweir.plans.salting import lookup_join
-
-
-def nearest_items(steps: DataFrame, neighbours: int) -> DataFrame:
-    """The model, from steps between a ``source`` and a ``target`` item taken in either direction.
+from eventweir.plans.salting import Salting, lookup_join
 
-    Each ``item`` has up to ``neighbours`` rows, with a ``neighbour`` and its ``share`` of the item's steps.
-    """
-    both_ways = steps.selectExpr("stack(2, source, target, target, source) AS (item, neighbour)")
-    pairs = both_ways.groupBy("item", "neighbour").agg(F.count("*").alias("steps"))
-    totals = pairs.groupBy("item").agg(F.sum("steps").alias("all_steps"))
-    closest = top_per_key(pairs, ["item"], [F.desc("steps"), "neighbour"], neighbours)
-    return closest.join(totals, "item").selectExpr("item", "neighbour", "steps / all_steps AS share")
+# A taste's counts are smoothed with the overall popularity, which weighs this share of an average taste.
+PRIOR_SHARE = 0.3
 
 
-def recommend(views: DataFrame, nearest: DataFrame, places: int) -> DataFrame:
+def recommend(views: DataFrame, places: int, tastes: int, passes: int) -> DataFrame:
     """For each ``viewer`` in rows of ``viewer`` and ``item``, the best ``places`` items that they have not viewed.
 
-    Every view votes for the item's neighbours. Popularity breaks ties and ranks all items without a vote, so a
-    list is short only if no unseen item is left.
+    Items rank by their viewers of the same taste, and then by all their viewers, so a list is short only if no
+    unseen item is left.
     """
-    viewed = materialize(views.groupBy("viewer", "item").agg(F.count("*").alias("views")))
+    pairs = materialize(views.select("viewer", "item").distinct())
     # From here on an item goes by its popularity, which is short and breaks ties as well.
-    popularity = materialize(_by_popularity(viewed))
-    neighbours = nearest.join(popularity.withColumnRenamed("item", "neighbour"), "neighbour").drop("neighbour")
-
-    # A viewed item votes for its neighbours and, in a row without a share, vetoes itself.
-    ballots = lookup_join(viewed, materialize(neighbours.unionByName(popularity, allowMissingColumns=True)), ["item"])
-    # Votes are whole numbers, so that the order of summing cannot change a ranking.
-    ballots = ballots.selectExpr("viewer", "popularity", "views * ceil(share * 1e6) AS votes", "share IS NULL AS veto")
-    # A viewer's own items can push only that many of the most popular ones out of reach.
-    depth = viewed.groupBy("viewer").agg(F.least(F.count("*") + places, F.lit(popularity.count())).alias("depth"))
-    fallback = explode_range(depth, "popularity", F.col("depth")).selectExpr("viewer", "popularity", "0", "false")
-
-    tallied = ballots.union(fallback).groupBy("viewer", "popularity")
-    unseen = tallied.agg(F.sum("votes").alias("votes"), F.bool_or("veto").alias("veto")).where("NOT veto")
-    ranked = materialize(top_per_key(unseen, ["viewer"], [F.desc("votes"), "popularity"], places))
-    return lookup_join(ranked, popularity, ["popularity"]).select("viewer", "place", "item")
-
-
-def _by_popularity(seen: DataFrame) -> DataFrame:
-    """Each ``item`` with its ``popularity``: its place, from 1, by the number of viewers."""
-    items = materialize(seen.groupBy("item").agg(F.expr("-count(*) AS fewer_viewers"), F.xxhash64("item").alias("tie")))
-    return running(items, [], ["fewer_viewers", "tie"], {"popularity": M.count()}).select("item", "popularity")
+    items = materialize(_by_popularity(pairs))
+    viewed = materialize(lookup_join(pairs, items, ["item"]).select("viewer", "popularity", "viewers"))
+    by_viewer, by_item = Salting.plan(["viewer"], viewed), Salting.plan(["popularity"], viewed)
+
+    members = viewed.groupBy("viewer").agg(F.count("*").alias("seen"))
+    members = members.withColumn("taste", F.pmod(F.hash("viewer"), F.lit(tastes)))
+    for remaining in range(passes, -1, -1):
+        members = materialize(members)
+        placed = by_viewer.join(viewed, members)
+        counts = materialize(placed.groupBy("popularity", "taste").agg(F.count("*").alias("alike")))
+        if remaining:
+            members = _regrouped(by_item.join(placed.withColumnRenamed("taste", "own"), counts), counts, tastes)
+
+    ranked = materialize(_best_unseen(members, counts, viewed, places, items.count()))
+    return lookup_join(ranked, items, ["popularity"]).select("viewer", "place", "item")
+
+
+def _regrouped(meetings: DataFrame, counts: DataFrame, tastes: int) -> DataFrame:
+    """Move each viewer to the taste under which their items are likeliest, not counting the viewer's own views."""
+    totals = dict(counts.groupBy("taste").sum("alike").collect())
+    total, is_own = F.lit([totals.get(taste, 0) for taste in range(tastes)])[F.col("taste")], F.expr("int(taste = own)")
+    # Gains are whole numbers, so that the order of summing cannot change a choice.
+    gain = F.floor(1e6 * F.log1p((F.col("alike") - is_own) * tastes / (PRIOR_SHARE * F.col("viewers"))))
+    fits = meetings.groupBy("viewer", "seen", "own", "taste").agg(F.sum(gain).alias("gain"))
+    cost = 1e6 * F.col("seen") * F.log(total - is_own * F.col("seen") + PRIOR_SHARE * sum(totals.values()) / tastes)
+    return fits.groupBy("viewer", "seen").agg(F.max(F.struct(F.col("gain") - cost, "taste"))["taste"].alias("taste"))
+
+
+def _best_unseen(members: DataFrame, counts: DataFrame, viewed: DataFrame, places: int, item_count: int) -> DataFrame:
+    """A viewer's own items can push only that many others down their taste's list, or down the overall one."""
+    counts = counts.withColumn("fewer", -F.col("alike"))
+    lists = running(counts, ["taste"], ["fewer", "popularity"], {"depth": M.count()})
+    reach = explode_range(members, "depth", F.least(F.col("seen") + places, F.lit(item_count)))
+    offers = lookup_join(reach, lists, ["taste", "depth"]).selectExpr("viewer", "popularity", "alike", "false AS veto")
+    offers = offers.union(reach.selectExpr("viewer", "depth", "0", "false"))
+    tallied = offers.union(viewed.selectExpr("viewer", "popularity", "0", "true")).groupBy("viewer", "popularity")
+    unseen = tallied.agg(F.max("alike").alias("alike"), F.bool_or("veto").alias("veto")).where("NOT veto")
+    return top_per_key(unseen, ["viewer"], [F.desc("alike"), "popularity"], places)
+
+
+def _by_popularity(pairs: DataFrame) -> DataFrame:
+    """Each ``item`` with its number of ``viewers`` and its ``popularity``: its place, from 1, by that number."""
+    items = pairs.groupBy("item").agg(F.count("*").alias("viewers"))
+    items = materialize(items.withColumns({"fewer": -F.col("viewers"), "tie": F.xxhash64("item")}))
+    return running(items, [], ["fewer", "tie"], {"popularity": M.count()}).drop("fewer", "tie")

@@ -128,19 +128,15 @@ def as_of_join(
     return matched.select(*left.columns, "_match.*")
 
 
-def follower_slots(
-    followers: DataFrame, keys: Sequence[str], time: str, span: timedelta, *, carried: DataFrame | None = None
-) -> DataFrame:
+def follower_slots(followers: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:
     """Reduce ``followers`` to the two times per key and ``span``-long slot that ``flag_followed`` needs.
 
-    They are the last time in the slot itself and the first in the next. ``carried`` slots are merged in.
+    They are the last time in the slot itself and the first in the next.
     """
     start, at, never = window_start(time, span), F.col(time), F.lit(None).cast("timestamp")
     own = F.struct(start.alias("slot"), at.alias("last_inside"), never.alias("first_after"))
     preceding = F.struct(shift(start, -span).alias("slot"), never.alias("last_inside"), at.alias("first_after"))
     marks = followers.dropna(subset=[*keys, time]).select(*keys, F.inline(F.array(own, preceding)))
-    if carried is not None:
-        marks = marks.unionByName(carried)
     return marks.groupBy(*keys, "slot").agg(
         F.max("last_inside").alias("last_inside"), F.min("first_after").alias("first_after")
     )

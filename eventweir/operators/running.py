@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
 from eventweir.functions.time import micros
-from eventweir.plans.pieces import PIECE, TASK, plan_pieces
+from eventweir.plans.pieces import PIECE, TASK, Pieces, plan_pieces
 
 _OWN = "_own"
 _WHOLE_FEED = "_whole_feed"
@@ -28,18 +28,19 @@ def running(
     *,
     carried: DataFrame | None = None,
     exclusive: bool = False,
+    pieces: Pieces | None = None,
 ) -> DataFrame:
     """Add one column per measure, folded over the key's rows up to this one.
 
     ``exclusive`` leaves the row itself out, giving null for a key's first row. ``carried`` holds the keys and
     measures of whatever came before ``rows``. The rows are shuffled once; each piece of a hot key starts
-    from a seed row that sums up the pieces before it.
+    from a seed row that sums up the pieces before it. ``pieces`` saves planning them again for the same rows.
     """
     if not keys:
         rows, carried = _with_one_key(rows), None if carried is None else _with_one_key(carried)
         return running(rows, [_WHOLE_FEED], order, measures, carried=carried, exclusive=exclusive).drop(_WHOLE_FEED)
 
-    pieces, piece = plan_pieces(rows, keys, order), [*keys, PIECE]
+    pieces, piece = pieces or plan_pieces(rows, keys, order), [*keys, PIECE]
     values = {name: measure.value for name, measure in measures.items()}
     scanned = pieces.assign(rows).withColumns({_OWN: F.lit(True), **values})
     if carried is not None:

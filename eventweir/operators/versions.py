@@ -6,6 +6,8 @@ included, until the next version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from eventweir.plans.search import long_array, with_rank
 MAX_BROADCAST_VERSIONS = 20_000
 
 
-def with_valid_to(versions: DataFrame) -> DataFrame:
-    """Add ``valid_to``: the start of the next version, null for the last."""
+def with_valid_to(versions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``valid_to``: the start of the key's next version, null for the last."""
     backwards = versions.withColumn("_back", F.bitwise_not(F.unix_micros("valid_from")))
-    return running(backwards, [], ["_back"], {"valid_to": M.lowest("valid_from")}, exclusive=True).drop("_back")
+    return running(backwards, keys, ["_back"], {"valid_to": M.lowest("valid_from")}, exclusive=True).drop("_back")
 
 
 def with_version_in_force(

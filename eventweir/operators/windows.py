@@ -46,6 +46,8 @@ def aggregate_windows(
     Tasks aggregate their own rows first, and the window is part of the shuffle key, so neither a busy window
     nor the lack of keys overloads a task. On a stream, ``disorder`` bounds how long a window stays in state.
     """
+    if slide is not None and slide > size:
+        raise ValueError(f"the slide, {slide}, must not exceed the size of a window, {size}")
     window = F.window(time, interval(size), interval(slide or size))
     grouped = tolerate(rows, time, disorder).groupBy(*keys, window).agg(*aggregates)
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")

@@ -53,13 +53,14 @@ class Pieces:
 
 def plan_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Pieces:
     """Cut every key that is larger than a piece. The ``order`` columns are non-null integers or timestamps."""
-    hashed, integers = key_hash(rows, keys), [_as_integer(rows, name) for name in order]
+    hashed, integers = key_hash(rows, keys), [as_integer(rows, name) for name in order]
     marks = sorted_sample(rows.select(F.expr(hashed), *integers))[::SAMPLES_PER_PIECE]
     cuts = [mark for previous, mark in pairwise(marks) if previous[0] == mark[0]]
     return Pieces(keys, hashed, integers, cuts, tasks=max(1, min(len(marks), shuffle_partitions(rows))))
 
 
-def _as_integer(rows: DataFrame, name: str) -> Column:
+def as_integer(rows: DataFrame, name: str) -> Column:
+    """An order column as an integer that sorts alike."""
     data_type = rows.schema[name].dataType
     if isinstance(data_type, TimestampType):
         return F.unix_micros(name)

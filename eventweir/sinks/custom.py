@@ -43,7 +43,7 @@ def through_sink(sink: RecordSink, receipts: BatchTable) -> BatchStep:
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        receipts.append(_write_partitions(batch, batch_id, sink), batch_id)
+        receipts.replace(_write_partitions(batch, batch_id, sink), batch_id)
         for (receipt,) in receipts.read_batch(batch_id).dropna().collect():
             sink.commit(receipt)
 

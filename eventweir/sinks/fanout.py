@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +29,46 @@ def part_to(table: BatchTable, condition: Column, columns: Sequence[str]) -> Bat
     return lambda batch, batch_id: table.append(batch.where(condition).select(*columns), batch_id)
 
 
-def console(rows_shown: int = 20) -> BatchStep:
-    """A sink that prints the start of every micro-batch."""
+def console(preview: int | None = None, write: Callable[[str], None] = print) -> BatchStep:
+    """A sink whose tasks ``write`` every row as a line of JSON, by default to their executor's log.
+
+    With ``preview``, only so many rows of each micro-batch are written, by the calling process.
+    """
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in batches:
+            write("\n".join(lines[0].to_pylist()))
+            yield lines.slice(0, 0)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        print(f"Batch {batch_id}")
-        batch.show(rows_shown, truncate=False)
+        lines = batch.select(F.to_json(F.struct("*")).alias("line"))
+        if preview is None:
+            lines.mapInArrow(write_all, lines.schema).write.save(format="noop", mode="append")
+        else:
+            write("\n".join([f"Batch {batch_id}", *(line for (line,) in lines.take(preview))]))
 
     return step
 
 
+def write_outputs(
+    stream: DataFrame, run: Run, split: Callable[[DataFrame], Mapping[str, DataFrame]]
+) -> dict[str, DataFrame]:
+    """Append each of the named outputs that ``split`` makes of a micro-batch to the table of its name.
+
+    The input is read once. An output has columns of its own, and a row may give any number of records to any of
+    them; for a rule in Python, build the output with ``flat_map_rows``. Returns the outputs as read back.
+    """
+    tables = {name: run.table(name) for name in split(stream)}
+
+    @reading_once
+    def step(batch: DataFrame, batch_id: int) -> None:
+        for name, records in split(batch).items():
+            tables[name].append(records, batch_id)
+
+    run.each_batch(stream, step)
+    return {name: table.read() for name, table in tables.items()}
+
+
 def write_routes(stream: DataFrame, run: Run, rule: Column | Callable[[tuple], str]) -> DataFrame:
     """Write each row, whole and exactly once, to the folder ``routes/route=<name>`` that ``rule`` names.
 

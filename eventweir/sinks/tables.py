@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,15 @@ from eventweir.functions import measures as M
 from eventweir.operators.keys import having_keys, latest_per_key
 
 COMPACT_EVERY = 16
+SMALL_BYTES = 64 << 20
+MAX_PROBED_KEYS = 256
 
+_KEY_HASH = "_key_hash"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 _FINISHED_PART = re.compile(r"(?P<path>.*/batches_(?P<first>-?\d+)_(?P<last>-?\d+)_[0-9a-f]+)/_SUCCESS")
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     """Add the column ``batch_id``, by which a later batch's row can replace an earlier one."""
@@ -43,7 +50,8 @@ class _Part:
 class BatchTable:
     """A table to which each batch either appends its rows, or writes rows that replace earlier ones.
 
-    Replaced files stay for ``grace_batches`` more batches, so that a reader in another process can finish.
+    Replaced files stay for ``grace_batches`` more batches, so that a reader in another process can finish. With
+    ``lookup_keys``, files are sorted by a hash of those columns, so that Parquet's page index can find a few keys.
     """
 
     def __init__(
@@ -53,9 +61,11 @@ class BatchTable:
         format: str = "parquet",
         schema: StructType | None = None,
         grace_batches: int = 0,
+        lookup_keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ):
         self._spark, self._folder, self._format, self._schema = spark, folder, format, schema
-        self._grace_batches = grace_batches
+        self._grace_batches, self._lookup_keys, self._partition_by = grace_batches, lookup_keys, partition_by
         markers = (_FINISHED_PART.fullmatch(path) for path in folders.matching(spark, f"{folder}/*/_SUCCESS"))
         parts = (_Part(marker["path"], int(marker["first"]), int(marker["last"])) for marker in markers if marker)
         self._parts = {part.last: part for part in parts}
@@ -66,8 +76,16 @@ class BatchTable:
         return max(self._parts, default=None)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch, unless that batch has been written."""
-        self._write(rows, batch_id, batch_id)
+        """Add the rows of a batch, unless that batch has been written. Small earlier writes are joined up with it."""
+        since = self._small_writes_since(batch_id)
+        if since is None:
+            self._write(rows, batch_id, batch_id)
+        else:
+            self.replace(rows.unionByName(self.before(batch_id, since=since)).hint("rebalance"), batch_id, since=since)
+
+    def publish(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all earlier ones, for a table that is not written by a stream."""
+        self.replace(rows, 0 if self.last_batch is None else self.last_batch + 1)
 
     def replace(self, rows: DataFrame, batch_id: int, *, since: int | None = None) -> None:
         """Put ``rows`` in place of all earlier ones, or of those ``since`` a batch, unless the batch has been written.
@@ -91,10 +109,23 @@ class BatchTable:
         """The rows that one batch has written."""
         return self._load([self._parts[batch_id]])
 
-    def before(self, batch_id: int, *, since: int | None = None) -> DataFrame | None:
-        """The rows just before a batch, or only those written ``since`` another; ``None`` if there was no write."""
-        parts = self._current(batch_id, since)
-        return self._load(parts) if parts else None
+    def before(
+        self, batch_id: int | None, *, since: int | None = None, keys_of: DataFrame | None = None
+    ) -> DataFrame | None:
+        """The rows now or just before a batch, or only those written ``since`` another; ``None`` without a write.
+
+        With ``keys_of``, rows that agree with none of its rows in all of its columns may be left out.
+        """
+        if not (parts := self._current(batch_id, since)):
+            return None
+        if keys_of is None:
+            return self._load(parts)
+        if self._lookup_keys:
+            hashes = keys_of.select(F.xxhash64(*self._lookup_keys)).distinct().limit(MAX_PROBED_KEYS + 1).collect()
+            if len(hashes) <= MAX_PROBED_KEYS:
+                # Pages are checked against each equality, but only against the two ends of an IN list.
+                return self._load(parts, " OR ".join(f"{_KEY_HASH} = {hashed}L" for (hashed,) in hashes) or "false")
+        return having_keys(self._load(parts), keys_of, keys_of.columns)
 
     def part_count(self, before: int | None = None) -> int:
         """The number of separate writes that make up the table, now or just ``before`` a batch."""
@@ -109,18 +140,31 @@ class BatchTable:
                 before = parts[-1].first
         return parts
 
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+    def _small_writes_since(self, batch_id: int) -> int | None:
+        """At every 16th part, the batch from which on all parts together are small, if that is several of them."""
+        parts = self._current(batch_id)
+        if (len(parts) + 1) % COMPACT_EVERY:
+            return None
+        totals = accumulate(folders.total_bytes(self._spark, part.path) for part in parts)
+        small = parts[: sum(1 for _ in takewhile(lambda total: total <= SMALL_BYTES, totals))]
+        return small[-1].last if len(small) > 1 else None
+
+    def _load(self, parts: Sequence[_Part], condition: str = "true") -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self._folder}")
         rows = self._spark.read.load([part.path for part in parts], format=self._format, schema=self._schema)
-        self._schema = rows.schema
-        return rows
+        self._schema = self._schema or rows.schema
+        return rows.where(condition).select(*(name for name in self._schema.names if name != _KEY_HASH))
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         if last in self._parts:
             return
         path = f"{self._folder}/batches_{first}_{last}_{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, format=self._format)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self._lookup_keys:
+            rows = rows.withColumn(_KEY_HASH, F.xxhash64(*self._lookup_keys)).sortWithinPartitions(_KEY_HASH)
+            options |= _SMALL_PAGES
+        rows.write.save(path, format=self._format, partitionBy=self._partition_by or None, **options)
         self._parts[last] = _Part(path, first, last, written_here=True)
         self._schema = rows.schema
 
@@ -132,18 +176,18 @@ class KeyedTable:
     few, every 16th batch combines the last 16, every 256th the last 256, and so on.
     """
 
-    def __init__(self, versions: BatchTable, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
+    def __init__(self, versions: BatchTable, keys: Sequence[str], combine: Combine):
         self._versions, self._keys, self._combine = versions, keys, combine
 
     @classmethod
     def folding(cls, versions: BatchTable, keys: Sequence[str], measures: M.Measures) -> KeyedTable:
-        """A table of measures. Changes hold the keys and a contribution or partial result per measure."""
-        return cls(versions, keys, lambda rows: rows.groupBy(*keys).agg(*M.merges(measures)))
+        """A table of measures."""
+        return cls(versions, keys, folded(keys, measures))
 
     @classmethod
     def keeping_latest(cls, versions: BatchTable, keys: Sequence[str], order: Sequence[str]) -> KeyedTable:
-        """A table in which the row that comes last in ``order`` replaces the others of its key."""
-        return cls(versions, keys, lambda rows: latest_per_key(rows, keys, order))
+        """A table of each key's last row."""
+        return cls(versions, keys, latest(keys, order))
 
     def merge(self, changes: DataFrame, batch_id: int, *, unique: bool = False, retain: Column | None = None) -> None:
         """Merge in a batch's changes, unless that batch has been merged.
@@ -163,18 +207,26 @@ class KeyedTable:
         rows = self._versions.read()
         return self._combine(rows) if self._versions.part_count() > 1 else rows
 
-    def before(self, batch_id: int, *, keys_of: DataFrame) -> DataFrame | None:
-        """The rows just before a batch, or ``None`` if there was no merge.
+    def before(self, batch_id: int | None, *, keys_of: DataFrame) -> DataFrame | None:
+        """The rows now or just before a batch, or ``None`` if there was no merge.
 
-        Only the keys that occur in ``keys_of`` are returned. It may hold just some of the key columns.
+        Only the keys that occur in ``keys_of`` are asked for. It may hold just some of the key columns.
         """
-        rows = self._versions.before(batch_id)
-        if rows is None:
-            return None
-        rows = having_keys(rows, keys_of, [key for key in self._keys if key in keys_of.columns])
+        wanted = keys_of.select(*(key for key in self._keys if key in keys_of.columns))
+        rows = self._versions.before(batch_id, keys_of=wanted)
         return self._combine(rows) if self._versions.part_count(batch_id) > 1 else rows
 
 
+def folded(keys: Sequence[str], measures: M.Measures) -> Combine:
+    """Combines rows of the keys and a contribution or partial result per measure."""
+    return lambda rows: rows.groupBy(*keys).agg(*M.merges(measures))
+
+
+def latest(keys: Sequence[str], order: Sequence[str]) -> Combine:
+    """Combines rows so that the one which comes last in ``order`` replaces the others of its key."""
+    return lambda rows: latest_per_key(rows, keys, order)
+
+
 def _compaction_span(batch_id: int) -> int:
     """How many batches, itself included, a batch combines: the greatest power of the base that divides their count."""
     span = 1

@@ -5,14 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.sinks.tables import BatchTable
 from eventweir.sources.topics import Topic
-from eventweir.streaming.run import BatchStep
+from eventweir.streaming.run import BatchStep, reading_once
 
 
 def publisher(topic: Topic) -> BatchStep:
-    """A step that publishes each row's binary ``payload``, at least once. Needs Spark's Kafka connector."""
+    """A step that publishes each row's ``payload`` and any ``key``, at least once. Needs Spark's Kafka connector."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("payload").alias("value")).write.save(format="kafka", **topic.producer_options())
+        records = batch.select(F.col("payload").alias("value"), *{"key"}.intersection(batch.columns))
+        records.write.save(format="kafka", **topic.producer_options())
 
     return step
+
+
+def recorded_publisher(topic: Topic, record: BatchTable) -> BatchStep:
+    """A step that publishes messages and appends them, with their ``topic``, to ``record``, so a replay skips them.
+
+    Without a broker, the record stands in for the topic.
+    """
+
+    def note(messages: DataFrame, batch_id: int) -> None:
+        record.append(messages.withColumn("topic", F.lit(topic.name)), batch_id)
+
+    @reading_once
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        if record.last_batch != batch_id:
+            publisher(topic)(messages, batch_id)
+            note(messages, batch_id)
+
+    return publish if topic.broker else note

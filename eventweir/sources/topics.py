@@ -9,35 +9,44 @@ from pyspark.sql import functions as F
 
 from eventweir.sources.tables import read_stream
 
-DEFAULT_GROUP = "eventweir"
-
 
 @dataclass(frozen=True)
 class Topic:
-    """A topic on the broker at ``host:port``; without a ``broker``, the feed ``topic_messages`` holds it."""
+    """A topic on the broker at ``host:port``; without a ``broker``, the feed ``topic_messages`` holds it.
+
+    A consumer joins exactly the given ``group``, or else one of its own.
+    """
 
     name: str
     broker: str | None = None
-    group: str = DEFAULT_GROUP
+    group: str | None = None
 
-    def consumer_options(self) -> dict[str, str]:
+    def consumer_options(self, messages_per_batch: int | None = None) -> dict[str, str]:
         """The options for Spark's Kafka source. A new job starts at the earliest offset."""
-        return {
+        options = {
             "kafka.bootstrap.servers": self.broker,
             "subscribe": self.name,
-            "groupIdPrefix": self.group,
+            "kafka.group.id": self.group,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": messages_per_batch,
         }
+        return {name: str(value) for name, value in options.items() if value is not None}
 
     def producer_options(self) -> dict[str, str]:
         """The options for Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.broker, "topic": self.name}
 
 
-def read_topic(spark: SparkSession, topic: Topic, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def read_topic(
+    spark: SparkSession,
+    topic: Topic,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    messages_per_batch: int | None = None,
+) -> DataFrame:
     """The topic as a stream of ``partition_id``, ``log_offset``, binary ``payload`` and ``ingest_ts``."""
     if topic.broker:
-        return from_kafka_records(spark.readStream.load(format="kafka", **topic.consumer_options()))
+        return from_kafka_records(spark.readStream.load(format="kafka", **topic.consumer_options(messages_per_batch)))
     stored = read_stream(spark, data_dir, "topic_messages", files_per_batch)
     return stored.where(F.col("topic") == topic.name).drop("topic")
 

@@ -32,40 +32,41 @@ class Instant:
         """Whether ``time`` is before this instant."""
         return F.lit(False) if self.micros is None else F.unix_micros(time) < self.micros
 
-
-@dataclass(frozen=True)
-class Expiry:
-    """State is released when ``clock``, a time of the input that never goes back, reaches the state's ``deadline``."""
-
-    clock: Column | str
-    deadline: Column | str
-
-    def survives(self, batch: DataFrame) -> Column:
-        """The condition for state rows to outlive this batch."""
-        return ~Instant.latest(batch, self.clock).has_reached(self.deadline)
+    def period(self, length: timedelta) -> int | None:
+        """The number of the period since the epoch that this instant lies in."""
+        return None if self.micros is None else self.micros // micros(length)
 
 
 class Watermark:
     """The greatest event time of the batches so far, less the tolerated disorder; with ``None`` it never moves.
 
-    If a stream mixes ``feeds``, each given by a condition on its rows, the slowest of them sets the pace.
+    If a stream mixes ``feeds``, each given by a condition on its rows, the slowest of them sets the pace, unless it
+    is further behind than the run's ``max_wait``.
     """
 
-    def __init__(self, run: Run, time: str, disorder: timedelta | None, feeds: Sequence[Column] = ()):
-        self._marks, self._disorder = run.state("watermark"), disorder
-        self._times = [F.when(feed, F.col(time)) for feed in feeds] or [time]
+    def __init__(
+        self,
+        run: Run,
+        time: Column | str,
+        disorder: timedelta | None,
+        feeds: Sequence[Column] = (),
+        name: str = "watermark",
+    ):
+        self._marks, self._disorder, self._max_wait = run.note(name), disorder, run.max_wait
+        self._times = [F.when(feed, F.unix_micros(time)) for feed in feeds] or [F.unix_micros(time)]
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[Instant, Instant]:
         """The watermark before the batch, which decides what is late, and after it, which decides what closes."""
-        stored = self._marks.before(batch_id)
-        before = after = [None] * len(self._times) if stored is None else stored.first()["marks"]
+        before = after = self._marks.before(batch_id) or [None] * len(self._times)
         if self._disorder is not None:
-            reached = (F.unix_micros(F.max(time)) - micros(self._disorder) for time in self._times)
-            marks = F.array(*(F.greatest(now, F.lit(earlier)) for now, earlier in zip(reached, before)))
-            self._marks.replace(batch.select(marks.alias("marks")), batch_id)
-            after = self._marks.read_batch(batch_id).first()["marks"]
-        return _slowest(before), _slowest(after)
-
-
-def _slowest(marks: Sequence[int | None]) -> Instant:
-    return Instant(None if None in marks else min(marks))
+            reached = (F.max(time) - micros(self._disorder) for time in self._times)
+            after = batch.select(*(F.greatest(now, F.lit(earlier)) for now, earlier in zip(reached, before))).first()
+        self._marks.leave(after, batch_id)
+        return self._pace(before), self._pace(after)
+
+    def _pace(self, marks: Sequence[int | None]) -> Instant:
+        known = [mark for mark in marks if mark is not None]
+        bounds = [min(known)] if len(known) == len(marks) else []
+        if known and self._max_wait is not None:
+            bounds.append(max(known) - micros(self._max_wait))
+        return Instant(max(bounds, default=None))

@@ -3,21 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.custom.aggregates import Aggregate, accumulate
-from eventweir.custom.keyed import KeyedLogic, outputs_of, scan_keyed, states_of
+from eventweir.custom.aggregates import Aggregate, ColumnAggregate, accumulate
+from eventweir.custom.keyed import ColumnLogic, KeyedLogic, outputs_of, scan_keyed, states_of
 from eventweir.custom.windows import WindowLogic
+from eventweir.functions import measures as M
 from eventweir.functions.time import shift
 from eventweir.operators.windows import BOUNDS, with_window
 from eventweir.plans.lineage import cached
 from eventweir.plans.pieces import PIECE
-from eventweir.sinks.tables import KeyedTable, with_batch_id
-from eventweir.streaming.clock import Expiry, Watermark
-from eventweir.streaming.run import Run, reading_once
+from eventweir.sinks.tables import KeyedTable, folded, latest, with_batch_id
+from eventweir.streaming.clock import Watermark
+from eventweir.streaming.order import InOrder, InStep
+from eventweir.streaming.run import BatchStep, Run, reading_once
+from eventweir.streaming.state import CarriedState, Expiry
+
+
+class KeyedScan:
+    """Runs ``logic`` over one batch after another, carrying each key's state."""
+
+    def __init__(
+        self,
+        run: Run,
+        keys: Sequence[str],
+        order: Sequence[str],
+        logic: KeyedLogic | ColumnLogic,
+        expiry: Expiry | None = None,
+    ):
+        self._keys, self._order, self._logic, self._is_columnar = keys, order, logic, isinstance(logic, ColumnLogic)
+        self._outputs = logic.output if self._is_columnar else outputs_of
+        combine = folded(keys, logic.measures) if self._is_columnar else latest(keys, ["batch_id", PIECE])
+        self._states = CarriedState(run, "keyed", keys, combine, expiry)
+
+    def advance(self, rows: DataFrame, batch_id: int, deliver: BatchStep) -> None:
+        """``deliver`` what the rows of a batch emit, and save the states after them."""
+        scanned = self._scan(rows, batch_id)
+        # The measures of a single stage need only the rows themselves, so its scan is read just once.
+        is_direct = self._is_columnar and len(self._logic.stages) == 1
+        with nullcontext(rows) if is_direct else cached(scanned) as source:
+            deliver(self._outputs(scanned), batch_id)
+            if self._is_columnar:
+                changes = source.select(*self._keys, *M.contributions(self._logic.measures))
+            else:
+                changes = with_batch_id(states_of(source), batch_id)
+            self._states.merge(changes, rows, batch_id)
+
+    def preview(self, rows: DataFrame) -> DataFrame:
+        """What the rows would emit as the next batch. Nothing is saved."""
+        return self._outputs(self._scan(rows, None))
+
+    def _scan(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
+        carried = self._states.before(batch_id, keys_of=rows)
+        if self._is_columnar:
+            return self._logic.with_state(rows, self._keys, self._order, carried)
+        return scan_keyed(rows, self._keys, self._order, self._logic, carried=carried)
 
 
 def stream_keyed(
@@ -25,26 +69,29 @@ def stream_keyed(
     run: Run,
     keys: Sequence[str],
     order: Sequence[str],
-    logic: KeyedLogic,
+    logic: KeyedLogic | ColumnLogic,
     *,
     expiry: Expiry | None = None,
+    in_step: bool = False,
+    name: str = "emitted",
 ) -> DataFrame:
-    """Append what ``logic`` emits to the table ``emitted``, carrying each key's state from batch to batch.
+    """Append what ``logic`` emits to the table ``name``, carrying each key's state from batch to batch.
 
-    The deadline of an ``expiry`` refers to the fields of the struct ``state``.
+    The deadline of an ``expiry`` refers to the fields of the struct ``state``, or to the measures of column logic.
+
+    Set ``in_step`` for two connected feeds whose ``order`` starts with a timestamp. The rows of the feed that is
+    ahead then wait for the other, and what they would emit so far is returned but not stored.
     """
-    emitted = run.table("emitted")
-    states = KeyedTable.keeping_latest(run.state("keyed"), keys, ["batch_id", PIECE])
+    emitted, scan = run.table(name), KeyedScan(run, keys, order, logic, expiry)
+    batches = InStep(run, order[0]) if in_step else InOrder(run, order)
 
     @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
-        with cached(scan_keyed(batch, keys, order, logic, carried=states.before(batch_id, keys_of=batch))) as scanned:
-            emitted.append(outputs_of(scanned), batch_id)
-            retain = None if expiry is None else expiry.survives(batch)
-            states.merge(with_batch_id(states_of(scanned), batch_id), batch_id, retain=retain)
+        scan.advance(batches.due(batch, batch_id), batch_id, emitted.append)
 
     run.each_batch(stream, step)
-    return emitted.read()
+    held = batches.held()
+    return emitted.read() if held is None else emitted.read().unionByName(scan.preview(held))
 
 
 def stream_aggregate(
@@ -53,7 +100,7 @@ def stream_aggregate(
     keys: Sequence[str],
     time: str,
     size: timedelta,
-    aggregate: Aggregate,
+    aggregate: Aggregate | ColumnAggregate,
     *,
     disorder: timedelta | None,
 ) -> DataFrame:
@@ -62,7 +109,7 @@ def stream_aggregate(
     Open windows are there with their result so far. Rows of windows that the watermark has closed are dropped.
     """
     group = [*keys, "start_us"]
-    windows = KeyedTable.keeping_latest(run.table("windows"), group, ["batch_id"])
+    windows = KeyedTable.keeping_latest(run.table("windows", lookup_keys=group), group, ["batch_id"])
     watermark = Watermark(run, time, disorder)
 
     def step(batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions import measures as M
+from eventweir.sinks.tables import folded
+from eventweir.streaming.run import BatchStep, Run
+from eventweir.streaming.state import CarriedState
+
+
+def once_per_position(run: Run, shard: str, position: str, step: BatchStep) -> BatchStep:
+    """Hand ``step`` only the rows whose integer ``position`` in their ``shard`` is new. Copies are equal throughout.
+
+    The state is one bit per position, in words of 64, and never the rows themselves.
+    """
+    word = [shard, "_stretch", "_word"]
+    places = {
+        "_stretch": F.shiftright(position, 16),
+        "_word": F.shiftright(position, 6),
+        "_bit": F.expr(f"shiftleft(1L, int(`{position}` & 63))"),
+    }
+    measures = {"_seen": M.Measure(F.col("_bit"), F.bit_or)}
+    seen = CarriedState(run, "positions", word[:2], folded(word, measures))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        placed, rows = batch.withColumns(places), batch.distinct()
+        if (earlier := seen.before(batch_id, keys_of=placed)) is not None:
+            rows = rows.withColumns(places).join(earlier, word, "left").where("coalesce(_seen, 0) & _bit = 0")
+        step(rows.select(*batch.columns), batch_id)
+        seen.merge(placed.select(*word, *M.contributions(measures)), batch, batch_id)
+
+    return deliver
+
 
 def first_deliveries(stream: DataFrame, identity: Sequence[str], arrival: str | None = None) -> DataFrame:
     """The first copy of each row, as a stream for ``Run.each_update``.

@@ -1,4 +1,8 @@
-"""Operators over two streams. Both feed one query, so a micro-batch holds the new rows of both."""
+"""Operators over two streams. Both feed one query, so a micro-batch holds the new rows of both.
+
+Rows that wait for a partner are kept by slots of time. A batch reads only the slots that its own rows can reach,
+and what the watermark has ruled out is swept away whenever it enters a new slot.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
-from eventweir.functions.time import shift
+from eventweir.functions.time import MINUTE, shift, window_start
 from eventweir.operators.joins import flag_followed, follower_slots
 from eventweir.operators.transforms import connect_feeds
-from eventweir.operators.versions import with_version_in_force
 from eventweir.plans.lineage import cached
-from eventweir.sinks.tables import KeyedTable
+from eventweir.sinks.tables import KeyedTable, folded
 from eventweir.streaming.clock import Watermark
 from eventweir.streaming.run import Run, reading_once
 
@@ -35,62 +38,44 @@ def stream_pairs(
     run: Run,
     join: Callable[[DataFrame, DataFrame], DataFrame],
     *,
+    reach: timedelta,
     disorder: timedelta | None,
 ) -> DataFrame:
     """Append each pair that the inner ``join`` finds in two streams to the table ``pairs``, once.
 
-    New rows are joined with each other and with the rows held from earlier batches. A row is released, or
-    dropped on arrival, once the watermark has passed its last possible partner.
+    The times of a pair are at most ``reach`` apart. New rows are joined with each other and with the rows held from
+    earlier batches. A row pairs no more once the watermark has passed its last possible partner.
 
     The joins of ``operators.joins`` also take streams directly. That has less overhead per batch, but it puts
     every row through the state store, which is several times slower on a backlog, and cannot split a hot key.
     """
-    held = run.state("held_rows")
+    held, slot_length = run.state("held_rows", lookup_keys=["_held_slot"]), max(reach, MINUTE)
     is_left = F.expr("side = 'left'")
+    last_partner = F.when(is_left, left.last_partner).otherwise(right.last_partner)
     watermark = Watermark(run, "_time", disorder, feeds=[is_left, ~is_left])
+    within_reach = F.explode(F.array(*(shift("_held_slot", step * slot_length) for step in (-1, 0, 1))))
 
     def pairs(lefts: DataFrame, rights: DataFrame) -> DataFrame:
         return join(lefts.where(is_left).select(*left.rows.columns), rights.where(~is_left).select(*right.rows.columns))
 
     def transform(batch: DataFrame, batch_id: int) -> DataFrame:
         before, after = watermark.advance(batch, batch_id)
-        last_partner = F.when(is_left, left.last_partner).otherwise(right.last_partner)
-        new, old = batch.where(~before.has_passed(last_partner)).drop("_time"), held.before(batch_id)
-        known = new if old is None else new.unionByName(old)
-        if after.micros is None:
+        is_open = ~before.has_passed(last_partner)
+        new = batch.where(is_open).withColumn("_held_slot", window_start("_time", slot_length)).drop("_time")
+        if before.period(slot_length) == after.period(slot_length):
             held.append(new, batch_id)
         else:
+            known = new if (stored := held.before(batch_id)) is None else new.unionByName(stored)
             held.replace(known.where(~after.has_passed(last_partner)), batch_id)
-        return pairs(new, new) if old is None else pairs(new, known).unionByName(pairs(old, new))
+        if (near := held.before(batch_id, keys_of=new.select(within_reach.alias("_held_slot")))) is None:
+            return pairs(new, new)
+        old = near.where(is_open)
+        return pairs(new, new.unionByName(old)).unionByName(pairs(old, new))
 
     feeds = {name: side.rows.withColumn("_time", F.col(side.time)) for name, side in (("left", left), ("right", right))}
     return run.append_each(connect_feeds(feeds).dropna(subset="_time"), "pairs", transform)
 
 
-def stream_with_rules(
-    events: DataFrame,
-    changes: DataFrame,
-    run: Run,
-    time: str,
-    tiebreak: Sequence[str],
-    apply: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Give each event the rule in force at its ``time``, and append what ``apply`` makes of that to ``applied``.
-
-    ``changes`` is a control stream of versions; of those with equal ``valid_from`` the last in ``tiebreak`` order
-    holds. Both streams feed one query, and a batch takes in its changes before its events. A change that
-    arrives after an event does not revise that event's result.
-    """
-    versions = KeyedTable.keeping_latest(run.state("versions"), ["valid_from"], tiebreak)
-
-    def transform(batch: DataFrame, batch_id: int) -> DataFrame:
-        versions.merge(batch.where("side = 'change'").select(*changes.columns), batch_id)
-        arrived = batch.where("side = 'event'").select(*events.columns)
-        return apply(with_version_in_force(arrived, time, versions.read()))
-
-    return run.append_each(connect_feeds({"event": events, "change": changes}), "applied", transform)
-
-
 def count_followed(
     leads: DataFrame,
     followers: DataFrame,
@@ -105,32 +90,41 @@ def count_followed(
     """Keep in the table ``counts``, per ``by`` (some of the keys), the number of ``leads`` and of those ``followed``.
 
     A lead is followed if a follower of equal key comes from its ``time`` to ``span`` later, whichever of the two
-    arrives first. Leads count at once and wait in state only until they are followed or the watermark rules it
-    out, so those that still wait when the input ends are counted as not followed.
+    arrives first. Leads count at once, so those that still wait when the input ends are counted as not followed. A
+    lead stops waiting, or is dropped as late, once the watermark has passed the end of its span.
     """
-    measures = {"leads": M.count(F.col("is_new")), "followed": M.count(F.col("is_followed"))}
+
+    def by_slot(name: str, row: Sequence[str], measures: M.Measures) -> KeyedTable:
+        return KeyedTable(run.state(name, lookup_keys=["slot"]), ["slot"], folded([*row, "slot"], measures))
+
+    measures = {"leads": M.total(F.expr("int(is_new) * copies")), "followed": M.total(F.expr("int(is_met) * copies"))}
     counts = KeyedTable.folding(run.table("counts"), by, measures)
-    waiting, known_slots = run.state("waiting"), run.state("follower_slots")
-    is_lead = F.expr("side = 'lead'")
+    waiting = by_slot("waiting", [*keys, time], {"copies": M.total("copies")})
+    marks = {"last_inside": M.highest("last_inside"), "first_after": M.lowest("first_after")}
+    known_slots, is_lead = by_slot("follower_slots", keys, marks), F.expr("side = 'lead'")
     watermark = Watermark(run, time, disorder, feeds=[is_lead, ~is_lead])
 
     @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
-        batch = batch.where(~before.has_passed(time))
-        slots = follower_slots(batch.where(~is_lead), keys, time, span, carried=known_slots.before(batch_id))
-        # A slot serves leads that lie in it, and the last of those waits one more span.
-        known_slots.replace(slots.where(~before.has_reached(shift("slot", 2 * span))), batch_id)
-
-        open_leads = batch.where(is_lead).select(*leads.columns, F.lit(True).alias("is_new"))
-        if (earlier := waiting.before(batch_id)) is not None:
-            open_leads = open_leads.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        flagged = flag_followed(open_leads, known_slots.read_batch(batch_id), keys, time, span, "is_followed")
-        with cached(flagged):
+        # A slot serves the leads that lie in it, and the last of those waits one more span.
+        is_needed = ~after.has_reached(shift("slot", 2 * span)) if before.period(span) != after.period(span) else None
+        new_slots = follower_slots(batch.where(~is_lead), keys, time, span)
+        known_slots.merge(new_slots, batch_id, unique=True, retain=is_needed)
+
+        added = {"slot": window_start(time, span), "copies": F.lit(1).cast("long"), "is_new": F.lit(True)}
+        candidates = batch.where(is_lead).select(*keys, time).withColumns(added)
+        reached = candidates.select("slot").union(new_slots.select("slot"))
+        if (earlier := waiting.before(batch_id, keys_of=new_slots)) is not None:
+            candidates = candidates.unionByName(earlier.where("copies > 0").withColumn("is_new", F.lit(False)))
+        open_leads = candidates.where(~before.has_passed(shift(time, span)))
+        slots = known_slots.before(batch_id + 1, keys_of=reached)
+        with cached(flag_followed(open_leads, slots, keys, time, span, "is_met")) as flagged:
             counts.merge(flagged.select(*by, *M.contributions(measures)), batch_id)
-            undecided = flagged.where(~F.col("is_followed") & ~after.has_passed(shift(time, span)))
-            waiting.replace(undecided.select(*leads.columns), batch_id)
+            change = F.expr("(int(is_new) - int(is_met)) * copies AS copies")
+            changes = flagged.select(*keys, time, "slot", change).where("copies != 0")
+            waiting.merge(changes, batch_id, retain=is_needed)
 
-    both = connect_feeds({"lead": leads, "follower": followers.select(*keys, time)})
-    run.each_batch(both.dropna(subset=[*keys, time]), step)
+    both = connect_feeds({"lead": leads.select(*keys, time), "follower": followers.select(*keys, time)})
+    run.each_batch(both.dropna(), step)
     return counts.read()

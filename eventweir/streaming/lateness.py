@@ -14,6 +14,7 @@ from eventweir.operators.lateness import missed_window, progress_measure, with_p
 from eventweir.plans.lineage import cached
 from eventweir.sinks.tables import KeyedTable
 from eventweir.streaming.clock import Instant
+from eventweir.streaming.order import InOrder
 from eventweir.streaming.run import Run, reading_once
 from eventweir.streaming.running import RunningTotals
 
@@ -80,7 +81,7 @@ def count_on_time_periodically(
     A period may go on in the next batch, so the state keeps its progress apart from that of all earlier ones.
     """
     counts = KeyedTable.folding(run.table("counts"), ["window_start"], {"events": M.total("events")})
-    state = run.state("progress")
+    state, batches = run.state("progress"), InOrder(run, ["tick"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         tick, window = window_start(clock, period), window_start(time, size)
@@ -89,6 +90,7 @@ def count_on_time_periodically(
         if (carried := state.before(batch_id)) is not None:
             cells = cells.unionByName(carried, allowMissingColumns=True)
         with cached(cells):
+            batches.due(cells.dropna(subset="events"), batch_id)
             judged = with_progress(cells, ["tick", "reached"], "reached").dropna(subset="events")
             kept = judged.where(~missed_window("reached", size, delay))
             counts.merge(kept.select("window_start", "events"), batch_id)

@@ -1,7 +1,7 @@
 """Per-row results on a stream.
 
 Each class is called with a micro-batch and its number, returns the batch's result and saves what the next
-batch needs. Rows may lie in any order within a batch, but batches must follow each other in ``order``.
+batch needs. Rows may lie in any order within a batch, but a batch that falls behind in ``order`` is refused.
 
 Spark's state store would hand all rows of a key to one task. Keeping the state in a table instead lets each
 batch use the table operators, which split hot keys and stay in the JVM.
@@ -19,9 +19,10 @@ from eventweir.functions import measures as M
 from eventweir.functions.time import shift
 from eventweir.operators.running import running, running_within
 from eventweir.operators.tally import running_tally
-from eventweir.sinks.tables import KeyedTable
-from eventweir.streaming.clock import Expiry
+from eventweir.sinks.tables import folded
+from eventweir.streaming.order import InOrder
 from eventweir.streaming.run import Run
+from eventweir.streaming.state import CarriedState, Expiry
 
 
 class RunningTotals:
@@ -39,13 +40,12 @@ class RunningTotals:
         name: str = "totals",
     ):
         self._keys, self._order, self._measures = keys, order, measures
-        self._exclusive, self._expiry = exclusive, expiry
-        self._totals = KeyedTable.folding(run.state(name), keys, measures)
+        self._exclusive, self._batches = exclusive, InOrder(run, order, f"{name}_order")
+        self._totals = CarriedState(run, name, keys, folded(keys, measures), expiry)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        carried = self._totals.before(batch_id, keys_of=batch)
-        retain = None if self._expiry is None else self._expiry.survives(batch)
-        self._totals.merge(batch.select(*self._keys, *M.contributions(self._measures)), batch_id, retain=retain)
+        carried = self._totals.before(batch_id, keys_of=self._batches.due(batch, batch_id))
+        self._totals.merge(batch.select(*self._keys, *M.contributions(self._measures)), batch, batch_id)
         return running(batch, self._keys, self._order, self._measures, carried=carried, exclusive=self._exclusive)
 
 
@@ -54,11 +54,12 @@ class RunningTally:
 
     def __init__(self, run: Run, keys: Sequence[str], order: Sequence[str], category: str, *, name: str = "tally"):
         self._keys, self._order, self._category = keys, order, category
-        self._counts = KeyedTable.folding(run.state(name), [*keys, category], {"occurrences": M.count()})
+        self._batches = InOrder(run, order, f"{name}_order")
+        self._counts = CarriedState(run, name, keys, folded([*keys, category], {"occurrences": M.count()}))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        carried = self._counts.before(batch_id, keys_of=batch.select(*self._keys))
-        self._counts.merge(batch.select(*self._keys, self._category, F.lit(1).alias("occurrences")), batch_id)
+        carried = self._counts.before(batch_id, keys_of=self._batches.due(batch, batch_id))
+        self._counts.merge(batch.select(*self._keys, self._category, F.lit(1).alias("occurrences")), batch, batch_id)
         return running_tally(batch, self._keys, self._order, self._category, carried=carried)
 
 
@@ -77,11 +78,11 @@ class RunningWithin:
         name: str = "live_entries",
     ):
         self._keys, self._time, self._seq, self._span, self._sums = keys, time, seq, span, sums
-        self._entries = run.state(name)
-        self._expiry = Expiry(clock=time, deadline=shift(time, span))
+        self._batches = InOrder(run, [time, seq], f"{name}_order")
+        expiry = Expiry(clock=time, deadline=shift(time, span), period=span)
+        self._entries = CarriedState(run, name, keys, lambda entries: entries.hint("rebalance"), expiry)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        stored = self._entries.before(batch_id)
-        entries = batch if stored is None else batch.unionByName(stored)
-        self._entries.replace(entries.where(self._expiry.survives(batch)).hint("rebalance"), batch_id)
+        stored = self._entries.before(batch_id, keys_of=self._batches.due(batch, batch_id))
+        self._entries.merge(batch, batch, batch_id)
         return running_within(batch, self._keys, self._time, self._seq, self._span, self._sums, earlier=stored)

@@ -43,16 +43,16 @@ def stream_sessions(
     """Keep the sessions of a stream in the output tables ``open`` and ``closed``.
 
     Each batch extends and bridges the open sessions. Once the watermark has passed a session's gap, whether or
-    not its key is seen again, ``on_close`` of it is appended to ``closed``. Rows behind the watermark are
-    dropped, since they could belong to a closed session. See ``Watermark`` for ``feeds``.
+    not its key is seen again, ``on_close`` of it is appended to ``closed``. A row is dropped as late only
+    if the session that it would join or form is over already. See ``Watermark`` for ``feeds``.
     """
     closed, still_open = run.table("closed"), run.table("open")
     watermark = Watermark(run, time, disorder, feeds)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
-        on_time = batch.where(~before.has_passed(time))
-        merged = sessions(on_time, keys, time, gap, measures, carried=still_open.before(batch_id))
+        merged = sessions(batch, keys, time, gap, measures, carried=still_open.before(batch_id))
+        merged = merged.where(~before.has_passed(shift("last_ts", gap)))
         if after.micros is None:
             still_open.replace(merged, batch_id)
             return

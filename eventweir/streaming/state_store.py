@@ -46,6 +46,10 @@ class _Processor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._stored = handle.getValueState("state", self._state_schema, self._time_to_live_ms)
+        self._logic.setup()
+
+    def close(self) -> None:
+        self._logic.teardown()
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         stored, emitted = self._stored.get(), []

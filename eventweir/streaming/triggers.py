@@ -11,9 +11,10 @@ from eventweir.functions import measures as M
 from eventweir.operators.keys import latest_per_key
 from eventweir.operators.triggers import fill_groups, firings
 from eventweir.plans.lineage import cached
-from eventweir.streaming.clock import Expiry
+from eventweir.streaming.order import InOrder
 from eventweir.streaming.run import Run, reading_once
 from eventweir.streaming.running import RunningTotals
+from eventweir.streaming.state import CarriedState, Expiry
 
 
 def stream_count_trigger(
@@ -45,17 +46,19 @@ def stream_purging_count_trigger(
 
     The state is the measures of each key's last group, never its rows.
     """
-    fired, last_groups = run.table("firings"), run.state("last_groups")
+
+    def last_of_each_key(groups: DataFrame) -> DataFrame:
+        return latest_per_key(groups, keys, ["firing", "events"]).dropna(subset="firing")
+
+    fired, batches = run.table("firings"), InOrder(run, order)
+    last_groups = CarriedState(run, "last_groups", keys, last_of_each_key, expiry)
 
     @reading_once
     def step(batch: DataFrame, batch_id: int) -> None:
-        carried = last_groups.before(batch_id)
-        with cached(fill_groups(batch, keys, order, every, measures, carried=carried)) as groups:
+        rows, carried = batches.due(batch, batch_id), last_groups.before(batch_id, keys_of=batch)
+        with cached(fill_groups(rows, keys, order, every, measures, carried=carried)) as groups:
             fired.append(groups.where(F.col("events") == every), batch_id)
-            known = groups if carried is None else groups.unionByName(carried)
-            if expiry is not None:
-                known = known.where(expiry.survives(batch))
-            last_groups.replace(latest_per_key(known, keys, ["firing", "events"]).dropna(subset="firing"), batch_id)
+            last_groups.merge(groups, batch, batch_id)
 
     run.each_batch(stream, step)
     return fired.read()
