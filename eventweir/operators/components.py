@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,36 +13,45 @@ from pyspark.sql.types import StructType
 
 from eventweir.plans.lineage import materialize
 from eventweir.plans.salting import lookup_join
+from eventweir.plans.sampling import min_piece_rows
 
 LINKS_PER_CHUNK = 1_000_000
+PIECES_PER_TASK = 10
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct ``node`` with its ``component``, named by its smallest node, and the component's ``size``.
+    """Each distinct ``node`` with its ``component``, named by its smallest node, and the component's ``size``."""
+    members = nodes.select("node", F.col("node").alias("leader")).distinct()
+    members = materialize(_follow(members, component_leaders(links), DataFrame.join))
+    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(members, components, ["leader"]).drop("leader")
+
+
+def component_leaders(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with a ``leader`` that exactly the nodes of its component share.
 
     The graph is contracted until no link is left. In a pass every task joins up the links that it happens to
     hold, and every node then merges into the lowest-ranked node that any task connected it to. Ranks are drawn
     anew for each pass, which shrinks any graph, long chains included, by a constant share (Bögeholz et al.,
     "In-database connected component analysis", 2020). No node's links need to meet in one task.
+
+    The number of tasks shrinks with the graph, since links that are spread thinly have little to join up.
     """
-    merges = []
-    links = materialize(_undirected(links))
-    while not links.isEmpty():
-        stars = materialize(_local_stars(links, seed=len(merges)))
+    links_per_task, merges = min(PIECES_PER_TASK * min_piece_rows(links), LINKS_PER_CHUNK), []
+    links = materialize(links.select("source", "target").where("source != target"))
+    while (tasks := math.ceil(links.count() / links_per_task)) > 1:
+        stars = materialize(_local_stars(links.coalesce(tasks), seed=len(merges)))
         lowest = F.min(F.struct("rank", "centre"))["centre"]
         leaders = materialize(stars.groupBy("node").agg(lowest.alias("leader")))
         merges.append(leaders)
         half_moved = stars.join(leaders, "node").selectExpr("leader AS source", "centre").distinct()
         links = materialize(_undirected(half_moved.join(leaders.toDF("centre", "target"), "centre")))
 
-    # Later passes are smaller, so they are resolved first.
-    resolved = None
+    # What is left fits one chunk. Later passes are smaller, so they are resolved first.
+    resolved = materialize(_local_stars(links.coalesce(1), seed=len(merges)).selectExpr("node", "centre AS leader"))
     for leaders in reversed(merges):
-        resolved = leaders if resolved is None else _follow(leaders, resolved, lookup_join)
-    members = nodes.select("node", F.col("node").alias("leader")).distinct()
-    members = materialize(members if resolved is None else _follow(members, resolved, DataFrame.join))
-    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(members, components, ["leader"]).drop("leader")
+        resolved = _follow(leaders, resolved, lookup_join)
+    return resolved
 
 
 def _follow(leaders: DataFrame, onward: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:

@@ -22,10 +22,9 @@ def sorted_sample(integers: DataFrame) -> list[tuple[int, ...]]:
     table is. It is read twice, so materialise it first if it is costly. A sample only ever decides how work is
     spread, never what the result is.
     """
-    min_rows = int(integers.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     most_pieces = min(PIECES_PER_PARTITION * shuffle_partitions(integers), MAX_PIECES)
     row_count = integers.count()
-    piece_rows = max(min_rows, row_count / most_pieces)
+    piece_rows = max(min_piece_rows(integers), row_count / most_pieces)
     if row_count <= piece_rows:
         return []
     names = [f"place_{place}" for place in range(len(integers.columns))]
@@ -33,6 +32,11 @@ def sorted_sample(integers: DataFrame) -> list[tuple[int, ...]]:
     return [tuple(row) for row in sample.orderBy(*names).limit(2 * most_pieces * SAMPLES_PER_PIECE).collect()]
 
 
+def min_piece_rows(rows: DataFrame) -> int:
+    """The number of rows below which work is not worth splitting."""
+    return int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
