@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from eventweir.llm.bloom import broadcast_screen
 from eventweir.llm.neighbourhoods import Search, neighbourhoods
-from eventweir.llm.shingles import fingerprints, shingle_ranks, shingle_sets, unshared_counts
-from eventweir.llm.tables import ROW_KEY_TYPE, Store, numbered, row_key, scratch, spare_names, store, whole_text
+from eventweir.llm.shingles import fingerprints, shingle_sets, unshared_counts
+from eventweir.llm.tables import ROW_KEY_TYPE, numbered, row_key, scratch, spare_names, store, whole_text
 from eventweir.llm.words import text_chunks
-from eventweir.operators.components import connected_components
+from eventweir.operators.components import component_leaders
 from eventweir.plans.salting import lookup_join
 
 SHINGLES_PER_BLOCK = 400_000
@@ -71,7 +71,7 @@ def jaccard_classes(
         search = Search(keep(neighbourhoods(sets, ranks, ratio, max_broadcast_bytes)), ratio, shingles_per_block, keep)
         found = keep(search.all_links() if count_links else search.spanning_links())
 
-        classed = lookup_join(rows, _classes(nodes, found, keep), _SET, "left")
+        classed = lookup_join(rows, _classes(nodes, found), _SET, "left")
         leader = F.coalesce("first.row_key", "row_key")
         links = [F.coalesce("links", F.lit(0)).alias("n_links")] if count_links else []
         named = [F.col("row_key.doc_id"), F.col("size").alias("n_shingles"), leader["doc_id"].alias("component_id")]
@@ -111,15 +111,15 @@ def _with_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> Da
     return sets.dropDuplicates(["row_key"]).join(sources, "row_key").drop("row_key")
 
 
-def _classes(nodes: DataFrame, found: DataFrame, keep: Store) -> DataFrame:
+def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """Per set: the ``first`` row of its class, and the ``links`` that each of its rows has."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    members = connected_components(found, found.selectExpr("node AS source", "root AS target")).drop("size")
-    members = keep(members.join(links, "node").join(nodes.select("node", "first"), "node"))
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    linked = lookup_join(members.drop("first"), leaders, ["component"])
+    leaders = component_leaders(found.selectExpr("node AS source", "root AS target"))
+    members = nodes.select("node", "first").join(leaders, "node")
+    linked = lookup_join(leaders, members.groupBy("leader").agg(F.min("first").alias("overall")), ["leader"])
     all_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
-    return nodes.join(linked, "node", "left").select(*_SET, F.coalesce("leader", "first").alias("first"), all_links)
+    joined = nodes.join(linked, "node", "left").join(links, "node", "left")
+    return joined.select(*_SET, F.coalesce("overall", "first").alias("first"), all_links)
 
 
 def _total_size(nodes: DataFrame) -> int:
