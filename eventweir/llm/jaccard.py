@@ -31,7 +31,6 @@ from eventweir.operators.components import component_leaders
 from eventweir.plans.salting import lookup_join
 
 SHINGLES_PER_BLOCK = 400_000
-MAX_BROADCAST_BYTES = 32 << 20
 
 _SET = ["set_high", "set_low"]
 
@@ -42,7 +41,6 @@ def jaccard_classes(
     threshold: float = 0.8,
     count_links: bool = True,
     shingles_per_block: int = SHINGLES_PER_BLOCK,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, its own included.
 
@@ -67,8 +65,7 @@ def jaccard_classes(
         suspects = keep(nodes.join(unshared, "set_high", "left").where(may_link))
 
         sets = keep(_with_shingles(suspects, texts, shingle_words))
-        ranks = shingle_ranks(sets, _total_size(suspects), keep)
-        search = Search(keep(neighbourhoods(sets, ranks, ratio, max_broadcast_bytes)), ratio, shingles_per_block, keep)
+        search = Search(keep(neighbourhoods(sets, _total_size(suspects), ratio)), ratio, shingles_per_block, keep)
         found = keep(search.all_links() if count_links else search.spanning_links())
 
         classed = lookup_join(rows, _classes(nodes, found), _SET, "left")

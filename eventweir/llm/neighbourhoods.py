@@ -22,10 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.arrays import bounds_of, unpack
+from eventweir.llm.arrays import unpack
 from eventweir.llm.divide_skip import InvertedIndex
-from eventweir.llm.shards import Sharded
-from eventweir.llm.shingles import ANCHOR_BITS
+from eventweir.llm.shingles import ANCHOR_BITS, map_ranked
 from eventweir.llm.tables import Store
 from eventweir.plans.salting import lookup_join
 from eventweir.plans.sampling import shuffle_partitions
@@ -35,23 +34,16 @@ _TILE = ["anchor", "part", "tile"]
 _MIN_WEIGHT = 256
 
 
-def neighbourhoods(sets: DataFrame, ranks: Sharded, threshold: Fraction, max_broadcast_bytes: int) -> DataFrame:
+def neighbourhoods(sets: DataFrame, total_shingles: int, threshold: Fraction) -> DataFrame:
     """``node``, ``copies`` and ``shingles`` of each set, with its ``size``, rising ``anchors`` and ``rooms``."""
 
-    def ask(chunk: pa.RecordBatch):
-        shingles, bounds = unpack(chunk["shingles"], np.uint64)
-
-        def finish(found: np.ndarray) -> pa.RecordBatch:
-            anchors, rooms = zip(*(_prefix(own, threshold) for own in np.split(found.astype(np.int64), bounds[1:-1])))
-            offsets = bounds_of([len(own) for own in anchors])
-            lists = (pa.ListArray.from_arrays(offsets, np.concatenate(column)) for column in (anchors, rooms))
-            names = [*chunk.column_names, "size", "anchors", "rooms"]
-            return pa.record_batch([*chunk.columns, np.diff(bounds), *lists], names)
-
-        return [shingles], finish
+    def place(parcel: pa.Table, ranks: list[np.ndarray]) -> pa.Table:
+        anchors, rooms = zip(*(_prefix(own, threshold) for own in ranks))
+        columns = [*parcel.columns, [len(own) for own in ranks], list(anchors), list(rooms)]
+        return pa.table(columns, [*parcel.column_names, "size", "anchors", "rooms"])
 
     schema = "node long, copies long, shingles binary, size long, anchors array<long>, rooms array<long>"
-    return ranks.map_chunks(sets.select("node", "copies", "shingles"), ask, schema, max_broadcast_bytes)
+    return map_ranked(sets.select("node", "copies", "shingles"), total_shingles, place, schema)
 
 
 @dataclass(frozen=True)

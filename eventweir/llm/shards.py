@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import Protocol
 
@@ -75,12 +74,12 @@ class Sharded:
     kinds: Sequence[type[Shard]]
 
     def map_chunks(self, rows: DataFrame, ask: Ask, schema: str, max_broadcast_bytes: int) -> DataFrame:
-        """The results of ``ask`` for all chunks of ``rows``, whose last column is their text or bytes, never null."""
+        """The results of ``ask`` for all chunks of ``rows``, whose ``text`` must not be null."""
         size = self.table.agg(F.sum(F.octet_length("data"))).first()[0] or 0
         return self._in_place(rows, ask, schema) if size <= max_broadcast_bytes else self._routed(rows, ask, schema)
 
     def _in_place(self, rows: DataFrame, ask: Ask, schema: str) -> DataFrame:
-        context, count, kinds, content = rows.sparkSession.sparkContext, self.count, self.kinds, rows.columns[-1]
+        context, count, kinds = rows.sparkSession.sparkContext, self.count, self.kinds
         copies = {(kind, shard): context.broadcast(bytes(data)) for kind, shard, data in self.table.toLocalIterator()}
 
         def answer(kind: int, keys: np.ndarray) -> np.ndarray:
@@ -93,15 +92,14 @@ class Sharded:
             return values[places]
 
         def handle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for questions, finish in map(ask, text_chunks(batches, _CHUNK_BYTES, content)):
+            for questions, finish in map(ask, text_chunks(batches, _CHUNK_BYTES)):
                 yield finish(*(answer(kind, keys) for kind, keys in enumerate(questions)))
 
         return rows.mapInArrow(handle, schema)
 
     def _routed(self, rows: DataFrame, ask: Ask, schema: str) -> DataFrame:
-        count, wrap = self.count, partial(_wrap_chunks, content=rows.columns[-1])
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-        chunks = store(numbered(rows.mapInArrow(wrap, "rows binary"), "chunk"))
+        count, arrow_schema = self.count, to_arrow_schema(StructType.fromDDL(schema))
+        chunks = store(numbered(rows.mapInArrow(_wrap_chunks, "rows binary"), "chunk"))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -154,8 +152,8 @@ def split_by_shard(ordered_keys: np.ndarray, count: int) -> tuple[np.ndarray, np
     return shards[bounds[:-1]], bounds
 
 
-def _wrap_chunks(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES, content):
+def _wrap_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, chunk.schema) as writer:
             writer.write_batch(chunk)

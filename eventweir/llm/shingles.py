@@ -1,12 +1,13 @@
 """Sets of word shingles, and how many of a corpus's sets hold each shingle.
 
-Both counts below shuffle packets of hashes to shards of bounded size. A task sends a shingle once however many of
-its sets hold it, so a passage that is in every third document weighs little on its shards.
+Sets are handled in *parcels* of bounded size. A parcel sends each of its shingles once to the shard that counts it,
+and gets its answers back packed. So the traffic is a few bytes per shingle however many shards there are, and a
+passage that is in every third document weighs little on its shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,16 +16,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.arrays import distinct, pack, run_bounds, scaled, unpack
-from eventweir.llm.shards import SHARD_SCHEMA, Sharded, SortedTable, split_by_shard
-from eventweir.llm.tables import Store
+from eventweir.llm.arrays import bounds_of, distinct, pack, run_bounds, unpack
+from eventweir.llm.shards import split_by_shard
 from eventweir.llm.words import spaced_words, text_chunks
 
-SHINGLES_PER_SHARD = 2_000_000
+SHINGLES_PER_SHARD = 1_000_000
+SHINGLES_PER_PARCEL = 1_000_000
 ANCHOR_BITS = 40
 
-_SHINGLES_AT_ONCE = 1_000_000
-_SEVERAL_SETS = 0
+# Within a parcel, sets are numbered in 16 bits. The last number stands for a shingle that several of them hold.
+_SEVERAL = 0xFFFF
+_TALLY = ("shingles", "holders", "anchors")
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -47,93 +49,107 @@ def fingerprints(sets: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def unshared_counts(texts: DataFrame, length: int, total_shingles: int) -> DataFrame:
-    """Per ``set_high``: at least how many of that set's shingles are ``unshared`` with any other set of the texts.
+    """Per ``set_high``: at least how many of that set's shingles are ``unshared`` with any other set, if any are.
 
-    A shingle takes only the lower half of its hash to its shard. The few that collide there look shared.
+    The count errs low, never high: shingles look shared if the halves of their hashes that travel collide in a
+    shard, or if copies of their set lie in several parcels.
     """
     shards = total_shingles // SHINGLES_PER_SHARD + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = {}
+        parcel, size = {}, 0
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], length)
-            waiting.update(zip(fingerprints(sets)[0].tolist(), sets))
-            if sum(map(len, waiting.values())) >= _SHINGLES_AT_ONCE:
-                yield _owner_packets(waiting, shards)
-                waiting = {}
-        if waiting:
-            yield _owner_packets(waiting, shards)
-
-    packets = texts.mapInArrow(send, "shard long, marks binary, owners binary, runs binary")
-    counts = packets.groupBy("shard").applyInArrow(_count_unshared, "set_high long, unshared long")
-    return counts.groupBy("set_high").agg(F.sum("unshared").alias("unshared"))
-
-
-def shingle_ranks(sets: DataFrame, total_shingles: int, keep: Store) -> Sharded:
-    """A rank for each shingle of a table of ``node`` and packed ``shingles``, which is lower the rarer it is.
-
-    A shingle of a single set has the rank 0. In any other rank, the lowest ``ANCHOR_BITS`` bits are the shingle's
-    *anchor*: the smallest hash of a node that holds it. Near copies thus have few anchors among all their shingles.
+            for name, own in zip(fingerprints(sets)[0].tolist(), sets):
+                parcel[name], size = own, size + len(own)
+                if size >= SHINGLES_PER_PARCEL or len(parcel) == _SEVERAL:
+                    yield _marks(parcel, shards)
+                    parcel, size = {}, 0
+        if size:
+            yield _marks(parcel, shards)
+
+    packets = texts.mapInArrow(send, "shard long, marks binary, parcel long, members binary, names binary")
+    replies = packets.groupBy("shard").applyInArrow(_members_alone, "parcel long, members binary, names binary")
+    return replies.groupBy("parcel").applyInArrow(_count_members, "set_high long, unshared long")
+
+
+def map_ranked(
+    sets: DataFrame, total_shingles: int, work: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``work`` with parcels of a stored table of ``node`` and packed ``shingles``, and each set's ranks.
+
+    A shingle's rank is lower the rarer it is, and 0 if a single set holds it. In any other rank, the lowest
+    ``ANCHOR_BITS`` bits are the shingle's *anchor*: the smallest hash of a node that holds it. Near copies thus
+    have few anchors among all their shingles.
     """
-    shards = total_shingles // SHINGLES_PER_SHARD + 1
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 8 * _SHINGLES_AT_ONCE, "shingles"):
-            shingles, bounds = unpack(chunk["shingles"], np.uint64)
-            anchors = np.repeat(chunk["anchor"].to_numpy(), np.diff(bounds))
-            columns = _add_up(shingles, np.ones_like(anchors), anchors)
-            numbers, bounds = split_by_shard(columns[0], shards)
-            yield pa.record_batch([numbers, *(pack(column, bounds) for column in columns)], ["shard", *names])
-
-    def build(shard: tuple, packets: pa.Table) -> pa.Table:
-        shingles, holders, anchors = _add_up(*(unpack(packets[name], np.uint64)[0] for name in names))
-        ranks = (128 * np.log2(holders)).astype(np.uint64) << np.uint64(ANCHOR_BITS) | anchors
-        table = SortedTable(shingles[holders > 1], ranks[holders > 1])
-        return pa.table({"kind": [0], "shard": [shard[0].as_py()], "data": [table.to_bytes()]})
-
-    names = "shingles", "holders", "anchors"
-    anchored = sets.select(F.shiftrightunsigned(F.xxhash64("node"), 64 - ANCHOR_BITS).alias("anchor"), "shingles")
-    packets = anchored.mapInArrow(send, "shard long, shingles binary, holders binary, anchors binary")
-    return Sharded(keep(packets.groupBy("shard").applyInArrow(build, SHARD_SCHEMA)), shards, [SortedTable])
-
-
-def _owner_packets(sets: dict[int, np.ndarray], shard_count: int) -> pa.RecordBatch:
-    """Per shard: the ``marks`` of the shingles, in ``runs`` that belong to one of the ``owners`` or to several sets."""
-    shingles = np.concatenate(list(sets.values()))
-    owners = np.repeat(list(sets), [len(own) for own in sets.values()])
+    shards, parcels = total_shingles // SHINGLES_PER_SHARD + 1, total_shingles // SHINGLES_PER_PARCEL + 1
+
+    def send(name: tuple, parcel: pa.Table) -> pa.Table:
+        shingles, bounds = unpack(parcel["shingles"], np.uint64)
+        anchors = np.repeat(parcel["anchor"].to_numpy(), np.diff(bounds))
+        *tally, _ = _add_up(shingles, np.ones_like(anchors), anchors)
+        numbers, bounds = split_by_shard(tally[0], shards)
+        columns = [np.full_like(numbers, name[0].as_py()), numbers, *(pack(column, bounds) for column in tally)]
+        return pa.table(columns, ["sender", "shard", *_TALLY])
+
+    def receive(parcel: pa.Table, replies: pa.Table) -> pa.Table:
+        shingles, bounds = unpack(parcel["shingles"], np.uint64)
+        ranks = unpack(replies.sort_by("shard")["ranks"], np.int64)[0][np.unique(shingles, return_inverse=True)[1]]
+        return work(parcel.drop_columns(["parcel", "anchor"]), np.split(ranks, bounds[1:-1]))
+
+    def dealt():
+        hashed = F.shiftrightunsigned(F.xxhash64("node"), 64 - ANCHOR_BITS)
+        return sets.withColumns({"anchor": hashed, "parcel": hashed % parcels}).groupBy("parcel")
+
+    packets = dealt().applyInArrow(send, "sender long, shard long, shingles binary, holders binary, anchors binary")
+    replies = packets.groupBy("shard").applyInArrow(_ranks, "sender long, shard long, ranks binary")
+    return dealt().cogroup(replies.groupBy("sender")).applyInArrow(receive, schema)
+
+
+def _marks(parcel: dict[int, np.ndarray], shard_count: int) -> pa.RecordBatch:
+    """Per shard: the lower halves of the shingles, and the ``members`` that hold them. One packet names the members."""
+    names, shingles = np.array(list(parcel)), np.concatenate(list(parcel.values()))
+    members = np.repeat(np.arange(len(parcel), dtype=np.uint16), [len(own) for own in parcel.values()])
     order = np.argsort(shingles)
-    again = np.flatnonzero(np.diff(shingles[order]) == 0)
-    alone = np.ones(len(shingles), dtype=bool)
-    alone[order[again]] = alone[order[again + 1]] = False
-    shared = distinct(shingles[order[again]])
-    shingles, owners = np.r_[shingles[alone], shared], np.r_[owners[alone], np.full(len(shared), _SEVERAL_SETS)]
-
-    shards = scaled(shingles, shard_count)
-    order = np.argsort(shards.astype(np.min_scalar_type(shard_count)), kind="stable")
-    shards, marks, owners = shards[order], shingles.astype(np.uint32)[order], owners[order]
-    runs = run_bounds(shards, owners)
-    bounds = run_bounds(shards[runs[:-1]])
+    runs = run_bounds(shingles[order])
+    shingles, members = shingles[order[runs[:-1]]], members[order[runs[:-1]]]
+    members[np.diff(runs) > 1] = _SEVERAL
+    shards, bounds = split_by_shard(shingles, shard_count)
     columns = {
-        "shard": shards[runs[bounds[:-1]]],
-        "marks": pack(marks, runs[bounds]),
-        "owners": pack(owners[runs[:-1]], bounds),
-        "runs": pack(np.diff(runs).astype(np.uint32), bounds),
+        "shard": shards,
+        "marks": pack(shingles.astype(np.uint32), bounds),
+        "parcel": np.full_like(shards, xxhash.xxh3_64_intdigest(names) >> 1),
+        "members": pack(members, bounds),
+        "names": pack(names, np.sign(bounds) * len(names)),
     }
     return pa.record_batch(columns)
 
 
-def _count_unshared(packets: pa.Table) -> pa.Table:
-    owners, numbers = np.unique(unpack(packets["owners"], np.int64)[0], return_inverse=True)
-    marks = unpack(packets["marks"], np.int32)[0].astype(np.int64)
-    postings = distinct(marks << 32 | np.repeat(numbers, unpack(packets["runs"], np.uint32)[0]))
-    lists = run_bounds(postings >> 32)
-    counts = np.bincount(postings[lists[:-1][np.diff(lists) == 1]] & 0xFFFFFFFF, minlength=len(owners))
-    return pa.table({"set_high": owners, "unshared": counts}).filter((counts > 0) & (owners != _SEVERAL_SETS))
+def _members_alone(packets: pa.Table) -> pa.Table:
+    """The packets of a shard, with only the members of marks that occur once."""
+    (marks, bounds), (members, _) = unpack(packets["marks"], np.uint32), unpack(packets["members"], np.uint16)
+    _, places, counts = np.unique(marks, return_inverse=True, return_counts=True)
+    alone = (counts == 1)[places] & (members != _SEVERAL)
+    kept = pack(members[alone], bounds_of(alone)[bounds])
+    return pa.table({"parcel": packets["parcel"], "members": kept, "names": packets["names"]})
+
+
+def _count_members(replies: pa.Table) -> pa.Table:
+    (names, _), (members, _) = unpack(replies["names"], np.int64), unpack(replies["members"], np.uint16)
+    counts = np.bincount(members, minlength=len(names))[: len(names)]
+    return pa.table({"set_high": names, "unshared": counts}).filter(counts > 0)
+
+
+def _ranks(packets: pa.Table) -> pa.Table:
+    columns, (bounds, *_) = zip(*(unpack(packets[name], np.int64) for name in _TALLY))
+    _, holders, anchors, places = _add_up(*columns)
+    ranks = np.where(holders > 1, (128 * np.log2(holders)).astype(np.int64) << ANCHOR_BITS | anchors, 0)
+    return packets.select(["sender", "shard"]).append_column("ranks", pack(ranks[places], bounds))
 
 
 def _add_up(shingles: np.ndarray, holders: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct shingles in order, each with the sum of its holders and the smallest of its anchors."""
-    order = np.argsort(shingles)
-    starts = run_bounds(shingles[order])[:-1]
-    holders, anchors = np.add.reduceat(holders[order], starts), np.minimum.reduceat(anchors[order], starts)
-    return shingles[order[starts]], holders, anchors
+    """The distinct shingles in order, the sum of each one's holders, its least anchor, and where each input went."""
+    shingles, places = np.unique(shingles, return_inverse=True)
+    least = np.full(len(shingles), 1 << ANCHOR_BITS)
+    np.minimum.at(least, places, anchors)
+    return shingles, np.bincount(places, holders).astype(np.int64), least, places

@@ -51,12 +51,10 @@ class Words:
         return mix(hashes), np.arange(len(hashes)) + length <= np.repeat(self.bounds[1:], self.counts)
 
 
-def text_chunks(
-    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """The rows in chunks of about ``limit`` bytes of ``column``, which bounds a task's memory. No value is cut."""
+def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in chunks of about ``limit`` bytes of ``text``, which bounds a task's memory. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         for start, stop in pairwise(run_bounds(ends // limit)):
             yield batch.slice(start, stop - start)
 
