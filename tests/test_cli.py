@@ -74,6 +74,8 @@ def test_parameters_are_read_by_their_type(places, job, assignment, value):
         ["registrations_tumbling", "--parallelism", "0"],
         ["cart_count_trigger", "--param", "every=0"],
         ["cart_lateness_audit", "--live"],
+        ["cart_lateness_audit", "--topic", "cart_events=events"],
+        ["quantity_alerts", "--topic", "no_such_feed=events"],
     ],
     ids=" ".join,
 )
@@ -83,6 +85,14 @@ def test_bad_arguments_are_refused_before_anything_is_written(tmp_path, places,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_bad_combination_of_parameters_leaves_no_file(spark, inbox, tmp_path, places):
+    inbox.deliver("server_events", [])
+    parameters = "--param=size=1s", "--param=slide=3s", "--param=disorder=0s"
+    with pytest.raises(ValueError, match="slide"):
+        cli.launch(spark, ["registrations_sliding", *places, *parameters])
+    assert list(tmp_path.iterdir()) == [Path(inbox.path)]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -5,21 +5,27 @@ from __future__ import annotations
 import json
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.fs
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from eventweir import cli, folders
+from eventweir.custom.rows import flat_map_rows
 from eventweir.jobs.game import ingest
 from eventweir.jobs.messaging import lines, people, topics
+from eventweir.jobs.messaging.landing import quarantined
 from eventweir.jobs.messaging.payloads import decode_people, encode_people
 from eventweir.jobs.numbers import arithmetic
-from eventweir.jobs.shop.feeds import cart_feed_union
+from eventweir.jobs.shop.feeds import cart_feed_union, cart_multi_outputs
 from eventweir.jobs.shop.traffic import cart_count_trigger
-from eventweir.schemas import GAME_FINISHED
+from eventweir.schemas import CART_ADD, GAME_FINISHED, PLAYER_REGISTERED
 from eventweir.sinks.custom import through_sink
 from eventweir.sinks.database import CassandraTable, JdbcTable
+from eventweir.sinks.fanout import console
 from eventweir.sinks.text import LineFileSink
 from eventweir.sources import synthetic
 from eventweir.sources.segment_log import append_segments
@@ -212,7 +218,7 @@ def test_a_variant_table_holds_only_its_own_fields(spark, inbox, run):
 
 def test_all_sinks_get_the_same_records(spark, inbox, run, capsys):
     inbox.deliver("people", [{"name": "Mary Jane", "age": 43}])
-    people.people_sink_fanout(spark, inbox.path, run, show=True)
+    people.people_sink_fanout(spark, inbox.path, run, preview=20)
     (text_file,) = Path(run.output, "text").rglob("part-*.json")
     assert json.loads(text_file.read_text()) == {"seq": 1, "name": "Mary Jane", "age": 43}
     assert "Mary Jane" in capsys.readouterr().out
@@ -236,10 +242,11 @@ def test_database_address_and_credentials_are_parameters(spark, inbox, run, tmp_
 
 
 def test_kafka_is_read_from_the_earliest_offset_in_the_shape_of_the_stored_log(spark, empty_tables):
-    assert Topic("events", "broker:9092", "team").consumer_options() == {
+    assert Topic("events", "broker:9092", "team").consumer_options(messages_per_batch=1000) == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "events",
-        "groupIdPrefix": "team",
+        "kafka.group.id": "team",
+        "maxOffsetsPerTrigger": "1000",
         "startingOffsets": "earliest",
     }
     records = spark.createDataFrame([], "key binary, value binary, partition int, offset bigint, timestamp timestamp")
@@ -291,3 +298,55 @@ def test_jobs_run_on_a_synthetic_feed(spark, tmp_path):
 def test_a_synthetic_stream_starts_like_the_table(spark, run):
     streamed = rows_of(run.to_files(synthetic.cart_events(synthetic.ticks(spark, 5), START), "events"))
     assert streamed == rows_of(synthetic.cart_events(synthetic.numbers(spark, 1, 5), START))
+
+
+def test_the_console_gets_every_row_from_the_tasks(spark, tmp_path):
+    def write(text):
+        (tmp_path / str(TaskContext.get().partitionId())).write_text(text)
+
+    console(write=write)(spark.range(500, numPartitions=2), 0)
+    printed = [json.loads(line)["id"] for file in tmp_path.iterdir() for line in file.read_text().splitlines()]
+    assert sorted(printed) == list(range(500))
+
+
+def test_each_named_output_has_only_its_own_fields(spark, inbox, run):
+    def split(events):
+        units = flat_map_rows(events, lambda row: [(row.sku,)] * row.quantity, "product string")
+        return {"units": units, "shoppers": events.select("user_id")}
+
+    inbox.deliver("cart_events", [cart(quantity=2)])
+    cart_multi_outputs(spark, inbox.path, run, split)
+    assert rows_of(run.table("units").read()) == [("boots",)] * 2
+    assert rows_of(run.table("shoppers").read()) == [("ann",)]
+
+
+def test_any_streaming_job_takes_a_topic_in_bounded_batches(spark, inbox, run):
+    payloads = [json.dumps({"event_type": PLAYER_REGISTERED, "ts": str(at(second))}).encode() for second in range(5)]
+    messages = [message(offset, payload, "game") for offset, payload in enumerate([*payloads, b"{", b"{}", None])]
+    inbox.deliver("topic_messages", messages * 2)
+    places = ["--input", inbox.path, "--output", run.output, "--checkpoint", run.checkpoint, "--parallelism", "1"]
+    cli.launch(spark, ["registrations_tumbling", *places, "--topic=server_events=game", "--messages-per-batch=3"])
+    assert rows_of(cli.read_result(spark, run.output)) == [(0, 3, 3), (3, 6, 2)]
+    assert run.table("windows").last_batch == 2
+    expected = [(0, 5, b"{", "bad_json"), (0, 6, b"{}", "no_type"), (0, 7, None, "bad_json")]
+    assert rows_of(quarantined(run, "server_events")) == expected
+
+
+def test_the_latest_published_total_of_a_window_counts(spark, inbox, run):
+    for offset in range(2):
+        payload = f"{CART_ADD},ann,boots,2,{int(at(3599).timestamp()) * 1000}".encode()
+        inbox.deliver("topic_messages", [message(0, payload, "events"), message(offset, payload, "events")])
+        totals = topics.topic_cart_totals_relay(spark, inbox.path, run)
+    assert rows_of(totals) == [(0, CART_ADD, 2, 4)]
+    assert rows_of(run.table("published").read(), "topic") == [("cart-totals",)] * 2
+
+
+def test_python_tasks_resolve_a_path_as_spark_does(spark, monkeypatch):
+    monkeypatch.setattr(pyarrow.fs, "FileSystem", SimpleNamespace(from_uri=str))
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.defaultFS", "hdfs://localhost:8020")
+    try:
+        assert folders.open_in_python("/data/out") == "hdfs://localhost:8020/data/out"
+        assert folders.open_in_python("file:/data/a b")[1] == "/data/a b"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import namedtuple
+from contextlib import nullcontext
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import reduce
@@ -30,6 +31,7 @@ from eventweir.sinks.fanout import read_route
 from eventweir.sources.tables import read_table
 from eventweir.streaming.custom import stream_keyed, stream_windows
 from eventweir.streaming.state_store import with_keyed_state
+from tests.compare import assert_same_table
 from tests.feeds import at, cart, rows_of
 
 Event = namedtuple("Event", "seq user_id at_us change feed_no product_id")
@@ -131,7 +133,7 @@ def test_each_task_sets_up_and_tears_down_once(spark, tmp_path, fails):
     [
         arithmetic.describe_evens,
         lambda numbers: arithmetic.scale_numbers(numbers, 10),
-        lambda numbers: flat_map_rows(numbers.dropna(), arithmetic.numbers_below, "seq bigint, value int"),
+        arithmetic.numbers_below,
     ],
     ids=["arithmetic", "mapping", "expansion"],
 )
@@ -221,3 +223,38 @@ def test_window_logic_in_python_agrees_with_the_distributed_form(spark, odd_tabl
     expected = rows_of(apply_to_windows(table, ["user_id"], "ts", HOUR, traffic.median_and_longest_pause))
     assert rows_of(apply_to_windows(table, ["user_id"], "ts", HOUR, in_python)) == expected
     assert rows_of(stream_windows(stream, run, ["user_id"], "ts", HOUR, in_python, disorder=None)) == expected
+
+
+def test_python_and_column_forms_of_a_jobs_logic_agree(spark, odd_tables):
+    largest = users.user_largest_add_so_far
+    assert rows_of(largest(spark, odd_tables, combiner=users.larger_addition)) == rows_of(largest(spark, odd_tables))
+    in_python = traffic.window_quantity_stats(spark, odd_tables, aggregate=traffic.QuantityStats())
+    assert_same_table(in_python.toArrow(), traffic.window_quantity_stats(spark, odd_tables).toArrow())
+
+
+def test_column_logic_runs_on_a_table_without_python(spark, odd_tables):
+    changes = carts.cart_changes(read_table(spark, odd_tables, "cart_events"))
+    on_table = process_keyed(changes, carts.CART_LINE, ["seq"], carts.cart_balance())
+    assert "Arrow" not in on_table._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(on_table) == rows_of(carts.cart_running_balance(spark, odd_tables, logic=carts.CartBalance()))
+
+
+@pytest.mark.parametrize("failing_id", [None, 7])
+def test_keyed_logic_is_set_up_and_torn_down_once_per_task(spark, tmp_path, failing_id):
+    class Logged(KeyedLogic):
+        state_schema = output_schema = "id bigint"
+
+        def setup(self):
+            self.log = open(tmp_path / str(TaskContext.get().taskAttemptId()), "x")
+
+        def teardown(self):
+            self.log.write("closed")
+            self.log.close()
+
+        def step(self, key, state, row, emit):
+            if row.id == failing_id or self.log.closed:
+                raise OSError("lost")
+
+    with pytest.raises(PythonException, match="lost") if failing_id else nullcontext():
+        process_keyed(spark.range(100).selectExpr("id % 50 AS key", "id"), ["key"], ["id"], Logged()).collect()
+    assert {log.read_text() for log in tmp_path.iterdir()} == {"closed"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import random
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -14,10 +15,11 @@ from eventweir import folders
 from eventweir.functions import measures as M
 from eventweir.jobs.catalog import JOBS, is_resumable
 from eventweir.operators.running import running
+from eventweir.operators.transforms import explode_range
 from eventweir.plans.pieces import PIECE, plan_pieces
 from eventweir.plans.salting import Salting
 from eventweir.plans.search import with_rank
-from tests.feeds import rows_of
+from tests.feeds import cart, rows_of
 
 ROWS = 90_000
 WITH_CALLERS_LOGIC = ("custom_row_mapping", "numbers_range_expand")
@@ -126,3 +128,19 @@ def test_a_cluster_must_name_its_shared_folder():
     assert folders.fresh_folder(session("hdfs:///shared/"), "run").startswith("hdfs:///shared/run-")
     with pytest.raises(ValueError, match=folders.SHARED_FOLDER_SETTING):
         folders.shared_folder(session(None))
+
+
+def test_one_huge_range_is_expanded_by_all_tasks(spark):
+    numbers = explode_range(spark.range(1, numPartitions=1), "n", F.col("id") + 5_000_000)
+    assert numbers.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5_000_000 / 7
+
+
+def test_hot_users_are_spread_and_all_others_stay_at_home(spark, inbox, run):
+    for _ in range(2):
+        inbox.deliver("cart_events", [cart(user=user) for user in ("guest_checkout", None, "a", "b")] * 1500)
+    placed = JOBS["cart_stream_skew_spread"](spark, inbox.path, replace(run, files_per_batch=1))
+    at_home = placed.where("home_no IS NOT NULL").groupBy("user_id", "home_no", "partition_no").count()
+    assert rows_of(at_home) == [("a", 1, 1, 3000), ("b", 2, 2, 3000)]
+    spread = rows_of(placed.where("home_no IS NULL").groupBy("partition_no").count())
+    assert [number for number, count in spread if abs(count - 500) <= 100] == list(range(12))
+    assert placed.select("partition_no", F.input_file_name()).distinct().count() == 24

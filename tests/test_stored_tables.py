@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
 from eventweir.jobs.shop.feeds import cart_daily_archive
+from eventweir.jobs.shop.reports import shop_daily_product_report
 from eventweir.jobs.shop.users import user_running_count
 from eventweir.sinks import tables
 from eventweir.sinks.tables import BatchTable, KeyedTable
@@ -104,3 +105,27 @@ def test_files_of_a_crashed_archive_load_are_not_published_later(spark, inbox, r
     finished_task = f"{run.output}/archive/_temporary/0/task_202202020000_0001_m_000000/event_date=2022-02-02"
     read_table(spark, inbox.path, "cart_events").write.parquet(finished_task)
     assert rows_of(cart_daily_archive(spark, inbox.path, run), "events") == [(1,)]
+
+
+@pytest.mark.parametrize(("small_bytes", "part_counts"), [(1 << 20, [1, 2, 1, 2, 1, 2]), (0, [1, 2, 3, 4, 5, 6])])
+def test_only_small_appends_are_joined_up(spark, tmp_path, monkeypatch, small_bytes, part_counts):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(tables, "SMALL_BYTES", small_bytes)
+    table = BatchTable(spark, str(tmp_path))
+    for batch_id, expected in enumerate(part_counts):
+        for _ in range(2):
+            table.append(ids(spark, batch_id), batch_id)
+        assert table.part_count() == expected
+    assert rows_of(BatchTable(spark, str(tmp_path)).read()) == list(zip(range(6)))
+
+
+def test_a_repeated_report_adds_no_row_and_has_a_folder_per_date(spark, inbox, run, tmp_path):
+    inbox.deliver("cart_events", [cart(), cart(86_400)])
+    inbox.deliver("cart_file_events", [cart(sku="files_")])
+    inbox.deliver("catalog_events", [])
+    for _ in range(2):
+        assert shop_daily_product_report(spark, inbox.path, run).count() == 2
+    quarantine = BatchTable(spark, f"{run.output}/quarantine").read()
+    assert rows_of(quarantine, "feed", "seq", "sku") == [("cart_file_events", 1, "files_")]
+    one_date = next(tmp_path.glob("output/report/batches_0_1_*/event_date=2022-02-03"))
+    assert spark.read.parquet(str(one_date)).count() == 1
