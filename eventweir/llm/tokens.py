@@ -20,6 +20,7 @@ MAX_CACHED_WORDS = 1_400_000
 
 _CHUNK_BYTES = 3 << 20
 _WORDS_PER_CALL = 500
+_MAX_CACHE_CHUNKS = 100
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_words: bool = False) -> DataFrame:
@@ -77,7 +78,8 @@ def _word_ids(words: pa.Array, cache: dict) -> pa.Array:
     new = np.delete(np.arange(len(words)), old)
     added = pa.table({"word": words.take(new), "ids": _encode_words(words.take(new), cache["tokenizer"])})
     if len(known) < MAX_CACHED_WORDS and known.nbytes < 64 * MAX_CACHED_WORDS:
-        cache["words"] = pa.concat_tables([known, added])
+        grown = pa.concat_tables([known, added])
+        cache["words"] = grown.combine_chunks() if grown["word"].num_chunks > _MAX_CACHE_CHUNKS else grown
     ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, *added["ids"].chunks])
     return ids.take(np.argsort(np.concatenate([old, new])))
 
