@@ -40,9 +40,16 @@ LANGUAGE_MODEL_FOLD, TOXICITY_FOLD, QUALITY_FOLD = Fold(7, 2), Fold(5, 0), Fold(
 MIN_TOXICITY, MIN_QUALITY = 0.5, 0.7
 SEQUENCE_TOKENS, END_ID, TOKENIZER_FILE = 2048, 0, "word_bpe_49k.json"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``data_dir``."""
+    """One of the tables in ``data_dir``.
+
+    Their rows are large, so this also limits the batches that Python tasks get, unless the session has a limit.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
