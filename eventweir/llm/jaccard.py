@@ -59,10 +59,9 @@ def jaccard_classes(
         nodes = rows.where("size > 0").groupBy(*_SET, "size").agg(F.count("*").alias("copies"), first)
         nodes = keep(numbered(nodes, "node"))
 
-        unshared = unshared_counts(texts.select("text"), shingle_words, _total_size(nodes))
-        shared = F.col("size") - F.coalesce("unshared", F.lit(0))
-        may_link = shared * ratio.denominator >= F.col("size") * ratio.numerator
-        suspects = keep(nodes.join(unshared, "set_high", "left").where(may_link))
+        unshared = unshared_counts(texts.select("text"), shingle_words, _total_size(nodes)).toDF("owner", "unshared")
+        is_alone = F.expr(f"set_high = owner AND (size - unshared) * {ratio.denominator} < size * {ratio.numerator}")
+        suspects = keep(nodes.join(unshared, is_alone, "anti"))
 
         sets = keep(_with_shingles(suspects, texts, shingle_words))
         search = Search(keep(neighbourhoods(sets, _total_size(suspects), ratio)), ratio, shingles_per_block, keep)
