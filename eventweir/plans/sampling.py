@@ -7,6 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.plans.lineage import cached
+
 MIN_ROWS_SETTING = "spark.eventweir.minPieceRows"
 DEFAULT_MIN_ROWS = 20_000
 PIECES_PER_PARTITION = 4
@@ -19,17 +21,18 @@ def sorted_sample(integers: DataFrame) -> list[tuple[int, ...]]:
 
     A piece is a quarter of an even shuffle partition, but at least ``MIN_ROWS_SETTING`` rows. A table of just one
     piece gives no sample. At most ``2 * MAX_PIECES * SAMPLES_PER_PIECE`` rows are collected, however large the
-    table is. It is read twice, so materialise it first if it is costly. A sample only ever decides how work is
-    spread, never what the result is.
+    table is. It is read once, at the rate that the smallest pieces need, and that draw is then thinned out. A sample
+    only ever decides how work is spread, never what the result is.
     """
-    most_pieces = min(PIECES_PER_PARTITION * shuffle_partitions(integers), MAX_PIECES)
-    row_count = integers.count()
-    piece_rows = max(min_piece_rows(integers), row_count / most_pieces)
-    if row_count <= piece_rows:
-        return []
+    rate = min(1.0, SAMPLES_PER_PIECE / min_piece_rows(integers))
+    wanted = SAMPLES_PER_PIECE * min(PIECES_PER_PARTITION * shuffle_partitions(integers), MAX_PIECES)
     names = [f"place_{place}" for place in range(len(integers.columns))]
-    sample = integers.toDF(*names).sample(fraction=min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
-    return [tuple(row) for row in sample.orderBy(*names).limit(2 * most_pieces * SAMPLES_PER_PIECE).collect()]
+    with cached(integers.toDF(*names).sample(fraction=rate, seed=0)) as drawn:
+        count = drawn.count()
+        if count <= SAMPLES_PER_PIECE:
+            return []
+        sample = drawn.sample(fraction=min(1.0, wanted / count), seed=1 << 32)
+        return [tuple(row) for row in sample.orderBy(*names).limit(2 * wanted).collect()]
 
 
 def min_piece_rows(rows: DataFrame) -> int:
