@@ -12,7 +12,6 @@ import hashlib
 import re
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
@@ -87,15 +86,15 @@ class ChatTemplate:
     def _role(self, label: str) -> str:
         return self._roles[label] if label in self._roles else bytes.fromhex(label.removeprefix(_UNKNOWN_ROLE)).decode()
 
-    @cached_property
+    @property
     def _roles(self) -> dict[str, str]:
         return {label: role for role, label in self.labels.items()}
 
-    @cached_property
+    @property
     def _originals(self) -> dict[str, str]:
         return {code: control for control, code in self.escapes.items()} | {self.escape: self.escape}
 
-    @cached_property
+    @property
     def _controls(self) -> re.Pattern:
         return re.compile("|".join(map(re.escape, self._originals.values())))
 
