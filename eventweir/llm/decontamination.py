@@ -3,7 +3,8 @@
 Texts are compared as runs of letters and digits in lower case, so punctuation and layout play no part. A *seed* is
 a window of ``min_match`` words. One scan cuts each document down to the words within seeds that the benchmark may
 hold, these excerpts are joined with the items on their seeds, and each pair that shares enough of them is tiled.
-A document is contaminated by an item if tiles cover ``min_coverage`` of the item's words.
+A document is contaminated by an item if tiles cover ``min_coverage`` of the item's words, or, so that a passage out
+of a long item counts too, if a single tile has ``long_match`` words.
 
 The benchmark has the columns ``item_id`` and ``text``, and may be of any size. An item or a document with fewer
 than ``min_match`` words matches nothing. Repeated items count once.
@@ -28,13 +29,18 @@ from eventweir.plans.salting import Salting, lookup_join
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
+LONG_MATCH = 13
 
 _TILES_TYPE = "array<struct<item_start: int, text_start: int, length: int>>"
 _GAP = np.uint64(0)
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """One row per distinct document and item that contaminates it.
 
@@ -50,16 +56,18 @@ def find_leaks(
         screen = broadcast_screen(item_seeds.select("seed"))
         excerpts = keep(numbered(_excerpts(docs, screen, min_match), "excerpt"))
 
-        # Each covered word of an item lies in a shared seed, which bounds the coverage from above.
         excerpt_seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
         shared = Salting.plan(["seed"], excerpt_seeds, item_seeds).join(excerpt_seeds, item_seeds)
-        reach = shared.groupBy("excerpt", "item", "size").agg((F.sum("count") * min_match).alias("reach"))
-        pairs = keep(reach.where(F.col("reach") / F.col("size") >= min_coverage).select("excerpt", "item"))
+        pairs = shared.groupBy("excerpt", "item", "size").agg(F.sum("count").alias("shared"))
+        # Tiles consist of shared seeds, whose number therefore bounds both the coverage and the longest tile.
+        may_cover = F.col("shared") * min_match / F.col("size") >= min_coverage
+        pairs = keep(pairs.where(may_cover | (F.col("shared") + min_match > long_match)).select("excerpt", "item"))
 
         pairs = lookup_join(pairs, items.drop("seeds"), ["item"]).join(excerpts.drop("seeds"), "excerpt")
         schema = f"row_key {ROW_KEY_TYPE}, item_id long, coverage double, tiles {_TILES_TYPE}"
         tiled = pairs.mapInArrow(partial(_tile_pairs, min_match=min_match), schema)
-        return store(tiled.where(F.col("coverage") >= min_coverage).distinct())
+        is_leak = (F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= long_match)
+        return store(tiled.where(is_leak).distinct())
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds at least half of a benchmark item, in any order, and which."""
+    """Per document: whether it holds half of a benchmark item in any order, or 13 words in a row, and of which."""
     docs = read_table(spark, data_dir, "documents")
     return contamination_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
 

@@ -24,10 +24,11 @@ def test_reordered_and_disguised_passages_are_caught_and_clean_rows_stay(spark):
         1: [*filler, *ITEM],
         2: [word for clause in reversed(clauses) for word in (*clause, "meanwhile")],
         3: [f"“{word.upper()},\n" for word in ITEM],
-        4: ITEM[:20],
-        5: ITEM[:19] * 5,
-        6: ITEM[::-1],
-        7: ["too", "short"],
+        4: ITEM[10:20] + ITEM[:10],
+        5: ITEM[:13],
+        6: (ITEM[:12] + ITEM[20:27]) * 5,
+        7: ITEM[::-1],
+        8: ["too", "short"],
     }
     leaked = [(None, " ".join(ITEM))] * 2
     rows = [*((doc_id, " ".join(words)) for doc_id, words in texts.items()), *leaked, *odd_documents()]
@@ -36,11 +37,12 @@ def test_reordered_and_disguised_passages_are_caught_and_clean_rows_stay(spark):
 
     report = contamination_report(docs, leaks)
     found = rows_of(report.where("contaminated"), "doc_id", "n_items", "item_id", "coverage", "n_tiles")
-    assert found == [*[(None, 1, 9, 1, 1)] * 2, (1, 1, 9, 1, 1), (2, 1, 9, 1, 8), (3, 1, 9, 1, 1), (4, 1, 9, 0.5, 1)]
+    assert found[:5] == [*[(None, 1, 9, 1, 1)] * 2, (1, 1, 9, 1, 1), (2, 1, 9, 1, 8), (3, 1, 9, 1, 1)]
+    assert found[5:] == [(4, 1, 9, 0.5, 2), (5, 1, 9, 13 / 40, 1)]
     assert report.count() == len(rows)
     kept = without_leaks(docs, leaks)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == in_order(row for row in rows[4:] if row not in leaked)
+    assert rows_of(kept, "doc_id", "text") == in_order(row for row in rows[5:] if row not in leaked)
 
 
 def test_leaks_equal_those_of_tiling_every_pair(spark):
