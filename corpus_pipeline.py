@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold at least half of a benchmark item. Null and empty texts stay."""
+    """Drop the rows that hold half of a benchmark item, or 13 of its words in a row. Null and empty texts stay."""
     return without_leaks(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
