@@ -153,8 +153,8 @@ class BatchTable:
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self._folder}")
         rows = self._spark.read.load([part.path for part in parts], format=self._format, schema=self._schema)
-        self._schema = self._schema or rows.schema
-        return rows.where(condition).select(*(name for name in self._schema.names if name != _KEY_HASH))
+        self._schema = rows.schema
+        return rows.where(condition).drop(_KEY_HASH)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         if last in self._parts:

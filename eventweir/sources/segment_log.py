@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +41,11 @@ class SegmentLog(ShardedLog):
     def __init__(self, folder: str):
         self._files, self._folder = open_in_python(folder)
 
-    def stretches(self) -> list[Stretch]:
-        index = pq.read_table(f"{self._folder}/index", filesystem=self._files).to_pylist()
-        return [
-            Stretch(json.dumps([row["topic"], row["partition_id"]]), row["first"], row["last"], row["segment"])
-            for row in index
-        ]
+    def stretches(self) -> Iterator[Stretch]:
+        for batch in ds.dataset(f"{self._folder}/index", filesystem=self._files).to_batches(use_threads=False):
+            for row in batch.to_pylist():
+                shard = json.dumps([row["topic"], row["partition_id"]])
+                yield Stretch(shard, row["first"], row["last"], row["segment"])
 
     def open(self, stretch: Stretch) -> pa.NativeFile:
         return self._files.open_input_file(f"{self._folder}/{stretch.location}")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -33,7 +33,7 @@ class ShardedLog(ABC):
     schema: str
 
     @abstractmethod
-    def stretches(self) -> Sequence[Stretch]:
+    def stretches(self) -> Iterable[Stretch]:
         """What the log holds now, without overlaps. A large shard is read in parallel if it has several."""
 
     @abstractmethod
@@ -59,8 +59,10 @@ class LogReader(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict:
-        in_order = sorted(self._log.stretches(), key=lambda stretch: (stretch.shard, stretch.last))
-        return {stretch.shard: stretch.last for stretch in in_order}
+        ends: dict[str, int] = {}
+        for stretch in self._log.stretches():
+            ends[stretch.shard] = max(stretch.last, ends.get(stretch.shard, stretch.last))
+        return dict(sorted(ends.items()))
 
     def partitions(self, start: Mapping[str, int], end: Mapping[str, int]) -> list[InputPartition]:
         due = []

@@ -249,7 +249,7 @@ class Run:
         if not self.read_only:
             # Rebalancing gives few files per folder, yet splits a folder that is too large for one task.
             table.publish(rows.hint("rebalance", *partition_by))
-        return table.read()
+        return table.read().select(*rows.columns)
 
     def to_files(
         self, stream: DataFrame, name: str, format: str = "parquet", partition_by: Sequence[str] = ()

@@ -13,9 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from eventweir.functions.time import MILLISECOND, SECOND
 from eventweir.jobs.game import registrations
+from eventweir.jobs.messaging.landing import fed_from_topics
 from eventweir.jobs.numbers import arithmetic
 from eventweir.jobs.shop import alerts, audience, carts, correlation, feeds, lateness, traffic, users
-from eventweir.schemas import CART_REMOVE, PLAYER_REGISTERED
+from eventweir.schemas import CART_ADD, CART_REMOVE, PLAYER_REGISTERED
+from eventweir.sources.topics import Topic
 from eventweir.streaming.progress import ProgressLog
 from eventweir.streaming.state_store import with_keyed_state
 from tests.feeds import at, cart, rows_of, view
@@ -205,6 +207,31 @@ def test_a_live_job_picks_up_a_new_threshold(spark, inbox, run):
         assert rows_of(job.result(), "quantity", "threshold") == [(3, 1), (6, 5)]
 
 
+def test_a_live_job_follows_its_topic_and_fails_with_it(spark, inbox, run):
+    def publish(offset):
+        payload = f"{CART_ADD},ann,boots,9,0".encode()
+        message = {"topic": "events", "partition_id": 0, "log_offset": offset, "payload": payload, "ingest_ts": at(0)}
+        inbox.deliver("topic_messages", [message])
+
+    def follow():
+        live = replace(run, live=True, interval=SECOND, files_per_batch=None)
+        with fed_from_topics(live, inbox.path, {"cart_events": Topic("events")}) as fed:
+            alerts.quantity_alerts(spark, inbox.path, fed)
+
+    publish(0)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(follow)
+        try:
+            wait_until(Path(run.checkpoint, "commits", "0").exists)
+            publish(1)
+            wait_until(lambda: spark.read.parquet(f"{run.output}/alerts").count() == 2)
+            Path(inbox.path, "topic_messages.parquet", "broken.parquet").write_text("made unreadable for the test")
+            assert isinstance(job.exception(timeout=120), StreamingQueryException)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_state_in_the_state_store_expires_by_the_wall_clock(spark, inbox, run):
     def balances() -> list[tuple]:
         stored = spark.read.schema("seq bigint, balance bigint").parquet(f"{run.output}/balances")
