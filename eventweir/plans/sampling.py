@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.plans.lineage import cached
-
 MIN_ROWS_SETTING = "spark.eventweir.minPieceRows"
 DEFAULT_MIN_ROWS = 20_000
 PIECES_PER_PARTITION = 4
@@ -20,19 +19,16 @@ def sorted_sample(integers: DataFrame) -> list[tuple[int, ...]]:
     """A sorted sample of a table of integers, in which ``SAMPLES_PER_PIECE`` rows stand for one piece.
 
     A piece is a quarter of an even shuffle partition, but at least ``MIN_ROWS_SETTING`` rows. A table of just one
-    piece gives no sample. At most ``2 * MAX_PIECES * SAMPLES_PER_PIECE`` rows are collected, however large the
-    table is. It is read once, at the rate that the smallest pieces need, and that draw is then thinned out. A sample
+    piece gives no sample. At most ``MAX_PIECES * SAMPLES_PER_PIECE`` rows are collected, however large the table is.
+    It is read once, at the rate that the smallest pieces need, and a few tasks then keep the lowest draws. A sample
     only ever decides how work is spread, never what the result is.
     """
-    rate = min(1.0, SAMPLES_PER_PIECE / min_piece_rows(integers))
-    wanted = SAMPLES_PER_PIECE * min(PIECES_PER_PARTITION * shuffle_partitions(integers), MAX_PIECES)
-    names = [f"place_{place}" for place in range(len(integers.columns))]
-    with cached(integers.toDF(*names).sample(fraction=rate, seed=0)) as drawn:
-        count = drawn.count()
-        if count <= SAMPLES_PER_PIECE:
-            return []
-        sample = drawn.sample(fraction=min(1.0, wanted / count), seed=1 << 32)
-        return [tuple(row) for row in sample.orderBy(*names).limit(2 * wanted).collect()]
+    partitions, names = shuffle_partitions(integers), [f"place_{place}" for place in range(len(integers.columns))]
+    wanted = SAMPLES_PER_PIECE * min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
+    drawn = integers.toDF(*names).withColumn("draw", F.rand(seed=0))
+    gathered = drawn.where(F.col("draw") * min_piece_rows(integers) < SAMPLES_PER_PIECE).repartition(isqrt(partitions))
+    sample = gathered.orderBy("draw").limit(wanted).drop("draw").orderBy(*names).collect()
+    return [tuple(row) for row in sample] if len(sample) > SAMPLES_PER_PIECE else []
 
 
 def min_piece_rows(rows: DataFrame) -> int:
