@@ -20,7 +20,7 @@ from pyspark.errors import PythonException
 from eventweir.custom import aggregates
 from eventweir.custom.aggregates import aggregate_with
 from eventweir.custom.keyed import AssociativeReduce, KeyedLogic, RollingReduce, SplittableLogic, process_keyed
-from eventweir.custom.rows import flat_map_rows, map_rows
+from eventweir.custom.rows import map_rows
 from eventweir.custom.windows import apply_to_windows, per_window
 from eventweir.functions.time import HOUR
 from eventweir.jobs.numbers import arithmetic

@@ -198,7 +198,10 @@ CASES = {
         expected=[("p", "a", 1, 11), ("p", "c", 11, None)],
     ),
     "game_daily_report": case(
-        server_events=[start(DAY - 1, "g", ["p", None, "p"], map_id="m"), finish(DAY + 2), start(5, "r"), finish(4, "r")],
+        server_events=[
+            *[start(DAY - 1, players=["p", None, "p"], map_id="m"), finish(DAY + 2)],
+            *[start(5, "r"), finish(4, "r")],
+        ],
         where="dimension IN ('all', 'map_id')",
         expected=[
             (FIRST, "all", None, 2, 1, 1, 3),
