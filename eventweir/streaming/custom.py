@@ -147,14 +147,13 @@ def stream_windows(
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = watermark.advance(batch, batch_id)
         arrived = with_window(batch, time, size).where(~before.has_reached("window_end"))
-        earlier = held.before(batch_id)
-        waiting = arrived if earlier is None else arrived.unionByName(earlier)
-        is_due = after.has_reached("window_end")
-        if waiting.where(is_due).isEmpty():
+        if before.period(size) == after.period(size):
             held.append(arrived, batch_id)
-        else:
-            closed.append(logic(waiting.where(is_due), group), batch_id)
-            held.replace(waiting.where(~is_due), batch_id)
+            return
+        earlier, is_due = held.before(batch_id), after.has_reached("window_end")
+        waiting = arrived if earlier is None else arrived.unionByName(earlier)
+        closed.append(logic(waiting.where(is_due), group), batch_id)
+        held.replace(waiting.where(~is_due), batch_id)
 
     run.each_batch(stream, step)
     unfinished = logic(held.read(), group)
