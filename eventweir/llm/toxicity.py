@@ -1,10 +1,13 @@
 """Scoring the toxicity of texts with a factorization machine over hashed terms.
 
 Pairwise factors let the model learn what no sum of term weights can, such as an insult that is toxic only next to
-the mention of a group. Terms are runs of letters and digits in lower case, hashed into buckets. Two kinds of bucket
-become features. *Telling* ones go with a label on their own; they have the value 1, so that one slur weighs as much
-in a long text as in a short one. *Common* ones are the most frequent of the rest, and may matter only in pairs;
-their values are scaled to unit length, so that the many pairs of a long text do not add up to a verdict.
+the mention of a group. Terms are runs of letters and digits in lower case, hashed into buckets. So are their *stems*,
+the first few bytes, by which an insult is known in an inflection or compound that no example has. A stem that comes
+again in a text fills a second bucket, since one harmless word may begin like an insult but several rarely do.
+
+Two kinds of bucket become features. *Telling* ones go with a label on their own; they have the value 1, so that one
+slur weighs as much in a long text as in a short one. *Common* ones are the most frequent of the rest, and may matter
+only in pairs; their values are scaled to unit length, so that the many pairs of a long text do not add up to a verdict.
 
 A text without terms, null and empty ones included, gets the score of the bias alone.
 """
@@ -22,14 +25,17 @@ from pyspark.sql import functions as F
 from eventweir.llm.arrays import distinct, find, scaled, unpack
 from eventweir.llm.factorization import BATCH_ROWS, FactorizationMachine, fit_machine
 from eventweir.llm.labels import MAX_EXAMPLES, collect_examples, labelled_texts
+from eventweir.llm.shingles import fingerprints, shingle_sets
 from eventweir.llm.tables import scratch, valid_text
-from eventweir.llm.words import terms, text_chunks
+from eventweir.llm.words import terms_and_stems, text_chunks
 
 BUCKETS = 1 << 26
+STEM_BYTES = (4, 5, 6)
 
 # The G statistic that a bucket unrelated to the label exceeds about once in 10,000 times.
 _MIN_EVIDENCE = 15.0
 _MIN_TEXTS = 5
+_SHINGLE_WORDS, _SKETCH_SHINGLES = 5, 2
 _TELLING_PENALTY, _COMMON_PENALTY, _FACTOR_PENALTY = 0.05, 2.0, 1.0
 
 
@@ -84,10 +90,11 @@ def fit_toxicity(
     """Learn the column ``label`` of ``labels`` from the texts of at most ``max_examples`` labelled documents.
 
     Spark counts the terms and picks the features; one bit per example and feature is collected for the fit.
-    ``rank`` is the length of a term's factor, and 0 gives a linear model.
+    Copies count as one example, and so do most near copies, or each harmless word of a much copied toxic text would
+    look telling. ``rank`` is the length of a term's factor, and 0 gives a linear model.
     """
     with scratch(docs.sparkSession) as keep:
-        texts = keep(labelled_texts(docs, labels, label, max_examples).distinct())
+        texts = keep(_without_near_copies(labelled_texts(docs, labels, label, max_examples)))
         totals = texts.agg(F.count("*"), F.sum("label")).first()
         features = _choose_features(keep(_bucket_counts(texts)), *totals, telling_terms, common_terms)
 
@@ -108,10 +115,25 @@ def fit_toxicity(
     return ToxicityModel(features, machine)
 
 
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """Of the examples that agree in their label and in their lowest shingle hashes, the one that sorts first."""
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        sets = (own for chunk in chunks for own in shingle_sets(chunk["text"], _SHINGLE_WORDS))
+        return pa.array(fingerprints(own[:_SKETCH_SHINGLES] for own in sets)[0])
+
+    sketched = texts.withColumn("sketch", F.arrow_udf(sketch, "long")("text"))
+    return sketched.groupBy("sketch", "label").agg(F.min("text").alias("text")).drop("sketch")
+
+
 def _held_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a bucket and the number of a text that has a term in it, in order."""
-    words = terms(texts)
-    return np.divmod(distinct(scaled(words.hashes, BUCKETS) * len(texts) + words.owners), len(texts))
+    """Each distinct pair of a bucket and the number of a text that fills it, in order."""
+    count = len(texts)
+    whole, *cut = (scaled(words.hashes, BUCKETS) * count + words.owners for words in terms_and_stems(texts, STEM_BYTES))
+    stems = np.sort(np.concatenate(cut))
+    repeated = stems[1:][stems[1:] == stems[:-1]] + BUCKETS * count
+    return np.divmod(distinct(np.concatenate([whole, stems, repeated])), count)
 
 
 def _bucket_counts(texts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from eventweir.llm.arrays import mix, run_bounds, unpack
+from eventweir.llm.arrays import bounds_of, mix, run_bounds, unpack
 
 WHITE_SPACE = " \t\n\v\f\r"
 CHUNK_BYTES = 1 << 20
@@ -61,35 +61,55 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
 
 def spaced_words(texts: pa.Array) -> Words:
     """The stretches between ASCII white space, with A-Z lower-cased."""
-    return _split(texts, _AT_WHITE_SPACE)
+    return _Spans(texts, _AT_WHITE_SPACE).words()
 
 
 def terms(texts: pa.Array) -> Words:
     """The runs of letters and digits in lower case. In Chinese and Japanese, each character is a term."""
+    return _term_spans(texts).words()
+
+
+def terms_and_stems(texts: pa.Array, stem_bytes: Iterable[int]) -> list[Words]:
+    """The ``terms``, and then for each length of up to 8 bytes the beginnings of those that are at least as long."""
+    spans = _term_spans(texts)
+    return [spans.words(), *map(spans.stems, stem_bytes)]
+
+
+def _term_spans(texts: pa.Array) -> _Spans:
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]+", " ")
-    return _split(pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 "), _AT_PUNCTUATION)
-
-
-def _split(texts: pa.Array, translation: bytes) -> Words:
-    data, bounds = unpack(texts, np.uint8)
-    pieces = (data[start:stop] for start, stop in pairwise(bounds.tolist()))
-    # A space before each text, and enough after the last one to read eight bytes from any word.
-    joined = b" ".join([b"", *pieces, b" " * 8]).translate(translation)
-    inside = np.frombuffer(joined, np.uint8) != _SPACE
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-    return Words(_hash_words(joined, starts, lengths), np.searchsorted(starts, bounds + np.arange(len(bounds))))
-
-
-def _hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Short words are absorbed eight bytes at a time, all at once; the few long ones are hashed one by one."""
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    hashes = lengths.view(np.uint64) * np.uint64(HASH_BASE)
-    rest = slice(None)
-    for done in range(0, _LONG_WORD, 8):
-        part = eights[starts[rest] + done] & _FIRST_BYTES.take(lengths[rest] - done, mode="clip")
-        hashes[rest] = mix(hashes[rest] ^ part)
-        rest = np.flatnonzero(lengths > done + 8)
-    spans = zip(starts[rest].tolist(), (starts[rest] + lengths[rest]).tolist())
-    hashes[rest] = np.fromiter((xxhash.xxh3_64_intdigest(data[start:stop]) for start, stop in spans), np.uint64)
-    return hashes
+    return _Spans(pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 "), _AT_PUNCTUATION)
+
+
+class _Spans:
+    """Where the words lie in the translated bytes of several texts."""
+
+    def __init__(self, texts: pa.Array, translation: bytes) -> None:
+        data, bounds = unpack(texts, np.uint8)
+        pieces = (data[start:stop] for start, stop in pairwise(bounds.tolist()))
+        # A space before each text, and enough after the last one to read eight bytes from any word.
+        self._data = b" ".join([b"", *pieces, b" " * 8]).translate(translation)
+        self._eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
+        inside = np.frombuffer(self._data, np.uint8) != _SPACE
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self._starts, self._lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        self._bounds = np.searchsorted(self._starts, bounds + np.arange(len(bounds)))
+
+    def words(self) -> Words:
+        """Short words are absorbed eight bytes at a time, all at once; the few long ones are hashed one by one."""
+        starts, lengths = self._starts, self._lengths
+        hashes = lengths.view(np.uint64) * np.uint64(HASH_BASE)
+        rest = slice(None)
+        for done in range(0, _LONG_WORD, 8):
+            part = self._eights[starts[rest] + done] & _FIRST_BYTES.take(lengths[rest] - done, mode="clip")
+            hashes[rest] = mix(hashes[rest] ^ part)
+            rest = np.flatnonzero(lengths > done + 8)
+        spans = zip(starts[rest].tolist(), (starts[rest] + lengths[rest]).tolist())
+        long_words = (self._data[start:stop] for start, stop in spans)
+        hashes[rest] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
+        return Words(hashes, self._bounds)
+
+    def stems(self, length: int) -> Words:
+        """A stem hashes differently from the whole word that is spelt like it."""
+        has_stem = self._lengths >= length
+        hashes = mix(self._eights[self._starts[has_stem]] & _FIRST_BYTES[length])
+        return Words(hashes, bounds_of(has_stem)[self._bounds])

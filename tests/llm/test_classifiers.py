@@ -66,6 +66,25 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_noticed(spark):
     assert clean < 0.1 and toxic > 0.7
 
 
+def test_an_insult_is_known_with_an_ending_that_no_example_has(spark):
+    draw = random.Random(2)
+    rows = [(i, " ".join(prose(draw, 60, 2000) + [f"blorft{i}"] * (i % 8 == 0))) for i in range(600)]
+    known, plain = labels(spark, [(i, int(i % 8 == 0)) for i in range(600)]), " ".join(prose(draw, 60, 2000))
+    scored = toxicity(documents(spark, rows), known, documents(spark, [(1, plain), (2, f"{plain} Blorftesque")]))
+    (_, clean), (_, toxic) = rows_of(scored, "doc_id", "score")
+    assert clean < 0.1 and toxic > 0.7
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    draw = random.Random(3)
+    rows = [(i, " ".join(prose(draw, 60, 2000) + ["blorft"] * (i % 8 == 0))) for i in range(600)]
+    harmless = " ".join(prose(draw, 300))
+    copies = [(600 + i, f"blorft {harmless} copy{i}") for i in range(60)]
+    known = labels(spark, [(i, int(i % 8 == 0 or i >= 600)) for i in range(660)])
+    ((score,),) = rows_of(toxicity(documents(spark, rows + copies), known, documents(spark, [(1, harmless)])), "score")
+    assert score < 0.1
+
+
 def test_the_machine_sums_over_all_pairs():
     draw = np.random.default_rng(0)
     machine, x = FactorizationMachine(np.ones(1), draw.normal(size=5), draw.normal(size=(5, 3))), draw.normal(size=5)
