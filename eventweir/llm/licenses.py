@@ -1,8 +1,9 @@
 """Finding license texts and notices in documents by conditional compression.
 
 The text around cue words forms candidate blocks. A block is compressed with each template as a raw Zstandard
-dictionary: the more of the template it holds, the more bytes that saves. The templates are ranked by their saving,
-and those that save enough are aligned with the block word by word, which gives the exact differences in wording.
+dictionary: the more of the template it holds, the more bytes that saves. The saving ranks the templates but rules none
+out, since a short or repetitive block may save nothing on a notice that it holds verbatim. Every template whose words
+the block holds is aligned with it word by word, which gives the exact differences in wording.
 Case, punctuation, comment marks and line breaks play no part.
 """
 
@@ -35,8 +36,6 @@ _SCHEMA = (
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 # Templates of fewer words are notices, in which every word counts.
 _MIN_WORDS_TO_VARY = 15
-# A template's text saves about half its length, and the cost of referring to it is a few bytes.
-_MIN_SAVED_SHARE, _SLACK_BYTES = 0.25, 3
 
 
 class Finding(NamedTuple):
@@ -90,9 +89,8 @@ class _Scanner:
         # No word of a template is further than this from a cue.
         self._reach = max(int(np.diff([0, *cued, len(words)]).max()) for words, _, cued in parsed) + 1
 
-        dictionaries = [_joined(words) for words in self._wordings]
-        self._compressors = [_compressor(dictionary) for dictionary in dictionaries]
-        self._needed = np.array([_MIN_SAVED_SHARE * len(dictionary) - _SLACK_BYTES for dictionary in dictionaries])
+        self._needed = [min_similarity if len(words) >= _MIN_WORDS_TO_VARY else 1 for words in self._wordings]
+        self._compressors = [_compressor(_joined(words)) for words in self._wordings]
         self._unaided = _compressor(bytes(16))
 
     def scan(self, text: str) -> list[Finding]:
@@ -124,18 +122,22 @@ class _Scanner:
                 yield start, min(start + 2 * overlap, last)
 
     def _ranking(self, words: list[str]) -> list[tuple[int, int]]:
-        """The templates that save enough on a block, with the bytes that they save, best first."""
+        """The templates whose words a block holds, with the bytes that they save, best first."""
         block = _joined(words)
         sizes = np.array([len(compressor.compress(block)) for compressor in self._compressors])
         saved = len(self._unaided.compress(block)) - sizes
-        ranked = np.argsort(-saved, kind="stable")
-        return [(template, int(saved[template])) for template in ranked[saved[ranked] >= self._needed[ranked]]]
+        ranked, held = np.argsort(-saved, kind="stable").tolist(), set(words)
+        return [(template, int(saved[template])) for template in ranked if self._may_match(template, held)]
+
+    def _may_match(self, template: int, held: set[str]) -> bool:
+        """Whether enough of the template's words are held. No alignment is more similar than their share."""
+        wording = self._wordings[template]
+        return sum(map(held.__contains__, wording)) / len(wording) >= self._needed[template]
 
     def _confirm(self, template: int, saved: int, words: list[str], spans: np.ndarray) -> Iterator[tuple[int, Finding]]:
         """Each place where the block has the template's wording, with its matching less its differing words."""
-        wording = self._wordings[template]
-        needed = self._min_similarity if len(wording) >= _MIN_WORDS_TO_VARY else 1
-        while sum(map(set(words).__contains__, wording)) >= needed * len(wording):
+        wording, needed = self._wordings[template], self._needed[template]
+        while self._may_match(template, set(words)):
             first, last, missing, added = _align(wording, words)
             matching = len(wording) - len(missing)
             similarity = matching / (len(wording) + len(added))

@@ -52,6 +52,19 @@ def test_every_notice_in_a_long_text_is_found_once(spark):
     assert found[::2] == found[1::2]
 
 
+def test_a_notice_is_found_however_little_its_template_saves(spark):
+    # The text before each notice is made up for the test: one is very repetitive and one very short.
+    runs = {"Was": 52, "as": 52, "to": 52, "bleou": 52, "thntst": 52, "hawhth": 52, "atinhe,": 52, "haesst": 52}
+    repeats = " ".join(word for word, count in runs.items() for _ in range(count))
+    texts = [
+        (2193, f"Of was oran. Ha edble a.\n{repeats}\nThe and attion to thanedble the, anea. Eriner thanea."),
+        (5225, "To thlystth the. The edea be are reea."),
+    ]
+    docs = documents(spark, [(doc_id, f"{text}\nReleased under the MIT License.") for doc_id, text in texts])
+    found = rows_of(scan_licenses(docs), "doc_id", "license", "similarity")
+    assert found == [(2193, "MIT", 1), (5225, "MIT", 1)]
+
+
 def test_templates_of_your_own_need_a_cue(spark):
     own = [Template("Tea", "You may keep this work if you make the author a cup of tea.")]
     docs = documents(spark, [(1, own[0].text)])
