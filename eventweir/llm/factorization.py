@@ -15,6 +15,27 @@ _LEARNING_RATES = (0.1, 0.2, 0.03)
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix that has ``values`` at the distinct places ``rows``, ``columns``, and zeros elsewhere."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def transpose(self) -> SparseMatrix:
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def __pow__(self, exponent: int) -> SparseMatrix:
+        return SparseMatrix(self.rows, self.columns, self.values**exponent, self.shape)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 1:
+            return np.bincount(self.rows, self.values * dense.take(self.columns), self.shape[0])
+        return np.array([self @ column for column in dense.T]).reshape(dense.shape[1], self.shape[0]).T
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """Log-odds are ``bias``, plus ``weights`` per feature, plus the inner product of the ``factors`` of each pair."""
@@ -23,20 +44,20 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probability(self, features: np.ndarray) -> np.ndarray:
+    def probability(self, features: SparseMatrix | np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row. All pairs are summed in time linear in the features."""
         pairs = ((features @ self.factors) ** 2).sum(axis=1) - features**2 @ (self.factors**2).sum(axis=1)
         return sigmoid(self.bias + features @ self.weights + pairs / 2)
 
-    def gradients(self, features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def gradients(self, features: SparseMatrix, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the mean log loss, by bias, weights and factors."""
-        errors = (self.probability(features) - labels) / len(labels)
-        with_all = features.T @ (errors[:, None] * (features @ self.factors))
-        return errors.sum(), errors @ features, with_all - (errors @ features**2)[:, None] * self.factors
+        errors, holders = (self.probability(features) - labels) / len(labels), features.transpose()
+        with_all = holders @ (errors[:, None] * (features @ self.factors))
+        return errors.sum(), holders @ errors, with_all - (holders**2 @ errors)[:, None] * self.factors
 
 
 def fit_machine(
-    features_of: Callable[[np.ndarray], np.ndarray],
+    features_of: Callable[[np.ndarray], SparseMatrix],
     labels: np.ndarray,
     weight_penalties: np.ndarray,
     factor_penalty: float,
@@ -51,19 +72,19 @@ def fit_machine(
     count, width, random = len(labels), len(weight_penalties), np.random.default_rng(0)
     labels = labels.astype(np.float32)
     prior = np.log((labels.sum(keepdims=True) + 1) / (count - labels.sum() + 1))
-    machine = FactorizationMachine(prior, np.zeros(width, np.float32), np.zeros((width, rank), np.float32))
+    machine = FactorizationMachine(prior, np.zeros(width, np.float32), np.zeros((rank, width), np.float32).T)
     if labels.sum() in (0, count):
         return machine
 
     machine.factors[:] = random.normal(0, 0.05, machine.factors.shape)
     parameters, penalties = (machine.bias, machine.weights, machine.factors), (0, weight_penalties, factor_penalty)
-    moments = [np.zeros((2, *values.shape), np.float32) for values in parameters]
+    moments = [[np.zeros_like(values), np.zeros_like(values)] for values in parameters]
     for step in range(1, steps + 1):
         batch = random.choice(count, min(count, BATCH_ROWS), replace=False)
         gradients = machine.gradients(features_of(batch), labels[batch])
         pace = (1 - step / (steps + 1)) * (1 - _SMOOTHING**step) ** 0.5 / (1 - _MOMENTUM**step)
         for values, gradient, penalty, rate, moment in zip(parameters, gradients, penalties, _LEARNING_RATES, moments):
-            gradient = gradient + penalty / count * values
+            gradient = gradient.astype(values.dtype) + penalty / count * values
             moment[0] += (1 - _MOMENTUM) * (gradient - moment[0])
             moment[1] += (1 - _SMOOTHING) * (gradient**2 - moment[1])
             values -= rate * pace * moment[0] / (np.sqrt(moment[1]) + 1e-7)

@@ -6,14 +6,16 @@ the first few bytes, by which an insult is known in an inflection or compound th
 again in a text fills a second bucket, since one harmless word may begin like an insult but several rarely do.
 
 Two kinds of bucket become features. *Telling* ones go with a label on their own; they have the value 1, so that one
-slur weighs as much in a long text as in a short one. *Common* ones are the most frequent of the rest, and may matter
-only in pairs; their values are scaled to unit length, so that the many pairs of a long text do not add up to a verdict.
+slur weighs as much in a long text as in a short one. *Common* ones are all others that at least five examples hold,
+and may matter only in pairs; their values are scaled to unit length, so that the many pairs of a long text do not add
+up to a verdict. Each feature has a weight and a factor of its own, however many there are.
 
 A text without terms, null and empty ones included, gets the score of the bias alone.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.arrays import distinct, find, scaled, unpack
-from eventweir.llm.factorization import BATCH_ROWS, FactorizationMachine, fit_machine
+from eventweir.llm.arrays import distinct, find, scaled
+from eventweir.llm.factorization import BATCH_ROWS, FactorizationMachine, SparseMatrix, fit_machine
 from eventweir.llm.labels import MAX_EXAMPLES, collect_examples, labelled_texts
 from eventweir.llm.shingles import fingerprints, shingle_sets
 from eventweir.llm.tables import scratch, valid_text
@@ -46,23 +48,24 @@ class TermFeatures:
     buckets: np.ndarray
     telling: np.ndarray
 
-    def presence(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Boolean matrices, a few rows at a time, of the features that each text has."""
+    def held(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time: the ascending numbers of each one's features, and how many each one has."""
         for chunk in text_chunks(pa.table({"text": texts}).to_batches(BATCH_ROWS)):
             buckets, owners = _held_buckets(chunk["text"])
             found, features = find(self.buckets, buckets)
-            present = np.zeros((len(chunk), len(self.buckets)), dtype=bool)
-            present[owners[found], features] = True
-            yield present
+            owners = owners[found].astype(np.min_scalar_type(len(chunk)))
+            yield features[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(chunk))
 
-    def values(self, present: np.ndarray) -> np.ndarray:
-        common = np.maximum(np.count_nonzero(present & ~self.telling, axis=1, keepdims=True), 1)
-        return present * np.where(self.telling, 1, common.astype(np.float32) ** -0.5)
+    def values(self, features: np.ndarray, lengths: np.ndarray) -> SparseMatrix:
+        owners, telling = np.repeat(np.arange(len(lengths)), lengths), self.telling[features]
+        common = np.maximum(np.bincount(owners[~telling], minlength=len(lengths)), 1)
+        values = np.where(telling, 1, (common**-0.5)[owners])
+        return SparseMatrix(owners, features, values, (len(lengths), len(self.buckets)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A model of bounded size, which travels with the tasks that use it."""
+    """A model with one entry per feature, which travels with the tasks that use it."""
 
     features: TermFeatures
     machine: FactorizationMachine
@@ -71,7 +74,7 @@ class ToxicityModel:
         """``docs`` with the column ``score``, the probability of label 1. It needs no shuffle and is never null."""
 
         def probability(texts: pa.Array) -> pa.Array:
-            batches = (self.features.values(present).astype(np.float64) for present in self.features.presence(texts))
+            batches = (self.features.values(*held) for held in self.features.held(texts))
             return pa.array(np.concatenate([self.machine.probability(values) for values in batches]))
 
         return docs.withColumn(score, F.arrow_udf(probability, "double")(valid_text()))
@@ -82,39 +85,45 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
-    telling_terms: int = 2048,
-    common_terms: int = 1024,
     rank: int = 8,
     steps: int = 500,
 ) -> ToxicityModel:
     """Learn the column ``label`` of ``labels`` from the texts of at most ``max_examples`` labelled documents.
 
-    Spark counts the terms and picks the features; one bit per example and feature is collected for the fit.
+    Spark counts the terms and picks the features; the numbers of each example's features are collected for the fit.
     Copies count as one example, and so do most near copies, or each harmless word of a much copied toxic text would
     look telling. ``rank`` is the length of a term's factor, and 0 gives a linear model.
     """
     with scratch(docs.sparkSession) as keep:
         texts = keep(_without_near_copies(labelled_texts(docs, labels, label, max_examples)))
         totals = texts.agg(F.count("*"), F.sum("label")).first()
-        features = _choose_features(keep(_bucket_counts(texts)), *totals, telling_terms, common_terms)
+        features = _choose_features(keep(_bucket_counts(texts)), *totals)
 
-        def bits(texts: pa.Array) -> pa.Array:
-            rows = (row.tobytes() for present in features.presence(texts) for row in np.packbits(present, axis=1))
-            return pa.array(rows, pa.binary())
+        def numbers(texts: pa.Array) -> pa.Array:
+            rows = (row for held, lengths in features.held(texts) for row in np.split(held, np.cumsum(lengths)[:-1]))
+            return pa.array(map(_deflate, rows), pa.binary())
 
-        examples = collect_examples(texts, F.arrow_udf(bits, "binary")("text"), max_examples)
+        examples = collect_examples(texts, F.arrow_udf(numbers, "binary")("text"), max_examples)
 
-    width = len(features.buckets)
-    packed = unpack(examples["features"], np.uint8)[0].reshape(len(examples), -(-width // 8))
-
-    def values_of(batch: np.ndarray) -> np.ndarray:
-        return features.values(np.unpackbits(packed[batch], axis=1, count=width).view(bool))
+    def values_of(batch: np.ndarray) -> SparseMatrix:
+        rows = [_inflate(examples["features"][number].as_py()) for number in batch]
+        return features.values(np.concatenate(rows), np.array([len(row) for row in rows]))
 
     penalties = np.where(features.telling, _TELLING_PENALTY, _COMMON_PENALTY)
     machine = fit_machine(values_of, examples["label"].to_numpy(), penalties, _FACTOR_PENALTY, rank, steps)
     return ToxicityModel(features, machine)
 
 
+def _deflate(ascending: np.ndarray) -> bytes:
+    """The gaps between the numbers are small, so with their bytes grouped by significance each takes about one."""
+    return zlib.compress(np.diff(ascending, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _inflate(packet: bytes) -> np.ndarray:
+    grouped = np.frombuffer(zlib.decompress(packet), np.uint8).reshape(4, -1)
+    return np.cumsum(np.frombuffer(grouped.T.tobytes(), "<u4"), dtype=np.int64)
+
+
 def _without_near_copies(texts: DataFrame) -> DataFrame:
     """Of the examples that agree in their label and in their lowest shingle hashes, the one that sorts first."""
 
@@ -150,16 +159,13 @@ def _bucket_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("ones").alias("ones"))
 
 
-def _choose_features(counts: DataFrame, texts: int, ones: int | None, telling: int, common: int) -> TermFeatures:
+def _choose_features(counts: DataFrame, texts: int, ones: int | None) -> TermFeatures:
     def log_likelihood(total: Column, hits: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0) for part in (hits, total - hits))
 
-    def first(buckets: DataFrame, by: Column, limit: int) -> np.ndarray:
-        return buckets.orderBy(by.desc(), "bucket").limit(limit).toArrow()["bucket"].to_numpy()
-
     holding, hits, texts, ones = F.col("texts"), F.col("ones"), F.lit(texts), F.lit(ones or 0)
     apart = log_likelihood(holding, hits) + log_likelihood(texts - holding, ones - hits)
     evidence = 2 * (apart - log_likelihood(texts, ones))
-    tellers = first(counts.where(evidence >= _MIN_EVIDENCE), evidence, telling)
-    buckets = np.union1d(tellers, first(counts.where(holding >= _MIN_TEXTS), holding, common))
-    return TermFeatures(buckets, np.isin(buckets, tellers))
+    judged = counts.withColumn("telling", evidence >= _MIN_EVIDENCE)
+    chosen = judged.where(F.col("telling") | (holding >= _MIN_TEXTS)).select("bucket", "telling")
+    return TermFeatures(*(column.to_numpy() for column in chosen.toArrow().sort_by("bucket").columns))

@@ -56,6 +56,20 @@ def test_factors_learn_a_pair_of_terms_that_weights_cannot(spark):
     assert accuracy(rank=8) > 0.95 and accuracy(rank=0) < 0.65
 
 
+def test_a_pair_is_learnt_when_thousands_of_terms_are_more_frequent(spark):
+    draw, rows, truth = random.Random(4), [], []
+    for doc_id in range(4200):
+        word, subject = draw.choice(["rusty", "buggy"]), draw.choice(["martians", "robots"])
+        toxic, paired = (word == "rusty") == (subject == "robots"), doc_id % 20 == 0 or doc_id >= 4000
+        # A word of a pair is in about 100 examples, and each of 3,000 other words in about 150.
+        words = [*prose(draw, 10, 3000), word, subject] if paired else prose(draw, 120, 3000) + ["blorft"] * toxic
+        rows.append((doc_id, " ".join(words)))
+        truth.append((doc_id, int(toxic)))
+    scored = toxicity(documents(spark, rows), labels(spark, truth[:4000]), documents(spark, rows[4000:]))
+    scores = dict(rows_of(scored, "doc_id", "score"))
+    assert np.mean([(scores[doc_id] >= 0.5) == label for doc_id, label in truth[4000:]]) > 0.95
+
+
 def test_one_insult_at_the_end_of_a_very_long_text_is_noticed(spark):
     draw = random.Random(1)
     rows = [(i, " ".join(prose(draw, 60, 2000) + ["Blorft!"] * (i % 8 == 0))) for i in range(600)]
