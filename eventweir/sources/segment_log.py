@@ -1,10 +1,14 @@
-"""A message log kept as sorted segment files with an index, as brokers offload it to shared storage."""
+"""A message log kept as sorted segment files with an index, as brokers offload it to shared storage.
+
+Each delivery has a *listing* with one row per shard and segment. The index sums that up in one row per shard, so a
+reader opens only the listings beyond its position. A row of the index may also name a segment directly.
+"""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,20 +19,30 @@ from pyspark.sql import functions as F
 from eventweir.folders import SAFE_APPEND, open_in_python
 from eventweir.sources.sharded_log import ShardedLog, Stretch
 
-_POSITION = ["topic", "partition_id", "log_offset"]
+_SHARD = ["topic", "partition_id"]
+_POSITION = [*_SHARD, "log_offset"]
+_INDEX_SCHEMA = pa.schema(
+    dict.fromkeys(["topic", "segment", "listing"], pa.string())
+    | dict.fromkeys(["partition_id", "first", "last"], pa.int64())
+)
 
 
 def append_segments(messages: DataFrame, folder: str) -> None:
     """Add messages to the log in ``folder``; in each shard they must follow those that it has. Copies count once."""
-    delivery = f"segments/{uuid.uuid4().hex}"
+    name = uuid.uuid4().hex
+    delivery, listing = f"segments/{name}", f"listings/{name}"
     unique = messages.select(*_POSITION, "payload").distinct()
     unique.repartitionByRange(*_POSITION).sortWithinPartitions(*_POSITION).write.parquet(f"{folder}/{delivery}")
 
     written = messages.sparkSession.read.schema(unique.schema).parquet(f"{folder}/{delivery}")
     segment = F.concat(F.lit(f"{delivery}/"), "_metadata.file_name").alias("segment")
-    index = written.groupBy("topic", "partition_id", segment).agg(
+    segments = written.groupBy(*_SHARD, segment).agg(
         F.min("log_offset").alias("first"), F.max("log_offset").alias("last")
     )
+    segments.write.parquet(f"{folder}/{listing}")
+
+    listed = messages.sparkSession.read.schema(segments.schema).parquet(f"{folder}/{listing}")
+    index = listed.groupBy(*_SHARD).agg(F.max("last").alias("last")).withColumn("listing", F.lit(listing))
     # A single index file appears at once, so a reader cannot move past a segment that is not listed yet.
     index.repartition(1).write.options(**SAFE_APPEND).parquet(f"{folder}/index", mode="append")
 
@@ -42,10 +56,26 @@ class SegmentLog(ShardedLog):
         self._files, self._folder = open_in_python(folder)
 
     def stretches(self) -> Iterator[Stretch]:
-        for batch in ds.dataset(f"{self._folder}/index", filesystem=self._files).to_batches(use_threads=False):
-            for row in batch.to_pylist():
-                shard = json.dumps([row["topic"], row["partition_id"]])
-                yield Stretch(shard, row["first"], row["last"], row["segment"])
+        return self.stretches_after({})
+
+    def ends(self) -> dict[str, int]:
+        index = self._dataset("index").to_table([*_SHARD, "last"], use_threads=False)
+        ends = index.group_by(_SHARD, use_threads=False).aggregate([("last", "max")])
+        return {_shard(row): row["last_max"] for row in ends.to_pylist()}
+
+    def stretches_after(self, position: Mapping[str, int]) -> Iterator[Stretch]:
+        reached = [dict(zip(_SHARD, json.loads(shard)), last=last) for shard, last in position.items()]
+        taken = pa.Table.from_pylist(reached, _INDEX_SCHEMA).select([*_SHARD, "last"]).rename_columns({"last": "taken"})
+        is_due = pc.field("taken").is_null() | (pc.field("last") > pc.field("taken"))
+
+        def due(path: str) -> list[dict]:
+            rows = self._dataset(path).to_table(use_threads=False).join(taken, _SHARD, use_threads=False)
+            return rows.filter(is_due).to_pylist()
+
+        indexed = due("index")
+        listed = [row for listing in {row["listing"] for row in indexed} - {None} for row in due(listing)]
+        found = (Stretch(_shard(row), row["first"], row["last"], row["segment"]) for row in indexed + listed)
+        yield from sorted((each for each in found if each.location), key=lambda each: (each.shard, each.first))
 
     def open(self, stretch: Stretch) -> pa.NativeFile:
         return self._files.open_input_file(f"{self._folder}/{stretch.location}")
@@ -60,3 +90,10 @@ class SegmentLog(ShardedLog):
 
     def close(self, handle: pa.NativeFile) -> None:
         handle.close()
+
+    def _dataset(self, path: str) -> ds.Dataset:
+        return ds.dataset(f"{self._folder}/{path}", _INDEX_SCHEMA, filesystem=self._files)
+
+
+def _shard(row: dict) -> str:
+    return json.dumps([row["topic"], row["partition_id"]])

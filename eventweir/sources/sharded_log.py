@@ -36,6 +36,17 @@ class ShardedLog(ABC):
     def stretches(self) -> Iterable[Stretch]:
         """What the log holds now, without overlaps. A large shard is read in parallel if it has several."""
 
+    def ends(self) -> dict[str, int]:
+        """The last offset of each shard. Override this if the log knows them without listing every stretch."""
+        ends: dict[str, int] = {}
+        for stretch in self.stretches():
+            ends[stretch.shard] = max(stretch.last, ends.get(stretch.shard, stretch.last))
+        return ends
+
+    def stretches_after(self, position: Mapping[str, int]) -> Iterable[Stretch]:
+        """At least the stretches with offsets beyond ``position``. Override this if the log can skip the others."""
+        return self.stretches()
+
     @abstractmethod
     def open(self, stretch: Stretch) -> Any:
         """Acquire whatever is needed to read the stretch, which may be a part of one that was listed."""
@@ -59,14 +70,11 @@ class LogReader(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict:
-        ends: dict[str, int] = {}
-        for stretch in self._log.stretches():
-            ends[stretch.shard] = max(stretch.last, ends.get(stretch.shard, stretch.last))
-        return dict(sorted(ends.items()))
+        return dict(sorted(self._log.ends().items()))
 
     def partitions(self, start: Mapping[str, int], end: Mapping[str, int]) -> list[InputPartition]:
         due = []
-        for stretch in self._log.stretches():
+        for stretch in self._log.stretches_after(start):
             if stretch.shard in end:
                 first = max(stretch.first, start[stretch.shard] + 1) if stretch.shard in start else stretch.first
                 last = min(stretch.last, end[stretch.shard])

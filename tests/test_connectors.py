@@ -28,7 +28,7 @@ from eventweir.sinks.database import CassandraTable, JdbcTable
 from eventweir.sinks.fanout import console
 from eventweir.sinks.text import LineFileSink
 from eventweir.sources import synthetic
-from eventweir.sources.segment_log import append_segments
+from eventweir.sources.segment_log import SegmentLog, append_segments
 from eventweir.sources.sharded_log import LogReader, ShardedLog, Stretch
 from eventweir.sources.tables import read_table
 from eventweir.sources.text import read_lines
@@ -129,6 +129,21 @@ def test_a_segment_log_is_delivered_once_across_restarts(spark, odd_tables, run,
     assert rows_of(summary, "topic", "partition_id", "messages") == expected
 
 
+def test_a_segment_log_opens_only_the_listings_beyond_its_position(spark, tmp_path):
+    messages = spark.range(6).selectExpr("'t' topic", "0L partition_id", "id log_offset", "X'00' payload")
+    append_segments(messages.where("log_offset < 3"), str(tmp_path))
+    (passed,) = (tmp_path / "listings").iterdir()
+    for file in passed.glob("*.parquet"):
+        # The damage is made up for the test: opening this listing would fail.
+        file.write_bytes(b"unreadable")
+    for later in ("log_offset >= 3", "log_offset > 9"):
+        append_segments(messages.where(later), str(tmp_path))
+    reader = LogReader(SegmentLog(str(tmp_path)), readers=1)
+    assert reader.latestOffset() == {'["t", 0]': 5}
+    (task,) = reader.partitions({'["t", 0]': 2}, reader.latestOffset())
+    assert [offset for batch in reader.read(task) for offset in batch["log_offset"].to_pylist()] == [3, 4, 5]
+
+
 def test_text_files_are_read_once_and_split_at_any_line_end(spark, run, tmp_path):
     folder = tmp_path / "text"
     folder.mkdir()
