@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventweir.llm.arrays import find, pack, run_bounds, scaled, unpack
+from eventweir.llm.arrays import distinct, find, pack, run_bounds, scaled, unpack
 from eventweir.llm.tables import numbered, store
 from eventweir.llm.words import text_chunks
 from eventweir.plans.sampling import shuffle_partitions
@@ -83,7 +83,7 @@ class Sharded:
         copies = {(kind, shard): context.broadcast(bytes(data)) for kind, shard, data in self.table.toLocalIterator()}
 
         def answer(kind: int, keys: np.ndarray) -> np.ndarray:
-            keys, places = np.unique(keys, return_inverse=True)
+            keys, places = _condensed(keys)
             shards, bounds = split_by_shard(keys, count)
             values = np.zeros(len(keys))
             for shard, (start, stop) in zip(shards.tolist(), pairwise(bounds.tolist())):
@@ -104,7 +104,7 @@ class Sharded:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for wrapped, chunk in zip(batch["rows"], batch["chunk"].to_pylist()):
-                    for kind, keys in enumerate(map(np.unique, ask(_unwrap(wrapped))[0])):
+                    for kind, keys in enumerate(map(distinct, ask(_unwrap(wrapped))[0])):
                         shards, bounds = split_by_shard(keys, count)
                         columns = [np.full_like(shards, kind), shards, pack(keys, bounds), np.full_like(shards, chunk)]
                         yield pa.record_batch(columns, ["kind", "shard", "data", "chunk"])
@@ -114,34 +114,36 @@ class Sharded:
             answers, values = answers.sort_by("shard"), []
             for kind, keys in enumerate(questions):
                 own, _ = unpack(answers["data"].filter(pc.equal(answers["kind"], kind)), np.float64)
-                values.append(own[np.unique(keys, return_inverse=True)[1]])
+                values.append(own[_condensed(keys)[1]])
             return pa.Table.from_batches([finish(*values)]).cast(arrow_schema)
 
         answers = self._answers(chunks.mapInArrow(send, f"{SHARD_SCHEMA}, chunk long"))
         return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(receive, schema)
 
     def _answers(self, questions: DataFrame) -> DataFrame:
-        """Stream the packets of keys past their shard, of which there are enough copies to keep all tasks busy."""
+        """Stream the packets of keys past their shard, of which there are enough copies to keep all tasks busy.
+
+        Each chunk has a packet for each shard, so a larger corpus has far more and smaller packets. A shard therefore
+        answers all of its packets in a batch at once, and the work follows the number of keys.
+        """
         kinds, copies = self.kinds, math.ceil(shuffle_partitions(questions) / self.count)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = {}
             for batch in batches:
-                replies = []
-                for row in batch.to_pylist():
-                    name = row["kind"], row["shard"]
-                    if row["chunk"] is None:
-                        loaded = {name: kinds[row["kind"]].from_bytes(row["data"])}
-                        continue
-                    keys = np.frombuffer(row["data"], np.uint64)
-                    values = loaded[name].look_up(keys) if name in loaded else np.zeros(len(keys))
-                    replies.append({**row, "data": values.astype(np.float64).tobytes()})
-                yield pa.RecordBatch.from_pylist(replies, batch.schema)
+                runs = run_bounds(batch["kind"].to_numpy(), batch["shard"].to_numpy())
+                for start, stop in pairwise(runs.tolist()):
+                    packets = batch.slice(start, stop - start)
+                    name = packets["kind"][0].as_py(), packets["shard"][0].as_py()
+                    if leading := packets["chunk"].null_count:
+                        loaded = {name: kinds[name[0]].from_bytes(packets["data"][0].as_py())}
+                    if leading < len(packets):
+                        yield _replies(loaded.get(name), packets.slice(leading))
 
         shards = self.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         dealt = questions.withColumn("copy", F.pmod(F.hash("chunk"), F.lit(copies)))
         together = dealt.unionByName(shards, allowMissingColumns=True).repartition("kind", "shard", "copy")
-        ordered = together.sortWithinPartitions("kind", "shard", F.asc_nulls_first("chunk"))
+        ordered = together.sortWithinPartitions("shard", "kind", F.isnotnull("chunk"))
         return ordered.drop("copy").mapInArrow(answer, questions.schema)
 
 
@@ -152,10 +154,37 @@ def split_by_shard(ordered_keys: np.ndarray, count: int) -> tuple[np.ndarray, np
     return shards[bounds[:-1]], bounds
 
 
+def _condensed(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each given key among them.
+
+    Each key's position replaces its lowest bits, so that a plain sort does the work of a slower ``argsort``. That
+    fails only if two keys differ in just those bits, which hashes seldom do.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered, places = keys.take(order), np.empty_like(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(keys, return_inverse=True)
+    runs = run_bounds(ordered)
+    places[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return ordered.take(runs[:-1]), places
+
+
+def _replies(shard: Shard | None, packets: pa.RecordBatch) -> pa.RecordBatch:
+    """The packets with the shard's answers in place of their keys."""
+    keys, bounds = unpack(packets["data"], np.uint64)
+    values = np.zeros(len(keys))
+    if shard is not None:
+        keys, places = _condensed(keys)
+        values[:] = shard.look_up(keys)[places]
+    return packets.set_column(packets.schema.get_field_index("data"), "data", pack(values, bounds))
+
+
 def _wrap_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, chunk.schema) as writer:
+        with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
             writer.write_batch(chunk)
         yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
