@@ -7,6 +7,10 @@ the first few of their taste, and viewers never have to be scored against the wh
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +18,9 @@ from eventweir.functions import measures as M
 from eventweir.operators.keys import top_per_key
 from eventweir.operators.running import running
 from eventweir.operators.transforms import explode_range
-from eventweir.plans.lineage import materialize
+from eventweir.plans.lineage import materialize, numbered
 from eventweir.plans.salting import Salting, lookup_join
+from eventweir.plans.sampling import min_piece_rows
 
 # A taste's counts are smoothed with the overall popularity, which weighs this share of an average taste.
 PRIOR_SHARE = 0.3
@@ -27,36 +32,97 @@ def recommend(views: DataFrame, places: int, tastes: int, passes: int) -> DataFr
     Items rank by their viewers of the same taste, and then by all their viewers, so a list is short only if no
     unseen item is left.
     """
-    pairs = materialize(views.select("viewer", "item").distinct())
-    # From here on an item goes by its popularity, which is short and breaks ties as well.
+    pairs = materialize(views.selectExpr("viewer AS name", "item").distinct())
+    # From here on an item goes by its popularity, which is short and breaks ties as well, and a viewer by a number.
     items = materialize(_by_popularity(pairs))
-    viewed = materialize(lookup_join(pairs, items, ["item"]).select("viewer", "popularity", "viewers"))
+    viewers = numbered(pairs.groupBy("name").agg(F.count("*").alias("seen")), "viewer")
+    viewed = lookup_join(pairs, items, ["item"]).select("name", "popularity")
+    viewed = materialize(Salting.plan(["name"], pairs).join(viewed, viewers).select("viewer", "popularity"))
     by_viewer, by_item = Salting.plan(["viewer"], viewed), Salting.plan(["popularity"], viewed)
 
-    members = viewed.groupBy("viewer").agg(F.count("*").alias("seen"))
-    members = members.withColumn("taste", F.pmod(F.hash("viewer"), F.lit(tastes)))
+    members = viewers.select("viewer", "seen", F.pmod(F.hash("name"), F.lit(tastes)).alias("taste"))
     for remaining in range(passes, -1, -1):
-        members = materialize(members)
         placed = by_viewer.join(viewed, members)
-        counts = materialize(placed.groupBy("popularity", "taste").agg(F.count("*").alias("alike")))
+        counts = placed.groupBy("popularity", "taste").agg(F.count("*").alias("alike"))
         if remaining:
-            members = _regrouped(by_item.join(placed.withColumnRenamed("taste", "own"), counts), counts, tastes)
+            meetings = by_item.join(placed.withColumnRenamed("taste", "own"), _profiles(counts, tastes))
+            members = materialize(_regrouped(meetings, members, tastes))
 
-    ranked = materialize(_best_unseen(members, counts, viewed, places, items.count()))
+    ranked = _best_unseen(members, materialize(counts), viewed, places, items.count())
+    ranked = materialize(ranked.join(viewers, "viewer").selectExpr("name AS viewer", "place", "popularity"))
     return lookup_join(ranked, items, ["popularity"]).select("viewer", "place", "item")
 
 
-def _regrouped(meetings: DataFrame, counts: DataFrame, tastes: int) -> DataFrame:
-    """Move each viewer to the taste under which their items are likeliest, not counting the viewer's own views."""
-    totals = dict(counts.groupBy("taste").sum("alike").collect())
-    total, is_own = F.lit([totals.get(taste, 0) for taste in range(tastes)])[F.col("taste")], F.expr("int(taste = own)")
-    # Gains are whole numbers, so that the order of summing cannot change a choice.
-    gain = F.floor(1e6 * F.log1p((F.col("alike") - is_own) * tastes / (PRIOR_SHARE * F.col("viewers"))))
-    fits = meetings.groupBy("viewer", "seen", "own", "taste").agg(F.sum(gain).alias("gain"))
-    cost = 1e6 * F.col("seen") * F.log(total - is_own * F.col("seen") + PRIOR_SHARE * sum(totals.values()) / tastes)
+def _profiles(counts: DataFrame, tastes: int) -> DataFrame:
+    """Each item's counts for all tastes as one short ``profile``, so that a view meets one row, not one per taste."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries, alike = batch["counts"].flatten(), np.zeros((len(batch), tastes), dtype=np.int64)
+            rows = batch["counts"].value_parent_indices().to_numpy()
+            alike[rows, entries.field("taste").to_numpy()] = entries.field("alike").to_numpy()
+            yield pa.record_batch({"popularity": batch["popularity"], "profile": _packed(alike)})
+
+    listed = counts.groupBy("popularity").agg(F.collect_list(F.struct("taste", "alike")).alias("counts"))
+    return listed.mapInArrow(pack, "popularity long, profile binary")
+
+
+def _regrouped(meetings: DataFrame, members: DataFrame, tastes: int) -> DataFrame:
+    """Move each viewer to the taste under which their items are likeliest, not counting the viewer's own views.
+
+    A viewer's views are brought together and added up before any row per taste exists. If a batch holds them all,
+    only the leading tastes leave it. The few viewers who span batches or tasks leave their partial sums instead.
+    """
+    found = dict(members.groupBy("taste").sum("seen").collect())
+    totals = [found.get(taste, 0) for taste in range(tastes)]
+    prior = PRIOR_SHARE * sum(totals) / tastes
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts, lengths = np.unique(batch["viewer"].to_numpy(), return_index=True, return_counts=True)
+            alike, is_own = _unpacked(batch["profile"], tastes), batch["own"].to_numpy()[:, None] == np.arange(tastes)
+            shares = (alike - is_own) * tastes / (PRIOR_SHARE * alike.sum(axis=1, keepdims=True))
+            # Gains are whole numbers, so that the order of summing cannot change a choice.
+            gains = np.add.reduceat((1e6 * np.log1p(shares)).astype(np.int64), starts)
+            met, seen = np.logical_or.reduceat(alike > 0, starts), batch["seen"].to_numpy()[starts, None]
+            fits = np.where(met, gains - 1e6 * seen * np.log(totals - is_own[starts] * seen + prior), -np.inf)
+            leading = fits >= fits.max(axis=1, keepdims=True) - 1
+            rows, kept = np.nonzero(np.where(lengths[:, None] == seen, leading, met))
+            sums = batch.select(["viewer", "seen", "own"]).take(starts[rows])
+            yield sums.append_column("taste", pa.array(kept, pa.int32())).append_column("gain", gains[rows, kept])
+
+    piece = F.expr(f"pmod(hash(popularity), seen DIV {min_piece_rows(meetings)} + 1)")
+    together = meetings.repartition("viewer", piece).sortWithinPartitions("viewer").drop("popularity")
+    sums = together.mapInArrow(add_up, "viewer long, seen long, own int, taste int, gain long")
+    fits = sums.groupBy("viewer", "seen", "own", "taste").agg(F.sum("gain").alias("gain"))
+    total, is_own = F.lit(totals)[F.col("taste")], F.expr("int(taste = own)")
+    cost = 1e6 * F.col("seen") * F.log(total - is_own * F.col("seen") + prior)
     return fits.groupBy("viewer", "seen").agg(F.max(F.struct(F.col("gain") - cost, "taste"))["taste"].alias("taste"))
 
 
+def _packed(counts: np.ndarray) -> pa.Array:
+    """Each row of counts as bytes: the lowest bit of every count, then the next, as far as its largest count needs."""
+    widths = np.frexp(counts.max(axis=1))[1]
+    planes = np.stack([np.packbits(counts & 1 << bit != 0, axis=1) for bit in range(widths.max())], axis=1)
+    data = planes[np.arange(widths.max()) < widths[:, None]]
+    offsets = np.cumulative_sum(widths * planes.shape[2], dtype=np.int32, include_initial=True)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpacked(profiles: pa.Array, tastes: int) -> np.ndarray:
+    """The rows of counts that ``_packed`` was given."""
+    profiles, plane_bytes = profiles.cast(pa.large_binary()), (tastes + 7) // 8
+    _, offsets, data = profiles.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(profiles) + 1, 8 * profiles.offset) // plane_bytes
+    planes = np.frombuffer(data, np.uint8, bounds[-1] * plane_bytes).reshape(-1, plane_bytes)
+    widths = np.diff(bounds)
+    counts = np.zeros((len(profiles), tastes), dtype=np.min_scalar_type(2 ** widths.max() - 1))
+    for bit in range(widths.max()):
+        rows = np.flatnonzero(widths > bit)
+        counts[rows] |= np.unpackbits(planes[bounds[rows] + bit], axis=1, count=tastes).astype(counts.dtype) << bit
+    return counts.astype(np.int64)
+
+
 def _best_unseen(members: DataFrame, counts: DataFrame, viewed: DataFrame, places: int, item_count: int) -> DataFrame:
     """A viewer's own items can push only that many others down their taste's list, or down the overall one."""
     counts = counts.withColumn("fewer", -F.col("alike"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventweir.folders import shared_folder
 
@@ -18,6 +19,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a number that is unique to each, materialised so that every reader sees the same numbers."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them. Lost blocks are recomputed."""
