@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.plans.lineage import materialize
+from eventweir.plans.lineage import materialize, numbered
 from eventweir.plans.salting import Salting, lookup_join
 from eventweir.plans.sampling import shuffle_partitions
 
@@ -18,39 +18,60 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
     Returns ``item_a`` below ``item_b``, the ``baskets`` holding both, and their ``lift`` over chance.
 
     Listing every pair of every basket would let one huge basket swamp the job with pairs that occur only there.
-    So each item sets its largest basket aside. Two items that share two baskets still meet in the smaller of
-    them, and the baskets set aside are then looked up for just those pairs. This prefix filter (Chaudhuri et
-    al., "A primitive operator for similarity joins in data cleaning", 2006) loses nothing.
+    So each item sets its largest basket aside, if that exceeds a block. Two items that share two baskets still meet
+    in the smaller of them, and the baskets set aside are then looked up for just those pairs. This prefix filter
+    (Chaudhuri et al., "A primitive operator for similarity joins in data cleaning", 2006) loses nothing.
+
+    Most pairs meet only once. They cross a single shuffle, as two numbers, and go no further unless both items lie
+    in a large basket.
     """
-    contents = materialize(contents.select("basket", "item").distinct())
-    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    sized = lookup_join(contents, sizes, ["basket"])
-    largest = F.max(F.struct("size", "basket"))["basket"]
-    items = materialize(sized.groupBy("item").agg(F.count("*").alias("support"), largest.alias("largest")))
-
-    prefix = Salting.plan(["item"], contents).join(sized.where("size > 1"), items).where("basket != largest")
-    prefix = materialize(prefix.select("basket", "size", "item"))
-    pairs = met = materialize(_pairs_within(prefix).groupBy("item_a", "item_b").agg(F.count("*").alias("met")))
-    for side in "ab":
-        described = items.toDF(f"item_{side}", f"support_{side}", f"largest_{side}")
-        pairs = Salting.plan([f"item_{side}"], met).join(pairs, described)
-    for side, other in ("ab", "ba"):
-        members = contents.selectExpr(f"basket AS largest_{side}", f"item AS item_{other}", f"1 AS in_largest_{side}")
-        pairs = pairs.join(members, [f"largest_{side}", f"item_{other}"], "left")
+    contents = materialize(contents.select("basket", F.col("item").alias("name")).distinct())
+    sizes = numbered(contents.groupBy("basket").agg(F.count("*").alias("size")), "number")
+    sized = materialize(lookup_join(contents, sizes, ["basket"]).selectExpr("number AS basket", "size", "name"))
+    is_large = F.col("size") > ITEMS_PER_BLOCK
+    largest = sized.where(is_large).groupBy("name").agg(F.max(F.struct("size", "basket"))["basket"].alias("largest"))
+    items = numbered(sized.groupBy("name").agg(F.count("*").alias("support")).join(largest, "name", "left"), "item")
+    members = lookup_join(sized.where("size > 1"), items, ["name"])
+    members = materialize(members.select("basket", "size", "item", "largest"))
+
+    prefix = members.where("NOT basket <=> largest").withColumn("aside", F.isnotnull("largest"))
+    met = _pairs_within(prefix).groupBy("item_a", "item_b", "aside").agg(F.count("*").alias("met"))
+    met = materialize(met.where("met >= 2 OR aside"))
+    saltings = {side: Salting.plan([f"item_{side}"], met) for side in "ab"}
+
+    def described(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side, salting in saltings.items():
+            pairs = salting.join(pairs, items.selectExpr(*(f"{name} AS {name}_{side}" for name in ("item", *columns))))
+        return pairs
 
+    unsettled = described(met.where("aside"), "largest")
+    for side, other in ("ab", "ba"):
+        held = f"basket AS largest_{side}", f"item AS item_{other}", f"1 AS in_largest_{side}"
+        unsettled = unsettled.join(
+            members.where(is_large).selectExpr(*held), [f"largest_{side}", f"item_{other}"], "left"
+        )
     set_aside = "IF(largest_a = largest_b, 1, coalesce(in_largest_a, 0) + coalesce(in_largest_b, 0))"
-    recurring = pairs.withColumn("baskets", F.expr(f"met + {set_aside}")).where("baskets >= 2")
-    lift = F.expr(f"double(baskets) * {sizes.count()} / (double(support_a) * support_b)")
-    return recurring.select("item_a", "item_b", "baskets", lift.alias("lift"))
+    counted = met.where("NOT aside").selectExpr("item_a", "item_b", "met AS baskets")
+    counted = counted.union(unsettled.selectExpr("item_a", "item_b", f"met + {set_aside}"))
+
+    lift = f"double(baskets) * {sizes.count()} / (double(support_a) * support_b) AS lift"
+    names = "least(name_a, name_b) AS item_a", "greatest(name_a, name_b) AS item_b"
+    return described(counted.where("baskets >= 2"), "name", "support").selectExpr(*names, "baskets", lift)
 
 
 def _pairs_within(members: DataFrame) -> DataFrame:
-    """The pairs among each basket's members. A large basket is cut into blocks, and each two blocks meet apart."""
+    """The pairs among each basket's members, and whether both set a basket ``aside``.
+
+    A large basket is cut into blocks, and each two blocks meet apart.
+    """
     blocks = f"((size - 1) DIV {ITEMS_PER_BLOCK} + 1)"
     own, every = f"pmod(xxhash64(item), {blocks})", f"explode(sequence(0, {blocks} - 1))"
-    first = members.selectExpr("basket", "item AS item_a", f"{own} AS block_a", f"{every} AS block_b")
-    second = members.selectExpr("basket", "item AS item_b", f"{every} AS block_a", f"{own} AS block_b")
+    first, second = (
+        members.selectExpr("basket", f"item AS item_{side}", f"aside AS aside_{side}", f"{a} block_a", f"{b} block_b")
+        for side, a, b in (("a", own, every), ("b", every, own))
+    )
     # The output is far larger than the input, so the number of tasks must not be judged by the input.
     meeting = ["basket", "block_a", "block_b"]
     first, second = (side.repartition(shuffle_partitions(members), *meeting) for side in (first, second))
-    return first.join(second.hint("merge"), meeting).where("item_a < item_b")
+    pairs = first.join(second.hint("merge"), meeting).where("item_a < item_b")
+    return pairs.withColumn("aside", F.expr("aside_a AND aside_b"))

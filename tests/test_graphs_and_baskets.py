@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from eventweir.operators import baskets, components, page_rank
+from eventweir.plans.lineage import materialize
 from tests.feeds import in_order, rows_of
 
 
@@ -61,3 +62,19 @@ def test_one_huge_basket_is_never_expanded_into_pairs(spark):
     small = spark.range(3).selectExpr("1 AS basket", "id AS item")
     pairs = baskets.recurring_pairs(huge.union(small))
     assert rows_of(pairs, "item_a", "item_b", "baskets") == [(0, 1, 2), (0, 2, 2), (1, 2, 2)]
+
+
+def test_pairs_that_meet_once_in_small_baskets_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(baskets, "materialize", recorded)
+    # The baskets are lines through a grid of 13 by 13 items, so only the repeated one shares two items with another.
+    lines = [[13 * x + (slope * x + start) % 13 for x in range(13)] for slope in range(13) for start in range(13)]
+    rows = [(number, item) for number, basket in enumerate([*lines, lines[0]]) for item in basket]
+    pairs = baskets.recurring_pairs(spark.createDataFrame(rows, "basket int, item int"))
+    assert rows_of(pairs, "item_a", "item_b", "baskets") == [(a, b, 2) for a, b in combinations(lines[0], 2)]
+    assert max(table.count() for table in stored) <= len(rows)
