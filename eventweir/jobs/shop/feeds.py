@@ -209,6 +209,8 @@ def cart_stream_skew_spread(
 def cart_rebalance(spark: SparkSession, data_dir: str, *, partitions: int = 12) -> DataFrame:
     """Funnel all cart events into the last partition, spread them evenly again, and show where each lay."""
     events = read_table(spark, data_dir, "cart_events").select("seq", "user_id")
+    # One task has to fetch all rows, and they compress better with each user's events side by side.
+    events = events.sortWithinPartitions("user_id", "seq")
     funnelled = funnel_to_last(events, partitions).withColumn("funnel_no", F.spark_partition_id())
     return rebalance(funnelled, partitions).withColumn("partition_no", F.spark_partition_id())
 

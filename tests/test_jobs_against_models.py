@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import random
 import struct
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -18,6 +19,7 @@ from eventweir.jobs.shop import audience, feeds, lateness, predictions, users
 from eventweir.operators.sketches import integer_quantiles
 from eventweir.schemas import CART_ADD, GAME_STARTED
 from tests.compare import run_sql
+from tests.exchanges import exchange_metrics
 from tests.feeds import Inbox, at, cart, forget_last_commit, in_order, rows_of, view
 from tests.odd_feeds import in_deliveries, odd_feeds
 
@@ -66,6 +68,15 @@ def test_rebalancing_evens_out_a_funnelled_feed(spark, tables):
     assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_the_funnel_does_not_fetch_a_user_id_for_every_event(spark, inbox):
+    user_ids = [random.Random(seed).randbytes(32).hex() for seed in range(1000)]
+    inbox.deliver("cart_events", [cart(user=user) for user in user_ids * 10])
+    result = feeds.cart_rebalance(spark, inbox.path)
+    assert sorted(row.user_id for row in result.collect()) == sorted(user_ids * 10)
+    funnelled, _ = exchange_metrics(result, "shuffleBytesWritten")
+    assert funnelled < sum(map(len, user_ids * 10)) / 3
+
+
 def short_histories(data_dir: str, limit: int, time_to_live: timedelta) -> list[tuple]:
     lists, emitted = defaultdict(list), []
     for row in records(data_dir, "FROM cart_events ORDER BY ingest_ts, seq"):
