product_view_conversion: sum up a batch's additions once

Symptom: Each batch summed up its additions three times, and read back from the state what it had just written there.
Evidence: On 3.1 million events the job read 5,521,950 rows and shuffled 728 MB in 20 stages; about 510 MB of that served only to get the batch's own time slots back.
Fix: The slots are computed once, kept on the executors' disks for the batch and joined directly. Only earlier batches' slots come from the state, and only those that new views reach.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1006 -> 718 s, shuffle 8.19 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 19.04 -> 11.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4719 -> 2767 s, shuffle 49.28 -> 16.15 GB, spill 9.70 -> 4.48 GB, read 105.71 -> 67.65 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 749 -> 759 s, shuffle 7.34 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 11.62 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but on the executors' disks, so that the rows take no memory from tasks or other caches."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -216,6 +216,14 @@ class KeyedTable:
         rows = self._versions.before(batch_id, keys_of=wanted)
         return self._combine(rows) if self._versions.part_count(batch_id) > 1 else rows
 
+    def with_changes(self, changes: DataFrame, batch_id: int, *, keys_of: DataFrame) -> DataFrame:
+        """A batch's ``changes``, one row per key, combined with the earlier rows of the keys in ``keys_of``.
+
+        Nothing that the batch itself has merged is read back.
+        """
+        earlier = self._versions.before(batch_id, keys_of=keys_of.select(*self._keys))
+        return changes if earlier is None else self._combine(changes.unionByName(earlier))
+
 
 def folded(keys: Sequence[str], measures: M.Measures) -> Combine:
     """Combines rows of the keys and a contribution or partial result per measure."""

@@ -17,7 +17,7 @@ from eventweir.functions import measures as M
 from eventweir.functions.time import MINUTE, shift, window_start
 from eventweir.operators.joins import flag_followed, follower_slots
 from eventweir.operators.transforms import connect_feeds
-from eventweir.plans.lineage import cached
+from eventweir.plans.lineage import cached, cached_on_disk
 from eventweir.sinks.tables import KeyedTable, folded
 from eventweir.streaming.clock import Watermark
 from eventweir.streaming.run import Run, reading_once
@@ -109,21 +109,20 @@ def count_followed(
         before, after = watermark.advance(batch, batch_id)
         # A slot serves the leads that lie in it, and the last of those waits one more span.
         is_needed = ~after.has_reached(shift("slot", 2 * span)) if before.period(span) != after.period(span) else None
-        new_slots = follower_slots(batch.where(~is_lead), keys, time, span)
-        known_slots.merge(new_slots, batch_id, unique=True, retain=is_needed)
-
         added = {"slot": window_start(time, span), "copies": F.lit(1).cast("long"), "is_new": F.lit(True)}
         candidates = batch.where(is_lead).select(*keys, time).withColumns(added)
-        reached = candidates.select("slot").union(new_slots.select("slot"))
-        if (earlier := waiting.before(batch_id, keys_of=new_slots)) is not None:
-            candidates = candidates.unionByName(earlier.where("copies > 0").withColumn("is_new", F.lit(False)))
-        open_leads = candidates.where(~before.has_passed(shift(time, span)))
-        slots = known_slots.before(batch_id + 1, keys_of=reached)
-        with cached(flag_followed(open_leads, slots, keys, time, span, "is_met")) as flagged:
-            counts.merge(flagged.select(*by, *M.contributions(measures)), batch_id)
-            change = F.expr("(int(is_new) - int(is_met)) * copies AS copies")
-            changes = flagged.select(*keys, time, "slot", change).where("copies != 0")
-            waiting.merge(changes, batch_id, retain=is_needed)
+        with cached_on_disk(follower_slots(batch.where(~is_lead), keys, time, span)) as new_slots:
+            known_slots.merge(new_slots, batch_id, unique=True, retain=is_needed)
+            # Only new leads need the stored slots: those that wait have already missed every earlier follower.
+            slots = known_slots.with_changes(new_slots, batch_id, keys_of=candidates)
+            if (earlier := waiting.before(batch_id, keys_of=new_slots)) is not None:
+                candidates = candidates.unionByName(earlier.where("copies > 0").withColumn("is_new", F.lit(False)))
+            open_leads = candidates.where(~before.has_passed(shift(time, span)))
+            with cached(flag_followed(open_leads, slots, keys, time, span, "is_met")) as flagged:
+                counts.merge(flagged.select(*by, *M.contributions(measures)), batch_id)
+                change = F.expr("(int(is_new) - int(is_met)) * copies AS copies")
+                changes = flagged.select(*keys, time, "slot", change).where("copies != 0")
+                waiting.merge(changes, batch_id, retain=is_needed)
 
     both = connect_feeds({"lead": leads.select(*keys, time), "follower": followers.select(*keys, time)})
     run.each_batch(both.dropna(), step)

@@ -216,6 +216,38 @@ def test_rows_behind_the_watermark_count_while_their_view_can_convert(spark, inb
     assert rows_of(result, "views", "converted") == [(3, 2)]
 
 
+def test_views_convert_although_their_own_batch_takes_the_watermark_past_them(spark, inbox, run):
+    for adds, views in ([1, 300], [0, 301]), ([302, 900], [299, 901]):
+        inbox.deliver("cart_events", map(cart, adds))
+        inbox.deliver("catalog_events", map(view, views))
+    result = correlation.product_view_conversion(spark, inbox.path, run, disorder=HALF_SECOND)
+    assert rows_of(result, "views", "converted") == [(4, 3)]
+
+
+def test_conversion_reads_only_the_stored_additions_that_new_views_can_reach(spark, inbox, run, state_reads):
+    for second in 0, 3600:
+        inbox.deliver("cart_events", [cart(second + 1)])
+        inbox.deliver("catalog_events", [view(second)])
+    assert rows_of(correlation.product_view_conversion(spark, inbox.path, run), "views", "converted") == [(2, 2)]
+    assert sum(state_reads) == 0
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_conversion_of_null_empty_and_resent_rows(spark, inbox, run, files_per_batch):
+    unusable = [view(user=None), view(product=None), view(ts=None)]
+    batches = (
+        ([cart(user=None), cart(sku=None), cart(ts=None), cart(70, "", sku="")], [view(0, seq=9)] * 2 + unusable),
+        ([], []),
+        ([cart(60, quantity=None, seq=9)] * 2, [view(9, "", ""), view(10, "", ""), view(61)]),
+        ([cart(30)], [view(45)]),
+    )
+    for adds, views in batches:
+        inbox.deliver("cart_events", adds)
+        inbox.deliver("catalog_events", views)
+    result = correlation.product_view_conversion(spark, inbox.path, replace(run, files_per_batch=files_per_batch))
+    assert rows_of(result) == [("", 2, 1, 0.5), ("boots", 4, 3, 0.75)]
+
+
 def test_a_checkpoint_refuses_other_parameters_and_other_jobs(spark, inbox, run):
     inbox.deliver("server_events", [{"event_type": "any", "ts": at(4)}])
     registrations.registrations_tumbling(spark, inbox.path, run)
