@@ -50,9 +50,7 @@ class ColumnLogic:
     ) -> DataFrame:
         """The rows with the columns of all stages, starting from the ``carried`` keys and measures."""
         pieces = plan_pieces(rows, keys, order) if keys else None
-        for stage in self.stages:
-            rows = running(rows, keys, order, stage, carried=carried, exclusive=True, pieces=pieces)
-        return rows
+        return running(rows, keys, order, self.stages, carried=carried, exclusive=True, pieces=pieces)
 
 
 class KeyedLogic(ABC):

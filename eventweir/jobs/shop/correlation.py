@@ -133,11 +133,13 @@ class ViewsSinceCartEvent(TwoFeedLogic, SplittableLogic):
 def views_since_cart_event() -> ColumnLogic:
     """``ViewsSinceCartEvent`` as column expressions: views are counted on, and a cart event notes the count."""
     is_view = F.expr("feed_no = 1")
-    on_view = {"viewed": M.count(is_view), "last": M.highest(F.when(is_view, F.struct(*ARRIVAL_ORDER, "product_id")))}
-    on_cart_event = {"reported": M.highest(F.when(~is_view, F.col("viewed")))}
+    last = M.highest(F.when(is_view, F.struct(*ARRIVAL_ORDER, "product_id")))
+    reported = M.highest(F.when(~is_view, F.col("viewed")))
+    # The values of the first stage are shuffled with the rows, so the wide one belongs in the second.
+    stages = {"viewed": M.count(is_view)}, {"last": last, "reported": reported}
     views = "coalesce(viewed, 0) - coalesce(reported, 0)"
     results = "seq", "user_id", f"{views} AS views", f"IF({views} > 0, last.product_id, NULL) AS last_product_id"
-    return ColumnLogic([on_view, on_cart_event], lambda rows: rows.where(~is_view).selectExpr(*results))
+    return ColumnLogic(stages, lambda rows: rows.where(~is_view).selectExpr(*results))
 
 
 @resumable

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventweir.functions import measures as M
 from eventweir.functions.time import micros
 from eventweir.plans.pieces import PIECE, TASK, Pieces, plan_pieces
 
+# True for the input rows, false for carried ones and null for seeds.
 _OWN = "_own"
 _WHOLE_FEED = "_whole_feed"
 
@@ -24,7 +25,7 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    measures: M.Measures,
+    measures: M.Measures | Sequence[M.Measures],
     *,
     carried: DataFrame | None = None,
     exclusive: bool = False,
@@ -35,23 +36,24 @@ def running(
     ``exclusive`` leaves the row itself out, giving null for a key's first row. ``carried`` holds the keys and
     measures of whatever came before ``rows``. The rows are shuffled once; each piece of a hot key starts
     from a seed row that sums up the pieces before it. ``pieces`` saves planning them again for the same rows.
+
+    ``measures`` may be a list of stages, of which later ones use the columns of earlier ones. They share the shuffle
+    and the sort; only the rows of hot keys are gone over once per stage beforehand, to find the seeds.
     """
     if not keys:
         rows, carried = _with_one_key(rows), None if carried is None else _with_one_key(carried)
         return running(rows, [_WHOLE_FEED], order, measures, carried=carried, exclusive=exclusive).drop(_WHOLE_FEED)
 
-    pieces, piece = pieces or plan_pieces(rows, keys, order), [*keys, PIECE]
-    values = {name: measure.value for name, measure in measures.items()}
-    scanned = pieces.assign(rows).withColumns({_OWN: F.lit(True), **values})
+    pieces = pieces or plan_pieces(rows, keys, order)
+    stages = [measures] if isinstance(measures, Mapping) else measures or [{}]
+    shares = {_share(number, name): F.col(name) for number, stage in enumerate(stages) for name in stage}
+    placed = _with_shares(pieces.assign(rows).withColumn(_OWN, F.lit(True)), 0, stages[0])
     if carried is not None:
-        scanned = scanned.unionByName(carried.select(*keys, F.lit(0).alias(PIECE), *measures), allowMissingColumns=True)
+        start = {PIECE: F.lit(0), _OWN: F.lit(False), **shares}
+        placed = placed.unionByName(carried.withColumns(start).select(*keys, *start), allowMissingColumns=True)
     if pieces.cuts:
-        totals = scanned.where(pieces.is_split()).groupBy(*piece).agg(*M.merges(measures))
-        seeds = totals.withColumns(_folded(measures, Window.partitionBy(*keys).orderBy(PIECE), exclusive=True))
-        scanned, piece = pieces.spread(scanned.unionByName(seeds, allowMissingColumns=True)), [*piece, TASK]
-    # Seeds have no order values, and nulls sort first.
-    within_piece = Window.partitionBy(*piece).orderBy(*order)
-    return scanned.withColumns(_folded(measures, within_piece, exclusive)).where(_OWN).drop(_OWN, PIECE, TASK)
+        placed = _seeded(placed, pieces, order, stages, exclusive)
+    return _scan(placed, pieces, order, stages, exclusive).where(_OWN).drop(_OWN, PIECE, TASK, *shares)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
@@ -112,6 +114,48 @@ def _with_one_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_WHOLE_FEED, F.expr("explode(array(0))"))
 
 
-def _folded(measures: M.Measures, window, exclusive: bool) -> dict[str, Column]:
-    frame = window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-    return {name: measure.fold(name).over(frame) for name, measure in measures.items()}
+def _seeded(
+    placed: DataFrame, pieces: Pieces, order: Sequence[str], stages: Sequence[M.Measures], exclusive: bool
+) -> DataFrame:
+    """Spread the rows over tasks, with a seed for each piece of a hot key whose shares sum up the pieces before it."""
+    hot, piece = placed.where(pieces.is_split()), [*pieces.keys, PIECE]
+    if len(stages) > 1:
+        # The shares of the last stage come from the columns of the others, which need their seeds first.
+        hot = _scan(_seeded(hot, pieces, order, stages[:-1], exclusive), pieces, order, stages, exclusive)
+        hot, piece = hot.dropna(subset=_OWN), [*piece, TASK]
+    shares = {_share(number, name): measure for number, stage in enumerate(stages) for name, measure in stage.items()}
+    totals, before = hot.groupBy(*piece).agg(*M.merges(shares)), _frame(pieces.keys, [PIECE], exclusive=True)
+    seeds = totals.withColumns({share: measure.fold(share).over(before) for share, measure in shares.items()})
+    return pieces.spread(placed.unionByName(seeds.drop(TASK), allowMissingColumns=True))
+
+
+def _scan(
+    placed: DataFrame, pieces: Pieces, order: Sequence[str], stages: Sequence[M.Measures], exclusive: bool
+) -> DataFrame:
+    """Fold one stage after another within each piece. The rows come with their shares of the first."""
+    # Seeds have no order values, and nulls sort first.
+    frame = _frame([*pieces.keys, PIECE, TASK] if pieces.cuts else [*pieces.keys, PIECE], order, exclusive)
+    for number, stage in enumerate(stages):
+        if number > 0:
+            placed = _with_shares(placed, number, stage)
+        folds = {name: measure.fold(_share(number, name)).over(frame) for name, measure in stage.items()}
+        placed = placed.withColumns(folds)
+    return placed
+
+
+def _share(number: int, name: str) -> str:
+    """The column of what a row contributes to a measure of the stage with this number."""
+    return f"_share_{number}_{name}"
+
+
+def _with_shares(rows: DataFrame, number: int, stage: M.Measures) -> DataFrame:
+    """Give the input rows their shares of a stage. Seeds and carried rows keep those that they have brought."""
+    shares = {_share(number, name): measure.value for name, measure in stage.items()}
+    for share in shares.keys() & rows.columns:
+        shares[share] = F.when(F.col(_OWN), shares[share]).otherwise(F.col(share))
+    return rows.withColumns(shares)
+
+
+def _frame(group: Sequence[str], order: Sequence[str], exclusive: bool) -> WindowSpec:
+    window = Window.partitionBy(*group).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)

@@ -16,12 +16,21 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from eventweir.custom import aggregates
 from eventweir.custom.aggregates import aggregate_with
-from eventweir.custom.keyed import AssociativeReduce, KeyedLogic, RollingReduce, SplittableLogic, process_keyed
+from eventweir.custom.keyed import (
+    AssociativeReduce,
+    ColumnLogic,
+    KeyedLogic,
+    RollingReduce,
+    SplittableLogic,
+    process_keyed,
+)
 from eventweir.custom.rows import map_rows
 from eventweir.custom.windows import apply_to_windows, per_window
+from eventweir.functions import measures as M
 from eventweir.functions.time import HOUR
 from eventweir.jobs.numbers import arithmetic
 from eventweir.jobs.shop import carts, traffic, users
@@ -239,6 +248,34 @@ def test_column_logic_runs_on_a_table_without_python(spark, odd_tables):
     assert rows_of(on_table) == rows_of(carts.cart_running_balance(spark, odd_tables, logic=carts.CartBalance()))
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_each_stage_builds_on_the_last_across_pieces_and_from_carried_state(spark, keys):
+    draw, starts = random.Random(3), {None: (5, -2, 9), "rare": (1, 1, 0), "absent": (7, 7, 7)}
+    names = draw.choices([None, "", "rare", "new"], [30, 30, 1, 1], k=400)
+    rows = [(seq, name if keys else None, draw.randrange(-9, 10)) for seq, name in enumerate(names)]
+    expected, states = [], dict(starts)
+    for seq, key, change in rows:
+        level, low, rise = states.get(key, (None, None, None))
+        expected.append((seq, level, low, rise))
+        level = (level or 0) + change
+        low = level if low is None else min(low, level)
+        states[key] = level, low, max(rise or 0, level - low)
+
+    now = F.expr("coalesce(level, 0) + change")
+    stages = {"level": M.total("change")}, {"low": M.lowest(now)}, {"rise": M.highest(now - F.least("low", now))}
+    known = [(key, *state) for key, state in starts.items() if keys or key is None]
+    carried = spark.createDataFrame(known, "key string, level bigint, low bigint, rise bigint")
+    table = spark.createDataFrame(rows, "seq int, key string, change int")
+    scanned = ColumnLogic(stages, lambda scanned: scanned).with_state(table, keys, ["seq"], carried)
+    assert scanned.columns == [*table.columns, "level", "low", "rise"]
+    assert rows_of(scanned, "seq", "level", "low", "rise") == expected
+
+
+def test_a_later_stage_may_replace_the_column_of_an_earlier_one(spark):
+    logic = ColumnLogic([{"n": M.count()}, {"n": M.total("n")}], lambda scanned: scanned.where("id > 1"))
+    assert rows_of(process_keyed(spark.range(200), [], ["id"], logic)) == [(n, sum(range(n))) for n in range(2, 200)]
+
+
 @pytest.mark.parametrize("failing_id", [None, 7])
 def test_keyed_logic_is_set_up_and_torn_down_once_per_task(spark, tmp_path, failing_id):
     class Logged(KeyedLogic):

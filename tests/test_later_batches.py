@@ -157,6 +157,20 @@ def test_a_silent_feed_is_waited_for_only_so_long(spark, inbox, run):
     assert rows_of(run.table("emitted").read(), "seq") == [(1,)]
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_views_between_null_empty_and_resent_rows(spark, inbox, run, files_per_batch):
+    batches = (
+        ([cart(1, None), cart(2, "")], [view(0, None), view(1, "", ""), *[view(3, seq=9)] * 2]),
+        ([], []),
+        ([cart(4, sku=None, ts=None), *[cart(6, seq=9)] * 2], [view(5), view(5, product=None), view(6)]),
+    )
+    for events, views in batches:
+        inbox.deliver("cart_events", events)
+        inbox.deliver("catalog_events", views)
+    result = correlation.views_between_cart_events(spark, inbox.path, replace(run, files_per_batch=files_per_batch))
+    assert rows_of(result) == [(2, "", 1, ""), (3, "ann", 2, "boots"), (9, "ann", 0, None), (9, "ann", 2, None)]
+
+
 ORDERED_JOBS = (
     "user_running_count",
     "user_running_type_counts",

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventweir import folders
+from eventweir.custom.keyed import ColumnLogic
 from eventweir.functions import measures as M
 from eventweir.jobs.catalog import JOBS, is_resumable
 from eventweir.operators.running import running
@@ -19,6 +20,7 @@ from eventweir.operators.transforms import explode_range
 from eventweir.plans.pieces import PIECE, plan_pieces
 from eventweir.plans.salting import Salting
 from eventweir.plans.search import with_rank
+from tests.exchanges import exchange_metrics
 from tests.feeds import cart, rows_of
 
 ROWS = 90_000
@@ -62,6 +64,16 @@ def test_a_running_total_without_keys_is_spread_evenly(skewed):
     assert counted.where("(n - 1) * (n - 1) * (n - 1) != seq").count() == 0
 
 
+@pytest.mark.parametrize("has_hot_key", [False, True])
+def test_the_stages_of_column_logic_share_one_shuffle(spark, skewed, has_hot_key):
+    rows, hot_rows = (skewed, ROWS // 3) if has_hot_key else (skewed.dropna(), 0)
+    logic = ColumnLogic([{"n": M.count()}, {"total": M.total("n")}], lambda scanned: scanned)
+    scanned = logic.with_state(rows, ["key"], ["seq"], carried=spark.sql("SELECT '1' AS key, 3L AS n, 3L AS total"))
+    # Only the rows of a hot key travel once more, for their seeds.
+    needed = len(scanned.collect()) + hot_rows
+    assert needed <= sum(exchange_metrics(scanned, "shuffleRecordsWritten")) < 1.01 * needed
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, how):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 2, nullif(id % 100, 50), id % 3) AS key", "id")
