cart_running_balance: find a batch's order in the stage that reads it

Symptom: After a batch was read and cached, two more stages went over it only to see that it does not fall behind the one before.
Evidence: On 1.8 million cart events the job took 11 stages and 4 exchanges; reading the batch and finding its lowest and highest seq took 3 of the stages and 1 exchange.
Fix: Pick a single row, one that is behind if there is any and else the last. That needs no shuffle and runs in the stage that fills the cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 591 -> 570 s, shuffle 2.25 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 9.27 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1980 -> 1680 s, shuffle 13.42 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 71.97 -> 55.74 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 596 -> 514 s, shuffle 2.08 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 11.94 -> 9.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -32,10 +32,14 @@ class InOrder:
     def due(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch, unless it is refused."""
         place = F.array(*(as_integer(batch, name) for name in self._order))
-        earlier, (lowest, highest) = self._reached.before(batch_id), batch.select(F.min(place), F.max(place)).first()
-        if self._is_strict and earlier and lowest and lowest < earlier:
+        earlier = self._reached.before(batch_id) or []
+        is_refused = place < F.lit(earlier) if self._is_strict and earlier else F.lit(False)
+        places = batch.select(is_refused.alias("is_refused"), place.alias("place"))
+        # A refused row if there is one, else the last. Unlike an aggregate, picking a row needs no shuffle.
+        top = places.orderBy(F.desc("is_refused"), F.desc("place")).first()
+        if top and top.is_refused:
             raise OutOfOrder(batch_id)
-        self._reached.leave(max(earlier or [], highest or []), batch_id)
+        self._reached.leave(max(earlier, top.place) if top else earlier, batch_id)
         return batch
 
     def held(self) -> None:

@@ -17,9 +17,11 @@ from eventweir.functions.time import MILLISECOND, MINUTE, SECOND
 from eventweir.jobs.catalog import JOBS
 from eventweir.jobs.game import registrations
 from eventweir.jobs.messaging import lines, topics
-from eventweir.jobs.shop import alerts, correlation, traffic, users
+from eventweir.jobs.shop import alerts, carts, correlation, traffic, users
+from eventweir.plans.lineage import cached
 from eventweir.schemas import CART_ADD, CART_REMOVE
 from eventweir.sinks.tables import BatchTable
+from eventweir.streaming.order import InOrder, OutOfOrder
 from eventweir.streaming.run import Run
 from tests.feeds import Inbox, at, cart, rows_of, view
 
@@ -206,6 +208,42 @@ def test_a_refused_batch_can_be_taken_as_having_arrived_later(spark, inbox, run)
     assert rows_of(result, "seq", "events") == [(1, 2), (2, 1)]
 
 
+def test_the_order_of_a_batch_is_found_in_the_stage_that_caches_it(spark, run):
+    batches, context, tracker = InOrder(run, ["id"]), spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "order")
+    try:
+        for batch_id in range(2):
+            with cached(spark.range(100 * batch_id, 100 * batch_id + 100, numPartitions=4)) as batch:
+                batches.due(batch, batch_id)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("order")] == [1, 1]
+
+
+def test_one_row_behind_the_furthest_so_far_is_enough_to_refuse_a_batch(spark, run):
+    def due(batch_id, *rows):
+        InOrder(run, ["tick", "seq"]).due(spark.createDataFrame(rows, "tick int, seq bigint"), batch_id)
+
+    due(0)
+    due(1, (None, 1), (2, 2**40), (1, 2**50), (2, None))
+    due(2)
+    due(3, (2, 2**40), (2, 2**40))
+    with pytest.raises(OutOfOrder):
+        due(4, (3, 0), (2, 2**40 - 1), (2, 2**40 + 1))
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_balances_of_null_empty_and_resent_rows(spark, inbox, run, files_per_batch):
+    unusable = [cart(user=None), cart(sku=None), cart(quantity=None), cart(quantity=0)]
+    removal = cart(quantity=2, event_type=CART_REMOVE, seq=9)
+    for batch in [cart(quantity=3), cart(user="", sku=""), *unusable, removal], [], [removal, removal, cart(seq=10)]:
+        inbox.deliver("cart_events", batch)
+    result = carts.cart_running_balance(spark, inbox.path, replace(run, files_per_batch=files_per_batch))
+    expected = [(1, 3, 0), (2, 1, 0), (9, 0, 1), (9, 0, 2), (9, 1, 0), (10, 1, 0)]
+    assert rows_of(result, "seq", "balance", "excess") == expected
+
+
 def test_rows_behind_the_watermark_join_sessions_that_are_still_open(spark, inbox, tmp_path):
     removal = cart(99, event_type=CART_REMOVE)
     for event, seconds in (cart(0), [0]), (cart(100, "bo"), [0.9, 1.8]), (removal, [1]), (cart(4000, None), []):
